@@ -1,0 +1,24 @@
+"""Grouped statistics."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """SQL expressions as columns with the given names."""
+    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
+
+
+def group_stats(rows: DataFrame, by: Sequence[str], /, **measures: str) -> DataFrame:
+    """One row per value of `by`, null included, with a column for each SQL aggregate."""
+    return rows.groupBy(*by).agg(*named(**measures))
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all parts, matched by column name. Columns that a part lacks are null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -1,0 +1,48 @@
+"""Working out what a batch changes in a stored table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from gridlake.operators.latest import latest_per_key, window
+
+
+def newer_versions(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The batch's rows that come before the stored row of their key in `order`.
+
+    The struct `previous` holds the row each one replaces, and is null for a new key. A batch row
+    equal to the stored one is no change, so applying a batch twice finds nothing the second time.
+    """
+    incoming = latest_per_key(batch.select(stored.columns), key, order)
+    rivals = stored.selectExpr("*", "false AS _incoming").union(incoming.selectExpr("*", "true"))
+    best_first = window(key, [*order, "_incoming"])
+    return (
+        rivals.selectExpr(
+            "*",
+            f"row_number() {best_first} AS _place",
+            f"lead(struct({', '.join(stored.columns)})) {best_first} AS previous",
+        )
+        .where("_place = 1 AND _incoming")
+        .drop("_place", "_incoming")
+    )
+
+
+def differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that differ, as they are afterwards, with `action` inserted, updated or deleted."""
+    values = f"struct({', '.join(name for name in after.columns if name not in key)})"
+    old = before.selectExpr(*key, f"{values} AS _before")
+    new = after.selectExpr(*key, f"{values} AS _after")
+    return (
+        old.join(new, list(key), "full")
+        .where("NOT _before <=> _after")
+        .selectExpr(
+            *key,
+            "_after.*",
+            "CASE WHEN _before IS NULL THEN 'inserted' WHEN _after IS NULL THEN 'deleted'"
+            " ELSE 'updated' END AS action",
+        )
+    )

@@ -1,0 +1,138 @@
+"""A Parquet table that is updated by overwriting only the partitions a change touches."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from gridlake.operators.joins import matching
+from gridlake.operators.latest import latest_per_key
+from gridlake.storage.files import StoragePath
+from gridlake.storage.literals import literal_rows
+
+
+class ShardedTable:
+    """Plain Parquet, partitioned into `shard=N` folders by the hash of one column.
+
+    Spark swaps overwritten partitions one after another, so a crash in between could lose one.
+    The new content is therefore saved under `_pending` first, and a change that was cut short is
+    finished when the table is next opened. A table has one writer at a time.
+
+    Args:
+        schema: the table's columns, as DDL.
+        shard_by: the column that decides a row's partition.
+        shards: the number of partitions of a new table; by default one per core of the cluster.
+            An existing table keeps its own.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        shard_by: str = "session_key",
+        shards: int | None = None,
+    ):
+        self._spark = spark
+        self._folder = StoragePath(spark, folder)
+        self._schema = schema
+        self._no_rows = literal_rows(spark, [], schema)
+        self._layout_file = self._folder / "_layout.json"
+        self._layout = {"column": shard_by, "shards": shards or spark.sparkContext.defaultParallelism}
+        if not self.is_new():
+            self._layout = json.loads(self._layout_file.read_text())
+            self._finish_interrupted_changes()
+
+    @property
+    def columns(self) -> list[str]:
+        """The table's column names."""
+        return self._no_rows.columns
+
+    def is_new(self) -> bool:
+        """Whether nothing was ever written."""
+        return not self._layout_file.exists()
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._no_rows if self.is_new() else self._scan(self._folder).drop("shard")
+
+    def partitions_of(self, rows: DataFrame) -> DataFrame:
+        """All stored rows of the partitions that `rows` fall into."""
+        return self._no_rows if self.is_new() else self._rows_in(self._shards_of(rows))
+
+    def lookup(self, scope: DataFrame) -> DataFrame:
+        """The rows that equal a row of `scope` in its columns, the sharding column among them."""
+        return matching(self.partitions_of(scope), scope, "left_semi")
+
+    def create(self, rows: DataFrame) -> None:
+        """Write a new table."""
+        if not self.is_new():
+            raise FileExistsError(f"there is a table in {self._folder.location} already")
+        self._layout_file.create_text(json.dumps(self._layout))
+        self._overwrite_partitions(rows.selectExpr(*self.columns, self._shard))
+
+    def replace(self, scope: DataFrame, rows: DataFrame) -> None:
+        """Delete what `lookup(scope)` finds and insert `rows`, which must lie within the scope."""
+        if self.is_new():
+            self.create(rows)
+        elif shards := self._shards_of(scope):
+            kept = matching(self._rows_in(shards), scope, "left_anti")
+            self._rewrite(shards, kept.unionByName(rows.select(self.columns)))
+
+    def fold(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Add `rows` and reduce them together with the stored ones by `combine`."""
+        rows = rows.select(self.columns)
+        if self.is_new():
+            self.create(combine(rows))
+        elif shards := self._shards_of(rows):
+            self._rewrite(shards, combine(self._rows_in(shards).unionByName(rows)))
+
+    def keep_latest(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
+        """Add `rows` and keep of each key the row that comes first in `order`."""
+        self.fold(rows, lambda versions: latest_per_key(versions, key, order))
+
+    @property
+    def _shard(self) -> str:
+        return "CAST(pmod(xxhash64({column}), {shards}) AS int) AS shard".format(**self._layout)
+
+    def _shards_of(self, rows: DataFrame) -> list[int]:
+        return [row.shard for row in rows.selectExpr(self._shard).distinct().collect()]
+
+    def _scan(self, folder: StoragePath) -> DataFrame:
+        return self._spark.read.schema(f"{self._schema}, shard int").parquet(folder.location)
+
+    def _rows_in(self, shards: list[int]) -> DataFrame:
+        return self._scan(self._folder).where(F.col("shard").isin(shards)).drop("shard")
+
+    def _rewrite(self, shards: list[int], rows: DataFrame) -> None:
+        change = (self._folder / "_pending").new_folder("change")
+        rows.selectExpr(*self.columns, self._shard).write.parquet((change / "rows").location)
+        (change / "shards.json").create_text(json.dumps(shards))
+        self._apply(change)
+        change.remove()
+
+    def _apply(self, change: StoragePath) -> None:
+        filled = self._overwrite_partitions(self._scan(change / "rows"))
+        for emptied in set(json.loads((change / "shards.json").read_text())) - filled:
+            self._no_rows.write.mode("overwrite").parquet(f"{self._folder.location}/shard={emptied}")
+        (change / "applied").create_text("")
+
+    def _overwrite_partitions(self, rows: DataFrame) -> set[int]:
+        written = Observation()
+        (
+            rows.hint("rebalance", "shard")
+            .observe(written, F.expr("collect_set(shard) AS shards"))
+            .write.partitionBy("shard")
+            .option("partitionOverwriteMode", "dynamic")
+            .mode("overwrite")
+            .parquet(self._folder.location)
+        )
+        return set(written.get["shards"])
+
+    def _finish_interrupted_changes(self) -> None:
+        for change in (self._folder / "_pending").children():
+            if (change / "shards.json").exists() and not (change / "applied").exists():
+                self._apply(change)
