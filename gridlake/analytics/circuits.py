@@ -1,14 +1,14 @@
-"""Race lap times by circuit. A few circuits host most races, so no step gathers a circuit's laps."""
+"""Race lap times by circuit. A few circuits host most races, so no task gets all laps of one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridlake.entities import CAR, LAP, LAPS
+from gridlake.entities import CAR, LAP, LAPS, SESSIONS
 from gridlake.functions.numbers import rounded
-from gridlake.operators.aggregate import group_stats
 from gridlake.operators.latest import top_per_group
-from gridlake.operators.ordered import ROW_NUMBER, before, ranked, running
+from gridlake.operators.ordered import before, ranked, running, through
 from gridlake.sources.silver import Silver, Source
 from gridlake.storage.scratch import staged
 
@@ -25,39 +25,44 @@ def _circuit_of_race(silver: Silver) -> DataFrame:
 def circuit_lap_times(spark: SparkSession, source: Source) -> DataFrame:
     """Fastest, mean and slowest race lap per circuit name, ranked from the longest mean."""
     silver = Silver.of(spark, source)
-    sessions = group_stats(
-        silver.table(LAPS, "lap_duration"),
-        ["session_key"],
-        lap_count="count(*)",
-        fastest="min(lap_duration)",
-        total="sum(lap_duration)",
-        slowest="max(lap_duration)",
+    sessions = (
+        silver.table(LAPS, "lap_duration")
+        .groupBy("session_key")
+        .agg(
+            F.count("*").alias("lap_count"),
+            F.min("lap_duration").alias("fastest"),
+            F.sum("lap_duration").alias("total"),
+            F.max("lap_duration").alias("slowest"),
+        )
     )
-    circuits = group_stats(
-        sessions.join(silver.races("circuit_short_name"), "session_key"),
-        ["circuit_short_name"],
-        races="count(*)",
-        laps="sum(lap_count)",
-        fastest_lap_seconds="min(fastest)",
-        avg_lap_seconds="sum(total) / sum(lap_count)",
-        slowest_lap_seconds="max(slowest)",
-    ).selectExpr("*", f"{rounded('avg_lap_seconds', 6)} AS mean")
-    return ranked(circuits, [], "mean DESC", "slowness_rank").drop("mean")
+    circuits = (
+        sessions.join(silver.races("circuit_short_name"), "session_key")
+        .groupBy("circuit_short_name")
+        .agg(
+            F.count("*").alias("races"),
+            F.sum("lap_count").alias("laps"),
+            F.min("fastest").alias("fastest_lap_seconds"),
+            (F.sum("total") / F.sum("lap_count")).alias("avg_lap_seconds"),
+            F.max("slowest").alias("slowest_lap_seconds"),
+        )
+        .withColumn("mean", rounded("avg_lap_seconds", 6))
+    )
+    bound = silver.record_count(SESSIONS)
+    return ranked(circuits, [], "mean", "slowness_rank", descending=True, bound=bound).drop("mean")
 
 
 def approx_lap_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """The distribution of race lap times per circuit and year, within 0.001 in rank."""
     silver = Silver.of(spark, source)
-    races = silver.races("circuit_key", "year")
-    shares = ", ".join(map(str, _PERCENTILES.values()))
-    return group_stats(
-        silver.table(LAPS, "lap_duration").join(races, "session_key"),
-        ["circuit_key", "year"],
-        laps="count(*)",
-        estimates=f"percentile_approx(lap_duration, array({shares}), {_SKETCH_ACCURACY})",
-    ).selectExpr(
-        "* EXCEPT (estimates)",
-        *(f"estimates[{place}] AS {name}" for place, name in enumerate(_PERCENTILES)),
+    estimates = F.percentile_approx("lap_duration", list(_PERCENTILES.values()), _SKETCH_ACCURACY)
+    return (
+        silver.table(LAPS, "lap_duration")
+        .join(silver.races("circuit_key", "year"), "session_key")
+        .groupBy("circuit_key", "year")
+        .agg(
+            F.count("*").alias("laps"),
+            *(estimates[index].alias(name) for index, name in enumerate(_PERCENTILES)),
+        )
     )
 
 
@@ -71,9 +76,9 @@ def lap_preview_sample(
     """
     silver = Silver.of(spark, source)
     laps = staged(silver.table(LAPS, "lap_duration").join(_circuit_of_race(silver), "session_key"))
-    lottery = laps.selectExpr("*", f"xxhash64({seed:d}L, {', '.join(LAP)}) AS ticket")
+    lottery = laps.withColumn("ticket", F.xxhash64(F.lit(seed), *LAP))
     drawn = top_per_group(lottery, ["circuit_key"], ["ticket", *LAP], laps_per_circuit, "place")
-    populations = group_stats(laps, ["circuit_key"], population="count(*)")
+    populations = laps.groupBy("circuit_key").agg(F.count("*").alias("population"))
     return drawn.join(populations, "circuit_key").select(
         *LAP, "circuit_key", "lap_duration", "population"
     )
@@ -87,20 +92,31 @@ def circuit_record_progression(spark: SparkSession, source: Source) -> DataFrame
     """
     silver = Silver.of(spark, source)
     in_time = ["date_start", "lap_duration", *LAP]
-    to_beat = {"to_beat": before("min", "lap_duration")}
-    is_faster = "to_beat IS NULL OR lap_duration < to_beat"
+    to_beat = {"to_beat": before(F.min, "lap_duration")}
+    is_faster = F.isnull("to_beat") | (F.col("lap_duration") < F.col("to_beat"))
     laps = silver.table(LAPS, "lap_duration", "date_start").where("date_start IS NOT NULL")
     own_bests = running(laps, CAR, in_time, to_beat, bound=silver.bound(CAR, LAPS)).where(is_faster)
-    candidates = own_bests.drop("to_beat").join(_circuit_of_race(silver), "session_key")
-    records = running(candidates, ["circuit_key"], in_time, to_beat).where(is_faster)
-    numbered = running(records, ["circuit_key"], ["lap_duration DESC"], {"place": ROW_NUMBER})
-    successors = numbered.selectExpr("circuit_key", "place - 1 AS place", "date_start AS broken_at")
-    return numbered.join(successors, ["circuit_key", "place"], "left").selectExpr(
+    records = running(
+        own_bests.drop("to_beat").join(_circuit_of_race(silver), "session_key"),
+        ["circuit_key"],
+        in_time,
+        to_beat,
+        {"record_number": through(F.sum, is_faster.cast("int"))},
+        bound=silver.record_count(LAPS),
+    ).where(is_faster)
+    # Taken from the fastest, each record comes right after the one that broke it.
+    return running(
+        records,
+        ["circuit_key"],
+        ["lap_duration"],
+        {"broken_at": before(F.last, "date_start")},
+        bound=silver.record_count(LAPS),
+    ).select(
         "circuit_key",
-        "CAST(place AS int) AS record_number",
+        F.col("record_number").cast("int"),
         *LAP,
         "lap_duration",
-        "date_start AS set_at",
-        "to_beat AS previous_record_seconds",
+        F.col("date_start").alias("set_at"),
+        F.col("to_beat").alias("previous_record_seconds"),
         "broken_at",
     )

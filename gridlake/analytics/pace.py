@@ -2,22 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from gridlake.entities import CAR, LAP, LAPS, PIT_STOPS, SECTORS, SESSIONS, SPEEDS, Entity
-from gridlake.functions.numbers import positive, whole_millis
-from gridlake.operators.aggregate import group_stats, union_all
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridlake.entities import (
+    CAR,
+    FIELD,
+    LAP,
+    LAPS,
+    PIT_STOPS,
+    QUALIFYING,
+    SECTORS,
+    SESSIONS,
+    SPEEDS,
+    Entity,
+)
+from gridlake.functions.numbers import or_zero, positive, whole_millis
+from gridlake.operators.conform import tie_order, version_order
 from gridlake.operators.hot_groups import gathered
 from gridlake.operators.joins import KeyList
 from gridlake.operators.latest import latest_per_key, top_per_group
-from gridlake.operators.ordered import ROW_NUMBER, before, ranked, running
+from gridlake.operators.ordered import before, ranked, row_number, running, through
 from gridlake.operators.quantiles import group_quantiles
+from gridlake.operators.union import union_all
 from gridlake.plans.marts import classification
 from gridlake.sources.silver import Silver, Source
-from gridlake.storage.scratch import staged
-
-# A lap of `laps_and_stops` that was driven at racing speed from line to line.
-IS_FLYING_LAP = "(lap_number != 1 AND NOT pitted AND NOT coalesce(is_pit_out_lap, false))"
 
 
 def laps_and_stops(silver: Silver, *columns: str) -> DataFrame:
@@ -30,16 +42,27 @@ def laps_and_stops(silver: Silver, *columns: str) -> DataFrame:
     columns = "lap_duration", *columns
 
     def side(entity: Entity, *wanted: str) -> DataFrame:
+        is_stop = F.lit(entity is PIT_STOPS).alias("is_stop")
         deciding = entity.deciding_columns(wanted)
-        is_stop = f"{entity is PIT_STOPS} AS is_stop"
-        return silver.versions(entity).selectExpr(*LAP, "ingested_at", *deciding, is_stop)
+        return silver.versions(entity).select(*LAP, is_stop, "ingested_at", *deciding)
 
     records = union_all([side(LAPS, *columns), side(PIT_STOPS, "pit_duration")])
     records = gathered(records, CAR, silver.bound(CAR, LAPS, PIT_STOPS))
-    order = [*LAPS.version_order(columns), *PIT_STOPS.tie_order(["pit_duration"])]
-    current = latest_per_key(records, [*LAP, "is_stop"], order)
-    values = {name: f"max({name})" for name in ("pit_duration", *columns)}
-    return group_stats(current, LAP, pitted="max(is_stop)", **values)
+    order = [*version_order(LAPS, columns), *tie_order(PIT_STOPS, ["pit_duration"])]
+    return (
+        latest_per_key(records, [*LAP, "is_stop"], order)
+        .groupBy(*LAP)
+        .agg(
+            F.max("is_stop").alias("pitted"),
+            *(F.max(name).alias(name) for name in ("pit_duration", *columns)),
+        )
+    )
+
+
+def is_flying_lap() -> Column:
+    """Whether a lap of `laps_and_stops` ran from line to line, not from the grid or the pits."""
+    from_the_pits = F.col("is_pit_out_lap").eqNullSafe(True)
+    return (F.col("lap_number") != 1) & ~F.col("pitted") & ~from_the_pits
 
 
 def race_stints(spark: SparkSession, source: Source) -> DataFrame:
@@ -52,41 +75,49 @@ def race_stints(spark: SparkSession, source: Source) -> DataFrame:
         laps_and_stops(silver, "is_pit_out_lap"),
         CAR,
         ["lap_number"],
-        {"stops_made": before("sum", "IF(pitted, 1, 0)")},
+        {"stops_made": before(F.sum, F.col("pitted").cast("int"))},
         bound=silver.bound(CAR, LAPS, PIT_STOPS),
-    ).selectExpr("*", "CAST(coalesce(stops_made, 0) + 1 AS int) AS stint_number")
-    return group_stats(
-        laps.where("lap_duration IS NOT NULL"),
-        [*CAR, "stint_number"],
-        first_lap="min(lap_number)",
-        last_lap="max(lap_number)",
-        laps="count(*)",
-        avg_lap_seconds="avg(lap_duration)",
-        trend_seconds_per_lap=f"regr_slope(IF({IS_FLYING_LAP}, lap_duration, NULL), lap_number)",
-    ).join(silver.races(), "session_key")
+    )
+    flying_seconds = F.when(is_flying_lap(), F.col("lap_duration"))
+    return (
+        laps.where("lap_duration IS NOT NULL")
+        .groupBy(*CAR, (or_zero("stops_made") + 1).cast("int").alias("stint_number"))
+        .agg(
+            F.min("lap_number").alias("first_lap"),
+            F.max("lap_number").alias("last_lap"),
+            F.count("*").alias("laps"),
+            F.avg("lap_duration").alias("avg_lap_seconds"),
+            F.regr_slope(flying_seconds, "lap_number").alias("trend_seconds_per_lap"),
+        )
+        .join(silver.races(), "session_key")
+    )
 
 
 def lap_consistency(spark: SparkSession, source: Source) -> DataFrame:
     """The median and spread of each car's flying race laps, and its ratio to the race's best."""
     silver = Silver.of(spark, source)
-    pace = group_quantiles(
-        laps_and_stops(silver, "is_pit_out_lap").where(IS_FLYING_LAP),
+    cars = group_quantiles(
+        laps_and_stops(silver, "is_pit_out_lap").where(is_flying_lap()),
         CAR,
         "lap_duration",
         {"median_seconds": 0.5, "p90_seconds": 0.9},
-        silver.bound(CAR, LAPS),
-        laps="count(*)",
-        stddev_seconds="stddev_samp(lap_duration)",
+        F.count("*").alias("laps"),
+        F.stddev_samp("lap_duration").alias("stddev_seconds"),
+        bound=silver.bound(CAR, LAPS),
     )
-    pace = staged(pace.join(silver.races(), "session_key"))
-    best = group_stats(pace, ["session_key"], best_seconds="min(median_seconds)")
-    return pace.join(best, "session_key").selectExpr(
+    return running(
+        cars.join(silver.races(), "session_key"),
+        ["session_key"],
+        ["median_seconds", "driver_number"],
+        {"best_seconds": through(F.min, "median_seconds")},
+        bound=silver.record_count(LAPS),
+    ).select(
         *CAR,
         "laps",
         "median_seconds",
         "p90_seconds",
         "stddev_seconds",
-        "median_seconds / best_seconds AS pace_ratio",
+        (F.col("median_seconds") / F.col("best_seconds")).alias("pace_ratio"),
     )
 
 
@@ -96,74 +127,78 @@ def slow_phases(spark: SparkSession, source: Source, factor: float = 1.2) -> Dat
     A lap number is slow if the field's median on it exceeds `factor` times the race's median.
     """
     silver = Silver.of(spark, source)
-    laps = silver.table(LAPS, "lap_duration").join(silver.races(), "session_key")
-    laps = staged(laps.drop("driver_number"))
+    laps = silver.table(LAPS, "lap_duration", together=FIELD)
 
     def medians(name: str, *by: str) -> DataFrame:
-        return group_quantiles(laps, by, "lap_duration", {name: 0.5})
+        return group_quantiles(laps, by, "lap_duration", {name: 0.5}, bound=silver.bound(by, LAPS))
 
-    slow = (
-        medians("field_seconds", "session_key", "lap_number")
+    field, usual = F.col("field_seconds"), F.col("race_median_seconds")
+    slow = running(
+        medians("field_seconds", *FIELD)
         .join(medians("race_median_seconds", "session_key"), "session_key")
-        .where(f"field_seconds > {float(factor)}D * race_median_seconds")
+        .where(field > float(factor) * usual),
+        ["session_key"],
+        ["lap_number"],
+        {"place": row_number()},
+        bound=silver.bound(["session_key"], LAPS),
     )
     # Consecutive lap numbers keep the same distance from their place among the slow ones.
-    numbered = running(slow, ["session_key"], ["lap_number"], {"place": ROW_NUMBER})
-    return group_stats(
-        numbered.selectExpr("*", "lap_number - place AS phase"),
-        ["session_key", "phase"],
-        first_lap="min(lap_number)",
-        last_lap="max(lap_number)",
-        laps="count(*)",
-        race_median_seconds="max(race_median_seconds)",
-        peak_ratio="max(field_seconds / race_median_seconds)",
-    ).drop("phase")
+    return (
+        slow.groupBy("session_key", (F.col("lap_number") - F.col("place")).alias("phase"))
+        .agg(
+            F.min("lap_number").alias("first_lap"),
+            F.max("lap_number").alias("last_lap"),
+            F.count("*").alias("laps"),
+            F.max(usual).alias("race_median_seconds"),
+            F.max(field / usual).alias("peak_ratio"),
+        )
+        .drop("phase")
+        .join(silver.races(), "session_key")
+    )
 
 
 def ideal_laps(spark: SparkSession, source: Source) -> DataFrame:
     """Each car's best sectors in any session, added up and compared with its fastest real lap."""
-    laps = Silver.of(spark, source).table(LAPS, "lap_duration", *SECTORS)
-    sectors = {
-        f"best_sector_{number}": f"min({positive(sector)})"
-        for number, sector in enumerate(SECTORS, 1)
-    }
-    ideal = f"({' + '.join(sectors)})"
-    best = group_stats(laps, CAR, **sectors, fastest="min(struct(lap_duration, lap_number))")
-    return best.selectExpr(
-        *CAR,
-        *sectors,
-        f"{ideal} AS ideal_lap_seconds",
-        "fastest.lap_duration AS fastest_lap_seconds",
-        "fastest.lap_number AS fastest_lap_number",
-        f"{whole_millis(f'fastest.lap_duration - {ideal}')} AS time_left_ms",
+    best_sectors = [F.min(positive(F.col(sector))) for sector in SECTORS]
+    ideal = reduce(add, best_sectors)
+    fastest = F.min(F.struct("lap_duration", "lap_number"))
+    return (
+        Silver.of(spark, source)
+        .table(LAPS, "lap_duration", *SECTORS)
+        .groupBy(*CAR)
+        .agg(
+            *(best.alias(f"best_sector_{number}") for number, best in enumerate(best_sectors, 1)),
+            ideal.alias("ideal_lap_seconds"),
+            fastest["lap_duration"].alias("fastest_lap_seconds"),
+            fastest["lap_number"].alias("fastest_lap_number"),
+            whole_millis(fastest["lap_duration"] - ideal).alias("time_left_ms"),
+        )
     )
 
 
 def speed_trap_ranking(spark: SparkSession, source: Source, places: int = 3) -> DataFrame:
     """The fastest cars at each speed measuring point of every race. Ties share a rank and stay."""
     silver = Silver.of(spark, source)
-    best = {
-        speed: f"struct(max(IF({speed} > 0, struct({speed} AS top, ~lap_number AS lap), NULL)) best,"
-        f" count_if({speed} > 0) AS readings)"
-        for speed in SPEEDS
-    }
-    traps = ", ".join(f"'{speed.removesuffix('_speed')}', {speed}" for speed in SPEEDS)
-    # Lap numbers are inverted so that the maximum picks the lowest lap among equal speeds.
+
+    def best_reading(column: str) -> Column:
+        speed = positive(F.col(column))
+        fastest_first = F.when(speed.isNotNull(), F.struct(-speed, "lap_number"))
+        return F.struct(
+            F.max(speed).alias("top_speed"),
+            F.min_by("lap_number", fastest_first).alias("lap_number"),
+            F.count(speed).alias("readings"),
+        ).alias(column.removesuffix("_speed"))
+
     cars = (
-        group_stats(silver.table(LAPS, *SPEEDS), CAR, **best)
-        .selectExpr(*CAR, f"stack({len(SPEEDS)}, {traps}) AS (trap, measured)")
-        .where("measured.readings > 0")
-        .selectExpr(
-            "session_key",
-            "trap",
-            "driver_number",
-            "measured.best.top AS top_speed",
-            "~measured.best.lap AS lap_number",
-            "measured.readings",
-        )
+        silver.table(LAPS, *SPEEDS)
+        .groupBy(*CAR)
+        .agg(*map(best_reading, SPEEDS))
+        .unpivot(list(CAR), None, "trap", "best")
+        .select("session_key", "trap", "driver_number", "best.*")
+        .where("readings > 0")
     )
     fastest = top_per_group(
-        cars, ["session_key", "trap"], ["top_speed DESC"], places, "speed_rank", with_ties=True
+        cars, ["session_key", "trap"], [F.desc("top_speed")], places, "speed_rank", with_ties=True
     )
     return fastest.join(silver.races(), "session_key")
 
@@ -171,31 +206,34 @@ def speed_trap_ranking(spark: SparkSession, source: Source, places: int = 3) ->
 def qualifying_vs_race(spark: SparkSession, source: Source) -> DataFrame:
     """Each race result beside the driver's best lap and rank in the meeting's last qualifying."""
     silver = Silver.of(spark, source)
-    sessions = silver.table(SESSIONS, "meeting_key", "session_type")
-    qualifying = group_stats(
-        sessions.where("session_type = 'Qualifying' AND meeting_key IS NOT NULL"),
-        ["meeting_key"],
-        qualifying_session_key="max(session_key)",
+    qualifying = (
+        silver.table(SESSIONS, "meeting_key", "session_type")
+        .where((F.col("session_type") == QUALIFYING) & F.isnotnull("meeting_key"))
+        .groupBy("meeting_key")
+        .agg(F.max("session_key").alias("session_key"))
+    )
+    sessions = KeyList(qualifying.select("session_key"), silver.record_count(SESSIONS))
+    best_laps = (
+        silver.narrowed_towards(sessions)
+        .table(LAPS, "lap_duration")
+        .groupBy(*CAR)
+        .agg(F.min("lap_duration").alias("qualifying_seconds"))
     )
-    keys = KeyList(qualifying.selectExpr("qualifying_session_key AS session_key"))
-    laps = silver.restricted_to(keys).table(LAPS, "lap_duration")
-    best_laps = group_stats(laps, CAR, qualifying_seconds="min(lap_duration)")
-    grid = ranked(best_laps, ["session_key"], "qualifying_seconds", "place").selectExpr(
-        "session_key AS qualifying_session_key",
-        "driver_number",
-        "qualifying_seconds",
-        "CAST(place AS int) AS qualifying_rank",
+    grid = ranked(
+        best_laps, ["session_key"], "qualifying_seconds", "place", bound=silver.record_count(LAPS)
     )
+    renamed = {"session_key": "qualifying_session_key"}
+    rank = F.col("place").cast("int")
     return (
         classification(silver, "meeting_key")
-        .join(qualifying, "meeting_key", "left")
-        .join(grid, ["qualifying_session_key", "driver_number"], "left")
-        .selectExpr(
+        .join(qualifying.withColumnsRenamed(renamed), "meeting_key", "left")
+        .join(grid.withColumnsRenamed(renamed), ["qualifying_session_key", "driver_number"], "left")
+        .select(
             *CAR,
             "final_position",
             "qualifying_session_key",
             "qualifying_seconds",
-            "qualifying_rank",
-            "try_subtract(qualifying_rank, final_position) AS places_gained",
+            rank.alias("qualifying_rank"),
+            F.try_subtract(rank, "final_position").alias("places_gained"),
         )
     )

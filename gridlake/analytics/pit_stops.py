@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from enum import IntEnum
 
-from gridlake.analytics.running_order import LAP_END, with_position_at_lap_end
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from gridlake.analytics.running_order import laps_with_end, with_position_at_lap_end
 from gridlake.entities import CAR, LAP, LAPS, PIT_STOPS
-from gridlake.functions.numbers import rounded, whole_millis
+from gridlake.functions.numbers import or_zero, rounded, whole_millis
 from gridlake.functions.times import plus_seconds
-from gridlake.operators.aggregate import group_stats, named
-from gridlake.operators.latest import top_per_group, window
-from gridlake.operators.ordered import before, ranked, running
+from gridlake.operators.joins import KeyList
+from gridlake.operators.latest import top_per_group
+from gridlake.operators.ordered import ranked, running, through
 from gridlake.operators.quantiles import group_quantiles
+from gridlake.operators.union import union_all
 from gridlake.plans import marts
 from gridlake.sources.silver import Silver, Source
-from gridlake.storage.scratch import staged
+
+# The laps that show what a stop cost, counted from the lap at whose end it was made.
+_LAP_BEFORE, _IN_LAP, _OUT_LAP = _AROUND_STOP = (-1, 0, 1)
 
 
 def team_pit_rollup(spark: SparkSession, source: Source) -> DataFrame:
@@ -23,19 +29,29 @@ def team_pit_rollup(spark: SparkSession, source: Source) -> DataFrame:
     Every level is computed from the single stops, never as a mean of means.
     """
     silver = Silver.of(spark, source)
-    stops = marts.race_stops(silver, marts.driver_dimension(silver, "team_name"))
-    level = "CASE grouping_id() WHEN 0 THEN 'team_circuit' WHEN 1 THEN 'team' ELSE 'all' END"
-    figures = stops.rollup(*marts.TEAM_AT_CIRCUIT).agg(*named(level=level, **marts.PIT_FIGURES))
-    contenders = figures.selectExpr(
-        "*",
-        "level = 'team' AND team_name IS NOT NULL AS competes",
-        f"{rounded('avg_pit_seconds', 6)} AS mean",
+    level = (
+        F.when(F.grouping("team_name") == 1, "all")
+        .when(F.grouping("circuit_short_name") == 1, "team")
+        .otherwise("team_circuit")
+    )
+    figures = (
+        marts.race_stops(silver)
+        .rollup(*marts.TEAM_AT_CIRCUIT)
+        .agg(level.alias("level"), *marts.pit_figures())
     )
-    return ranked(contenders, ["competes", "circuit_short_name"], "mean", "place").selectExpr(
+    competes = (F.col("level") == "team") & F.isnotnull("team_name")
+    contenders = figures.withColumn("mean", rounded("avg_pit_seconds", 6))
+    placed = ranked(
+        contenders.withColumn("competes", competes),
+        ["level", "competes", "circuit_short_name"],
+        "mean",
+        "place",
+        bound=silver.record_count(PIT_STOPS),
+    )
+    return placed.select(
         "level",
-        *marts.TEAM_AT_CIRCUIT,
-        *marts.PIT_FIGURES,
-        "IF(competes, place, NULL) AS team_rank",
+        *figures.drop("level").columns,
+        F.when(competes, F.col("place")).alias("team_rank"),
     )
 
 
@@ -54,22 +70,27 @@ def fastest_pit_stops(spark: SparkSession, source: Source, places: int = 10) ->
 def pit_strategy_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """Results by circuit and number of stops, and which number is the most common there."""
     silver = Silver.of(spark, source)
-    stops = group_stats(silver.versions(PIT_STOPS), CAR, stops="count(DISTINCT lap_number)")
-    results = marts.classification(silver, "circuit_short_name").join(stops, list(CAR), "left")
-    strategies = group_stats(
-        results.selectExpr("*", "coalesce(stops, 0) AS total_pit_stops"),
-        ["circuit_short_name", "total_pit_stops"],
-        entries="count(*)",
-        wins=marts.FINISH_TALLIES["wins"],
-        podiums=marts.FINISH_TALLIES["podiums"],
-        avg_final_position="avg(final_position)",
+    stops = silver.versions(PIT_STOPS).select(*LAP).distinct().groupBy(*CAR).count()
+    strategies = (
+        marts.final_positions(silver)
+        .join(stops, list(CAR), "left")
+        .join(silver.races("circuit_short_name"), "session_key")
+        .groupBy("circuit_short_name", or_zero("count").alias("total_pit_stops"))
+        .agg(
+            F.count("*").alias("entries"),
+            *marts.finish_tallies(),
+            F.avg("final_position").alias("avg_final_position"),
+        )
+        .drop("points_finishes")
     )
     # A circuit has one row per distinct number of stops, so these windows stay tiny.
-    most_common_first = window(["circuit_short_name"], ["entries DESC", "total_pit_stops"])
-    return strategies.selectExpr(
-        "*",
-        "entries / sum(entries) OVER (PARTITION BY circuit_short_name) AS share_of_entries",
-        f"row_number() {most_common_first} = 1 AS is_most_common",
+    circuit = Window.partitionBy("circuit_short_name")
+    most_common_first = circuit.orderBy(F.desc("entries"), "total_pit_stops")
+    return strategies.withColumns(
+        {
+            "share_of_entries": F.col("entries") / F.sum("entries").over(circuit),
+            "is_most_common": F.row_number().over(most_common_first) == 1,
+        }
     )
 
 
@@ -80,41 +101,75 @@ def pit_stop_cost(spark: SparkSession, source: Source) -> DataFrame:
     between the end of the lap before the stop and the end of the out-lap.
     """
     silver = Silver.of(spark, source)
-    laps = staged(
-        silver.table(LAPS, "lap_duration", "date_start").selectExpr(*LAP, "lap_duration", LAP_END)
+    stops = silver.table(PIT_STOPS, "pit_duration")
+    medians = group_quantiles(
+        silver.table(LAPS, "lap_duration"),
+        CAR,
+        "lap_duration",
+        {"median_lap_seconds": 0.5},
+        bound=silver.bound(CAR, LAPS),
     )
-    stops = silver.table(PIT_STOPS, "pit_duration").join(silver.races(), "session_key")
-    around = stops.selectExpr(
-        *CAR, "lap_number AS stop_lap", "pit_duration", "explode(array(-1L, 0L, 1L)) AS step"
-    ).selectExpr("*", "stop_lap + step AS lap_number")
-    laps_per_car = silver.bound(CAR, LAPS)
-    placed = with_position_at_lap_end(
-        silver, around.join(laps, list(LAP), "left"), 3 * silver.bound(CAR, PIT_STOPS)
+
+    def on_lap(step: int, column: str) -> Column:
+        return F.max(F.when(F.col("step") == step, F.col(column)))
+
+    costs = (
+        union_all([stops, _laps_around_stops(silver)])
+        .groupBy(*LAP)
+        .agg(
+            F.max("pit_duration").alias("pit_duration"),
+            on_lap(_IN_LAP, "lap_duration").alias("in_lap_seconds"),
+            on_lap(_OUT_LAP, "lap_duration").alias("out_lap_seconds"),
+            on_lap(_LAP_BEFORE, "position").alias("position_before"),
+            on_lap(_OUT_LAP, "position").alias("position_after"),
+        )
+        .where("pit_duration IS NOT NULL")
+    )
+    both_laps = F.col("in_lap_seconds") + F.col("out_lap_seconds")
+    return (
+        costs.join(medians, list(CAR), "left")
+        .join(silver.races(), "session_key")
+        .select(
+            *LAP,
+            "pit_duration",
+            "in_lap_seconds",
+            "out_lap_seconds",
+            "median_lap_seconds",
+            whole_millis(both_laps - 2 * F.col("median_lap_seconds")).alias("time_lost_ms"),
+            "position_before",
+            "position_after",
+            F.try_subtract("position_after", "position_before").alias("places_lost"),
+        )
     )
-    costs = group_stats(
-        placed,
-        [*CAR, "stop_lap", "pit_duration"],
-        in_lap_seconds="max(IF(step = 0, lap_duration, NULL))",
-        out_lap_seconds="max(IF(step = 1, lap_duration, NULL))",
-        position_before="max(IF(step = -1, position, NULL))",
-        position_after="max(IF(step = 1, position, NULL))",
+
+
+def _laps_around_stops(silver: Silver) -> DataFrame:
+    """The laps next to each stop, under the stop's `lap_number`, with their `step` from it."""
+    step = F.explode(F.lit(list(_AROUND_STOP)))
+    nearby = (
+        silver.versions(PIT_STOPS)
+        .withColumn("step", step)
+        .select(*CAR, F.try_add("lap_number", "step").alias("lap_number"))
     )
-    medians = group_quantiles(laps, CAR, "lap_duration", {"median_lap_seconds": 0.5}, laps_per_car)
-    time_lost = whole_millis("in_lap_seconds + out_lap_seconds - 2 * median_lap_seconds")
-    return costs.join(medians, list(CAR), "left").selectExpr(
-        *CAR,
-        "stop_lap AS lap_number",
-        "pit_duration",
-        "in_lap_seconds",
-        "out_lap_seconds",
-        "median_lap_seconds",
-        f"{time_lost} AS time_lost_ms",
-        "position_before",
-        "position_after",
-        "try_subtract(position_after, position_before) AS places_lost",
+    wanted = KeyList(nearby, len(_AROUND_STOP) * silver.record_count(PIT_STOPS))
+    laps = laps_with_end(silver.restricted_to(wanted)).drop("date_start")
+    return (
+        with_position_at_lap_end(silver, laps)
+        .withColumn("step", step)
+        .withColumn("lap_number", F.try_subtract("lap_number", "step"))
     )
 
 
+class _LaneEvent(IntEnum):
+    """What a stop adds to its race's timeline, in the order that applies within one instant."""
+
+    EXIT = 0
+    COUNT_AT_EXIT = 1
+    ENTRY = 2
+    EXIT_AT_ONCE = 3
+    COUNT_AT_ENTRY = 4
+
+
 def pit_lane_traffic(spark: SparkSession, source: Source) -> DataFrame:
     """For each timed race pit stop, the other stops that overlap it and those in the lane at entry.
 
@@ -122,33 +177,45 @@ def pit_lane_traffic(spark: SparkSession, source: Source) -> DataFrame:
     timeline, and each stop reads the counts at its two ends. Stops that only touch do not overlap.
     """
     silver = Silver.of(spark, source)
+    entered, left, event = F.col("entered_at"), F.col("left_at"), F.col("event")
     stops = (
         silver.table(PIT_STOPS, "pit_duration", "date")
         .where("date IS NOT NULL")
-        .selectExpr(
-            *LAP, "date AS entered_at", f"{plus_seconds('date', 'pit_duration')} AS left_at"
+        .select(
+            *LAP,
+            F.col("date").alias("entered_at"),
+            plus_seconds("date", F.col("pit_duration")).alias("left_at"),
         )
-        .selectExpr("*", "IF(left_at > entered_at, 1, 0) AS lasts")
     )
-    # At one instant exits come first, then entries, then the readings at entry. A stop too short
-    # to last a millisecond takes its exit reading between the two, and leaves as it enters.
-    events = stops.selectExpr(
-        "*",
-        "stack(3, left_at, 1 - lasts, 0, lasts, entered_at, 2, 1, 1 - lasts, entered_at, 3, 0, 0)"
-        " AS (at, phase, enters, leaves)",
-    )
-    counted = running(
-        events,
+    # A stop that rounds to no time at all must still enter before it leaves.
+    lasts = left > entered
+    exit_event = F.when(lasts, _LaneEvent.EXIT).otherwise(_LaneEvent.EXIT_AT_ONCE)
+    others = _LaneEvent.COUNT_AT_EXIT, _LaneEvent.ENTRY, _LaneEvent.COUNT_AT_ENTRY
+    events = stops.withColumn("event", F.explode(F.array(exit_event, *map(F.lit, others))))
+    timeline = running(
+        events.withColumn("at", F.when(event < _LaneEvent.ENTRY, left).otherwise(entered)),
         ["session_key"],
-        ["at", "phase"],
-        {"entries": before("sum", "enters"), "exits": before("sum", "leaves")},
-        bound=3 * silver.bound(["session_key"], PIT_STOPS),
+        ["at", "event", "driver_number", "lap_number"],
+        {
+            "entries": through(F.sum, (event == _LaneEvent.ENTRY).cast("int")),
+            "exits": through(F.sum, (event == exit_event).cast("int")),
+        },
+        bound=(1 + len(others)) * silver.bound(["session_key"], PIT_STOPS),
+    )
+
+    def reading(counter: str, moment: _LaneEvent) -> Column:
+        return F.max(F.when(event == moment, F.col(counter)))
+
+    at_entry, at_exit = _LaneEvent.COUNT_AT_ENTRY, _LaneEvent.COUNT_AT_EXIT
+    gone = F.when(lasts, reading("exits", at_entry)).otherwise(reading("exits", at_exit))
+    inside = reading("entries", at_entry) - reading("exits", at_entry)
+    itself = lasts.cast("int")
+    return (
+        timeline.where((event == at_entry) | (event == at_exit))
+        .groupBy(*stops.columns)
+        .agg(
+            (reading("entries", at_exit) - gone - itself).alias("overlapping_stops"),
+            (inside - itself).alias("in_lane_at_entry"),
+        )
+        .join(silver.races(), "session_key")
     )
-    entered_before_exit = "coalesce(max(IF(phase < 2, entries, NULL)), 0)"
-    left_before_entry = "coalesce(max(IF(phase = IF(lasts = 1, 3, 1), exits, NULL)), 0)"
-    return group_stats(
-        counted.where("phase != 2"),
-        [*LAP, "entered_at", "left_at"],
-        overlapping_stops=f"{entered_before_exit} - {left_before_entry} - max(lasts)",
-        in_lane_at_entry="max(IF(phase = 3, entries - exits - lasts, NULL))",
-    ).join(silver.races(), "session_key")

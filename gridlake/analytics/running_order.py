@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridlake.entities import CAR, LAP, LAPS, POSITIONS
+from gridlake.entities import CAR, FIELD, LAP, LAPS, POSITIONS
 from gridlake.functions.times import millis_between, plus_seconds
-from gridlake.operators.aggregate import group_stats, union_all
 from gridlake.operators.joins import KeyList
-from gridlake.operators.ordered import ROW_NUMBER, as_of, before, running, through
+from gridlake.operators.ordered import as_of, before, row_number, running, through
+from gridlake.operators.union import union_all
 from gridlake.sources.silver import Silver, Source
 
-LAP_END = f"{plus_seconds('date_start', 'lap_duration')} AS lap_end"
-
 
-def _lap_ends(silver: Silver) -> DataFrame:
-    laps = silver.table(LAPS, "lap_duration", "date_start")
-    return laps.where("date_start IS NOT NULL").selectExpr(*LAP, LAP_END)
+def laps_with_end(silver: Silver, together: Sequence[str] = CAR) -> DataFrame:
+    """Every lap with its `date_start`, `lap_duration` and `lap_end`."""
+    laps = silver.table(LAPS, "lap_duration", "date_start", together=together)
+    return laps.withColumn("lap_end", plus_seconds("date_start", F.col("lap_duration")))
 
 
-def with_position_at_lap_end(silver: Silver, laps: DataFrame, laps_per_car: int) -> DataFrame:
-    """Add the car's `position` at each `lap_end`, and `position_since`; null if not yet reported."""
+def with_position_at_lap_end(silver: Silver, laps: DataFrame) -> DataFrame:
+    """Add the car's `position` at each `lap_end`, and `position_since`; null if none is known."""
     positions = silver.table(POSITIONS, "position").withColumnRenamed("date", "position_since")
-    bound = laps_per_car + silver.bound(CAR, POSITIONS)
+    bound = silver.bound(CAR, LAPS, POSITIONS)
     return as_of(laps, positions, CAR, "lap_end", "position_since", bound)
 
 
@@ -32,7 +34,7 @@ def _moves(silver: Silver) -> DataFrame:
         silver.table(POSITIONS, "position"),
         CAR,
         ["date"],
-        {"previous": before("last", "position")},
+        {"previous": before(F.last, "position")},
         bound=silver.bound(CAR, POSITIONS),
     )
 
@@ -40,52 +42,55 @@ def _moves(silver: Silver) -> DataFrame:
 def lap_chart(spark: SparkSession, source: Source) -> DataFrame:
     """Each car's position at the end of every race lap that has a start time."""
     silver = Silver.of(spark, source)
-    chart = with_position_at_lap_end(silver, _lap_ends(silver), silver.bound(CAR, LAPS))
-    return chart.join(silver.races(), "session_key")
+    laps = laps_with_end(silver).where("date_start IS NOT NULL").select(*LAP, "lap_end")
+    return with_position_at_lap_end(silver, laps).join(silver.races(), "session_key")
 
 
 def gap_to_leader(spark: SparkSession, source: Source) -> DataFrame:
     """The order in which cars completed each race lap, and their gaps to the first and the next."""
     silver = Silver.of(spark, source)
-    field = "session_key", "lap_number"
     crossings = running(
-        _lap_ends(silver),
-        field,
+        laps_with_end(silver, FIELD).where("date_start IS NOT NULL").select(*LAP, "lap_end"),
+        FIELD,
         ["lap_end", "driver_number"],
         {
-            "place": ROW_NUMBER,
-            "leader_number": through("first", "driver_number"),
-            "leader_end": through("first", "lap_end"),
-            "ahead_end": before("last", "lap_end"),
+            "crossing_order": row_number(),
+            "leader_number": through(F.first, "driver_number"),
+            "leader_end": through(F.first, "lap_end"),
+            "ahead_end": before(F.last, "lap_end"),
         },
-        bound=silver.bound(field, LAPS),
+        bound=silver.bound(FIELD, LAPS),
     )
-    return crossings.join(silver.races(), "session_key").selectExpr(
+    return crossings.join(silver.races(), "session_key").select(
         *LAP,
         "lap_end",
-        "CAST(place AS int) AS crossing_order",
+        F.col("crossing_order").cast("int"),
         "leader_number",
-        f"{millis_between('leader_end', 'lap_end')} AS gap_to_leader_ms",
-        f"{millis_between('ahead_end', 'lap_end')} AS gap_ahead_ms",
+        millis_between("leader_end", "lap_end").alias("gap_to_leader_ms"),
+        millis_between("ahead_end", "lap_end").alias("gap_ahead_ms"),
     )
 
 
 def places_gained(spark: SparkSession, source: Source) -> DataFrame:
-    """Each car's way through a race: start, finish, best and worst place, and places won and lost."""
+    """Each car's way through a race: start, finish, best and worst place, places won and lost."""
     silver = Silver.of(spark, source)
-    gain = "CAST(previous AS bigint) - position"
-    return group_stats(
-        _moves(silver),
-        CAR,
-        start_position="min_by(position, date)",
-        final_position="max_by(position, date)",
-        best_position="min(position)",
-        worst_position="max(position)",
-        net_gain="try_subtract(min_by(position, date), max_by(position, date))",
-        places_won=f"sum(greatest({gain}, 0))",
-        places_lost=f"-sum(least({gain}, 0))",
-        changes="count_if(previous != position)",
-    ).join(silver.races(), "session_key")
+    start, finish = F.min_by("position", "date"), F.max_by("position", "date")
+    gain = F.col("previous").cast("bigint") - F.col("position")
+    return (
+        _moves(silver)
+        .groupBy(*CAR)
+        .agg(
+            start.alias("start_position"),
+            finish.alias("final_position"),
+            F.min("position").alias("best_position"),
+            F.max("position").alias("worst_position"),
+            F.try_subtract(start, finish).alias("net_gain"),
+            F.sum(F.greatest(gain, F.lit(0))).alias("places_won"),
+            F.sum(F.greatest(-gain, F.lit(0))).alias("places_lost"),
+            F.count_if(gain != 0).alias("changes"),
+        )
+        .join(silver.races(), "session_key")
+    )
 
 
 def lead_spells(spark: SparkSession, source: Source) -> DataFrame:
@@ -94,50 +99,45 @@ def lead_spells(spark: SparkSession, source: Source) -> DataFrame:
     Only the car's own next record ends a spell, so spells may overlap and the last one may be open.
     """
     everyone = Silver.of(spark, source)
-    leaders = everyone.versions(POSITIONS).where("position = 1").select(*CAR)
-    silver = everyone.restricted_to(KeyList(leaders.join(everyone.races(), "session_key")))
-    starts = silver.table(LAPS, "date_start").where("date_start IS NOT NULL")
-    timeline = union_all(
-        [silver.table(POSITIONS, "position"), starts.selectExpr(*CAR, "date_start AS date")]
-    )
-    # Lap starts have no position, and come after a position record of the same instant.
-    followed = running(
-        timeline,
+    leaders = everyone.records(POSITIONS).where("position = 1").select(*CAR)
+    silver = everyone.narrowed_towards(KeyList(leaders, everyone.record_count(POSITIONS)))
+    starts = silver.table(LAPS, "date_start").withColumnRenamed("date_start", "date")
+    position, held, date = F.col("position"), F.col("held"), F.col("date")
+    # Position records have no lap number, so they come before a lap start of the same instant.
+    timeline = running(
+        union_all([silver.table(POSITIONS, "position"), starts.where(date.isNotNull())]),
         CAR,
-        ["date", "position IS NULL"],
-        {"held": before("last", "position")},
-        {"lead_from": through("last", "IF(position = 1 AND NOT held <=> 1, date, NULL)")},
+        ["date", "lap_number"],
+        {"held": before(F.last, position)},
+        {"lead_from": through(F.last, F.when((position == 1) & ~held.eqNullSafe(1), date))},
         bound=silver.bound(CAR, POSITIONS, LAPS),
     )
-    ended_at = "max(IF(position != 1, date, NULL))"
-    return group_stats(
-        followed.where("position = 1 OR held = 1"),
-        [*CAR, "lead_from"],
-        lead_to=ended_at,
-        lead_ms=millis_between("lead_from", ended_at),
-        laps_begun="count_if(position IS NULL)",
+    ended_at = F.max(F.when(position != 1, date))
+    return (
+        timeline.where((position == 1) | (held == 1))
+        .groupBy(*CAR, "lead_from")
+        .agg(
+            ended_at.alias("lead_to"),
+            millis_between("lead_from", ended_at).alias("lead_ms"),
+            F.count("lap_number").alias("laps_begun"),
+        )
+        .join(everyone.races(), "session_key")
     )
 
 
 def position_swaps(spark: SparkSession, source: Source) -> DataFrame:
     """Overtakes: two cars that exchanged their places at one instant of a race."""
     silver = Silver.of(spark, source)
-    moves = _moves(silver).withColumnRenamed("date", "swapped_at")
+    moves = _moves(silver).select("session_key", "date", "driver_number", "previous", "position")
     instant = "session_key", "swapped_at"
-    gains = moves.where("position < previous").selectExpr(
-        *instant,
-        "driver_number AS passing_driver",
-        "previous AS from_position",
-        "position AS to_position",
+    gains = moves.where("position < previous").toDF(
+        *instant, "passing_driver", "from_position", "to_position"
     )
-    losses = moves.where("position > previous").selectExpr(
-        *instant,
-        "driver_number AS passed_driver",
-        "position AS from_position",
-        "previous AS to_position",
+    mirrored_losses = moves.where("position > previous").toDF(
+        *instant, "passed_driver", "to_position", "from_position"
     )
     return (
-        gains.join(losses, [*instant, "from_position", "to_position"])
+        gains.join(mirrored_losses, [*instant, "from_position", "to_position"])
         .join(silver.races(), "session_key")
         .select(*instant, "passing_driver", "passed_driver", "from_position", "to_position")
     )

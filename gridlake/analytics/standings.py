@@ -7,69 +7,73 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from gridlake.entities import CAR, DRIVERS
-from gridlake.functions.numbers import rounded
+from gridlake.entities import CAR, DRIVERS, POSITIONS, SESSIONS
+from gridlake.functions.numbers import or_zero, rounded
 from gridlake.functions.times import utc_day
-from gridlake.operators.aggregate import group_stats
-from gridlake.operators.latest import window
-from gridlake.operators.ordered import ROW_NUMBER, before, running, through
-from gridlake.plans.marts import AVERAGE_FINISH, FINISH_TALLIES, classification
+from gridlake.operators.ordered import before, row_number, running, through
+from gridlake.plans.marts import average_finish, classification, final_positions, finish_tallies
 from gridlake.sources.silver import Silver, Source
 from gridlake.storage.scratch import staged
 
 _DRIVER_YEAR = ("year", "driver_number")
+_TALLIES = ("races", "wins", "podiums", "points_finishes")
 
 
-def _with_standing(totals: DataFrame, table: Sequence[str], last_tie_break: str) -> DataFrame:
+def _with_standing(totals: DataFrame, table: Sequence[str], contender: str, bound: int) -> DataFrame:
     """Number the rows of each `table` from 1, and add the leader's wins as `most_wins`."""
-    order = ["wins DESC", "avg_final_position", last_tie_break]
-    places = {"standing": ROW_NUMBER, "most_wins": through("first", "wins")}
-    return running(totals, table, order, places)
+    order = [F.desc("wins"), "avg_final_position", contender]
+    places = {"standing": row_number(), "most_wins": through(F.first, "wins")}
+    return running(totals, table, order, places, bound=bound)
 
 
-def driver_table(results: DataFrame) -> DataFrame:
-    """The drivers' standings of each year, from results with a `year` and a `final_position`."""
-    totals = group_stats(
-        results.where("year IS NOT NULL"),
-        _DRIVER_YEAR,
-        races="count(*)",
-        **FINISH_TALLIES,
-        avg_final_position=AVERAGE_FINISH,
-    )
-    return _with_standing(totals, ["year"], "driver_number").selectExpr(
-        "* EXCEPT (most_wins)", "most_wins - wins AS wins_behind"
+def driver_table(results: DataFrame, bound: int) -> DataFrame:
+    """Each year's standings, from at most `bound` results with `year` and `final_position`."""
+    totals = (
+        results.where("year IS NOT NULL")
+        .groupBy(*_DRIVER_YEAR)
+        .agg(F.count("*").alias("races"), *finish_tallies(), average_finish())
     )
+    standings = _with_standing(totals, ["year"], "driver_number", bound)
+    return standings.withColumn("wins_behind", F.col("most_wins") - F.col("wins")).drop("most_wins")
 
 
 def driver_standings(spark: SparkSession, source: Source) -> DataFrame:
     """All drivers of each year in championship order, with their wins behind the leader."""
-    return driver_table(classification(Silver.of(spark, source), "year"))
+    silver = Silver.of(spark, source)
+    return driver_table(classification(silver, "year"), silver.record_count(POSITIONS))
 
 
 def team_results(silver: Silver, *race_columns: str) -> DataFrame:
     """The classified cars that were entered with a team, with the team of that very session."""
     teams = silver.table(DRIVERS, "team_name").where("team_name IS NOT NULL")
-    return classification(silver, *race_columns).join(teams, list(CAR))
+    cars = final_positions(silver).join(teams, list(CAR))
+    return cars.join(silver.races(*race_columns), "session_key")
 
 
 def team_standings(spark: SparkSession, source: Source) -> DataFrame:
     """All teams of each year in championship order. A result counts for the team of that day."""
-    totals = group_stats(
-        team_results(Silver.of(spark, source), "year").where("year IS NOT NULL"),
-        ["year", "team_name"],
-        drivers="count(DISTINCT driver_number)",
-        races="count(DISTINCT session_key)",
-        entries="count(*)",
-        **FINISH_TALLIES,
-        avg_final_position=AVERAGE_FINISH,
+    silver = Silver.of(spark, source)
+    totals = (
+        team_results(silver, "year")
+        .where("year IS NOT NULL")
+        .groupBy("year", "team_name")
+        .agg(
+            F.count_distinct("driver_number").alias("drivers"),
+            F.count_distinct("session_key").alias("races"),
+            F.count("*").alias("entries"),
+            *finish_tallies(),
+            average_finish(),
+        )
     )
-    return _with_standing(totals, ["year"], "team_name").drop("most_wins")
+    standings = _with_standing(totals, ["year"], "team_name", silver.record_count(DRIVERS))
+    return standings.drop("most_wins")
 
 
-def _dated_results(spark: SparkSession, source: Source) -> DataFrame:
-    results = classification(Silver.of(spark, source), "year", "date_start")
+def _dated_results(silver: Silver) -> DataFrame:
+    results = classification(silver, "year", "date_start")
     return results.where("year IS NOT NULL AND date_start IS NOT NULL")
 
 
@@ -77,36 +81,35 @@ def standings_by_race_day(spark: SparkSession, source: Source) -> DataFrame:
     """The full drivers' standings of each year after every UTC day on which a race was run.
 
     A driver's totals are computed for the days they raced and then repeated until their next
-    race. The windows here hold one row per calendar day at most.
+    race. The plain windows here hold one row per calendar day at most.
     """
-    dated = _dated_results(spark, source).selectExpr("*", f"{utc_day('date_start')} AS race_day")
-    sums = {"races": "count(*)", **FINISH_TALLIES, "places": "sum(final_position)"}
-    daily = staged(group_stats(dated, [*_DRIVER_YEAR, "race_day"], **sums))
+    daily = staged(
+        _dated_results(Silver.of(spark, source))
+        .groupBy(*_DRIVER_YEAR, utc_day("date_start").alias("race_day"))
+        .agg(F.count("*").alias("races"), *finish_tallies(), F.sum("final_position").alias("places"))
+    )
+    year = Window.partitionBy("year")
     days = (
         daily.select("year", "race_day")
         .distinct()
-        .selectExpr(
-            "*",
-            f"row_number() {window(['year'], ['race_day'])} AS day",
-            "CAST(count(*) OVER (PARTITION BY year) AS int) AS last_day",
-        )
+        .withColumn("day", F.row_number().over(year.orderBy("race_day")))
+        .withColumn("last_day", F.max("day").over(year))
     )
-    so_far = window(_DRIVER_YEAR, ["day"])
-    totals = (
-        daily.join(days, ["year", "race_day"])
-        .repartition(*_DRIVER_YEAR)
-        .selectExpr(
-            *_DRIVER_YEAR,
-            *(f"sum({name}) {so_far} AS {name}" for name in sums),
-            f"sequence(day, coalesce(lead(day) {so_far} - 1, last_day)) AS valid_on",
-        )
-        .selectExpr("*", f"{rounded('places / races', 2)} AS avg_final_position")
+    so_far = Window.partitionBy(*_DRIVER_YEAR).orderBy("day")
+    held_until = F.coalesce(F.lead("day").over(so_far) - 1, "last_day")
+    totals = daily.join(days, ["year", "race_day"]).select(
+        *_DRIVER_YEAR,
+        *(F.sum(name).over(so_far).alias(name) for name in (*_TALLIES, "places")),
+        F.sequence("day", held_until).alias("valid_on"),
     )
-    every_day = totals.selectExpr("*", "explode(valid_on) AS day").join(days, ["year", "day"])
-    tables = every_day.select(
-        "year", "race_day", "driver_number", "races", *FINISH_TALLIES, "avg_final_position"
+    tables = (
+        totals.withColumn("avg_final_position", rounded(F.col("places") / F.col("races"), 2))
+        .withColumn("day", F.explode("valid_on"))
+        .join(days, ["year", "day"])
+        .select("year", "race_day", "driver_number", *_TALLIES, "avg_final_position")
     )
-    return _with_standing(tables, ["year", "race_day"], "driver_number").drop("most_wins")
+    standings = _with_standing(tables, ["year", "race_day"], "driver_number", daily.count())
+    return standings.drop("most_wins")
 
 
 def driver_season_evolution(spark: SparkSession, source: Source) -> DataFrame:
@@ -114,28 +117,31 @@ def driver_season_evolution(spark: SparkSession, source: Source) -> DataFrame:
 
     `recent_avg_position` covers the result and up to two before it. Everything restarts each year.
     """
+    silver = Silver.of(spark, source)
+    position, races = F.col("final_position"), F.col("races")
     followed = running(
-        _dated_results(spark, source),
+        _dated_results(silver),
         _DRIVER_YEAR,
         ["date_start", "session_key"],
         {
-            "races": ROW_NUMBER,
-            "places": through("sum", "final_position"),
-            "wins_so_far": through("sum", "IF(final_position = 1, 1, 0)"),
-            "previous_position": before("last", "final_position"),
+            "races": row_number(),
+            "places": through(F.sum, position),
+            "wins_so_far": through(F.sum, (position == 1).cast("int")),
+            "previous_position": before(F.last, position),
         },
-        {"position_before_that": before("last", "previous_position")},
+        {"the_one_before": before(F.last, "previous_position")},
+        bound=silver.record_count(SESSIONS),
     )
-    recent = "final_position + coalesce(previous_position, 0L) + coalesce(position_before_that, 0L)"
-    return followed.selectExpr(
+    recent = position.cast("bigint") + or_zero("previous_position") + or_zero("the_one_before")
+    return followed.select(
         *CAR,
         "year",
         "date_start",
-        "CAST(races AS int) AS race_number",
-        "final_position",
+        races.cast("int").alias("race_number"),
+        position,
         "previous_position",
-        "try_subtract(previous_position, final_position) AS places_improved",
-        "places / races AS running_avg_position",
-        f"({recent}) / least(races, 3) AS recent_avg_position",
+        F.try_subtract("previous_position", position).alias("places_improved"),
+        (F.col("places") / races).alias("running_avg_position"),
+        (recent / F.least(races, F.lit(3))).alias("recent_avg_position"),
         "wins_so_far",
     )

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlake.analytics.standings import team_results
-from gridlake.entities import DRIVERS, SESSIONS
-from gridlake.operators.aggregate import group_stats
+from gridlake.entities import CAR, DRIVERS, SESSIONS
+from gridlake.functions.numbers import or_zero
 from gridlake.operators.components import connected_components
 from gridlake.operators.latest import latest_per_key
 from gridlake.operators.ordered import before, running, through
@@ -25,57 +26,62 @@ def driver_team_history(spark: SparkSession, source: Source) -> DataFrame:
     until the next one begins.
     """
     silver = Silver.of(spark, source)
-    entries = (
+    team, start, spell = F.col("team_name"), F.col("date_start"), F.col("spell")
+    entries = running(
         silver.table(DRIVERS, "team_name")
         .join(silver.table(SESSIONS, "date_start"), "session_key")
-        .where("team_name IS NOT NULL AND date_start IS NOT NULL")
-    )
-    numbered = running(
-        entries,
+        .where(team.isNotNull() & start.isNotNull()),
         ["driver_number"],
         ["date_start", "session_key"],
-        {"previous_team": before("last", "team_name")},
-        {"own_spell": through("sum", "IF(team_name <=> previous_team, 0, 1)")},
+        {"previous_team": before(F.last, team)},
+        {"spell": through(F.sum, (~team.eqNullSafe(F.col("previous_team"))).cast("int"))},
+        bound=silver.record_count(SESSIONS),
     )
     # The entry that opens a spell also reports to the spell before, whose end it marks.
-    reports_to = "IF(team_name != previous_team, array(own_spell, own_spell - 1), array(own_spell))"
-    members = numbered.selectExpr("*", f"explode({reports_to}) AS spell").selectExpr(
-        "*", "CAST(spell AS int) AS spell_number", "spell = own_spell AS inside"
-    )
-    return group_stats(
-        members,
-        ["driver_number", "spell_number"],
-        team_name="max(IF(inside, team_name, NULL))",
-        valid_from="min(date_start)",
-        valid_to="max(IF(inside, NULL, date_start))",
-        is_current="bool_and(inside)",
-        sessions="count_if(inside)",
+    ends_a_spell = team != F.col("previous_team")
+    reports_to = F.when(ends_a_spell, F.array(spell, spell - 1)).otherwise(F.array(spell))
+    inside = F.col("inside")
+    return (
+        entries.withColumn("spell_number", F.explode(reports_to.cast("array<int>")))
+        .withColumn("inside", F.col("spell_number") == spell)
+        .groupBy("driver_number", "spell_number")
+        .agg(
+            F.max(F.when(inside, team)).alias("team_name"),
+            F.min(start).alias("valid_from"),
+            F.max(F.when(~inside, start)).alias("valid_to"),
+            F.bool_and(inside).alias("is_current"),
+            F.count_if(inside).alias("sessions"),
+        )
     )
 
 
 def teammate_duels(silver: Silver, *race_columns: str) -> DataFrame:
-    """One row per two classified teammates in a race, `driver_a` having the lower number."""
-    cars = team_results(silver, *race_columns)
-    return paired(cars, LINE_UP, "driver_number").selectExpr(
+    """One row per two classified teammates in a race, `driver_a` having the lower number.
+
+    `gap` is the number of places by which `driver_a` finished ahead.
+    """
+    return paired(team_results(silver, *race_columns), LINE_UP, "driver_number").select(
         *LINE_UP,
         *(f"a.{name}" for name in race_columns),
-        "a.driver_number AS driver_a",
-        "b.driver_number AS driver_b",
-        "a.final_position AS position_a",
-        "b.final_position AS position_b",
+        F.col("a.driver_number").alias("driver_a"),
+        F.col("b.driver_number").alias("driver_b"),
+        (F.col("b.final_position").cast("bigint") - F.col("a.final_position")).alias("gap"),
     )
 
 
 def teammate_head_to_head(spark: SparkSession, source: Source) -> DataFrame:
     """Per team and pair of teammates, how often each finished ahead of the other."""
-    return group_stats(
-        teammate_duels(Silver.of(spark, source)),
-        ["team_name", "driver_a", "driver_b"],
-        duels="count(*)",
-        a_ahead="count_if(position_a < position_b)",
-        b_ahead="count_if(position_b < position_a)",
-        ties="count_if(position_a = position_b)",
-        avg_position_gap="avg(CAST(position_b AS bigint) - position_a)",
+    gap = F.col("gap")
+    return (
+        teammate_duels(Silver.of(spark, source))
+        .groupBy("team_name", "driver_a", "driver_b")
+        .agg(
+            F.count("*").alias("duels"),
+            F.count_if(gap > 0).alias("a_ahead"),
+            F.count_if(gap < 0).alias("b_ahead"),
+            F.count_if(gap == 0).alias("ties"),
+            F.avg(gap).alias("avg_position_gap"),
+        )
     )
 
 
@@ -85,26 +91,28 @@ def teammate_networks(spark: SparkSession, source: Source) -> DataFrame:
     A network is named by its lowest driver number. Linking each driver to the lowest number of
     every line-up connects the same drivers as linking all teammates would.
     """
-    entries = staged(Silver.of(spark, source).table(DRIVERS, "team_name"))
-    in_teams = entries.where("team_name IS NOT NULL")
-    line_ups = group_stats(in_teams, LINE_UP, size="count(*)", lowest="min(driver_number)")
-    members = staged(in_teams.join(line_ups.where("size > 1"), LINE_UP))
+    entries = Silver.of(spark, source).table(DRIVERS, "team_name")
+    line_ups = (
+        entries.groupBy(*LINE_UP)
+        .agg(F.count("*").alias("size"), F.min("driver_number").alias("lowest"))
+        .where("size > 1")
+    )
+    entries = staged(entries.join(line_ups, LINE_UP, "left"))
+    members = entries.where("size IS NOT NULL")
     components = connected_components(members.select("driver_number", "lowest"))
     drivers = staged(
         entries.select("driver_number")
         .distinct()
         .join(components.toDF("driver_number", "component"), "driver_number", "left")
-        .selectExpr("driver_number", "coalesce(component, driver_number) AS component")
+        .withColumn("component", F.coalesce("component", "driver_number"))
     )
-    networks = group_stats(
-        drivers, ["component"], network_id="min(driver_number)", network_size="count(*)"
+    networks = drivers.groupBy("component").agg(
+        F.min("driver_number").alias("network_id"), F.count("*").alias("network_size")
     )
     return (
         drivers.join(networks, "component")
         .join(_teammate_counts(members), "driver_number", "left")
-        .selectExpr(
-            "driver_number", "network_id", "network_size", "coalesce(teammates, 0) AS teammates"
-        )
+        .select("driver_number", "network_id", "network_size", or_zero("mates").alias("teammates"))
     )
 
 
@@ -114,17 +122,16 @@ def _teammate_counts(members: DataFrame) -> DataFrame:
     That line-up is counted by its size, so a placeholder team shared by a huge field costs one row
     per member. Only teammates from the other line-ups are listed, and checked against it.
     """
-    largest = latest_per_key(members, ["driver_number"], ["size DESC", *LINE_UP])
-    mates = members.selectExpr(*LINE_UP, "driver_number AS mate")
+    largest = latest_per_key(members, ["driver_number"], [F.desc("size"), *LINE_UP])
+    mates = members.select(*LINE_UP, F.col("driver_number").alias("mate"))
     others = (
-        members.join(largest, ["driver_number", "session_key"], "left_anti")
+        members.join(largest, list(CAR), "left_anti")
         .join(mates, LINE_UP)
         .select("driver_number", "mate")
         .distinct()
         .join(largest, "driver_number")
         .join(mates, [*LINE_UP, "mate"], "left_anti")
     )
-    counted = largest.selectExpr("driver_number", "size - 1 AS mates").union(
-        others.selectExpr("driver_number", "1L")
-    )
-    return group_stats(counted, ["driver_number"], teammates="sum(mates)")
+    in_largest = largest.select("driver_number", (F.col("size") - 1).alias("mates"))
+    counted = in_largest.union(others.select("driver_number", F.lit(1)))
+    return counted.groupBy("driver_number").agg(F.sum("mates").alias("mates"))

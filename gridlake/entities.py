@@ -13,8 +13,12 @@ from dataclasses import dataclass, field
 CAR = ("session_key", "driver_number")
 LAP = (*CAR, "lap_number")
 
-# Sprints have this type too. Other spellings ('race', 'Race ') are not races.
-IS_RACE = "session_type = 'Race'"
+# All cars of a session on one lap.
+FIELD = ("session_key", "lap_number")
+
+# Sprints have the type 'Race' too. Other spellings ('race', 'Race ') are other types.
+RACE = "Race"
+QUALIFYING = "Qualifying"
 
 # A car that stands for two minutes or more is in the garage, or the race was stopped.
 PIT_STOP_LIMIT_SECONDS = 120
@@ -27,9 +31,10 @@ class Entity:
     Attributes:
         name: the landing folder and the silver table.
         columns: the silver columns in table order, with their SQL types.
-        key: the columns that identify a record across ingests.
+        key: the columns that identify a record across ingests. None of them may be null.
         measure: the column without which a record is worthless.
-        bounds: conditions on the measure, by the reason given to records that break them.
+        positive: whether the measure must be above zero.
+        below: a limit that the measure must stay under.
         tie_break: the columns that decide between versions of one ingest, smallest value first.
             All columns outside the key, in table order, unless stated.
         feed_types: the types that the source delivers, where they differ from silver's.
@@ -40,19 +45,12 @@ class Entity:
     columns: Mapping[str, str]
     key: tuple[str, ...]
     measure: str | None = None
-    bounds: Mapping[str, str] = field(default_factory=dict)
+    positive: bool = False
+    below: float | None = None
     tie_break: tuple[str, ...] = ()
     feed_types: Mapping[str, str] = field(default_factory=dict)
     dense: bool = False
 
-    @property
-    def rules(self) -> dict[str, str]:
-        """The conditions a typed record must meet, by rejection reason, in order of precedence."""
-        rules = {"missing_key": " AND ".join(f"{column} IS NOT NULL" for column in self.key)}
-        if self.measure:
-            rules["missing_value"] = f"{self.measure} IS NOT NULL"
-        return rules | dict(self.bounds)
-
     @property
     def feed_columns(self) -> dict[str, str]:
         """The columns as the source delivers them, with instants still as text."""
@@ -61,6 +59,11 @@ class Entity:
             for name, kind in self.columns.items()
         }
 
+    @property
+    def parsed_columns(self) -> dict[str, str]:
+        """The columns whose landed values can fail to fit. Any value fits a text column."""
+        return {name: kind for name, kind in self.columns.items() if kind != "string"}
+
     def deciding_columns(self, wanted: Iterable[str] = ()) -> list[str]:
         """The tie-break columns that can affect the values of `wanted` (default: all columns).
 
@@ -73,14 +76,6 @@ class Entity:
             ties.pop()
         return ties
 
-    def tie_order(self, wanted: Iterable[str] = ()) -> list[str]:
-        """The sort order that decides between a key's rows of one ingest."""
-        return [f"{name} NULLS LAST" for name in self.deciding_columns(wanted)]
-
-    def version_order(self, wanted: Iterable[str] = ()) -> list[str]:
-        """The sort order that puts a key's current version first: latest ingest, then ties."""
-        return ["ingested_at DESC NULLS LAST", *self.tie_order(wanted)]
-
     def schema(self, names: Iterable[str] = ()) -> str:
         """The DDL of the named silver columns (default: all)."""
         return ", ".join(f"{name} {self.columns[name]}" for name in names or self.columns)
@@ -139,7 +134,7 @@ LAPS = Entity(
     },
     key=LAP,
     measure="lap_duration",
-    bounds={"not_positive": "lap_duration > 0"},
+    positive=True,
     feed_types={"i1_speed": "int", "i2_speed": "int", "st_speed": "int"},
     dense=True,
 )
@@ -156,10 +151,8 @@ PIT_STOPS = Entity(
     },
     key=LAP,
     measure="pit_duration",
-    bounds={
-        "not_positive": "pit_duration > 0",
-        "too_long": f"pit_duration < {PIT_STOP_LIMIT_SECONDS}",
-    },
+    positive=True,
+    below=PIT_STOP_LIMIT_SECONDS,
 )
 
 POSITIONS = Entity(

@@ -1,6 +1 @@
-"""Scalar expressions, built as Spark SQL text.
-
-Each function takes and returns SQL, for use in `selectExpr`, `where` or `expr`. Text reaches the
-JVM in one call however large the expression is. None of them depends on the session's time zone
-or fails on bad data.
-"""
+"""Column expressions. None of them depends on the session's time zone or fails on bad data."""

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from gridlake.functions.numbers import finite
 from gridlake.functions.times import instant
 
-# Spark's own casts also take '1d', '0x1p3' and 'yes', which in a timing feed are faults.
-_DIGITS = r"^[+-]?\d+\z"
-_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})?\z"
+_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})?\s*\z"
 
 
-def from_text(text: str, kind: str) -> str:
+def from_text(text: Column, kind: str) -> Column:
     """Text as a value of the SQL type `kind`, or null if it does not fit."""
     match kind:
         case "string":
@@ -18,18 +19,33 @@ def from_text(text: str, kind: str) -> str:
         case "int" | "bigint":
             return _whole_number(text, kind)
         case "double":
-            return f"IF({text} RLIKE r'{_NUMBER}', {finite(f'try_cast({text} AS double)')}, NULL)"
+            return _number(text)
         case "boolean":
-            return f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END"
+            return F.when(text.isin("true", "false"), text == "true")
         case "timestamp":
             return instant(text)
     raise ValueError(f"no conversion from text to {kind}")
 
 
-def _whole_number(text: str, kind: str) -> str:
+def _number(text: Column) -> Column:
+    """Spark's cast also takes '12d' and '12f', which in a timing feed are faults."""
+    ends_in_letter = F.substring(text.cast("binary"), -1, 1) > b"9"
+    return finite(F.when(~ends_in_letter, text).try_cast("double"))
+
+
+def _whole_number(text: Column, kind: str) -> Column:
     """Accept '2' and '2.0' but not '2.5'. A decimal keeps all 64 bits of an id; a double cannot."""
-    exact = f"try_cast({text} AS decimal(38, 18))"
-    return (
-        f"CASE WHEN {text} RLIKE r'{_DIGITS}' THEN try_cast({text} AS {kind})"
-        f" WHEN {text} RLIKE r'{_NUMBER}' AND {exact} % 1 = 0 THEN try_cast({exact} AS {kind}) END"
+    exact = text.try_cast("decimal(38, 18)")
+    return F.coalesce(
+        F.when(~text.contains("."), text.try_cast(kind)),
+        F.when(text.rlike(_NUMBER) & (exact % 1 == 0), exact.try_cast(kind)),
     )
+
+
+def evaluated_once(value: Column) -> Column:
+    """The value, for a `select` of its own, shielded from later filters.
+
+    Spark pushes a filter down by copying the expressions it refers to, which doubles the cost of
+    parsing. It does not copy the output of a generator.
+    """
+    return F.explode(F.array(value))

@@ -4,39 +4,49 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def object_array(content: str, element_type: str) -> str:
+
+def object_array(content: Column, element_type: DataType) -> Column:
     """The elements of `content` if it is exactly one JSON array of objects, otherwise null.
 
     On its own, `from_json` takes a lone object for an array and ignores whatever follows the first
     value. Parsing `[content,null]` instead closes both gaps: the closing null arrives as the second
     element only if the content was one complete value.
     """
-    wrapped = f"concat('[', {content}, ',null]')"
-    parsed = f"from_json({wrapped}, 'array<array<{element_type}>>', {_STRICT})"
-    sound = "size(pair) = 2 AND pair[1] IS NULL AND forall(pair[0], item -> item IS NOT NULL)"
-    return f"transform(array({parsed}), pair -> IF({sound}, pair[0], NULL))[0]"
+
+    def if_sound(pair: Column) -> Column:
+        is_complete = (F.size(pair) == 2) & pair[1].isNull()
+        return F.when(is_complete & F.forall(pair[0], lambda item: item.isNotNull()), pair[0])
+
+    wrapped = F.concat(F.lit("["), content, F.lit(",null]"))
+    parsed = F.from_json(wrapped, ArrayType(ArrayType(element_type)), _STRICT)
+    # As a lambda's argument the text is parsed once, however often the checks refer to it.
+    return F.transform(F.array(parsed), if_sound)[0]
 
 
-def text_fields(names: Iterable[str]) -> str:
-    """The type that reads the named fields as text, whatever JSON type each value has.
+def text_fields(names: Iterable[str]) -> StructType:
+    """The schema that reads the named fields as text, whatever JSON type each value has.
 
-    With typed fields, one unfitting value would cost the whole file.
+    Typed fields would lose quoted numbers, and the spelling of values that do not fit.
     """
-    return f"struct<{', '.join(f'{name}: string' for name in names)}>"
+    return StructType([StructField(name, StringType()) for name in names])
 
 
-def json_type(variant_type: str) -> str:
-    """The JSON name of a type as `schema_of_variant` spells it, without its type arguments."""
+def json_type(variant_type: Column) -> Column:
+    """The JSON name of a type as `schema_of_variant` spells it."""
+    name = F.substring_index(variant_type, "<", 1)
     return (
-        f"CASE {variant_type} WHEN 'VOID' THEN 'null'"
-        " WHEN 'BOOLEAN' THEN 'boolean' WHEN 'STRING' THEN 'string' WHEN 'ARRAY' THEN 'array'"
-        " WHEN 'OBJECT' THEN 'object' ELSE 'number' END"
+        F.when(name == "VOID", "null")
+        .when(name.isin("BOOLEAN", "STRING", "ARRAY", "OBJECT"), F.lower(name))
+        .otherwise("number")
     )
 
 
-def record_json(record: str) -> str:
+def record_json(record: Column | str) -> Column:
     """A struct as JSON text, null fields included."""
-    return f"to_json({record}, map('ignoreNullFields', 'false'))"
+    return F.to_json(record, {"ignoreNullFields": "false", "timeZone": "UTC"})

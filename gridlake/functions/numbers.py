@@ -2,26 +2,39 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def finite(number: str) -> str:
-    """The number, or null if it is NaN or infinite. Spark sorts NaN above infinity."""
-    return f"IF(abs({number}) < double('infinity'), {number}, NULL)"
 
+def finite(number: Column) -> Column:
+    """The number, or null if it is NaN or infinite. Infinity less itself is NaN."""
+    return F.nanvl(number - (number - number), F.lit(None))
 
-def positive(number: str) -> str:
+
+def positive(number: Column) -> Column:
     """The number, or null if it is not above zero. Sensors report zero when they miss a car."""
-    return f"IF({number} > 0, {number}, NULL)"
+    return F.when(number > 0, number)
+
+
+def or_zero(number: Column | str) -> Column:
+    """The number, or zero if it is null."""
+    return F.coalesce(number, F.lit(0))
+
+
+def clamped(number: Column, lowest: float, highest: float) -> Column:
+    """The nearest number within the bounds. Null becomes `lowest`."""
+    return F.least(F.greatest(number, F.lit(lowest)), F.lit(highest))
 
 
-def rounded(number: str, decimals: int) -> str:
+def rounded(number: Column | str, decimals: int) -> Column:
     """The number rounded half up, the same in every run.
 
     The last bits of a sum depend on the order of its terms. Rounding them away first keeps a mean
     that is exactly halfway from going up in one run and down in the next.
     """
-    return f"round(round({number}, 9), {decimals})"
+    return F.round(F.round(number, 9), decimals)
 
 
-def whole_millis(seconds: str) -> str:
+def whole_millis(seconds: Column) -> Column:
     """Seconds as the nearest whole number of milliseconds."""
-    return f"try_cast(round(({seconds}) * 1000) AS bigint)"
+    return F.round(seconds * 1000).try_cast("bigint")

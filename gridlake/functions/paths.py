@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from gridlake.functions.times import as_utc
 
 # A file's name begins with the UTC time of its ingest, such as 20250408T031502.
@@ -16,33 +19,39 @@ def stamp(moment: datetime) -> str:
     return as_utc(moment).strftime(STAMP_FORMAT)
 
 
-def round_label(meeting_key: str) -> str:
+def round_label(meeting_key: Column | str) -> Column:
     """A meeting's name in folders: at least two digits and never cut, '00' if unknown."""
-    return f"format_string('%02d', coalesce({meeting_key}, 0))"
+    return F.format_string("%02d", F.coalesce(meeting_key, F.lit(0)))
 
 
-def folder_name(entity: str, year: str, label: str = "NULL") -> str:
-    """The folder of an entity's records for a year and, unless `label` is null, a round."""
-    return f"concat_ws('/', {entity}, concat('year=', {year}), concat('round=', {label}))"
+def folder_name(entity: Column | str, **levels: Column | str) -> Column:
+    """The folder `ENTITY/level=value/...`. Levels whose value is null are left out."""
+    segments = (F.concat(F.lit(f"{level}="), value) for level, value in levels.items())
+    return F.concat_ws("/", entity, *segments)
 
 
-def entity_of(path: str) -> str:
+def entity_of(path: Column | str) -> Column:
     """The first segment of a path."""
-    return f"substring_index({path}, '/', 1)"
+    return F.substring_index(path, "/", 1)
+
+
+def folder_of(path: Column | str) -> Column:
+    """A path without its last segment."""
+    return F.regexp_replace(path, "/[^/]*$", "")
 
 
-def partition_text(path: str, name: str) -> str:
-    """The value of the folder `name=value` in a path as it is spelled, null if there is none."""
-    return f"nullif(regexp_extract({path}, '(?:^|/){name}=([^/]*)/', 1), '')"
+def partition_text(path: Column | str, level: str, pattern: str = "[^/]*") -> Column:
+    """The value of the folder `level=value` in a path as it is spelled, null if there is none."""
+    return F.nullif(F.regexp_extract(path, f"(?:^|/){level}=({pattern})/", 1), F.lit(""))
 
 
-def partition_number(path: str, name: str, kind: str) -> str:
-    """The number in the folder `name=number` of a path, null if there is none."""
-    return f"try_cast(nullif(regexp_extract({path}, '(?:^|/){name}=(-?[0-9]+)/', 1), '') AS {kind})"
+def partition_number(path: Column | str, level: str, kind: str) -> Column:
+    """The number in the folder `level=number` of a path, null if there is none."""
+    return partition_text(path, level, "-?[0-9]+").try_cast(kind)
 
 
-def ingest_time(path: str) -> str:
+def ingest_time(path: Column | str) -> Column:
     """The instant that a file's name gives before its first dot, null if it gives none."""
-    name = f"substring_index(substring_index({path}, '/', -1), '.', 1)"
-    iso = f"regexp_replace({name}, r'{_STAMP}', '$1-$2-$3T$4:$5:$6Z')"
-    return f"IF({name} RLIKE r'{_STAMP}', try_cast({iso} AS timestamp), NULL)"
+    name = F.substring_index(F.substring_index(path, "/", -1), ".", 1)
+    iso = F.regexp_replace(name, _STAMP, "$1-$2-$3T$4:$5:$6Z")
+    return F.when(name.rlike(_STAMP), iso.try_cast("timestamp"))

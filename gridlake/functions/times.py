@@ -4,33 +4,45 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# ISO 8601 instants: with seconds and an offset, or with trailing parts left out.
 _DAY = r"\d{4}-\d\d-\d\d"
 _OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 _COMPLETE = rf"^{_DAY}[T ]\d\d:\d\d:\d\d(\.\d+)?{_OFFSET}\z"
 _ABRIDGED = rf"^{_DAY}([T ]\d\d:\d\d(:\d\d(\.\d+)?)?{_OFFSET}?)?\z"
 
-MICROS_PER_DAY = 86_400_000_000
+_UTC_OFFSET = "+00:00"
+
+MICROS_PER_SECOND = 1_000_000
+SECONDS_PER_DAY = 86_400
 
 
-def instant(text: str) -> str:
+def instant(text: Column) -> Column:
     """ISO 8601 text as a timestamp, null if unreadable. No offset means UTC.
 
     A plain cast accepts far more than ISO 8601 (a bare time of day means today), so the shape is
     checked first. The source's usual spelling is recognised without a regular expression or a
     zone lookup, which together cost several times the cast itself.
     """
-    usual = (
-        f"current_timezone() IN ('UTC', 'Etc/UTC') AND endswith({text}, '+00:00')"
-        f" AND octet_length({text}) IN (25, 32) AND instr({text}, '-') = 5"
-        f" AND instr({text}, 'T') = 11 AND substr({text}, 17, 1) = ':'"
+    octets, length = text.cast("binary"), F.octet_length(text)
+    is_usual = (
+        F.current_timezone().isin("UTC", "Etc/UTC")
+        & text.endswith(_UTC_OFFSET)
+        & length.isin(len("2025-04-06T13:41:56+00:00"), len("2025-04-06T13:41:56.727000+00:00"))
+        & (F.substring(octets, 5, 1) == b"-")
+        & (F.substring(octets, 11, 1) == b"T")
+        & (F.substring(octets, 17, 1) == b":")
     )
-    with_time = f"regexp_replace({text}, '^(.{{10}})$', '$1T00:00')"
-    with_seconds = f"regexp_replace({with_time}, '^(.{{16}})(?!:)', '$1:00')"
-    with_offset = f"regexp_replace({with_seconds}, '^(.{{19}}[.0-9]*)$', '$1Z')"
+    with_time = F.regexp_replace(text, "^(.{10})$", "$1T00:00")
+    with_seconds = F.regexp_replace(with_time, "^(.{16})(?!:)", "$1:00")
+    with_offset = F.regexp_replace(with_seconds, "^(.{19}[.0-9]*)$", "$1Z")
     return (
-        f"try_cast(CASE WHEN {usual} THEN substring_index({text}, '+', 1)"
-        f" WHEN {text} RLIKE r'{_COMPLETE}' THEN {text}"
-        f" WHEN {text} RLIKE r'{_ABRIDGED}' THEN {with_offset} END AS timestamp)"
+        F.when(is_usual, F.substring(octets, 1, length - len(_UTC_OFFSET)).cast("string"))
+        .when(text.rlike(_COMPLETE), text)
+        .when(text.rlike(_ABRIDGED), with_offset)
+        .try_cast("timestamp")
     )
 
 
@@ -41,28 +53,28 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(timezone.utc)
 
 
-def instant_literal(moment: datetime) -> str:
-    """A Python datetime as a timestamp literal."""
-    return f"TIMESTAMP '{as_utc(moment).isoformat()}'"
-
+def floored(moment: Column | str, step_seconds: int) -> Column:
+    """An instant rounded down to a whole number of steps since 1970."""
+    micros = F.unix_micros(moment)
+    return F.timestamp_micros(micros - F.pmod(micros, step_seconds * MICROS_PER_SECOND))
 
-def floor_micros(moment: str, step_micros: int) -> str:
-    """Microseconds since 1970, rounded down to a multiple of `step_micros`."""
-    return f"(unix_micros({moment}) - pmod(unix_micros({moment}), {step_micros}))"
 
-
-def utc_day(moment: str) -> str:
+def utc_day(moment: Column | str) -> Column:
     """The UTC date of an instant."""
-    days = f"{floor_micros(moment, MICROS_PER_DAY)} DIV {MICROS_PER_DAY}"
-    return f"date_from_unix_date(CAST({days} AS int))"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
 
 
-def plus_seconds(moment: str, seconds: str) -> str:
+def plus_seconds(moment: Column | str, seconds: Column) -> Column:
     """An instant moved by a duration that is first rounded to whole milliseconds."""
-    micros = f"try_multiply(floor({seconds} * 1000 + 0.5D), 1000)"
-    return f"timestamp_micros(try_add(unix_micros({moment}), {micros}))"
+    micros = F.try_multiply(F.floor(seconds * 1000 + 0.5), F.lit(1000))
+    return F.timestamp_micros(F.try_add(F.unix_micros(moment), micros))
+
+
+def micros_between(earlier: Column | str, later: Column | str) -> Column:
+    """The microseconds from one instant to another."""
+    return F.unix_micros(later) - F.unix_micros(earlier)
 
 
-def millis_between(earlier: str, later: str) -> str:
-    """The whole milliseconds from one instant to a later one."""
-    return f"((unix_micros({later}) - unix_micros({earlier})) DIV 1000)"
+def millis_between(earlier: Column | str, later: Column | str) -> Column:
+    """The milliseconds from one instant to another, rounded down."""
+    return F.floor(micros_between(earlier, later) / 1000)

@@ -6,37 +6,33 @@ known when it would have been made.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlake.analytics.pace import laps_and_stops
-from gridlake.entities import CAR, LAP, LAPS, PIT_STOPS, POSITIONS
-from gridlake.learning.situations import MEAN, MEDIAN, Feature, SituationModel
-from gridlake.operators.aggregate import group_stats
-from gridlake.operators.ordered import before, running, through
+from gridlake.entities import CAR, LAP, LAPS, PIT_STOPS, POSITIONS, SESSIONS
+from gridlake.functions.numbers import clamped, or_zero
+from gridlake.learning.situations import Feature, SituationModel, mean, median
+from gridlake.operators.ordered import Running, before, running, through
+from gridlake.plans.marts import PODIUM_PLACES
 from gridlake.settings import DEFAULT_SEASON
 from gridlake.sources.silver import Silver, Source
 from gridlake.storage.scratch import staged
 
 # The probability given when there is nothing to learn from.
-_EVEN_CHANCE = "0.5D"
+_EVEN_CHANCE = 0.5
 
 # A lap within 2 percent of the car's best shows its pace; one 25 percent off it, a caution.
 _ON_PACE = 1.02
 _UNDER_CAUTION = 1.25
 
-_LAP_TIME_FEATURES = (Feature("caution_laps", 6), Feature("pit_exit", 3), Feature("stale_pace", 3))
+# Ratios of actual to expected lap time are learned in steps of this size, up to this value.
+_RATIO_STEP = 0.0005
+_LARGEST_RATIO = 10.0
 
-_PIT_STOP_FEATURES = (
-    Feature("laps_since_stop DIV 2", 12),
-    Feature("is_sprint", 2),
-    Feature("stops_made", 3),
-)
-
-_PODIUM_FEATURES = (
-    Feature("(start_position - 1L) DIV 3", 5),
-    Feature("floor(6 * podium_rate)", 5),
-    Feature("pmod(start_position - 1L, 3)", 3),
-)
+# A newcomer's record counts as two races with a podium in one race out of five.
+_NEWCOMER_RACES = 2
+_NEWCOMER_PODIUM_RATE = 0.2
 
 
 def lap_time_forecast(spark: SparkSession, source: Source, year: int = DEFAULT_SEASON) -> DataFrame:
@@ -46,52 +42,59 @@ def lap_time_forecast(spark: SparkSession, source: Source, year: int = DEFAULT_S
     by the median ratio seen in like situations: how long a caution has lasted, whether the lap
     begins in the pits, and whether the pace was set off the start or on older tyres.
     """
-    silver = Silver.of(spark, source)
-    on_pace = f"lap_duration <= {_ON_PACE} * best"
-    green = f"lap_duration - coalesce(previous.pit_duration, 0) <= {_UNDER_CAUTION} * best"
+    training, cases = _split_at(staged(_lap_time_cases(Silver.of(spark, source))), year)
+    expected = F.col("expected_seconds")
+    ratio = clamped(F.col("actual_seconds") / expected, _RATIO_STEP, _LARGEST_RATIO)
+    features = (
+        Feature(F.col("caution_laps"), 6),
+        Feature(F.col("pit_exit"), 3),
+        Feature(F.col("stale_pace"), 3),
+    )
+    outcome = F.rint(ratio / _RATIO_STEP) * _RATIO_STEP
+    model = SituationModel.fit(training, features, outcome, median, prior_cases=0.5)
+    predicted = expected * model.prediction if model else F.col("previous_seconds")
+    return cases.select(
+        *LAP, "previous_seconds", "actual_seconds", predicted.alias("predicted_seconds")
+    )
+
+
+def _lap_time_cases(silver: Silver) -> DataFrame:
+    number, seconds, best = F.col("lap_number"), F.col("lap_duration"), F.col("best")
+    previous, pace = F.col("previous"), F.col("pace")
+    standing_time = or_zero(previous["pit_duration"])
+    is_green = seconds - standing_time <= _UNDER_CAUTION * best
     history = running(
         laps_and_stops(silver, "is_pit_out_lap"),
         CAR,
         ["lap_number"],
         {
-            "best": through("min", "lap_duration"),
-            "previous": before("last", "struct(lap_number, lap_duration, pit_duration)"),
-            "last_stop_lap": before("max", "IF(pitted, lap_number, NULL)"),
+            "best": through(F.min, seconds),
+            "previous": before(F.last, F.struct(number, seconds, "pit_duration")),
+            "last_stop_lap": _last_stop_lap(),
         },
         {
-            "pace": before("last", f"IF({on_pace}, struct(lap_number, lap_duration), NULL)"),
-            "last_green_lap": before("max", f"IF({green}, lap_number, NULL)"),
+            "pace": before(F.last, F.when(seconds <= _ON_PACE * best, F.struct(number, seconds))),
+            "last_green_lap": before(F.max, F.when(is_green, number)),
         },
         bound=silver.bound(CAR, LAPS, PIT_STOPS),
     )
-    followers = history.where(
-        "lap_duration IS NOT NULL AND previous.lap_duration IS NOT NULL"
-        " AND previous.lap_number = lap_number - 1L"
-    )
-    cases = staged(
-        followers.join(silver.races("year"), "session_key").selectExpr(
+    lap_before = number.cast("bigint") - 1
+    follows_timed_lap = previous["lap_duration"].isNotNull() & (previous["lap_number"] == lap_before)
+    pit_exit = F.when(previous["pit_duration"].isNotNull(), 2).when(F.col("is_pit_out_lap"), 1)
+    pace_lap = pace["lap_number"]
+    stale_pace = F.when(pace_lap == 1, 2).when(F.col("last_stop_lap") >= pace_lap, 1)
+    return (
+        history.where(seconds.isNotNull() & follows_timed_lap)
+        .select(
             *LAP,
-            "year",
-            "previous.lap_duration AS previous_seconds",
-            "lap_duration AS actual_seconds",
-            "pace.lap_duration + coalesce(previous.pit_duration, 0) AS expected_seconds",
-            "lap_number - 1L - last_green_lap AS caution_laps",
-            "CASE WHEN previous.pit_duration IS NOT NULL THEN 2 WHEN is_pit_out_lap THEN 1 END"
-            " AS pit_exit",
-            "CASE WHEN pace.lap_number = 1 THEN 2 WHEN last_stop_lap >= pace.lap_number THEN 1 END"
-            " AS stale_pace",
+            previous["lap_duration"].alias("previous_seconds"),
+            seconds.alias("actual_seconds"),
+            (pace["lap_duration"] + standing_time).alias("expected_seconds"),
+            (lap_before - F.col("last_green_lap")).alias("caution_laps"),
+            pit_exit.alias("pit_exit"),
+            stale_pace.alias("stale_pace"),
         )
-    )
-    model = SituationModel.fit(
-        cases.where(f"year < {year:d}"),
-        _LAP_TIME_FEATURES,
-        "least(ceil(actual_seconds / expected_seconds * 2000), 20000) / 2000",
-        MEDIAN,
-        prior_cases=0.5,
-    )
-    predicted = f"expected_seconds * {model.prediction}" if model else "previous_seconds"
-    return cases.where(f"year = {year:d}").selectExpr(
-        *LAP, "previous_seconds", "actual_seconds", f"{predicted} AS predicted_seconds"
+        .join(silver.races("year"), "session_key")
     )
 
 
@@ -106,65 +109,82 @@ def pit_stop_forecast(spark: SparkSession, source: Source, year: int = DEFAULT_S
         CAR,
         ["lap_number"],
         {
-            "last_stop_lap": before("max", "IF(pitted, lap_number, NULL)"),
-            "stops_made": before("sum", "IF(pitted, 1, 0)"),
+            "last_stop_lap": _last_stop_lap(),
+            "stops_made": before(F.sum, F.col("pitted").cast("int")),
         },
         bound=silver.bound(CAR, LAPS, PIT_STOPS),
     )
-    cases = staged(
+    tyre_age = F.try_subtract("lap_number", or_zero("last_stop_lap"))
+    laps = staged(
         history.where("lap_duration IS NOT NULL")
+        .select(*LAP, tyre_age.alias("laps_since_stop"), "pitted", "stops_made")
         .join(silver.races("session_name", "year"), "session_key")
-        .selectExpr(
-            *LAP,
-            "year",
-            "try_subtract(lap_number, coalesce(last_stop_lap, 0)) AS laps_since_stop",
-            "pitted",
-            "session_name = 'Sprint' AS is_sprint",
-            "stops_made",
-        )
     )
-    model = SituationModel.fit(
-        cases.where(f"year < {year:d}"), _PIT_STOP_FEATURES, "int(pitted)", MEAN, prior_cases=50
-    )
-    probability = model.prediction if model else _EVEN_CHANCE
-    return cases.where(f"year = {year:d}").selectExpr(
-        *LAP, "laps_since_stop", "pitted", f"{probability} AS pit_probability"
+    training, cases = _split_at(laps, year)
+    features = (
+        Feature(F.floor(F.col("laps_since_stop") / 2), 12),
+        Feature(F.col("session_name") == "Sprint", 2),
+        Feature(F.col("stops_made"), 3),
     )
+    chance = _chance_of("pitted", training, features, prior_cases=50)
+    return cases.select(*LAP, "laps_since_stop", "pitted", chance.alias("pit_probability"))
 
 
 def podium_forecast(spark: SparkSession, source: Source, year: int = DEFAULT_SEASON) -> DataFrame:
     """Each car's chance of a podium at the start of a race.
 
     It is the share of podiums seen before from the same start position, by drivers with a like
-    record in earlier races. A newcomer's record counts as one podium in five.
+    record in earlier races.
     """
-    silver = Silver.of(spark, source)
-    cars = group_stats(
-        silver.table(POSITIONS, "position"),
-        CAR,
-        start_position="min_by(position, date)",
-        on_podium="max_by(position, date) <= 3",
+    training, cases = _split_at(_podium_cases(Silver.of(spark, source)), year)
+    podiums = or_zero("earlier_podiums") + _NEWCOMER_RACES * _NEWCOMER_PODIUM_RATE
+    podium_rate = podiums / (or_zero("earlier_races") + _NEWCOMER_RACES)
+    cars_ahead = F.col("start_position").cast("bigint") - 1
+    # The start position comes in two parts, so that its fine part counts less than the record.
+    features = (
+        Feature(F.floor(cars_ahead / PODIUM_PLACES), 5),
+        Feature(F.floor(6 * podium_rate), 5),
+        Feature(F.pmod(cars_ahead, PODIUM_PLACES), PODIUM_PLACES),
     )
-    results = staged(cars.join(silver.races("year", "date_start"), "session_key"))
+    chance = _chance_of("on_podium", training, features, prior_cases=20)
+    return cases.select(*CAR, "start_position", "on_podium", chance.alias("podium_probability"))
+
+
+def _podium_cases(silver: Silver) -> DataFrame:
+    results = staged(
+        silver.table(POSITIONS, "position")
+        .groupBy(*CAR)
+        .agg(
+            F.min_by("position", "date").alias("start_position"),
+            (F.max_by("position", "date") <= PODIUM_PLACES).alias("on_podium"),
+        )
+        .join(silver.races("year", "date_start"), "session_key")
+    )
+    # Races that start at the same instant are summed first, so that neither informs the other.
     occasion = ["driver_number", "date_start"]
     records = running(
-        group_stats(
-            results.where("date_start IS NOT NULL"),
-            occasion,
-            races="count(*)",
-            podiums="count_if(on_podium)",
-        ),
+        results.where("date_start IS NOT NULL")
+        .groupBy(*occasion)
+        .agg(F.count("*").alias("races"), F.count_if("on_podium").alias("podiums")),
         ["driver_number"],
         ["date_start"],
-        {"earlier_races": before("sum", "races"), "earlier_podiums": before("sum", "podiums")},
-    )
-    cases = results.join(records, occasion, "left").selectExpr(
-        "*", "(coalesce(earlier_podiums, 0) + 0.4D) / (coalesce(earlier_races, 0) + 2) AS podium_rate"
-    )
-    model = SituationModel.fit(
-        cases.where(f"year < {year:d}"), _PODIUM_FEATURES, "int(on_podium)", MEAN, prior_cases=20
-    )
-    probability = model.prediction if model else _EVEN_CHANCE
-    return cases.where(f"year = {year:d}").selectExpr(
-        *CAR, "start_position", "on_podium", f"{probability} AS podium_probability"
+        {"earlier_races": before(F.sum, "races"), "earlier_podiums": before(F.sum, "podiums")},
+        bound=silver.record_count(SESSIONS),
     )
+    return results.join(records, occasion, "left")
+
+
+def _last_stop_lap() -> Running:
+    return before(F.max, F.when(F.col("pitted"), F.col("lap_number")))
+
+
+def _split_at(cases: DataFrame, year: int) -> tuple[DataFrame, DataFrame]:
+    """The cases to learn from, and those to forecast."""
+    return cases.where(F.col("year") < year), cases.where(F.col("year") == year)
+
+
+def _chance_of(
+    event: str, training: DataFrame, features: tuple[Feature, ...], prior_cases: float
+) -> Column:
+    model = SituationModel.fit(training, features, F.col(event).cast("int"), mean, prior_cases)
+    return model.prediction if model else F.lit(_EVEN_CHANCE)

@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridlake.entities import CAR, LAP, LAPS, PIT_STOPS, SECTORS
-from gridlake.functions.numbers import positive, rounded
-from gridlake.operators.aggregate import group_stats
-from gridlake.operators.conform import is_valid
+from gridlake.entities import CAR, FIELD, LAP, LAPS, PIT_STOPS, SECTORS
+from gridlake.functions.numbers import or_zero, positive, rounded
+from gridlake.functions.times import MICROS_PER_SECOND, micros_between
+from gridlake.operators.conform import has_key, is_valid, version_order
 from gridlake.operators.latest import latest_per_key
 from gridlake.operators.ordered import before, running
 from gridlake.operators.quantiles import group_quantiles
+from gridlake.operators.union import union_all
 from gridlake.sources.silver import Silver, Source
 from gridlake.storage.scratch import staged
 
 # A lap number that jumps further ahead than this is itself the fault, not a sign of missing laps.
-LONGEST_GAP = 1000
-
-_ON_LAP = ["session_key", "lap_number"]
+LONGEST_GAP = 10_000
 
 
 def untimed_lap_estimates(spark: SparkSession, source: Source) -> DataFrame:
@@ -33,101 +33,106 @@ def untimed_lap_estimates(spark: SparkSession, source: Source) -> DataFrame:
     In a race without any timed lap the estimate may be null. Each row also carries the car's
     `timed_race_seconds` and its `complete_race_seconds` with all estimates added.
     """
-    silver = Silver.of(spark, source)
-    laps = staged(_reported_laps(silver))
-    timed = laps.where("lap_duration IS NOT NULL")
-    field = group_quantiles(
-        timed, _ON_LAP, "lap_duration", {"field_seconds": 0.5}, silver.bound(_ON_LAP, LAPS)
-    )
-    stops = silver.table(PIT_STOPS, "pit_duration").selectExpr(
-        *CAR, "try_add(lap_number, 1) AS lap_number", "pit_duration"
-    )
+    pace = F.coalesce(F.col("best") / F.col("usual_best"), F.lit(1))
     methods = {
-        "clock": "clock_seconds",
-        "sectors": "sector_seconds",
-        "field": "field_seconds * coalesce(best / usual_best, 1) + coalesce(pit_duration, 0)",
-        "own_pace": "coalesce(timed_seconds / timed_laps, race_mean)",
+        "clock": F.col("clock_seconds"),
+        "sectors": F.col("sector_seconds"),
+        "field": F.col("field_seconds") * pace + or_zero("pit_duration"),
+        "own_pace": F.coalesce(F.col("timed_seconds") / F.col("timed_laps"), "race_mean"),
     }
-    cars = staged(
-        group_stats(
-            timed,
-            CAR,
-            best="min(IF(lap_number > 1, lap_duration, NULL))",
-            timed_laps="count(*)",
-            timed_seconds="sum(lap_duration)",
-        )
-    )
-    races = group_stats(
-        cars,
-        ["session_key"],
-        usual_best="avg(best)",
-        race_mean="sum(timed_seconds) / sum(timed_laps)",
-    )
-    estimate = f"coalesce({', '.join(methods.values())})"
-    chosen = " ".join(f"WHEN {value} IS NOT NULL THEN '{name}'" for name, value in methods.items())
+    method = F.coalesce(*(F.when(value.isNotNull(), name) for name, value in methods.items()))
     estimates = staged(
-        _holes(laps)
-        .join(stops, list(LAP), "left")
-        .join(cars, list(CAR), "left")
-        .join(field, _ON_LAP, "left")
-        .join(races, "session_key", "left")
-        .selectExpr(
+        _holes_with_evidence(Silver.of(spark, source)).select(
             *LAP,
             "was_reported",
-            f"{rounded(estimate, 3)} AS estimated_seconds",
-            f"CASE {chosen} END AS method",
-            "coalesce(timed_seconds, 0) AS timed_seconds",
+            rounded(F.coalesce(*methods.values()), 3).alias("estimated_seconds"),
+            method.alias("method"),
+            rounded(or_zero("timed_seconds"), 3).alias("timed_race_seconds"),
         )
     )
-    added = group_stats(estimates, CAR, added_seconds="sum(estimated_seconds)")
-    return estimates.join(added, list(CAR)).selectExpr(
-        "* EXCEPT (timed_seconds, added_seconds)",
-        f"{rounded('timed_seconds', 3)} AS timed_race_seconds",
-        f"{rounded('timed_seconds + added_seconds', 3)} AS complete_race_seconds",
+    complete = F.max("timed_race_seconds") + F.sum("estimated_seconds")
+    cars = estimates.groupBy(*CAR).agg(rounded(complete, 3).alias("complete_race_seconds"))
+    return estimates.join(cars, list(CAR))
+
+
+def _holes_with_evidence(silver: Silver) -> DataFrame:
+    """Each race lap without a time, beside the times of its car, its field and its race."""
+    laps = staged(_reported_laps(silver))
+    timed = laps.where("lap_duration IS NOT NULL")
+    bound = silver.bound(FIELD, LAPS)
+    field = group_quantiles(timed, FIELD, "lap_duration", {"field_seconds": 0.5}, bound=bound)
+    stops_before = silver.table(PIT_STOPS, "pit_duration").withColumn(
+        "lap_number", F.try_add("lap_number", F.lit(1))
+    )
+    cars = timed.groupBy(*CAR).agg(
+        F.min(F.when(F.col("lap_number") > 1, F.col("lap_duration"))).alias("best"),
+        F.count("*").alias("timed_laps"),
+        F.sum("lap_duration").alias("timed_seconds"),
+    )
+    sessions = cars.groupBy("session_key").agg(
+        F.avg("best").alias("usual_best"),
+        (F.sum("timed_seconds") / F.sum("timed_laps")).alias("race_mean"),
+    )
+    return (
+        _holes(laps)
+        .join(stops_before, list(LAP), "left")
+        .join(cars, list(CAR), "left")
+        .join(field, list(FIELD), "left")
+        .join(silver.races().join(sessions, "session_key", "left"), "session_key")
     )
 
 
 def _reported_laps(silver: Silver) -> DataFrame:
-    """Every race lap that the source reported, timed or not.
+    """Every lap that the source reported, timed or not.
 
-    Where untimed or absent laps precede it, `hole` holds the lap reported before and when they end.
+    Where untimed or absent laps lead up to it, `hole_from` is the first of those since the lap
+    reported before, and `hole_seconds` the time that the clock leaves for them.
     """
-    records = silver.records(LAPS).where(f"{LAPS.rules['missing_key']} AND lap_number >= 1")
-    records = silver.by_car(records.selectExpr("*", f"{is_valid(LAPS)} AS valid"), LAPS)
-    laps = latest_per_key(records, LAP, ["valid DESC", *LAPS.version_order()]).selectExpr(
+    number, previous = F.col("lap_number"), F.col("previous")
+    records = silver.gathered(silver.records(LAPS).where(has_key(LAPS) & (number >= 1)), LAPS)
+    laps = latest_per_key(records, LAP, [is_valid(LAPS).desc(), *version_order(LAPS)]).select(
         *LAP,
-        f"{positive('lap_duration')} AS lap_duration",
-        f"{' + '.join(positive(sector) for sector in SECTORS)} AS sector_seconds",
-        "unix_micros(date_start) / 1e6 AS started",
+        positive(F.col("lap_duration")).alias("lap_duration"),
+        sum(positive(F.col(sector)) for sector in SECTORS).alias("sector_seconds"),
+        "date_start",
+    )
+    followed = running(
+        laps,
+        CAR,
+        ["lap_number"],
+        {"previous": before(F.last, F.struct("lap_number", "lap_duration", "date_start"))},
+        bound=silver.bound(CAR, LAPS),
     )
-    previous = {"previous": before("last", "struct(lap_number, lap_duration, started)")}
-    followed = running(laps, CAR, ["lap_number"], previous, bound=silver.bound(CAR, LAPS))
-    after_hole = "coalesce(previous.lap_number, 0) < lap_number - 1 OR previous.lap_duration IS NULL"
-    return followed.join(silver.races(), "session_key").selectExpr(
+    was_timed = previous["lap_duration"].isNotNull()
+    hole_from = F.coalesce(previous["lap_number"] + was_timed.cast("int"), F.lit(1))
+    has_hole = (number - hole_from).between(1, LONGEST_GAP)
+    elapsed = micros_between(previous["date_start"], "date_start") / MICROS_PER_SECOND
+    return followed.select(
         *LAP,
         "lap_duration",
-        "IF(lap_duration IS NULL, sector_seconds, NULL) AS sector_seconds",
-        f"IF(lap_number > 1 AND ({after_hole}), struct(previous.*, started AS ended), NULL) AS hole",
+        F.when(F.isnull("lap_duration"), F.col("sector_seconds")).alias("sector_seconds"),
+        F.when(has_hole, hole_from).alias("hole_from"),
+        F.when(has_hole, elapsed - or_zero(previous["lap_duration"])).alias("hole_seconds"),
     )
 
 
 def _holes(laps: DataFrame) -> DataFrame:
     """One row per lap without a time, with what the clock and the sectors say about it."""
-    untimed = laps.where("lap_duration IS NULL").selectExpr(
-        *LAP, "true AS was_reported", "sector_seconds"
-    )
-    reached = "coalesce(hole.lap_number, 0)"
-    first = f"IF(hole.lap_duration IS NULL AND {reached} > 0, {reached}, {reached} + 1)"
-    elapsed = positive("hole.ended - hole.started - coalesce(hole.lap_duration, 0)")
-    skipped = laps.where("hole IS NOT NULL").selectExpr(
+    first, last = F.col("hole_from"), F.col("lap_number") - 1
+    skipped = laps.where(first.isNotNull()).select(
         *CAR,
-        f"IF({first} = lap_number - 1, {elapsed}, NULL) AS clock_seconds",
-        f"explode(sequence({first}, lap_number - 1)) AS lap_number",
+        F.when(first == last, positive(F.col("hole_seconds"))).alias("clock_seconds"),
+        F.explode(F.sequence(first, last)).alias("lap_number"),
     )
-    return group_stats(
-        untimed.unionByName(skipped, allowMissingColumns=True),
-        LAP,
-        was_reported="count(was_reported) > 0",
-        clock_seconds="max(clock_seconds)",
-        sector_seconds="max(sector_seconds)",
+    untimed = laps.where("lap_duration IS NULL").select(
+        *LAP, "sector_seconds", F.lit(True).alias("reported")
+    )
+    return (
+        union_all([untimed, skipped])
+        .groupBy(*LAP)
+        .agg(
+            (F.count("reported") > 0).alias("was_reported"),
+            F.max("clock_seconds").alias("clock_seconds"),
+            F.max("sector_seconds").alias("sector_seconds"),
+        )
     )

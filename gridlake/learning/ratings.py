@@ -7,19 +7,22 @@ to shared storage after every pass, so a lost executor costs one pass at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlake.analytics.teams import teammate_duels
 from gridlake.entities import CAR, LAPS
+from gridlake.functions.numbers import or_zero
 from gridlake.functions.times import utc_day
-from gridlake.operators.aggregate import group_stats, union_all
 from gridlake.operators.fixed_point import fixed_point
+from gridlake.operators.partitioning import in_few_tasks
 from gridlake.operators.quantiles import group_quantiles
+from gridlake.operators.union import union_all
 from gridlake.sources.silver import Silver, Source
 from gridlake.storage.literals import literal_rows
 from gridlake.storage.scratch import staged
 
 # Elo: the starting rating, the points at stake in a duel, and the lead that makes odds ten to one.
-INITIAL_RATING = 1500
+INITIAL_RATING = 1500.0
 RATING_STAKE = 16
 RATING_SCALE = 400
 
@@ -37,12 +40,13 @@ _RATINGS_SCHEMA = (
 
 def _from_both_sides(duels: DataFrame, *by: str) -> DataFrame:
     """Per `by`, driver and opponent: the `duels` and the driver's `score`, a tie counting half."""
-    score = "CASE WHEN position_a < position_b THEN 1D WHEN position_a = position_b THEN 0.5D END"
-    pairs = group_stats(
-        duels, [*by, "driver_a", "driver_b"], duels="count(*)", score_a=f"coalesce(sum({score}), 0)"
+    pairs = duels.groupBy(*by, "driver_a", "driver_b").agg(
+        F.count("*").alias("duels"), F.sum((F.signum("gap") + 1) / 2).alias("score_a")
     )
-    sides = "driver_a, driver_b, score_a, driver_b, driver_a, duels - score_a"
-    return pairs.selectExpr(*by, "duels", f"stack(2, {sides}) AS (driver_number, opponent, score)")
+    side_a = "driver_a", "driver_b", "score_a"
+    side_b = "driver_b", "driver_a", F.col("duels") - F.col("score_a")
+    sides = F.stack(F.lit(2), *side_a, *side_b).alias("driver_number", "opponent", "score")
+    return pairs.select(*by, "duels", sides)
 
 
 def _with_both_values(pairings: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -52,6 +56,11 @@ def _with_both_values(pairings: DataFrame, drivers: DataFrame) -> DataFrame:
     return with_own.join(values.toDF("opponent", "other"), "opponent")
 
 
+def _for_many_passes(rows: DataFrame) -> DataFrame:
+    stored = staged(rows)
+    return in_few_tasks(stored, stored.count())
+
+
 def driver_strength(spark: SparkSession, source: Source, tolerance: float = 0.005) -> DataFrame:
     """Bradley-Terry strengths from who beat whom among teammates, ties left out.
 
@@ -62,31 +71,32 @@ def driver_strength(spark: SparkSession, source: Source, tolerance: float = 0.00
     at once do not overshoot each other. The likelihood curves at least as much as its prior does,
     so the gradient over the prior's curvature bounds the remaining error.
     """
-    decided = teammate_duels(Silver.of(spark, source)).where("position_a != position_b")
-    pairings = staged(_from_both_sides(decided))
-    drivers = staged(
-        group_stats(pairings, ["driver_number"], duels="sum(duels)", duels_won="bigint(sum(score))")
+    decided = teammate_duels(Silver.of(spark, source)).where("gap != 0")
+    pairings = _for_many_passes(_from_both_sides(decided))
+    drivers = pairings.groupBy("driver_number").agg(
+        F.sum("duels").alias("duels"), F.sum("score").cast("bigint").alias("duels_won")
+    )
+
+    value, lead, wins = F.col("value"), F.col("own") - F.col("other"), F.col("score")
+    upsets = (
+        F.sum(wins / (1 + F.exp(lead))).alias("upset_wins"),
+        F.sum((F.col("duels") - wins) / (1 + F.exp(-lead))).alias("upset_losses"),
     )
+    beats_prior = 1 / (1 + F.exp(-value))
+    upward = F.col("upset_wins") + PRIOR_WINS * (1 - beats_prior)
+    downward = F.col("upset_losses") + PRIOR_WINS * beats_prior
+    curvature = 2 * PRIOR_WINS * beats_prior * (1 - beats_prior)
+    update = {
+        "proposal": value + F.log(F.try_divide(upward, downward)) / 2,
+        "error": F.coalesce(F.try_divide(F.abs(upward - downward), curvature), F.lit(float("inf"))),
+    }
 
     def step(state: DataFrame) -> DataFrame:
-        surprises = group_stats(
-            _with_both_values(pairings, state),
-            ["driver_number"],
-            upset_wins="sum(score / (1 + exp(own - other)))",
-            upset_losses="sum((duels - score) / (1 + exp(other - own)))",
-        )
-        prior = "(1 / (1 + exp(-value)))"
-        upward = f"(upset_wins + {PRIOR_WINS} * (1 - {prior}))"
-        downward = f"(upset_losses + {PRIOR_WINS} * {prior})"
-        curvature = f"{2 * PRIOR_WINS} * {prior} * (1 - {prior})"
-        return surprises.join(state, "driver_number").selectExpr(
-            *state.columns,
-            f"value + ln(try_divide({upward}, {downward})) / 2 AS proposal",
-            f"coalesce(try_divide(abs({upward} - {downward}), {curvature}), double('inf')) AS error",
-        )
-
-    solved = fixed_point(drivers.selectExpr("*", "0D AS value"), step, tolerance)
-    return solved.selectExpr("* EXCEPT (value)", "exp(value) AS strength")
+        surprises = _with_both_values(pairings, state).groupBy("driver_number").agg(*upsets)
+        return surprises.join(state, "driver_number").withColumns(update)
+
+    solved = fixed_point(drivers.withColumn("value", F.lit(0.0)), step, tolerance)
+    return solved.withColumn("strength", F.exp(value)).drop("value")
 
 
 def driver_pace_factors(spark: SparkSession, source: Source, tolerance: float = 1e-4) -> DataFrame:
@@ -103,33 +113,31 @@ def driver_pace_factors(spark: SparkSession, source: Source, tolerance: float =
         CAR,
         "lap_duration",
         {"median": 0.5},
-        silver.bound(CAR, LAPS),
-        laps="count(*)",
+        F.count("*").alias("laps"),
+        bound=silver.bound(CAR, LAPS),
     )
-    observations = staged(
-        cars.where(f"laps >= {MIN_LAPS_FOR_PACE}")
+    observations = _for_many_passes(
+        cars.where(F.col("laps") >= MIN_LAPS_FOR_PACE)
         .join(silver.races(), "session_key")
-        .selectExpr(*CAR, "ln(median) AS log_pace")
+        .select(*CAR, F.log("median").alias("log_pace"))
     )
-    drivers = staged(group_stats(observations, ["driver_number"], races="count(*)"))
+    drivers = observations.groupBy("driver_number").agg(F.count("*").alias("races"))
+
+    value, log_pace, weight = F.col("value"), F.col("log_pace"), F.col("races") + 1
+    race_term = F.avg(log_pace - value).alias("race_term")
+    remainder = F.sum(log_pace - F.col("race_term")).alias("remainder")
+    update = {
+        "proposal": F.col("remainder") / weight,
+        "error": F.abs(F.col("remainder") - weight * value),
+    }
 
     def step(state: DataFrame) -> DataFrame:
-        race_terms = group_stats(
-            observations.join(state, "driver_number"), ["session_key"], base="avg(log_pace - value)"
-        )
-        remainders = group_stats(
-            observations.join(race_terms, "session_key"),
-            ["driver_number"],
-            remainder="sum(log_pace - base)",
-        )
-        return remainders.join(state, "driver_number").selectExpr(
-            *state.columns,
-            "remainder / (races + 1) AS proposal",
-            "abs(remainder - (races + 1) * value) AS error",
-        )
-
-    solved = fixed_point(drivers.selectExpr("*", "0D AS value"), step, tolerance)
-    return solved.selectExpr("* EXCEPT (value)", "exp(value) AS pace_factor")
+        races = observations.join(state, "driver_number").groupBy("session_key").agg(race_term)
+        remainders = observations.join(races, "session_key").groupBy("driver_number").agg(remainder)
+        return remainders.join(state, "driver_number").withColumns(update)
+
+    solved = fixed_point(drivers.withColumn("value", F.lit(0.0)), step, tolerance)
+    return solved.withColumn("pace_factor", F.exp(value)).drop("value")
 
 
 def driver_rating_by_month(spark: SparkSession, source: Source) -> DataFrame:
@@ -139,26 +147,26 @@ def driver_rating_by_month(spark: SparkSession, source: Source) -> DataFrame:
     taken in turn; within a month all drivers are updated in parallel.
     """
     duels = teammate_duels(Silver.of(spark, source), "date_start").where("date_start IS NOT NULL")
-    dated = duels.selectExpr("*", f"trunc({utc_day('date_start')}, 'month') AS rating_month")
+    dated = duels.withColumn("rating_month", F.trunc(utc_day("date_start"), "month"))
     pairings = staged(_from_both_sides(dated, "rating_month").sortWithinPartitions("rating_month"))
-    months = sorted(row[0] for row in pairings.select("rating_month").distinct().collect())
-    drivers = pairings.select("driver_number").distinct()
-    ratings = drivers.selectExpr("*", f"{INITIAL_RATING}D AS value")
-    surprise = f"score - duels / (1 + pow(10, (other - own) / {RATING_SCALE})) AS surprise"
+    months = sorted(pairings.groupBy("rating_month").count().collect())
+    pairing_count = sum(count for _, count in months)
+    pairings = in_few_tasks(pairings, pairing_count)
+
+    chance = 1 / (1 + F.pow(10, (F.col("other") - F.col("own")) / RATING_SCALE))
+    surprise = F.col("score") - F.col("duels") * chance
+    figures = (
+        F.sum("duels").alias("duels"),
+        F.sum("score").alias("score"),
+        F.max("value").alias("rating_before"),
+        (F.max("value") + RATING_STAKE * or_zero(F.sum(surprise))).alias("rating_after"),
+    )
+    ratings = pairings.select("driver_number").distinct().withColumn("value", F.lit(INITIAL_RATING))
     history = [literal_rows(spark, [], _RATINGS_SCHEMA)]
-    for month in months:
-        played = _with_both_values(pairings.where(f"rating_month = '{month}'"), ratings)
-        outcomes = played.selectExpr("driver_number", "duels", "score", surprise)
-        closed = staged(
-            group_stats(
-                union_all([ratings, outcomes]),
-                ["driver_number"],
-                duels="sum(duels)",
-                score="sum(score)",
-                rating_before="max(value)",
-                rating_after=f"max(value) + {RATING_STAKE} * coalesce(sum(surprise), 0)",
-            )
-        )
-        ratings = closed.selectExpr("driver_number", "rating_after AS value")
-        history.append(closed.selectExpr("*", f"DATE '{month}' AS rating_month"))
+    for month, _ in months:
+        played = _with_both_values(pairings.where(F.col("rating_month") == month), ratings)
+        ledger = in_few_tasks(union_all([ratings, played]), pairing_count)
+        closed = staged(ledger.groupBy("driver_number").agg(*figures))
+        history.append(closed.withColumn("rating_month", F.lit(month)))
+        ratings = closed.select("driver_number", F.col("rating_after").alias("value"))
     return union_all(history).where("duels IS NOT NULL")

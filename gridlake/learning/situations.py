@@ -1,34 +1,46 @@
 """A forecasting model that looks up how like situations turned out before.
 
 It is trained by one aggregation and applied as one expression, so both cost a single pass however
-many cases there are, and the same cases always give the same model.
+many cases there are, and the same cases always give the same model. Its size is the product of the
+features' levels, whatever the size of the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gridlake.operators.aggregate import group_stats, named
+from gridlake.functions.numbers import clamped
 
-MEAN = "sum(outcome * cases) / sum(cases)"
-MEDIAN = "percentile(outcome, 0.5, cases)"
+# An aggregate of distinct outcomes and the number of cases that had each.
+Statistic = Callable[[Column, Column], Column]
+
+
+def mean(outcome: Column, cases: Column) -> Column:
+    """The statistic that minimises squared error, as for probabilities."""
+    return F.sum(outcome * cases) / F.sum(cases)
+
+
+def median(outcome: Column, cases: Column) -> Column:
+    """The statistic that minimises absolute error."""
+    return F.percentile(outcome, 0.5, cases)
 
 
 class Feature(NamedTuple):
-    """A whole-number or boolean SQL expression, clamped to 0 .. `levels` - 1. Null counts as 0."""
+    """A whole number or boolean, clamped to 0 .. `levels` - 1. Null counts as 0."""
 
-    expression: str
+    value: Column
     levels: int
 
     @property
-    def level(self) -> str:
-        """The clamped expression."""
-        return f"CAST(least(greatest(CAST({self.expression} AS bigint), 0), {self.levels - 1}) AS int)"
+    def level(self) -> Column:
+        """The clamped value."""
+        return clamped(self.value.cast("bigint"), 0, self.levels - 1).cast("int")
 
 
 @dataclass(frozen=True)
@@ -36,15 +48,15 @@ class SituationModel:
     """One estimate for every combination of feature levels."""
 
     features: Sequence[Feature]
-    estimates: Sequence[float]
+    estimates: list[float]
 
     @classmethod
     def fit(
         cls,
         cases: DataFrame,
         features: Sequence[Feature],
-        outcome: str,
-        statistic: str,
+        outcome: Column,
+        statistic: Statistic,
         prior_cases: float,
     ) -> SituationModel | None:
         """Learn the `statistic` of `outcome` in each situation; None if there are no cases.
@@ -53,29 +65,35 @@ class SituationModel:
         estimate is drawn towards that of the situation without its last feature, which counts as
         `prior_cases` cases, so rare and unseen situations borrow from broader ones.
         """
-        names = [f"level_{place}" for place in range(len(features))]
-        levels = cases.selectExpr(*(feature.level for feature in features), outcome)
-        counts = group_stats(levels.toDF(*names, "outcome"), [*names, "outcome"], cases="count(*)")
-        cells = counts.rollup(*names).agg(*named(weight="sum(cases)", estimate=statistic)).collect()
-        seen = {tuple(cell[name] for name in names if cell[name] is not None): cell for cell in cells}
+        levels = {f"level_{index}": feature.level for index, feature in enumerate(features)}
+        cells = (
+            cases.withColumns({**levels, "outcome": outcome})
+            .groupBy(*levels, "outcome")
+            .count()
+            .rollup(*levels)
+            .agg(F.sum("count"), statistic(F.col("outcome"), F.col("count")))
+        )
+        seen = {
+            tuple(level for level in situation if level is not None): (weight, value)
+            for *situation, weight, value in cells.collect()
+        }
         if not seen:
             return None
 
         def estimate(situation: tuple[int, ...]) -> float:
+            weight, value = seen.get(situation, (0, 0.0))
             if not situation:
-                return seen[()].estimate
-            broader, cell = estimate(situation[:-1]), seen.get(situation)
-            if cell is None:
-                return broader
-            return (cell.weight * cell.estimate + prior_cases * broader) / (cell.weight + prior_cases)
+                return value
+            broader = estimate(situation[:-1])
+            return (weight * value + prior_cases * broader) / (weight + prior_cases)
 
         situations = product(*(range(feature.levels) for feature in features))
         return cls(features, [estimate(situation) for situation in situations])
 
     @property
-    def prediction(self) -> str:
-        """The SQL expression that gives a case its estimate."""
-        index = "0"
+    def prediction(self) -> Column:
+        """The estimate for a case."""
+        index = F.lit(0)
         for feature in self.features:
-            index = f"({index}) * {feature.levels} + {feature.level}"
-        return f"array({', '.join(f'{estimate}D' for estimate in self.estimates)})[{index}]"
+            index = index * feature.levels + feature.level
+        return F.get(F.lit(self.estimates), index)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlake.entities import LAPS, SPEEDS
 from gridlake.functions.numbers import positive
-from gridlake.operators.aggregate import group_stats
-from gridlake.operators.kmeans import Centres, kmeans
-from gridlake.operators.ordered import ROW_NUMBER, running
+from gridlake.operators.kmeans import Centres, centre_of, kmeans
+from gridlake.operators.ordered import row_number, running
 from gridlake.sources.silver import Silver, Source
 from gridlake.storage.scratch import staged
 
@@ -22,27 +22,30 @@ def race_speed_clusters(spark: SparkSession, source: Source, kinds: int = 4) ->
     speeds are left out.
     """
     silver = Silver.of(spark, source)
-    means = {axis: f"avg({positive(speed)})" for axis, speed in zip(_AXES, SPEEDS, strict=True)}
-    sessions = group_stats(silver.table(LAPS, *SPEEDS), ["session_key"], **means)
-    races = staged(sessions.dropna().join(silver.races(), "session_key"))
+    races = staged(
+        silver.table(LAPS, *SPEEDS)
+        .groupBy("session_key")
+        .agg(*(F.avg(positive(F.col(speed))) for speed in SPEEDS))
+        .toDF("session_key", *_AXES)
+        .dropna()
+        .join(silver.races(), "session_key")
+    )
     race_count = races.count()
     if not race_count:
-        return races.selectExpr("*", "0 AS cluster")
+        return races.withColumn("cluster", F.lit(0))
     start = _speed_bands(races, race_count, kinds)
     clustered = kmeans(races, _AXES, start, kinds, misplaced_share=0.01)
-    firsts = group_stats(clustered, ["cluster"], first="min(session_key)").collect()
-    in_order = ", ".join(str(row.cluster) for row in sorted(firsts, key=lambda row: row.first))
-    return clustered.selectExpr(
-        "* EXCEPT (cluster)", f"int(array_position(array({in_order}), cluster) - 1) AS cluster"
-    )
+    firsts = dict(clustered.groupBy("cluster").agg(F.min("session_key")).collect())
+    in_order = sorted(firsts, key=firsts.get)
+    number = F.array_position(F.lit(in_order), F.col("cluster")) - 1
+    return clustered.withColumn("cluster", number.cast("int"))
 
 
 def _speed_bands(races: DataFrame, race_count: int, bands: int) -> Centres:
     """The means of nearly equal bands of the races by top speed, larger bands first."""
     size, larger = divmod(race_count, bands)
     ends = [band * size + min(band, larger) for band in range(1, bands + 1)]
+    band = sum((F.col("place") > end).cast("int") for end in ends)
     order = ["avg_st_speed", "session_key"]
-    numbered = running(races, [], order, {"place": ROW_NUMBER}, bound=race_count)
-    banded = numbered.selectExpr("*", f"{' + '.join(f'int(place > {end})' for end in ends)} AS band")
-    mean = f"array({', '.join(f'avg({axis})' for axis in _AXES)})"
-    return [row.mean for row in sorted(group_stats(banded, ["band"], mean=mean).collect())]
+    numbered = running(races, [], order, {"place": row_number()}, bound=race_count)
+    return [centre for _, centre in sorted(numbered.groupBy(band).agg(centre_of(_AXES)).collect())]

@@ -2,42 +2,73 @@
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import islice
+from random import Random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gridlake.operators.aggregate import group_stats
+from gridlake.operators.hot_groups import group_limit
+from gridlake.operators.partitioning import in_few_tasks
 from gridlake.storage.scratch import staged
 
+_BATCH_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every linked `node` with a `component`, which is one of the component's nodes.
 
-    `links` has two id columns; nodes linked only to themselves are left out. In each pass, every
-    node merges into the member of its neighbourhood with the lowest hash. The graph shrinks by a
-    constant factor in expectation, so even a long chain takes only logarithmically many passes.
+    `links` has two bigint columns; nodes linked only to themselves are left out. In each pass all
+    nodes draw a ticket, and each merges into the lowest ticket that it reaches within one chunk of
+    edges. That is at least its lowest neighbour, so the graph shrinks by a constant factor in
+    expectation and even a long chain takes only logarithmically many passes.
     """
-    edges = _undirected(links.toDF("one", "other"))
+    edges = _distinct_edges(links.toDF("one", "other"))
+    lottery = Random(0)
     merges = []
-    for seed in count():
-        if edges.isEmpty():
-            break
-        nearby = edges.selectExpr("node", "explode(array(node, neighbour)) AS candidate")
-        lowest_hash = f"min_by(candidate, xxhash64(candidate, {seed}))"
-        merged = staged(group_stats(nearby, ["node"], component=lowest_hash))
+    while edge_count := edges.count():
+        reached = _lowest_within_chunks(in_few_tasks(edges, edge_count), lottery.getrandbits(63) | 1)
+        merged = staged(reached.groupBy("node").agg(F.min_by("root", "ticket").alias("component")))
         merges.append(merged)
-        edges = _undirected(
-            edges.where("node < neighbour")
-            .join(merged.toDF("node", "one"), "node")
-            .join(merged.toDF("neighbour", "other"), "neighbour")
+        edges = _distinct_edges(
+            edges.join(merged.toDF("low", "one"), "low").join(merged.toDF("high", "other"), "high")
         )
-    labels = edges.toDF("node", "component")
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
         onward = merged.join(labels.toDF("component", "final"), "component", "left")
-        labels = onward.selectExpr("node", "coalesce(final, component) AS component")
+        labels = onward.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
-def _undirected(links: DataFrame) -> DataFrame:
-    both_ways = "stack(2, one, other, other, one) AS (node, neighbour)"
-    return staged(links.where("one != other").selectExpr(both_ways).distinct())
+def _distinct_edges(links: DataFrame) -> DataFrame:
+    ends = F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high")
+    return staged(links.where("one != other").select(*ends).distinct())
+
+
+def _lowest_within_chunks(edges: DataFrame, odd_factor: int) -> DataFrame:
+    """For each chunk of edges and node in it, the `root` with the lowest `ticket` that it reaches.
+
+    A ticket is the node times `odd_factor`, wrapping around at 64 bits, so no two are equal.
+    """
+    batch_rows = int(edges.sparkSession.conf.get(_BATCH_ROWS_SETTING))
+    batches_per_chunk = max(1, group_limit(edges) // batch_rows) if batch_rows > 0 else 1
+
+    # A nested function is sent to the workers whole, so they need not have this package.
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, batches_per_chunk)):
+            ids = np.concatenate([ends.to_numpy() for ends in pa.Table.from_batches(chunk).columns])
+            tickets, first, ends = np.unique(ids * odd_factor, return_index=True, return_inverse=True)
+            root = np.arange(len(tickets))
+            low, high = ends.reshape(2, -1)
+            while (low != high).any():
+                np.minimum.at(root, np.maximum(low, high), np.minimum(low, high))
+                while (root != root[root]).any():
+                    root = root[root]
+                low, high = root[low], root[high]
+            nodes = ids[first]
+            yield pa.record_batch({"node": nodes, "root": nodes[root], "ticket": tickets[root]})
+
+    return edges.mapInArrow(contract, "node bigint, root bigint, ticket bigint")

@@ -1,11 +1,19 @@
-"""Typing and validating records by their entity's declaration."""
+"""Typing, validating and ordering records by their entity's declaration.
+
+The expressions are the same in every job and take many calls into the JVM, so each is built once.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from functools import cache, reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gridlake.entities import Entity
-from gridlake.functions.casts import from_text
+from gridlake.functions.casts import evaluated_once, from_text
 from gridlake.functions.numbers import finite
 
 
@@ -15,29 +23,72 @@ def typed(rows: DataFrame, entity: Entity) -> DataFrame:
     Columns may arrive as text or already typed. Values that do not fit, NaN and infinities become
     null, and no row is dropped.
     """
-    return rows.selectExpr(
-        *(
-            f"{_converted(name, found, entity.columns[name])} AS {name}"
-            if name in entity.columns
-            else f"`{name}`"
+    return rows.withColumns(
+        {
+            name: _converted(name, found, entity.columns[name])
             for name, found in rows.dtypes
-        )
+            if name in entity.columns
+        }
     )
 
 
-def _converted(column: str, found: str, wanted: str) -> str:
+@cache
+def _converted(name: str, found: str, wanted: str) -> Column:
     if found == "string":
-        return from_text(column, wanted)
-    value = column if found == wanted else f"try_cast({column} AS {wanted})"
+        return from_text(F.col(name), wanted)
+    value = F.col(name) if found == wanted else F.col(name).try_cast(wanted)
     return finite(value) if wanted == "double" and found in ("float", "double") else value
 
 
-def is_valid(entity: Entity) -> str:
-    """The condition, never null, that a typed record may enter silver. Scans can push it down."""
-    return f"({' AND '.join(entity.rules.values())})"
+@cache
+def has_key(entity: Entity) -> Column:
+    """Whether a typed record has a value in every column of its key."""
+    return reduce(and_, (F.isnotnull(name) for name in entity.key))
+
+
+@cache
+def _rules(entity: Entity) -> dict[str, Column]:
+    """The conditions a typed record must meet, by rejection reason, in order of precedence."""
+    rules = {"missing_key": has_key(entity)}
+    if entity.measure:
+        rules["missing_value"] = F.isnotnull(entity.measure)
+    if entity.positive:
+        rules["not_positive"] = F.col(entity.measure) > 0
+    if entity.below is not None:
+        rules["too_long"] = F.col(entity.measure) < entity.below
+    return rules
+
+
+@cache
+def is_valid(entity: Entity) -> Column:
+    """The condition, never null, that a typed record may enter silver."""
+    return reduce(and_, _rules(entity).values())
 
 
-def rejection_reason(entity: Entity) -> str:
+@cache
+def rejection_reason(entity: Entity) -> Column:
     """The first rule that a typed record breaks, null if it is valid."""
-    cases = " ".join(f"WHEN NOT ({rule}) THEN '{reason}'" for reason, rule in entity.rules.items())
-    return f"CASE {cases} END"
+    return F.coalesce(*(F.when(~rule, reason) for reason, rule in _rules(entity).items()))
+
+
+def valid(records: DataFrame, entity: Entity) -> DataFrame:
+    """The typed records that may enter silver."""
+    for name in entity.key:
+        if entity.columns[name] == "timestamp":
+            records = records.withColumn(name, evaluated_once(F.col(name)))
+    return records.where(is_valid(entity))
+
+
+def tie_order(entity: Entity, wanted: Iterable[str] = ()) -> list[Column]:
+    """The sort order that decides the `wanted` columns among a key's rows of one ingest."""
+    return [_smallest_first(name) for name in entity.deciding_columns(wanted)]
+
+
+def version_order(entity: Entity, wanted: Iterable[str] = ()) -> list[Column]:
+    """The sort order that puts a key's current version first: latest ingest, then ties."""
+    return [F.desc_nulls_last("ingested_at"), *tie_order(entity, wanted)]
+
+
+@cache
+def _smallest_first(name: str) -> Column:
+    return F.asc_nulls_last(name)

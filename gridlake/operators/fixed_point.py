@@ -8,14 +8,18 @@ the data severalfold, and only a few dot products per pass leave the executors.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
-from gridlake.operators.aggregate import named
+from gridlake.operators.partitioning import in_few_tasks
 from gridlake.storage.scratch import staged
 
+# The number of steps that are remembered, newest first, in each row's array `past`.
 _MEMORY = 6
+_PAST = "array<struct<proposal: double, residual: double>>"
 
 # A mixed guess whose error grows by more than this factor is abandoned for a plain step.
 _SETBACK = 4.0
@@ -33,15 +37,14 @@ def fixed_point(
 ) -> DataFrame:
     """Iterate on the column `value` of `start` until no row's error exceeds `tolerance`.
 
-    `step` returns the rows it is given, with two more columns: `proposal`, a better value, and
+    `step` returns the rows it is given with two more columns: `proposal`, a better value, and
     `error`, how far the present one is from solving its equation. Proposals alone must converge.
     """
-    kept = [name for name in start.columns if name != "value"]
-    state = start.selectExpr("*", "CAST(array() AS array<struct<proposal double, r double>>) AS past")
+    state = start.withColumn("past", F.array().cast(_PAST))
     products = np.zeros((0, 0))
-    accepted, accepted_error = None, np.inf
+    accepted, accepted_error = state, np.inf
     for _ in range(max_passes):
-        stepped, error, newest = _one_pass(step(state), kept)
+        stepped, error, newest = _stored(step(state), start.columns)
         if error <= tolerance:
             return stepped.select(start.columns)
         if len(products) > 1 and not error < _SETBACK * accepted_error:
@@ -49,21 +52,19 @@ def fixed_point(
         else:
             accepted, accepted_error = stepped, error
             products = _with_newest(products, newest)
-        state = accepted.selectExpr(*kept, f"{_mixed_guess(products)} AS value", "past")
+        weighted = accepted.withColumn("weights", F.lit(_mixing_weights(products)))
+        state = weighted.withColumn("value", _mixed_guess()).drop("weights")
     raise NotConverged(f"the error is still {accepted_error:g} after {max_passes} passes")
 
 
-def _one_pass(proposed: DataFrame, kept: list[str]) -> tuple[DataFrame, float, list[float]]:
+def _stored(proposed: DataFrame, kept: list[str]) -> tuple[DataFrame, float, list[float]]:
     """Store a step; return it, its largest error, and its residual's products with earlier ones."""
-    latest = "array(struct(proposal, proposal - value AS r))"
-    rows = proposed.selectExpr(
-        *kept, "value", "error", f"slice(concat({latest}, past), 1, {_MEMORY}) AS past"
-    )
-    products = {f"product_{age}": f"sum(past[0].r * get(past, {age}).r)" for age in range(_MEMORY)}
     measured = Observation()
-    stepped = staged(rows.observe(measured, *named(error="max(error)", **products)))
+    remembered = proposed.withColumn("past", _past_with_step()).observe(measured, *_progress())
+    stepped = staged(remembered.select(*kept, "past"))
     figures = measured.get
-    return stepped, figures["error"] or 0.0, [figures[name] for name in products]
+    products = [figures[f"product_{age}"] for age in range(_MEMORY)]
+    return in_few_tasks(stepped, figures["rows"]), figures["error"] or 0.0, products
 
 
 def _with_newest(products: np.ndarray, newest: list[float]) -> np.ndarray:
@@ -74,14 +75,32 @@ def _with_newest(products: np.ndarray, newest: list[float]) -> np.ndarray:
     return grown
 
 
-def _mixed_guess(products: np.ndarray) -> str:
-    """The past proposals under the weights, adding up to 1, that make the residual shortest.
-
-    As one array literal the weights are data, so every pass reuses the same compiled code.
-    """
+def _mixing_weights(products: np.ndarray) -> list[float]:
+    """The weights, adding up to 1, under which the past residuals give the shortest sum."""
     lengths = np.sqrt(np.diag(products))
     cosines = products / np.outer(lengths, lengths) + 1e-10 * np.eye(len(products))
     shares = np.linalg.solve(cosines, 1 / lengths) / lengths
-    weights = f"array({', '.join(f'{share}D' for share in shares / shares.sum())})"
-    terms = f"zip_with(past, {weights}, (step, weight) -> coalesce(weight * step.proposal, 0))"
-    return f"aggregate({terms}, 0D, (total, term) -> total + term)"
+    return (shares / shares.sum()).tolist()
+
+
+@cache
+def _past_with_step() -> Column:
+    latest = F.struct("proposal", (F.col("proposal") - F.col("value")).alias("residual"))
+    return F.slice(F.concat(F.array(latest), "past"), 1, _MEMORY)
+
+
+@cache
+def _progress() -> tuple[Column, ...]:
+    residuals = [F.get("past", age)["residual"] for age in range(_MEMORY)]
+    return (
+        F.count("*").alias("rows"),
+        F.max("error").alias("error"),
+        *(F.sum(residuals[0] * past).alias(f"product_{age}") for age, past in enumerate(residuals)),
+    )
+
+
+@cache
+def _mixed_guess() -> Column:
+    """As one array the weights are data, so every pass reuses the same compiled code."""
+    terms = F.zip_with("past", "weights", lambda step, weight: weight * step["proposal"])
+    return F.aggregate(F.array_compact(terms), F.lit(0.0), lambda total, term: total + term)

@@ -13,12 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.operators.aggregate import group_stats
 from gridlake.operators.joins import broadcast_if_small, matching
+from gridlake.operators.partitioning import shuffle_partitions
 from gridlake.storage.scratch import staged
 
 GROUP_ROWS_SETTING = "spark.gridlake.maxGroupRows"
-DEFAULT_GROUP_ROWS = 500_000
+DEFAULT_GROUP_ROWS = 1_000_000
 
 
 def group_limit(rows: DataFrame) -> int:
@@ -26,6 +26,11 @@ def group_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def largest_group(rows: DataFrame, by: Sequence[str]) -> int:
+    """The number of rows in the largest group, at the cost of a scan of the columns `by`."""
+    return rows.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+
+
 def gathered(rows: DataFrame, by: Sequence[str], bound: int) -> DataFrame:
     """Shuffle once by `by` for all later steps on these or finer groups, if no group is hot.
 
@@ -42,34 +47,21 @@ def split_hot_groups(
     if bound is not None and bound <= limit:
         return rows, None
     rows = staged(rows)
-    hot = group_stats(rows, by, _rows="count(*)").where(f"_rows > {limit}").drop("_rows")
+    hot = rows.groupBy(*by).count().where(F.col("count") > limit).drop("count")
     hot_count = hot.count()
     if not hot_count:
         return rows, None
     if not by:
         return rows.where("false"), rows
-    hot = broadcast_if_small(hot, hot_count)
+    hot = broadcast_if_small(staged(hot), hot_count)
     return matching(rows, hot, "left_anti"), matching(rows, hot, "left_semi")
 
 
-def sliced(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+def sliced(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Sort rows across the cluster, adding `_slice` and `_row`, which both rise with the order.
 
-    `_row` has no gaps inside a slice. Equal rows are spread over several slices by their place in
-    a stored copy, which unlike a random number is the same when a lost task runs again. The result
-    is stored too, because a recomputation would cut at other places.
+    The result is stored, because recomputing it after a lost executor would cut at other places.
     """
-    spread = "xxhash64(_metadata.file_name, _metadata.row_index) AS _spread"
-    keys = [_sort_key(term) for term in (*by, *order, "_spread")]
-    ordered = staged(rows).selectExpr("*", spread).repartitionByRange(*keys)
-    numbered = ordered.sortWithinPartitions(*keys).selectExpr(
-        "* EXCEPT (_spread)",
-        "spark_partition_id() AS _slice",
-        "monotonically_increasing_id() AS _row",
-    )
-    return staged(numbered)
-
-
-def _sort_key(term: str) -> Column:
-    value = F.expr(term.removesuffix(" DESC"))
-    return value.desc() if term.endswith(" DESC") else value
+    ranges = rows.repartitionByRange(shuffle_partitions(rows), *by, *order)
+    places = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    return staged(ranges.sortWithinPartitions(*by, *order).withColumns(places))

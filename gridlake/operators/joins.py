@@ -1,14 +1,16 @@
-"""Joins with a list of keys, broadcast only after it has been counted."""
+"""Joins with a list of keys, which is broadcast only if it is known to be short."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.storage.scratch import staged
 
 BROADCAST_ROWS_SETTING = "spark.gridlake.maxBroadcastRows"
-DEFAULT_BROADCAST_ROWS = 500_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def fits_broadcast(rows: DataFrame, row_count: int) -> bool:
@@ -22,26 +24,42 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows, row_count) else rows
 
 
-def matching(rows: DataFrame, keys: DataFrame, how: str, on: list[str] | None = None) -> DataFrame:
-    """Join on the columns `on` (default: all of `keys`), with null equal to null."""
+def matching(rows: DataFrame, keys: DataFrame, how: str, on: Sequence[str] = ()) -> DataFrame:
+    """Join on the columns `on` (default: all of `keys`), with null equal to null.
+
+    Unlike a plain join, this does not leave the rows partitioned by those columns. Spark would
+    reuse that partitioning for any finer grouping, with a hot key in one task.
+    """
     aliases = {name: f"_match_{name}" for name in on or keys.columns}
-    equal = " AND ".join(f"{name} <=> {alias}" for name, alias in aliases.items())
-    return rows.join(keys.withColumnsRenamed(aliases), F.expr(equal), how).drop(*aliases.values())
+    equal = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    return rows.join(keys.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
 class KeyList:
-    """Distinct ids, computed and counted once, by which large tables are then filtered."""
+    """Ids by which large tables are filtered. Null ids match nothing.
+
+    Args:
+        keys: the ids, with or without repeats.
+        bound: a number of rows that `keys` is known not to exceed. Unless it shows the list to be
+            short, the list is stored and counted.
+    """
+
+    def __init__(self, keys: DataFrame, bound: int | None = None):
+        if bound is None or not fits_broadcast(keys, bound):
+            keys = staged(keys.dropna().distinct())
+            bound = keys.count()
+        self.keys = keys
+        self.is_short = fits_broadcast(keys, bound)
 
-    def __init__(self, keys: DataFrame):
-        self.keys = staged(keys.distinct())
-        self._small = fits_broadcast(self.keys, self.keys.count())
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ids are in the list."""
+        return self._join(rows, "left_semi")
 
-    def restrict(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ids are in the list.
+    def drop(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ids are not in the list."""
+        return self._join(rows, "left_anti")
 
-        A shuffle join leaves rows partitioned by the list's columns, and Spark would reuse that
-        for any finer grouping, with a hot id in one task. Rebalancing prevents it.
-        """
-        if self._small:
-            return rows.join(F.broadcast(self.keys), self.keys.columns, "left_semi")
-        return rows.join(self.keys, self.keys.columns, "left_semi").hint("rebalance")
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        if self.is_short:
+            return rows.join(F.broadcast(self.keys), self.keys.columns, how)
+        return matching(rows, self.keys, how)

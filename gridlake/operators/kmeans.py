@@ -7,52 +7,61 @@ worse than the grouping that the start came from.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame
-
-from gridlake.operators.aggregate import group_stats
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 Centres = list[list[float]]
 
 
+def centre_of(axes: Sequence[str]) -> Column:
+    """The aggregate `centre`: the mean of a group's points."""
+    return F.array(*(F.avg(axis) for axis in axes)).alias("centre")
+
+
 def kmeans(
     points: DataFrame, axes: Sequence[str], centres: Centres, k: int, misplaced_share: float
 ) -> DataFrame:
     """Add `cluster`, once at most `misplaced_share` of the points lie nearer to another's mean.
 
-    All `k` clusters are used, unless there are fewer distinct points.
+    All `k` clusters are used, unless there are fewer distinct points. Each pass is one aggregation
+    that returns a row per cluster.
     """
-    previous: Centres = []
+    previous = None
     while True:
         nearest = _nearest(axes, centres)
-        clusters = group_stats(
-            points.selectExpr("*", f"{nearest}.cluster AS cluster"),
-            ["cluster"],
-            mean=f"array({', '.join(f'avg({axis})' for axis in axes)})",
-            size="count(*)",
-            moved=f"count_if(cluster != {_nearest(axes, previous or centres)}.cluster)",
-        ).collect()
-        if len(clusters) < k and (farthest := _farthest_point(points, axes, nearest)):
-            previous, centres = [], [*(centres[row.cluster] for row in sorted(clusters)), farthest]
+        cluster = nearest["cluster"]
+        moved = F.lit(True) if previous is None else cluster != previous
+        clusters = sorted(
+            points.groupBy(cluster.alias("cluster"))
+            .agg(centre_of(axes), F.count("*").alias("size"), F.count_if(moved).alias("moved"))
+            .collect()
+        )
+        if len(clusters) < k:
+            farthest = _farthest_point(points, axes, nearest["distance"])
+            if farthest is None:
+                return points.withColumn("cluster", cluster)
+            previous, centres = None, [*(centres[row.cluster] for row in clusters), farthest]
             continue
-        moved = sum(row.moved for row in clusters) / sum(row.size for row in clusters)
-        if len(clusters) < k or (previous and moved <= misplaced_share):
-            verified = centres if len(clusters) < k else previous
-            return points.selectExpr("*", f"{_nearest(axes, verified)}.cluster AS cluster")
-        previous, centres = centres, [row.mean for row in sorted(clusters)]
+        moved_share = sum(row.moved for row in clusters) / sum(row.size for row in clusters)
+        if previous is not None and moved_share <= misplaced_share:
+            return points.withColumn("cluster", previous)
+        previous, centres = cluster, [row.centre for row in clusters]
+
+
+def _nearest(axes: Sequence[str], centres: Centres) -> Column:
+    """A struct of the squared `distance` to the nearest centre, and its index as `cluster`."""
 
+    def candidate(centre: Column, index: Column) -> Column:
+        squares = (F.pow(F.col(axis) - centre[place], 2) for place, axis in enumerate(axes))
+        return F.struct(reduce(add, squares).alias("distance"), index.alias("cluster"))
 
-def _nearest(axes: Sequence[str], centres: Centres) -> str:
-    """A struct of the squared `distance` to the nearest centre and that centre's index."""
-    candidates = []
-    for cluster, centre in enumerate(centres):
-        distance = " + ".join(f"pow({axis} - {at}D, 2)" for axis, at in zip(axes, centre, strict=True))
-        candidates.append(f"struct({distance} AS distance, {cluster} AS cluster)")
-    return f"array_min(array({', '.join(candidates)}))"
+    return F.array_min(F.transform(F.lit(centres), candidate))
 
 
-def _farthest_point(points: DataFrame, axes: Sequence[str], nearest: str) -> list[float] | None:
+def _farthest_point(points: DataFrame, axes: Sequence[str], distance: Column) -> list[float] | None:
     """The point that best seeds another cluster; None if every point is a centre already."""
-    point = f"array({', '.join(axes)})"
-    apart = points.where(f"{nearest}.distance > 0")
-    return apart.selectExpr(f"max(struct({nearest}.distance, {point} AS point)).point").first()[0]
+    farthest = F.max(F.struct(distance, F.array(*axes).alias("point")))
+    return points.where(distance > 0).agg(farthest["point"]).first()[0]

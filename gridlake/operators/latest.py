@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from gridlake.operators.partitioning import shuffle_partitions
 
-def window(by: Sequence[str], order: Sequence[str], frame: str = "") -> str:
-    """An SQL `OVER` clause."""
-    partition = f"PARTITION BY {', '.join(by)}" if by else ""
-    return f"OVER ({partition} ORDER BY {', '.join(order)} {frame})"
+# The longest list that Spark cuts inside each task before the shuffle.
+_EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def top_per_group(
     rows: DataFrame,
     by: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[Column | str],
     count: int,
     place: str,
     with_ties: bool = False,
@@ -24,13 +24,20 @@ def top_per_group(
     """The first `count` rows of each group, numbered in the column `place`.
 
     Spark applies the limit inside each task before the shuffle, so a huge group arrives as a few
-    rows per task. With `with_ties`, equal rows share a place and all stay.
+    rows per task. Lists too long for that are first cut within salted parts of each group. With
+    `with_ties`, equal rows share a place and all stay.
     """
-    numbering = "rank()" if with_ties else "row_number()"
-    placed = rows.selectExpr("*", f"{numbering} {window(by, order)} AS {place}")
-    return placed.where(f"{place} <= {count:d}")
+    numbering = F.rank() if with_ties else F.row_number()
 
+    def first_of(candidates: DataFrame, *group: Column | str) -> DataFrame:
+        places = numbering.over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn(place, places).where(F.col(place) <= count)
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    if count > int(rows.sparkSession.conf.get(_EARLY_LIMIT_SETTING)):
+        rows = first_of(rows, *by, F.pmod(F.xxhash64(*rows.columns), shuffle_partitions(rows)))
+    return first_of(rows, *by)
+
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The one row of each key that comes first in `order`."""
     return top_per_group(rows, key, order, 1, "_version").drop("_version")

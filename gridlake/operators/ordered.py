@@ -1,113 +1,131 @@
-"""Running totals, neighbouring values and ranks in groups of any size."""
+"""Running totals, neighbouring values, ranks and as-of joins in groups of any size."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from typing import Literal, NamedTuple
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from gridlake.operators.aggregate import group_stats, union_all
 from gridlake.operators.hot_groups import sliced, split_hot_groups
 from gridlake.operators.joins import matching
-from gridlake.operators.latest import window
+from gridlake.operators.union import union_all
 
-Function = Literal["sum", "min", "max", "first", "last"]
+Aggregate = Callable[..., Column]
+
+# The aggregates that depend on row order, with their counterparts for rows that carry a number.
+_BY_ROW_NUMBER = {F.first: F.min_by, F.last: F.max_by}
+_ASSOCIATIVE = (F.sum, F.min, F.max, *_BY_ROW_NUMBER)
 
 
 class Running(NamedTuple):
-    """An aggregate of the SQL expression `value` from a group's start, skipping nulls."""
+    """An aggregate of `value` from the start of a group, skipping nulls."""
 
-    function: Function
-    value: str
+    function: Aggregate
+    value: Column
     includes_row: bool
 
-    def over(self, by: Sequence[str], order: Sequence[str]) -> str:
-        """The aggregate as a window expression."""
-        end = "CURRENT ROW" if self.includes_row else "1 PRECEDING"
-        nulls = "IGNORE NULLS" if self.function in ("first", "last") else ""
-        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {end}"
-        return f"{self.function}({self.value}) {nulls} {window(by, order, frame)}"
+    def over(self, window: WindowSpec) -> Column:
+        """The aggregate as an expression over an ordered window."""
+        options = {"ignorenulls": True} if self.function in _BY_ROW_NUMBER else {}
+        frame = window.rowsBetween(Window.unboundedPreceding, 0 if self.includes_row else -1)
+        return self.function(self.value, **options).over(frame)
 
-    def of_slice(self) -> str:
+    def of_slice(self) -> Column:
         """The aggregate over a whole slice, whose rows `_row` orders."""
-        pick = {"first": "min_by", "last": "max_by"}.get(self.function)
-        if pick:
-            return f"{pick}({self.value}, IF({self.value} IS NULL, NULL, _row))"
-        return f"{self.function}({self.value})"
+        if pick := _BY_ROW_NUMBER.get(self.function):
+            return pick(self.value, F.when(self.value.isNotNull(), F.col("_row")))
+        return self.function(self.value)
 
 
-def before(function: Function, value: str) -> Running:
-    """An aggregate over the earlier rows of the group; null for its first row."""
-    return Running(function, value, includes_row=False)
+def through(function: Aggregate, value: Column | str) -> Running:
+    """`F.sum`, `F.min`, `F.max`, `F.first` or `F.last` over a row and the earlier ones."""
+    if function not in _ASSOCIATIVE:
+        raise ValueError(f"{function.__name__} cannot be carried from one slice to the next")
+    return Running(function, F.col(value) if isinstance(value, str) else value, includes_row=True)
 
 
-def through(function: Function, value: str) -> Running:
-    """An aggregate over the earlier rows of the group and the row itself."""
-    return Running(function, value, includes_row=True)
+def before(function: Aggregate, value: Column | str) -> Running:
+    """Like `through`, without the row itself. It is null for the first row of a group."""
+    return through(function, value)._replace(includes_row=False)
 
 
-ROW_NUMBER = through("sum", "1")
+def row_number() -> Running:
+    """A row's place in its group, from 1."""
+    return through(F.sum, F.lit(1))
 
 
 def running(
     rows: DataFrame,
     by: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[Column | str],
     *steps: Mapping[str, Running],
     bound: int | None = None,
 ) -> DataFrame:
-    """Add running aggregates to the rows of each group, taken in `order`.
+    """Add running aggregates to the rows of each group, taken in an `order` without ties.
 
-    Each step maps new column names to aggregates and may use the columns of earlier steps. Terms
-    of `order` are SQL expressions, optionally ending in ` DESC`. Ordinary groups use a window;
-    hot ones are cut into slices, each of which starts from a summary of those before it.
+    Each step maps new column names to aggregates and may use the columns of earlier steps.
+    Ordinary groups use a window; hot ones are cut into slices, each of which starts from a summary
+    of those before it.
     """
     ordinary, hot = split_hot_groups(rows, by, bound)
+    window = Window.partitionBy(*by).orderBy(*order)
     for step in steps:
-        columns = (f"{total.over(by, order)} AS {name}" for name, total in step.items())
-        ordinary = ordinary.selectExpr("*", *columns)
+        ordinary = _with_totals(ordinary, step, window)
     if hot is None:
         return ordinary
-    return ordinary.unionByName(_running_in_slices(hot, by, order, *steps))
+    hot = sliced(hot, by, order)
+    for step in steps:
+        hot = _with_totals_across_slices(hot, by, step)
+    return ordinary.unionByName(hot.drop("_slice", "_row"))
+
+
+def _with_totals(rows: DataFrame, step: Mapping[str, Running], window: WindowSpec) -> DataFrame:
+    return rows.withColumns({name: total.over(window) for name, total in step.items()})
 
 
-def _running_in_slices(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], *steps: Mapping[str, Running]
+def _with_totals_across_slices(
+    rows: DataFrame, by: Sequence[str], step: Mapping[str, Running]
 ) -> DataFrame:
-    """All five functions are associative, so one extra row can stand for all earlier slices."""
-    rows = sliced(rows, by, order)
-    piece = [*by, "_slice"]
-    for step in steps:
-        inputs = rows.selectExpr("*", *(f"{total.value} AS {name}" for name, total in step.items()))
-        totals = {name: total._replace(value=name) for name, total in step.items()}
-        summaries = group_stats(inputs, piece, **{n: t.of_slice() for n, t in totals.items()})
-        openers = summaries.selectExpr(
-            *piece,
-            "-1L AS _row",
-            *(f"{before(t.function, n).over(by, ['_slice'])} AS {n}" for n, t in totals.items()),
-        )
-        columns = (f"{total.over(piece, ['_row'])} AS {name}" for name, total in totals.items())
-        rows = union_all([inputs, openers]).selectExpr(*rows.columns, *columns).where("_row >= 0")
-    return rows.drop("_slice", "_row")
+    """The aggregates are associative, so one extra row can stand for all earlier slices."""
+    inputs = rows.withColumns({name: total.value for name, total in step.items()})
+    totals = {name: total._replace(value=F.col(name)) for name, total in step.items()}
+    summaries = inputs.groupBy(*by, "_slice").agg(
+        *(total.of_slice().alias(name) for name, total in totals.items())
+    )
+    carried = {name: before(total.function, name) for name, total in totals.items()}
+    openers = _with_totals(summaries, carried, Window.partitionBy(*by).orderBy("_slice"))
+    opened = union_all([inputs, openers.withColumn("_row", F.lit(-1))])
+    in_slice = Window.partitionBy(*by, "_slice").orderBy("_row")
+    return _with_totals(opened, totals, in_slice).where("_row >= 0")
+
+
+def cumulative_counts(rows: DataFrame, by: Sequence[str], value: str, order: Column) -> DataFrame:
+    """Each distinct `value` of a group with its `count`, and `reached`, the rows up to its last."""
+    counts = rows.groupBy(*by, value).count()
+    return running(counts, by, [order], {"reached": through(F.sum, "count")})
 
 
 def ranked(
-    rows: DataFrame, by: Sequence[str], order: str, name: str, bound: int | None = None
+    rows: DataFrame,
+    by: Sequence[str],
+    value: str,
+    name: str,
+    descending: bool = False,
+    bound: int | None = None,
 ) -> DataFrame:
-    """Add the column `name`: 1 plus the number of the group's rows that come strictly earlier.
-
-    `order` is one column, optionally followed by ` DESC`.
-    """
+    """Add the column `name`: 1 plus the number of the group's rows with an earlier `value`."""
+    order = F.desc(value) if descending else F.asc(value)
     ordinary, hot = split_hot_groups(rows, by, bound)
-    ordinary = ordinary.selectExpr("*", f"CAST(rank() {window(by, [order])} AS bigint) AS {name}")
+    rank = F.rank().over(Window.partitionBy(*by).orderBy(order))
+    ordinary = ordinary.withColumn(name, rank.cast("bigint"))
     if hot is None:
         return ordinary
-    level = [*by, order.removesuffix(" DESC")]
-    levels = group_stats(hot, level, _peers="count(*)")
-    ahead = _running_in_slices(levels, by, [order], {"_ahead": before("sum", "_peers")})
-    ranks = ahead.selectExpr(*level, f"coalesce(_ahead, 0) + 1 AS {name}")
-    return ordinary.unionByName(matching(hot, ranks, "inner", level))
+    ranks = cumulative_counts(hot, by, value, order).select(
+        *by, value, (F.col("reached") - F.col("count") + 1).alias(name)
+    )
+    return ordinary.unionByName(matching(hot, ranks, "inner", [*by, value]))
 
 
 def as_of(
@@ -123,18 +141,14 @@ def as_of(
     Both sides are merged into one timeline, so the work is a sort and no event meets more than one
     state. States must be unique by group and time, and share only `by` with the events' columns.
     """
-    values = [name for name in states.columns if name not in by]
+    state = F.struct(*(name for name in states.columns if name not in by))
     timeline = union_all(
         [
-            events.selectExpr("*", f"{event_time} AS _at", "true AS _is_event"),
-            states.selectExpr(
-                *by,
-                f"{state_time} AS _at",
-                "false AS _is_event",
-                f"struct({', '.join(values)}) AS _state",
-            ),
+            events.withColumn("_at", F.col(event_time)),
+            states.select(*by, F.col(state_time).alias("_at"), state.alias("_state")),
         ]
     )
-    held = {"_held": through("last", "_state")}
-    joined = running(timeline, by, ["_at", "_is_event"], held, bound=bound).where("_is_event")
-    return joined.select(*events.columns, "_held.*")
+    tie_break = [name for name in events.columns if name not in (*by, event_time)]
+    order = ["_at", F.isnull("_state"), *tie_break]
+    joined = running(timeline, by, order, {"_held": through(F.last, "_state")}, bound=bound)
+    return joined.where("_state IS NULL").select(*events.columns, "_held.*")

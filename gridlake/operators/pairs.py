@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from math import isqrt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gridlake.operators.aggregate import group_stats
 from gridlake.operators.hot_groups import group_limit
 from gridlake.storage.scratch import staged
 
@@ -15,20 +15,20 @@ from gridlake.storage.scratch import staged
 def paired(rows: DataFrame, by: Sequence[str], member: str) -> DataFrame:
     """The columns `by` and two of the group's rows as structs `a` and `b`, with a's `member` lower.
 
-    A group of ordinary size is one join key. A large one is tiled into blocks that each yield no
-    more pairs than a task should handle, so its work spreads over the cluster.
+    A group of ordinary size is one join key. A large one is cut into bands, and every two bands
+    make a tile with no more pairs than a task should handle, so its work spreads over the cluster.
     """
-    side = isqrt(group_limit(rows))
     rows = staged(rows)
-    sizes = group_stats(rows, by, _members="count(*)").where("_members > 1")
-    members = rows.join(sizes, list(by)).selectExpr(
+    sizes = rows.groupBy(*by).agg(F.count("*").alias("_members")).where("_members > 1")
+    bands = F.ceil(F.col("_members") / isqrt(group_limit(rows)))
+    members = rows.join(sizes, list(by)).select(
         *by,
-        f"struct({', '.join(name for name in rows.columns if name not in by)}) AS _row",
-        f"pmod(xxhash64({member}), ceil(_members / {side})) AS _own",
-        f"explode(sequence(0, ceil(_members / {side}) - 1)) AS _other",
+        F.pmod(F.xxhash64(member), bands).alias("_own_band"),
+        F.explode(F.sequence(F.lit(0), bands - 1)).alias("_other_band"),
+        F.struct(*(name for name in rows.columns if name not in by)),
     )
-    left = members.selectExpr(*by, "_own AS _band_a", "_other AS _band_b", "_row AS a")
-    right = members.selectExpr(*by, "_other AS _band_a", "_own AS _band_b", "_row AS b")
+    left = members.toDF(*by, "_band_a", "_band_b", "a")
+    right = members.toDF(*by, "_band_b", "_band_a", "b")
     # A broadcast join would leave all tiles of a group in the task that read it.
     tiles = left.join(right.hint("merge"), [*by, "_band_a", "_band_b"])
-    return tiles.where(f"a.{member} < b.{member}").select(*by, "a", "b")
+    return tiles.where(F.col("a")[member] < F.col("b")[member]).select(*by, "a", "b")

@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType, VariantType
 
 from gridlake.entities import ENTITIES, LAPS, Entity
-from gridlake.functions.casts import from_text
+from gridlake.functions import paths
+from gridlake.functions.casts import evaluated_once, from_text
 from gridlake.functions.json_text import json_type, object_array, text_fields
-from gridlake.functions.paths import partition_text
-from gridlake.operators.aggregate import group_stats
+from gridlake.operators.union import union_all
 from gridlake.session import concurrently
 from gridlake.sources.landing import Landing
-from gridlake.sources.records import IS_LOADABLE, described, text_records, typed_records, unpacked
+from gridlake.sources.parquet_bronze import open_parquet_bronze
+from gridlake.sources.records import (
+    described,
+    is_loadable,
+    ready_to_parse,
+    text_records,
+    typed_records,
+    unpacked,
+)
 from gridlake.storage.database import Database
+from gridlake.storage.literals import literal_rows
 from gridlake.storage.scratch import scratch_path
 
 TYPE_FAILURES = "bronze_type_failures"
 
-# The partition columns of the Parquet layout, spelled as in the landed file's own path.
-_LAYOUT = {"season": partition_text("path", "year"), "round": partition_text("path", "round")}
-
 
 def bronze_file_inventory(spark: SparkSession, landing: str) -> DataFrame:
     """Every landed file with its partition values, ingest time, size, status and record count.
@@ -28,18 +35,28 @@ def bronze_file_inventory(spark: SparkSession, landing: str) -> DataFrame:
     `status` is 'ignored' for strays, 'broken' unless the file is one JSON array of objects,
     'empty' or 'ok'.
     """
-    elements = object_array("content", text_fields(["_unused"]))
-    counted = described(Landing(spark, landing).files()).selectExpr(
-        "* EXCEPT (content)",
-        "CAST(octet_length(content) AS bigint) AS size_bytes",
-        # A generator's output is computed once, even when a later filter refers to it.
-        f"explode(array(IF({IS_LOADABLE}, array_size({elements}), NULL))) AS records",
+    # Asking for a field that no record has makes the parser check the syntax and keep nothing.
+    elements = object_array(F.col("content"), text_fields(["_absent"]))
+    records = F.col("records")
+    status = (
+        F.when(~is_loadable(), "ignored")
+        .when(records.isNull(), "broken")
+        .when(records == 0, "empty")
+        .otherwise("ok")
     )
-    return counted.selectExpr(
-        "* EXCEPT (records)",
-        f"CASE WHEN NOT {IS_LOADABLE} THEN 'ignored' WHEN records IS NULL THEN 'broken'"
-        " WHEN records = 0 THEN 'empty' ELSE 'ok' END AS status",
-        "CAST(records AS bigint) AS records",
+    return (
+        described(ready_to_parse(Landing(spark, landing).files()))
+        .withColumn("records", evaluated_once(F.when(is_loadable(), F.array_size(elements))))
+        .select(
+            "path",
+            "entity",
+            "season",
+            "round_number",
+            "ingested_at",
+            F.octet_length("content").cast("bigint").alias("size_bytes"),
+            status.alias("status"),
+            records.cast("bigint"),
+        )
     )
 
 
@@ -60,21 +77,25 @@ def bronze_schema_drift(spark: SparkSession, landing: str) -> DataFrame:
 
     `declared` is false for fields that silver ignores, which is how new ones are noticed.
     """
-    records = unpacked(_loadable(spark, landing).select("path", "content"), "map<string, variant>")
-    fields = records.selectExpr("path", "explode(record) AS (field, value)").selectExpr(
-        "path", "field", "substring_index(schema_of_variant(value), '<', 1) AS variant_type"
+    files = Landing(spark, landing).files().where(is_loadable())
+    per_file = (
+        unpacked(files, MapType(StringType(), VariantType()))
+        .select("path", F.explode("record").alias("field", "value"))
+        .groupBy("path", "field", F.schema_of_variant("value").alias("variant_type"))
+        .count()
     )
-    per_file = group_stats(fields, fields.columns, records="count(*)")
-    sightings = described(per_file).selectExpr("*", f"{json_type('variant_type')} AS json_type")
     declared = [f"{entity.name}/{name}" for entity in ENTITIES for name in entity.columns]
-    return group_stats(
-        sightings,
-        ["entity", "field", "json_type"],
-        records="sum(records)",
-        files="count(DISTINCT path)",
-        first_seen="min(ingested_at)",
-        last_seen="max(ingested_at)",
-    ).withColumn("declared", F.concat_ws("/", "entity", "field").isin(declared))
+    return (
+        described(per_file)
+        .groupBy("entity", "field", json_type(F.col("variant_type")).alias("json_type"))
+        .agg(
+            F.sum("count").alias("records"),
+            F.count_distinct("path").alias("files"),
+            F.min("ingested_at").alias("first_seen"),
+            F.max("ingested_at").alias("last_seen"),
+        )
+        .withColumn("declared", F.concat_ws("/", "entity", "field").isin(declared))
+    )
 
 
 def bronze_type_failures(
@@ -84,89 +105,90 @@ def bronze_type_failures(
 
     Silver turns such values into nulls; this table keeps what they were.
     """
-    owners: dict[tuple[str, str], list[str]] = {}
-    for entity in ENTITIES:
-        for name, kind in _checked_fields(entity).items():
-            owners.setdefault((name, kind), []).append(f"'{entity.name}'")
-    checks = ", ".join(
-        f"IF(entity IN ({', '.join(entities)}) AND record.{name} IS NOT NULL"
-        f" AND {from_text(f'record.{name}', kind)} IS NULL,"
-        f" struct('{name}' AS field, '{kind}' AS expected_type, record.{name} AS raw_value), NULL)"
-        for (name, kind), entities in owners.items()
+    declared = [
+        (entity.name, name, kind)
+        for entity in ENTITIES
+        for name, kind in entity.parsed_columns.items()
+    ]
+    _, fields, kinds = (sorted(set(values)) for values in zip(*declared, strict=True))
+    expected = literal_rows(spark, declared, "entity string, field string, expected_type string")
+    fails_as = (
+        F.when(F.col("expected_type") == kind, from_text(F.col("raw_value"), kind).isNull())
+        for kind in kinds
     )
+    files = described(Landing(spark, landing).files().where(is_loadable()))
     failures = (
-        text_records(_loadable(spark, landing), dict(owners.keys()))
-        .selectExpr("path", "record_index", "entity", f"explode(array({checks})) AS failure")
-        .where("failure IS NOT NULL")
-        .select(
-            "path",
-            "record_index",
-            "failure.field",
-            "entity",
-            "failure.expected_type",
-            "failure.raw_value",
-        )
+        text_records(files, fields)
+        .select("path", "record_index", "entity", "record.*")
+        .unpivot(["path", "record_index", "entity"], fields, "field", "raw_value")
+        .where("raw_value IS NOT NULL")
+        .join(expected, ["entity", "field"])
+        .where(F.coalesce(*fails_as))
+        .select("path", "record_index", "field", "entity", "expected_type", "raw_value")
     )
-    database = into or Database.scratch(spark, "quarantine")
-    database.publish(TYPE_FAILURES, failures)
-    return database.table(TYPE_FAILURES)
+    return (into or Database.scratch(spark, "quarantine")).publish_and_read(TYPE_FAILURES, failures)
 
 
 def bronze_parquet_layout(
     spark: SparkSession, landing: str, target: str | None = None
 ) -> DataFrame:
-    """Rewrite the landed JSON as Parquet under `target/ENTITY/season=Y[/round=RR]`.
+    """Convert all landed files to Parquet, and report what each folder then holds."""
+    target = target or scratch_path(spark, "bronze")
+    convert_to_parquet(spark, landing, target)
+    converted = concurrently(spark, open_parquet_bronze(spark, target), ENTITIES)
+    origins = union_all(rows.select(F.col("source_path").alias("path")) for rows in converted)
+    return (
+        described(origins.groupBy("path").count())
+        .groupBy(paths.folder_name("entity", **_levels()).alias("folder"), "entity")
+        .agg(
+            F.count("*").alias("source_files"),
+            F.sum("count").alias("records"),
+            F.min("ingested_at").alias("first_ingested_at"),
+            F.max("ingested_at").alias("last_ingested_at"),
+        )
+    )
+
+
+def convert_to_parquet(
+    spark: SparkSession, landing: str, target: str, season: int | None = None
+) -> None:
+    """Rewrite the landed JSON of one season, or all, under `target/ENTITY/season=Y[/round=RR]`.
 
     Every record is kept, typed, with its file and ingest time; values that fit no type are kept as
-    spelled in the map `unfit_values`. A rerun replaces the folders. Returns what each folder holds.
+    spelled in the map `unfit_values`. A rerun replaces the folders. Records stay in the task that
+    parsed their file, so nothing is shuffled.
     """
     area = Landing(spark, landing)
-    target = target or scratch_path(spark, "bronze")
     concurrently(
         spark,
-        lambda entity: _write_parquet(area.json_files(entity), entity, f"{target}/{entity.name}"),
+        lambda entity: _convert(area.json_files(entity, season), entity, f"{target}/{entity.name}"),
         ENTITIES,
     )
-    levels = ", ".join(f"concat('{name}=', {value})" for name, value in _LAYOUT.items())
-    files = bronze_file_inventory(spark, landing).where("status = 'ok'")
-    return group_stats(
-        files.selectExpr("*", f"concat_ws('/', entity, {levels}) AS folder"),
-        ["folder", "entity"],
-        source_files="count(*)",
-        records="sum(records)",
-        first_ingested_at="min(ingested_at)",
-        last_ingested_at="max(ingested_at)",
-    )
 
 
-def _write_parquet(files: DataFrame, entity: Entity, folder: str) -> None:
+def _levels() -> dict[str, Column]:
+    """The partition columns of the Parquet layout, spelled as in the landed file's own path."""
+    return {
+        "season": paths.partition_text("path", "year"),
+        "round": paths.partition_text("path", "round"),
+    }
+
+
+def _convert(files: DataFrame, entity: Entity, folder: str) -> None:
     """One write per folder depth in use, shallow ones first, since they contain the deeper ones."""
-    unfit = ", ".join(
-        f"'{name}', IF({name} IS NULL, record.{name}, NULL)" for name in _checked_fields(entity)
-    )
-    present = ", ".join(f"IF({value} IS NULL, NULL, '{name}')" for name, value in _LAYOUT.items())
-    files = files.selectExpr("*", f"concat_ws(' ', {present}) AS levels")
-    for levels in sorted((row[0] for row in files.select("levels").distinct().collect()), key=len):
-        records = typed_records(described(files.where(f"levels = '{levels}'")), entity).selectExpr(
+    levels = _levels()
+    present = (F.when(F.isnotnull(level), level) for level in levels)
+    placed = described(files).withColumns(levels).withColumn("depth", F.concat_ws(" ", *present))
+    fields = list(entity.parsed_columns)
+    spellings = F.array(*(F.when(F.isnull(name), F.col("record")[name]) for name in fields))
+    unfit = F.map_filter(F.map_from_arrays(F.lit(fields), spellings), lambda _, text: text.isNotNull())
+    for depth in sorted((row.depth for row in placed.select("depth").distinct().collect()), key=len):
+        records = typed_records(placed.where(F.col("depth") == depth), entity).select(
             *entity.columns,
-            f"map_filter(map({unfit}), (name, text) -> text IS NOT NULL) AS unfit_values",
+            unfit.alias("unfit_values"),
             "ingested_at",
-            "path AS source_path",
-            *(f"{_LAYOUT[name]} AS {name}" for name in levels.split()),
-        )
-        (
-            records.hint("rebalance", *levels.split())
-            .write.partitionBy(*levels.split())
-            .option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .parquet(folder)
+            F.col("path").alias("source_path"),
+            *depth.split(),
         )
-
-
-def _loadable(spark: SparkSession, landing: str) -> DataFrame:
-    return described(Landing(spark, landing).files()).where(IS_LOADABLE)
-
-
-def _checked_fields(entity: Entity) -> dict[str, str]:
-    """Any value fits a text column, so only the others can fail."""
-    return {name: kind for name, kind in entity.columns.items() if kind != "string"}
+        writer = records.write.partitionBy(*depth.split()).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(folder)

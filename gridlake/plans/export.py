@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlake.analytics.standings import driver_table
 from gridlake.entities import SESSIONS
 from gridlake.functions.paths import folder_name, round_label
-from gridlake.operators.aggregate import group_stats, union_all
-from gridlake.plans.gold import current_results
-from gridlake.plans.marts import circuit_dimension
+from gridlake.operators.union import union_all
+from gridlake.plans import marts
 from gridlake.session import concurrently
 from gridlake.sources.silver import Silver, Source
 from gridlake.storage.json_folders import replace_folders
@@ -22,31 +22,39 @@ def race_results_export(
     """Export three data sets under `target` and return the number of records per folder.
 
     Race results go to `race_results/year=Y/round=RR`, standings to `driver_standings/year=Y`, and
-    each circuit to `circuits/year=Y` for every year in which it has a session. Sessions without a
-    year are not exported. A rerun replaces the folders.
+    each circuit to `circuits/year=Y` for every year in which it has a session. As usual in this
+    layout, the year is in the folder's name rather than in each record. Sessions without a year
+    are not exported. A rerun replaces the folders.
     """
     target = target or scratch_path(spark, "export")
     silver = Silver.of(spark, source)
     calendar = silver.table(SESSIONS, "circuit_key", "year").where("year IS NOT NULL")
-    results = staged(
-        current_results(silver)
-        .join(calendar.select("session_key", "year"), "session_key")
-        .selectExpr("*", f"{round_label('meeting_key')} AS round")
-    )
     circuit_years = calendar.select("circuit_key", "year").distinct()
+    results, circuits = concurrently(
+        spark,
+        staged,
+        [
+            marts.race_results(silver).join(calendar.drop("circuit_key"), "session_key"),
+            marts.circuit_dimension(silver).join(circuit_years, "circuit_key"),
+        ],
+    )
+    result_count = results.count()
     data_sets = {
-        "race_results": lambda: results,
-        "driver_standings": lambda: driver_table(results),
-        "circuits": lambda: staged(circuit_dimension(silver).join(circuit_years, "circuit_key")),
+        "race_results": (results.withColumn("round", round_label("meeting_key")), result_count),
+        "driver_standings": (driver_table(results, result_count), result_count),
+        "circuits": (circuits, circuits.count()),
     }
 
     def export(name: str) -> DataFrame:
-        rows = data_sets[name]()
+        rows, bound = data_sets[name]
         levels = [level for level in ("year", "round") if level in rows.columns]
-        replace_folders(rows, f"{target}/{name}", *levels)
-        return rows.selectExpr(f"'{name}' AS entity", *levels)
+        replace_folders(rows, f"{target}/{name}", levels, bound)
+        return rows.select(F.lit(name).alias("entity"), *levels)
 
     exported = union_all(concurrently(spark, export, data_sets))
-    return group_stats(exported, exported.columns, records="count(*)").selectExpr(
-        f"{folder_name('entity', 'year', 'round')} AS folder", "entity", "year", "records"
+    return (
+        exported.groupBy("entity", "year", "round")
+        .agg(F.count("*").alias("records"))
+        .withColumn("folder", folder_name("entity", year="year", round="round"))
+        .select("folder", "entity", "year", "records")
     )

@@ -38,7 +38,7 @@ def fct_race_results(
     spark: SparkSession, source: Source, into: Database | None = None
 ) -> DataFrame:
     """Publish every driver's result in every race, and list them by race date and position."""
-    results = current_results(Silver.of(spark, source))
+    results = marts.race_results(Silver.of(spark, source))
     return _published(RACE_RESULTS, results, into).orderBy("date_start", "final_position")
 
 
@@ -46,8 +46,7 @@ def fct_pit_stop_analysis(
     spark: SparkSession, source: Source, into: Database | None = None
 ) -> DataFrame:
     """Publish pit stop counts and times per team and circuit, and list the quickest first."""
-    silver = Silver.of(spark, source)
-    analysis = marts.pit_stop_analysis(silver, marts.driver_dimension(silver, "team_name"))
+    analysis = marts.pit_stop_analysis(Silver.of(spark, source))
     return _published(PIT_STOP_ANALYSIS, analysis, into).orderBy("avg_pit_seconds")
 
 
@@ -55,20 +54,13 @@ def agg_driver_performance(
     spark: SparkSession, source: Source, into: Database | None = None
 ) -> DataFrame:
     """Publish each driver's wins, podiums and averages, and list the most successful first."""
-    performance = marts.driver_performance(current_results(Silver.of(spark, source)))
+    performance = marts.driver_performance(marts.race_results(Silver.of(spark, source)))
     published = _published(DRIVER_PERFORMANCE, performance, into)
     return published.orderBy(F.desc("wins"), "avg_final_position")
 
 
-def current_results(silver: Silver) -> DataFrame:
-    """The race results straight from silver, without a published driver dimension."""
-    return marts.race_results(silver, marts.driver_dimension(silver, *marts.DRIVER_LABELS))
-
-
 def _published(table: str, rows: DataFrame, into: Database | None) -> DataFrame:
-    database = into or Database.scratch(rows.sparkSession, "gold")
-    database.publish(table, rows)
-    return database.table(table)
+    return (into or Database.scratch(rows.sparkSession, "gold")).publish_and_read(table, rows)
 
 
 def publish_gold(silver_database: Database, into: Database) -> list[Published]:
@@ -77,16 +69,16 @@ def publish_gold(silver_database: Database, into: Database) -> list[Published]:
     Later models read the tables just written instead of computing them again.
     """
     silver = Silver.of(into.spark, silver_database)
-    with_team = "IF(team_name IS NULL, 0, 1)"
+    with_team = F.isnotnull("team_name").cast("int")
     dimension = into.publish(DIM_DRIVERS, marts.driver_dimension(silver), with_team)
     drivers = into.table(DIM_DRIVERS)
     facts = [
-        (RACE_RESULTS, marts.race_results(silver, drivers), "total_laps"),
-        (PIT_STOP_ANALYSIS, marts.pit_stop_analysis(silver, drivers), "total_pit_stops"),
+        (RACE_RESULTS, marts.race_results(silver, drivers), F.col("total_laps")),
+        (PIT_STOP_ANALYSIS, marts.pit_stop_analysis(silver, drivers), F.col("total_pit_stops")),
     ]
     written = concurrently(into.spark, lambda fact: into.publish(*fact), facts)
     performance = marts.driver_performance(into.table(RACE_RESULTS))
-    return [dimension, *written, into.publish(DRIVER_PERFORMANCE, performance, "podiums")]
+    return [dimension, *written, into.publish(DRIVER_PERFORMANCE, performance, F.col("podiums"))]
 
 
 def silver_to_gold(spark: SparkSession, source: Source, into: Database | None = None) -> DataFrame:

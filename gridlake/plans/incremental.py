@@ -2,149 +2,145 @@
 
 After any sequence of batches, in any order, a table equals a rebuild from all of them. Merging a
 batch a second time changes nothing, so a failed merge is simply run again. The DataFrame that a
-merge returns reads the stored table and is valid until the next merge.
+merge returns compares the table with its previous state. It costs nothing unless it is read, and
+is valid until the next merge.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlake.entities import CAR, DRIVERS, LAPS, PIT_STOPS, POSITIONS, SESSIONS, Entity
-from gridlake.operators.aggregate import union_all
-from gridlake.operators.conform import is_valid, typed
+from gridlake.operators.conform import typed, valid, version_order
 from gridlake.operators.joins import KeyList
-from gridlake.operators.merge import differences, newer_versions
+from gridlake.operators.latest import latest_per_key
+from gridlake.operators.union import union_all
 from gridlake.plans import marts
-from gridlake.plans.gold import current_results
-from gridlake.sources.feeds import Feeds
+from gridlake.sources.feeds import Feeds, open_feeds
 from gridlake.sources.silver import Silver, Source
 from gridlake.storage.scratch import staged
 from gridlake.storage.sharded import ShardedTable
 
-_RESULTS_SCHEMA = (
-    "session_key bigint, meeting_key bigint, circuit_short_name string, country_name string,"
-    " date_start timestamp, driver_number bigint, name_acronym string, full_name string,"
-    " team_name string, final_position int, total_laps bigint, fastest_lap_seconds double,"
-    " avg_lap_seconds double, total_race_time_seconds double, total_pit_stops bigint,"
-    " fastest_pit_seconds double, avg_pit_seconds double"
-)
 
+class SilverTable:
+    """The current version of each of an entity's records, stored in `folder`.
 
-class LapTable:
-    """The silver laps in `folder`. Each row keeps its ingest time, to be weighed against batches."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = ShardedTable(spark, folder, f"{LAPS.schema()}, ingested_at timestamp")
+    Each row keeps its ingest time, to be weighed against later batches. If `columns` are named,
+    only what is needed to get those right is stored.
+    """
 
-    def load(self, laps: DataFrame) -> None:
-        """Take in raw or typed lap records without reporting what they change."""
-        self.table.keep_latest(_valid(laps, LAPS), LAPS.key, LAPS.version_order())
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        entity: Entity,
+        *columns: str,
+        shard_by: str = "session_key",
+    ):
+        needed = (*entity.key, *entity.deciding_columns(columns))
+        schema = entity.schema([name for name in entity.columns if name in needed])
+        self.table = ShardedTable(spark, folder, f"{schema}, ingested_at timestamp", shard_by)
+        self._entity = entity
+        self._order = version_order(entity, columns)
+
+    def read(self) -> DataFrame:
+        """The silver rows."""
+        return self.table.read().drop("ingested_at")
+
+    def absorb(self, records: DataFrame) -> None:
+        """Take in typed, valid records, keeping each only if it beats the stored version."""
+        self.table.fold(records, lambda rows: latest_per_key(rows, self._entity.key, self._order))
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        """Add late laps and apply corrections; return all laps with the `action` taken on each."""
-        changes = _upsert(self.table, _valid(batch, LAPS), LAPS.key, LAPS.version_order())
-        actions = changes.selectExpr(*LAPS.key, f"{_action(LAPS.columns)} AS action")
-        laps = self.table.read().join(actions, list(LAPS.key), "left")
-        return laps.selectExpr(*LAPS.columns, "coalesce(action, 'unchanged') AS action")
+        """Add a raw batch's late records and corrections; return all rows with their `action`."""
+        before = self.read()
+        self.absorb(valid(typed(batch, self._entity), self._entity))
+        return _compared(self.read(), before, self._entity.key).drop("previous")
 
 
 class DriverTable:
-    """The driver dimension in `folder`.
+    """The driver dimension, stored in `folder`.
 
     Each row keeps the session its details come from, so that an old session fetched again cannot
     overwrite newer details.
     """
 
-    _KEY = ("driver_number",)
-
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"{DRIVERS.schema()}, ingested_at timestamp"
         self.table = ShardedTable(spark, folder, schema, shard_by="driver_number")
 
-    def load(self, entries: DataFrame) -> None:
-        """Take in raw entry lists without reporting what they change."""
-        self.table.keep_latest(_valid(entries, DRIVERS), self._KEY, marts.newest_entry_first())
+    def read(self) -> DataFrame:
+        """Each driver's details and their `source_session_key`."""
+        source = F.col("session_key").alias("source_session_key")
+        return self.table.read().select("driver_number", *marts.DRIVER_DETAILS, source)
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        """Take in raw entry lists; return all drivers with the `action` and their previous team."""
-        changes = _upsert(self.table, _valid(batch, DRIVERS), self._KEY, marts.newest_entry_first())
-        actions = changes.selectExpr(
-            "driver_number",
-            "previous.team_name AS replaced_team",
-            f"{_action(marts.DRIVER_DETAILS)} AS action",
-        )
-        drivers = self.table.read().join(actions, "driver_number", "left")
-        return drivers.selectExpr(
-            "driver_number",
-            *marts.DRIVER_DETAILS,
-            "session_key AS source_session_key",
-            "IF(action IS NULL, team_name, replaced_team) AS previous_team_name",
-            "coalesce(action, 'unchanged') AS action",
+        """Take in raw entry lists; return all drivers with their previous team and the `action`."""
+        before = self.read().drop("source_session_key")
+        self.table.fold(valid(typed(batch, DRIVERS), DRIVERS), marts.newest_entries)
+        after = self.read()
+        return _compared(after, before, ["driver_number"]).select(
+            *after.columns, F.col("previous.team_name").alias("previous_team_name"), "action"
         )
 
 
 class ResultsTable:
-    """The race results in `folder`."""
+    """The race results, stored in `folder`."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        schema = ", ".join(f"{name} {kind}" for name, kind in marts.RESULT_COLUMNS.items())
+        self.table = ShardedTable(spark, folder, schema, shard_by="session_key")
         self._spark = spark
-        self.table = ShardedTable(spark, folder, _RESULTS_SCHEMA)
 
-    def build(self, history: Source) -> None:
-        """Write the table for the first time."""
-        self.table.create(current_results(Silver.of(self._spark, history)))
+    def read(self) -> DataFrame:
+        """The results."""
+        return self.table.read()
 
-    def refresh(self, history: Source, batch: Feeds) -> DataFrame:
+    def rebuild(self, history: Source) -> None:
+        """Write the whole table from all records so far."""
+        self.table.overwrite(marts.race_results(Silver.of(self._spark, history)))
+
+    def refresh(self, history: Source, batch: str | Feeds) -> DataFrame:
         """Apply a batch, and return all results with `is_new` set on those it added.
 
         `history` holds all records so far, the batch's included. Lap, pit and position figures are
-        computed again only for sessions that the batch mentions. Other results change only if
-        their driver's name or team did.
+        computed again only for sessions that the batch mentions; one that is no longer a race
+        loses its rows. Other results change only if their driver's name or team did.
         """
-        silver = Silver.of(self._spark, history)
+        before = self.read()
+        if self.table.is_new():
+            self.rebuild(history)
+        else:
+            self._apply(Silver.of(self._spark, history), open_feeds(self._spark, batch))
+        known = before.select(*CAR, F.lit(True).alias("was_stored"))
+        results = self.read().join(known, list(CAR), "left")
+        return results.select(*marts.RESULT_COLUMNS, F.isnull("was_stored").alias("is_new"))
+
+    def _apply(self, silver: Silver, batch: Feeds) -> None:
         timing = SESSIONS, LAPS, PIT_STOPS, POSITIONS
         sessions = KeyList(union_all(batch(entity).select("session_key") for entity in timing))
         drivers = staged(marts.driver_dimension(silver, *marts.DRIVER_LABELS))
-        stored = self.table.read()
         recomputed = marts.race_results(silver.restricted_to(sessions), drivers)
-        relabelled = _relabelled(stored, drivers).join(sessions.keys, "session_key", "left_anti")
-        changes = staged(
-            differences(sessions.restrict(stored), recomputed, CAR).unionByName(relabelled)
-        )
-        self.table.replace(changes.select(*CAR), changes.where("action != 'deleted'"))
-        added = changes.where("action = 'inserted'").selectExpr(*CAR, "true AS is_new")
-        results = self.table.read().join(added, list(CAR), "left")
-        return results.selectExpr(*self.table.columns, "is_new IS NOT NULL AS is_new")
-
-
-def _relabelled(results: DataFrame, drivers: DataFrame) -> DataFrame:
-    """The results whose driver now has another name or team, carrying the new ones."""
-    labels = f"struct({', '.join(marts.DRIVER_LABELS)})"
-    current = drivers.selectExpr("driver_number", f"{labels} AS labels")
-    stale = results.join(current, "driver_number").where(f"NOT labels <=> {labels}")
-    return stale.drop(*marts.DRIVER_LABELS).selectExpr(
-        "* EXCEPT (labels)", "labels.*", "'updated' AS action"
-    )
-
-
-def _valid(records: DataFrame, entity: Entity) -> DataFrame:
-    return typed(records, entity).where(is_valid(entity))
+        relabelled = _compared(self.read(), drivers, ["driver_number"]).where("action = 'updated'")
 
+        def revision(stored: DataFrame) -> DataFrame:
+            others = sessions.drop(stored).drop(*marts.DRIVER_LABELS)
+            return others.join(drivers, "driver_number", "left").unionByName(recomputed)
 
-def _upsert(
-    table: ShardedTable, batch: DataFrame, key: tuple[str, ...], order: list[str]
-) -> DataFrame:
-    """Store the batch's rows that beat the stored ones, and return them with what they replaced."""
-    changes = staged(newer_versions(table.partitions_of(batch), batch, key, order))
-    table.replace(changes.select(*key), changes)
-    return changes
+        self.table.revise(sessions.keys.union(relabelled.select("session_key")), revision)
 
 
-def _action(columns: Iterable[str]) -> str:
-    same = " AND ".join(f"{name} <=> previous.{name}" for name in columns)
-    return (
-        f"CASE WHEN previous IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged'"
-        " ELSE 'updated' END"
+def _compared(rows: DataFrame, earlier: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the `previous` values that `earlier` has for each row's key, and the `action` since."""
+    values = F.struct(*(name for name in earlier.columns if name not in key))
+    previous = F.col("previous")
+    action = (
+        F.when(previous.isNull(), "inserted")
+        .when(previous.eqNullSafe(values), "unchanged")
+        .otherwise("updated")
     )
+    both = rows.join(earlier.select(*key, values.alias("previous")), list(key), "left")
+    return both.select(*rows.columns, previous, action.alias("action"))

@@ -12,16 +12,16 @@ from datetime import datetime, timezone
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.entities import ENTITIES, RACE_FEEDS, SESSIONS, Entity
 from gridlake.functions.paths import folder_name, round_label
-from gridlake.functions.times import instant_literal
-from gridlake.operators.aggregate import group_stats, union_all
+from gridlake.functions.times import as_utc
+from gridlake.operators.union import union_all
 from gridlake.session import concurrently
 from gridlake.settings import DEFAULT_AS_OF, DEFAULT_SEASON, require
-from gridlake.sources.feeds import Feeds, open_feeds
+from gridlake.sources.feeds import Feeds, open_feeds, season_calendar
 from gridlake.sources.landing import Landing
 from gridlake.sources.records import typed_records
 from gridlake.sources.silver import Silver, Source
@@ -45,16 +45,16 @@ def finished_races(
     A race without a readable end has not finished.
     """
     races = Silver.of(spark, source).races("meeting_key", "circuit_short_name", "year", "date_end")
-    return races.where(f"year = {season:d} AND date_end < {instant_literal(as_of)}").selectExpr(
+    return races.where((F.col("year") == season) & (F.col("date_end") < as_utc(as_of))).select(
         "session_key",
-        f"{round_label('meeting_key')} AS round_label",
-        "coalesce(circuit_short_name, 'unknown') AS circuit",
+        round_label("meeting_key").alias("round_label"),
+        F.coalesce("circuit_short_name", F.lit("unknown")).alias("circuit"),
         "date_end",
     )
 
 
 class SeasonIngest:
-    """One run that lands a season from the feeds in `source` into the folder `landing`.
+    """One run that lands a season from the feeds in `source` into the existing folder `landing`.
 
     Races count as finished if they ended before `as_of`, by default the start of the run.
     """
@@ -68,23 +68,27 @@ class SeasonIngest:
         as_of: datetime | None = None,
     ):
         require(source=source, landing=landing, season=season)
+        self._landing = Landing(spark, landing)
+        if self._landing.is_packed:
+            raise ValueError(f"files added beside a packed landing table are never read: {landing}")
         self.started_at = datetime.now(timezone.utc)
         self._spark = spark
         self._season = season
-        self._landing = Landing(spark, landing)
         self._feeds = open_feeds(spark, source)
         self._races = finished_races(spark, self._feeds, season, as_of or self.started_at)
 
     def run(self) -> DataFrame:
-        """Land the calendar and all feeds of all finished races, and report what each folder got."""
+        """Land the calendar and all feeds of all finished races; report what each folder got."""
         due = staged(self._offers().where("offered > 0"))
 
         def land(entity: Entity) -> DataFrame:
             return self._land_calendar() if entity is SESSIONS else self._land_feed(entity, due)
 
-        landed = union_all(concurrently(self._spark, land, ENTITIES)).where("NOT failed")
-        return group_stats(
-            landed, ["folder", "entity"], records="sum(offered)", sessions="count(session_key)"
+        return (
+            union_all(concurrently(self._spark, land, ENTITIES))
+            .where("status = 'landed'")
+            .groupBy(self._folder_column(), "entity")
+            .agg(F.sum("offered").alias("records"), F.count("session_key").alias("sessions"))
         )
 
     def resume(self) -> DataFrame:
@@ -98,68 +102,68 @@ class SeasonIngest:
             files = self._landing.json_files(entity, self._season)
             return typed_records(files, entity, ["session_key"])
 
-        plan = staged(_with_record_counts(self._offers(), landed, "records_before"))
-        is_due = "records_before = 0 AND offered > 0"
-        added = concurrently(
-            self._spark, lambda entity: self._land_feed(entity, plan.where(is_due)), RACE_FEEDS
-        )
-        return union_all([plan.where(f"NOT ({is_due})"), *added]).selectExpr(
+        settled = F.when(F.col("records_before") > 0, "present").when(F.col("offered") == 0, "missing")
+        plan = self._with_record_counts(self._offers(), landed, "records_before")
+        plan = staged(plan.withColumn("status", settled))
+        due = plan.where("status IS NULL")
+        added = concurrently(self._spark, lambda entity: self._land_feed(entity, due), RACE_FEEDS)
+        return union_all([plan.where("status IS NOT NULL"), *added]).select(
             "session_key",
             "entity",
-            "folder",
-            "CASE WHEN records_before > 0 THEN 'present' WHEN offered = 0 THEN 'missing'"
-            " WHEN failed THEN 'failed' ELSE 'landed' END AS status",
+            self._folder_column(),
+            "status",
             "records_before",
-            "IF(NOT failed, offered, 0) AS records_added",
+            F.when(F.col("status") == "landed", F.col("offered")).otherwise(0).alias("records_added"),
         )
 
     def _offers(self) -> DataFrame:
-        """One row per finished race and feed, with its folder and the number of records offered."""
-        names = ", ".join(f"'{entity.name}'" for entity in RACE_FEEDS)
-        wanted = self._races.selectExpr(
-            "session_key", "round_label AS round", f"explode(array({names})) AS entity"
-        ).selectExpr("*", f"{folder_name('entity', str(self._season), 'round')} AS folder")
-        return _with_record_counts(wanted, self._feeds, "offered")
+        """One row per finished race and feed, with the number of records `offered`."""
+        wanted = self._races.select(
+            "session_key",
+            F.col("round_label").alias("round"),
+            F.explode(F.lit([entity.name for entity in RACE_FEEDS])).alias("entity"),
+        )
+        return self._with_record_counts(wanted, self._feeds, "offered")
+
+    def _with_record_counts(self, race_feeds: DataFrame, feeds: Feeds, name: str) -> DataFrame:
+        def keys(entity: Entity) -> DataFrame:
+            return feeds(entity).select("session_key", F.lit(entity.name).alias("entity"))
+
+        records = union_all(concurrently(self._spark, keys, RACE_FEEDS))
+        counts = records.groupBy(records.columns).agg(F.count("*").alias(name))
+        return race_feeds.join(counts, records.columns, "left").fillna(0, name)
 
     def _land_calendar(self) -> DataFrame:
-        calendar = self._feeds(SESSIONS).where(f"year = {self._season:d}")
-        if calendar.isEmpty():
-            log.warning("the source has no sessions of %d", self._season)
+        calendar = season_calendar(self._feeds, self._season)
+        if record_count := calendar.count():
+            append_version(calendar, self._folder(SESSIONS), [], record_count, self.started_at)
         else:
-            append_version(calendar, self._folder(SESSIONS), self.started_at)
-        return group_stats(calendar, ["session_key"], offered="count(*)").selectExpr(
-            "*",
-            f"'{SESSIONS.name}' AS entity",
-            f"{folder_name(repr(SESSIONS.name), str(self._season))} AS folder",
-            "false AS failed",
-        )
+            log.warning("the source has no sessions of %d", self._season)
+        offers = calendar.groupBy("session_key").agg(F.count("*").alias("offered"))
+        return offers.withColumns({"entity": F.lit(SESSIONS.name), "status": F.lit("landed")})
 
     def _land_feed(self, entity: Entity, due: DataFrame) -> DataFrame:
-        """Write one feed for all its due races, and return their rows with the flag `failed`."""
+        """Write one feed for all its due races, and return their rows with the `status` reached."""
+        due = due.where(F.col("entity") == entity.name)
+        record_count = due.agg(F.sum("offered")).first()[0]
 
         def write(races: DataFrame) -> None:
             records = self._feeds(entity).join(races.select("session_key", "round"), "session_key")
-            append_version(records, self._folder(entity), self.started_at, "round")
+            append_version(records, self._folder(entity), ["round"], record_count, self.started_at)
 
-        due = due.where(f"entity = '{entity.name}'")
         failed: list[int] = []
-        if due.isEmpty():
-            log.info("no %s to land for %d", entity.name, self._season)
-        else:
+        if record_count:
             _write_around_failures(write, due, entity, failed)
-        return due.withColumn("failed", F.col("session_key").isin(failed))
+        else:
+            log.info("no %s to land for %d", entity.name, self._season)
+        status = F.when(F.col("session_key").isin(failed), "failed").otherwise("landed")
+        return due.withColumn("status", status)
 
     def _folder(self, entity: Entity) -> str:
         return f"{self._landing.location}/{entity.name}/year={self._season:d}"
 
-
-def _with_record_counts(race_feeds: DataFrame, feeds: Feeds, name: str) -> DataFrame:
-    keys = union_all(
-        feeds(entity).selectExpr("session_key", f"'{entity.name}' AS entity")
-        for entity in RACE_FEEDS
-    )
-    counts = group_stats(keys, keys.columns, **{name: "count(*)"})
-    return race_feeds.join(counts, keys.columns, "left").fillna(0, name)
+    def _folder_column(self) -> Column:
+        return folder_name("entity", year=F.lit(self._season), round="round").alias("folder")
 
 
 def _write_around_failures(
@@ -169,10 +173,10 @@ def _write_around_failures(
     try:
         write(races)
     except (PySparkException, Py4JJavaError) as error:
-        lowest, highest = races.selectExpr("min(session_key)", "max(session_key)").first()
+        lowest, highest = races.agg(F.min("session_key"), F.max("session_key")).first()
         if lowest < highest:
-            middle = (lowest + highest) // 2
-            for half in (f"session_key <= {middle}", f"session_key > {middle}"):
+            in_lower_half = F.col("session_key") <= (lowest + highest) // 2
+            for half in (in_lower_half, ~in_lower_half):
                 _write_around_failures(write, races.where(half), entity, failed)
         elif len(failed) < MAX_FAILED_RACES:
             log.error("could not land the %s of session %d: %.500s", entity.name, lowest, error)
@@ -187,5 +191,5 @@ def season_ingest(
     season: int = DEFAULT_SEASON,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Land a season into a scratch folder and report the records and sessions per folder."""
+    """Try a `SeasonIngest` on a scratch folder, and report the records and sessions per folder."""
     return SeasonIngest(spark, source, scratch_folder(spark, "landing"), season, as_of).run()

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gridlake.entities import CAR, DRIVERS, IS_RACE, LAPS, PIT_STOPS, POSITIONS, SESSIONS
-from gridlake.functions.numbers import rounded
-from gridlake.operators.aggregate import group_stats
+from gridlake.entities import CAR, DRIVERS, LAPS, PIT_STOPS, POSITIONS, RACE, SESSIONS
+from gridlake.functions.numbers import or_zero, rounded
+from gridlake.operators.conform import version_order
 from gridlake.operators.latest import latest_per_key
 from gridlake.sources.silver import Silver
 
@@ -15,130 +16,152 @@ DRIVER_DETAILS = (*DRIVER_LABELS, "team_colour", "country_code", "headshot_url")
 RACE_DETAILS = ("meeting_key", "circuit_short_name", "country_name", "date_start")
 TEAM_AT_CIRCUIT = ("team_name", "circuit_short_name")
 
-# A win is first place, a podium the top three, and the top ten score points.
-FINISH_TALLIES = {
-    "wins": "count_if(final_position = 1)",
-    "podiums": "count_if(final_position <= 3)",
-    "points_finishes": "count_if(final_position <= 10)",
+# The top three stand on the podium, and the top ten score points.
+PODIUM_PLACES = 3
+POINTS_PLACES = 10
+
+RESULT_COLUMNS = {
+    "session_key": "bigint",
+    "meeting_key": "bigint",
+    "circuit_short_name": "string",
+    "country_name": "string",
+    "date_start": "timestamp",
+    "driver_number": "bigint",
+    "name_acronym": "string",
+    "full_name": "string",
+    "team_name": "string",
+    "final_position": "int",
+    "total_laps": "bigint",
+    "fastest_lap_seconds": "double",
+    "avg_lap_seconds": "double",
+    "total_race_time_seconds": "double",
+    "total_pit_stops": "bigint",
+    "fastest_pit_seconds": "double",
+    "avg_pit_seconds": "double",
 }
-AVERAGE_FINISH = rounded("avg(final_position)", 2)
 
-LAP_FIGURES = {
-    "total_laps": "count(*)",
-    "fastest_lap_seconds": "min(lap_duration)",
-    "avg_lap_seconds": "avg(lap_duration)",
-    "total_race_time_seconds": "sum(lap_duration)",
-}
-PIT_FIGURES = {
-    "total_pit_stops": "count(*)",
-    "fastest_pit_seconds": "min(pit_duration)",
-    "avg_pit_seconds": "avg(pit_duration)",
-    "slowest_pit_seconds": "max(pit_duration)",
-}
+
+def finish_tallies() -> list[Column]:
+    """The aggregates that count wins, podiums and finishes in the points."""
+    position = F.col("final_position")
+    return [
+        F.count_if(position == 1).alias("wins"),
+        F.count_if(position <= PODIUM_PLACES).alias("podiums"),
+        F.count_if(position <= POINTS_PLACES).alias("points_finishes"),
+    ]
+
+
+def average_finish() -> Column:
+    """The aggregate that separates drivers or teams with equally many wins."""
+    return rounded(F.avg("final_position"), 2).alias("avg_final_position")
 
 
-def _to_millisecond(*columns: str) -> list[str]:
-    return [f"{rounded(column, 3)} AS {column}" for column in columns]
+def lap_figures() -> list[Column]:
+    """The aggregates that sum up a group of laps, unrounded."""
+    seconds = {"fastest_lap": F.min, "avg_lap": F.avg, "total_race_time": F.sum}
+    times = (figure("lap_duration").alias(f"{name}_seconds") for name, figure in seconds.items())
+    return [F.count("*").alias("total_laps"), *times]
 
 
-def newest_entry_first(*details: str) -> list[str]:
-    """The order that puts first the entry from which a driver's `details` are taken."""
-    return ["session_key DESC", *DRIVERS.version_order(details)]
+def pit_figures() -> list[Column]:
+    """The aggregates that sum up a group of pit stops, unrounded."""
+    seconds = {"fastest_pit": F.min, "avg_pit": F.avg, "slowest_pit": F.max}
+    times = (figure("pit_duration").alias(f"{name}_seconds") for name, figure in seconds.items())
+    return [F.count("*").alias("total_pit_stops"), *times]
+
+
+def _to_the_millisecond(rows: DataFrame) -> DataFrame:
+    durations = (name for name in rows.columns if name.endswith("_seconds"))
+    return rows.withColumns({name: rounded(name, 3) for name in durations})
+
+
+def newest_entries(entries: DataFrame, *details: str) -> DataFrame:
+    """Of each driver's valid entries, the one from which their `details` are taken."""
+    order = [F.desc("session_key"), *version_order(DRIVERS, details)]
+    return latest_per_key(entries, ["driver_number"], order)
 
 
 def driver_dimension(silver: Silver, *details: str) -> DataFrame:
     """Each driver's `details` (default: all) from their highest session, nulls included."""
     details = details or DRIVER_DETAILS
-    entries = silver.versions(DRIVERS)
-    newest = latest_per_key(entries, ["driver_number"], newest_entry_first(*details))
-    return newest.select("driver_number", *details)
+    return newest_entries(silver.versions(DRIVERS), *details).select("driver_number", *details)
 
 
 def circuit_dimension(silver: Silver) -> DataFrame:
     """Each circuit's names from its highest session, and how much it is used."""
     names = "circuit_short_name", "country_name", "location"
-    sessions = silver.table(SESSIONS, "session_type", "circuit_key", *names, "date_start")
-    use = {
-        "sessions": "count(*)",
-        "races": f"count_if({IS_RACE})",
-        "first_session_at": "min(date_start)",
-        "last_session_at": "max(date_start)",
-    }
-    return group_stats(
-        sessions.where("circuit_key IS NOT NULL"),
-        ["circuit_key"],
-        newest=f"max_by(struct({', '.join(names)}), session_key)",
-        **use,
-    ).select("circuit_key", "newest.*", *use)
-
+    return (
+        silver.table(SESSIONS, "session_type", "circuit_key", *names, "date_start")
+        .where("circuit_key IS NOT NULL")
+        .groupBy("circuit_key")
+        .agg(
+            *(F.max_by(name, "session_key").alias(name) for name in names),
+            F.count("*").alias("sessions"),
+            F.count_if(F.col("session_type") == RACE).alias("races"),
+            F.min("date_start").alias("first_session_at"),
+            F.max("date_start").alias("last_session_at"),
+        )
+    )
 
-def classification(silver: Silver, *race_columns: str) -> DataFrame:
-    """The `final_position` of every car in every race, with the given columns of the race.
 
-    It is the car's last reported position, also if that came after the scheduled end.
-    """
-    last_first = ["date DESC", *POSITIONS.version_order(["position"])]
+def final_positions(silver: Silver) -> DataFrame:
+    """Each car's last reported position in every session, also after the scheduled end."""
+    last_first = [F.desc("date"), *version_order(POSITIONS, ["position"])]
     last = latest_per_key(silver.versions(POSITIONS), CAR, last_first)
-    finishes = last.selectExpr(*CAR, "position AS final_position")
-    return finishes.join(silver.races(*race_columns), "session_key")
+    return last.select(*CAR, F.col("position").alias("final_position"))
 
 
-def race_results(silver: Silver, drivers: DataFrame) -> DataFrame:
+def classification(silver: Silver, *race_columns: str) -> DataFrame:
+    """The `final_position` of every car in every race, with the given columns of the race."""
+    return final_positions(silver).join(silver.races(*race_columns), "session_key")
+
+
+def race_results(silver: Silver, drivers: DataFrame | None = None) -> DataFrame:
     """One row per race and classified car, with lap and pit figures and the details of both.
 
-    Names and teams come from the dimension `drivers`, also for older races. A car without laps has
-    null lap figures; one without stops has zero stops.
+    Names and teams come from the dimension `drivers`, by default silver's own, also for older
+    races. A car without laps has null lap figures; one without stops has zero stops.
     """
-    laps = group_stats(silver.table(LAPS, "lap_duration"), CAR, **LAP_FIGURES)
-    stops = group_stats(silver.table(PIT_STOPS, "pit_duration"), CAR, **PIT_FIGURES)
+    if drivers is None:
+        drivers = driver_dimension(silver, *DRIVER_LABELS)
+    cars = final_positions(silver)
+    for entity, figures in ((LAPS, lap_figures()), (PIT_STOPS, pit_figures())):
+        summary = silver.table(entity, entity.measure).groupBy(*CAR).agg(*figures)
+        cars = cars.join(summary, list(CAR), "left")
     return (
-        classification(silver, *RACE_DETAILS)
-        .join(laps, list(CAR), "left")
-        .join(stops, list(CAR), "left")
-        .join(drivers.select("driver_number", *DRIVER_LABELS), "driver_number", "left")
-        .selectExpr(
-            "session_key",
-            *RACE_DETAILS,
-            "driver_number",
-            *DRIVER_LABELS,
-            "final_position",
-            "total_laps",
-            *_to_millisecond("fastest_lap_seconds", "avg_lap_seconds", "total_race_time_seconds"),
-            "coalesce(total_pit_stops, 0) AS total_pit_stops",
-            *_to_millisecond("fastest_pit_seconds", "avg_pit_seconds"),
-        )
+        _to_the_millisecond(cars)
+        .withColumn("total_pit_stops", or_zero("total_pit_stops"))
+        .join(silver.races(*RACE_DETAILS), "session_key")
+        .join(drivers, "driver_number", "left")
+        .select(*RESULT_COLUMNS)
     )
 
 
-def labelled_stops(stops: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
-    """The stops made in `races`, with the race's columns and the driver's team (null if unknown)."""
-    teams = drivers.select("driver_number", "team_name")
-    return stops.join(races, "session_key").join(teams, "driver_number", "left")
+def labelled_stops(stops: DataFrame, silver: Silver, drivers: DataFrame) -> DataFrame:
+    """Those of `stops` made in races, with the circuit and the driver's team (null if unknown)."""
+    in_races = stops.join(silver.races("circuit_short_name"), "session_key")
+    return in_races.join(drivers.select("driver_number", "team_name"), "driver_number", "left")
 
 
-def race_stops(silver: Silver, drivers: DataFrame) -> DataFrame:
-    """Every race pit stop with its duration, circuit and team."""
-    stops = silver.table(PIT_STOPS, "pit_duration")
-    return labelled_stops(stops, silver.races("circuit_short_name"), drivers)
+def race_stops(silver: Silver, drivers: DataFrame | None = None) -> DataFrame:
+    """Every race pit stop with its duration, its circuit and the team in the driver dimension."""
+    if drivers is None:
+        drivers = driver_dimension(silver, "team_name")
+    return labelled_stops(silver.table(PIT_STOPS, "pit_duration"), silver, drivers)
 
 
-def pit_stop_analysis(silver: Silver, drivers: DataFrame) -> DataFrame:
+def pit_stop_analysis(silver: Silver, drivers: DataFrame | None = None) -> DataFrame:
     """Race pit stop counts and times per team and circuit. Null is a group of its own."""
-    return group_stats(race_stops(silver, drivers), TEAM_AT_CIRCUIT, **PIT_FIGURES).selectExpr(
-        *TEAM_AT_CIRCUIT,
-        "total_pit_stops",
-        *_to_millisecond("fastest_pit_seconds", "avg_pit_seconds", "slowest_pit_seconds"),
-    )
+    figures = race_stops(silver, drivers).groupBy(*TEAM_AT_CIRCUIT).agg(*pit_figures())
+    return _to_the_millisecond(figures)
 
 
 def driver_performance(results: DataFrame) -> DataFrame:
     """Each driver's totals and averages over `race_results`, retirements included."""
-    return group_stats(
-        results,
-        ["driver_number", *DRIVER_LABELS],
-        races_completed="count(*)",
-        **FINISH_TALLIES,
-        avg_final_position=AVERAGE_FINISH,
-        avg_fastest_lap=rounded("avg(fastest_lap_seconds)", 3),
-        avg_pit_stops_per_race=rounded("avg(total_pit_stops)", 2),
+    return results.groupBy("driver_number", *DRIVER_LABELS).agg(
+        F.count("*").alias("races_completed"),
+        *finish_tallies(),
+        average_finish(),
+        rounded(F.avg("fastest_lap_seconds"), 3).alias("avg_fastest_lap"),
+        rounded(F.avg("total_pit_stops"), 2).alias("avg_pit_stops_per_race"),
     )

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlake.plans.bronze import convert_to_parquet
 from gridlake.plans.gold import DRIVER_PERFORMANCE, publish_gold
+from gridlake.plans.marts import race_results
 from gridlake.plans.silver import load_season
 from gridlake.settings import DEFAULT_SEASON, require
 from gridlake.sources.landing import Landing
+from gridlake.sources.parquet_bronze import open_parquet_bronze
+from gridlake.sources.silver import Silver
 from gridlake.storage.database import Database
+from gridlake.storage.scratch import scratch_path
 
 
 def rebuild_season(
@@ -40,3 +45,15 @@ def season_end_to_end(
     gold = gold or Database.scratch(spark, "gold")
     rebuild_season(Landing(spark, landing), season, silver, gold)
     return gold.table(DRIVER_PERFORMANCE)
+
+
+def season_results_via_parquet(
+    spark: SparkSession, landing: str, season: int = DEFAULT_SEASON, target: str | None = None
+) -> DataFrame:
+    """Convert a season's landed files to Parquet and return the race results read from there.
+
+    They equal those of a rebuild from the JSON files, which need never be parsed again.
+    """
+    target = target or scratch_path(spark, "bronze")
+    convert_to_parquet(spark, landing, target, season)
+    return race_results(Silver.of(spark, open_parquet_bronze(spark, target, season)))

@@ -8,11 +8,17 @@ Jobs that are given no database publish into a scratch one.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlake.entities import DRIVERS, ENTITIES, LAPS, PIT_STOPS, POSITIONS, SESSIONS, Entity
+from gridlake.functions.numbers import or_zero
+from gridlake.operators.conform import is_valid, version_order
+from gridlake.operators.latest import latest_per_key
+from gridlake.operators.union import union_all
 from gridlake.session import concurrently
 from gridlake.settings import DEFAULT_SEASON, require
 from gridlake.sources.landing import Landing
@@ -22,6 +28,8 @@ from gridlake.storage.database import Database, Published
 from gridlake.storage.literals import literal_rows
 from gridlake.storage.scratch import cached
 
+LOAD_QUARANTINE = "load_quarantine"
+
 
 class LoadCounts(NamedTuple):
     """What became of one entity's landed files and records."""
@@ -75,8 +83,7 @@ def _published(
     spark: SparkSession, source: Source, entity: Entity, into: Database | None
 ) -> DataFrame:
     database = into or Database.scratch(spark, "silver")
-    database.publish(entity.name, Silver.of(spark, source).table(entity))
-    return database.table(entity.name)
+    return database.publish_and_read(entity.name, Silver.of(spark, source).table(entity))
 
 
 def publish_silver(source: Source, into: Database) -> list[Published]:
@@ -103,30 +110,36 @@ def bronze_to_silver(
 def load_season(landing: Landing, season: int, into: Database) -> list[LoadCounts]:
     """Replace the silver tables with one season's landed records.
 
-    Broken files and rejected records go to the tables `ENTITY_quarantine` and stop nothing. An
-    entity without files gets an empty table.
+    Broken files and rejected records go to the table `load_quarantine` and stop nothing. An entity
+    without files gets an empty table. Parsing JSON is the expensive part, so the counts, the
+    tables and the quarantine share one pass over the files.
     """
     require(season=season)
-    return concurrently(
-        into.spark, lambda entity: _load(landing.json_files(entity, season), entity, into), ENTITIES
-    )
-
-
-def _load(files: DataFrame, entity: Entity, into: Database) -> LoadCounts:
-    """Parsing JSON is the expensive part, so the counts and both tables share one pass."""
-    with cached(inspected_records(files, entity)) as records:
-        file_count, broken, read, rejected = records.selectExpr(
-            "count_if(coalesce(record_index, 0) = 0)",
-            f"count_if(reason = '{BROKEN_FILE}')",
-            "count(record_index)",
-            f"count_if(reason != '{BROKEN_FILE}')",
-        ).first()
-        current = Silver(lambda _: records).table(entity)
-        written = into.publish(entity.name, current, control=entity.measure or "0")
-        into.publish(f"{entity.name}_quarantine", set_aside(records))
+    with ExitStack() as caches:
+
+        def load(entity: Entity) -> tuple[LoadCounts, DataFrame]:
+            files = landing.json_files(entity, season)
+            records = caches.enter_context(cached(inspected_records(files, entity)))
+            return _publish_counted(records, entity, into), set_aside(records)
+
+        counts, rejects = zip(*concurrently(into.spark, load, ENTITIES), strict=True)
+        into.publish(LOAD_QUARANTINE, union_all(rejects).hint("rebalance"))
+    return list(counts)
+
+
+def _publish_counted(records: DataFrame, entity: Entity, into: Database) -> LoadCounts:
+    files, broken, read, rejected = records.agg(
+        F.count_if(or_zero("record_index") == 0),
+        F.count_if(F.col("reason") == BROKEN_FILE),
+        F.count("record_index"),
+        F.count_if(F.col("reason") != BROKEN_FILE),
+    ).first()
+    current = latest_per_key(records.where(is_valid(entity)), entity.key, version_order(entity))
+    control = F.col(entity.measure) if entity.measure else None
+    written = into.publish(entity.name, current.select(*entity.columns), control)
     return LoadCounts(
         entity=entity.name,
-        files=file_count,
+        files=files,
         broken_files=broken,
         records_read=read,
         rejected=rejected,

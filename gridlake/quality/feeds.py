@@ -3,14 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from gridlake.entities import CAR, ENTITIES, LAP, LAPS, RACE_FEEDS, SECTORS, SESSIONS, SPEEDS, Entity
+from pyspark.sql import functions as F
+
+from gridlake.entities import (
+    CAR,
+    ENTITIES,
+    LAP,
+    LAPS,
+    RACE_FEEDS,
+    SECTORS,
+    SESSIONS,
+    SPEEDS,
+    Entity,
+)
 from gridlake.functions.json_text import record_json
+from gridlake.functions.numbers import or_zero
 from gridlake.functions.times import utc_day
-from gridlake.operators.aggregate import group_stats, union_all
-from gridlake.operators.conform import is_valid, rejection_reason, typed
+from gridlake.operators.conform import (
+    has_key,
+    is_valid,
+    rejection_reason,
+    tie_order,
+    typed,
+    version_order,
+)
 from gridlake.operators.latest import latest_per_key
 from gridlake.operators.ordered import before, running
+from gridlake.operators.union import union_all
 from gridlake.sources.feeds import Feeds, open_feeds
 from gridlake.sources.silver import Silver
 from gridlake.storage.database import Database
@@ -30,102 +49,105 @@ def silver_quarantine(
     newer version are not rejects.
     """
     feeds = open_feeds(spark, source)
-    rejects = union_all(_rejects(feeds(entity), entity) for entity in ENTITIES)
-    columns = "entity", *LAP, "date_text", "measure", "ingested_at", "reason"
+    rejects = union_all(_rejects(feeds(entity), entity) for entity in ENTITIES).select(
+        "entity", *LAP, "date_text", "measure", "ingested_at", "reason", "record"
+    )
     database = into or Database.scratch(spark, "quarantine")
-    database.publish(QUARANTINE, rejects.select(*columns, "record"))
-    return database.table(QUARANTINE).select(*columns)
+    return database.publish_and_read(QUARANTINE, rejects).drop("record")
 
 
 def _rejects(feed: DataFrame, entity: Entity) -> DataFrame:
     dates = [name for name in ("date", "date_start") if name in entity.columns]
     measures = [entity.measure] if entity.measure else []
-    records = typed(feed.selectExpr("*", "struct(*) AS raw"), entity)
-    return records.where(f"NOT {is_valid(entity)}").selectExpr(
-        f"'{entity.name}' AS entity",
+    records = typed(feed.withColumn("raw", F.struct("*")), entity)
+    return records.where(~is_valid(entity)).select(
+        F.lit(entity.name).alias("entity"),
         *(name for name in LAP if name in entity.columns),
-        *(f"raw.{name} AS date_text" for name in dates),
-        *(f"CAST({name} AS double) AS measure" for name in measures),
+        *(F.col("raw")[name].cast("string").alias("date_text") for name in dates),
+        *(F.col(name).cast("double").alias("measure") for name in measures),
         "ingested_at",
-        f"{rejection_reason(entity)} AS reason",
-        f"{record_json('raw')} AS record",
+        rejection_reason(entity).alias("reason"),
+        record_json("raw").alias("record"),
     )
 
 
 def ingest_audit(spark: SparkSession, source: str | Feeds) -> DataFrame:
-    """Per entity, season and UTC ingest day: rows that came, were rejected, won or were superseded."""
+    """Per entity, season and UTC ingest day: rows that came, were rejected, won or lost."""
     silver = Silver.of(spark, source)
-    per_session = union_all(_fates(silver, entity) for entity in ENTITIES)
-    return group_stats(
-        per_session,
-        ["entity", "season", "ingest_day"],
-        records="sum(records)",
-        rejected="sum(rejected)",
-        current_rows="coalesce(sum(current_rows), 0)",
-        superseded="sum(records) - sum(rejected) - coalesce(sum(current_rows), 0)",
-        sessions="count(DISTINCT session_key)",
+    records, rejected = F.sum("records"), F.sum("rejected")
+    current = or_zero(F.sum("current_rows"))
+    return (
+        union_all(_fates(silver, entity) for entity in ENTITIES)
+        .groupBy("entity", "season", utc_day("ingested_at").alias("ingest_day"))
+        .agg(
+            records.alias("records"),
+            rejected.alias("rejected"),
+            current.alias("current_rows"),
+            (records - rejected - current).alias("superseded"),
+            F.count_distinct("session_key").alias("sessions"),
+        )
     )
 
 
 def _fates(silver: Silver, entity: Entity) -> DataFrame:
     """Per ingest and session, one row that counts the records and one that counts the winners."""
     ingest = "season", "ingested_at", "session_key"
-    arrivals = group_stats(
-        silver.records(entity),
-        ingest,
-        records="count(*)",
-        rejected=f"count_if(NOT {is_valid(entity)})",
+    arrivals = (
+        silver.records(entity)
+        .groupBy(*ingest)
+        .agg(F.count("*").alias("records"), F.count_if(~is_valid(entity)).alias("rejected"))
     )
-    versions = silver.by_car(silver.versions(entity), entity)
-    winners = latest_per_key(versions, entity.key, [*entity.version_order(), "season"])
-    counts = union_all([arrivals, group_stats(winners, ingest, current_rows="count(*)")])
-    return counts.selectExpr(
-        "*", f"'{entity.name}' AS entity", f"{utc_day('ingested_at')} AS ingest_day"
+    versions = silver.gathered(silver.versions(entity), entity)
+    winners = (
+        latest_per_key(versions, entity.key, [*version_order(entity), "season"])
+        .groupBy(*ingest)
+        .agg(F.count("*").alias("current_rows"))
     )
+    return union_all([arrivals, winners]).withColumn("entity", F.lit(entity.name))
 
 
 def session_year_mismatches(spark: SparkSession, source: str | Feeds) -> DataFrame:
-    """Calendar records filed under a season that is not their own year, and whether it still holds."""
+    """Calendar records filed under a season other than their year, and whether it still holds."""
     silver = Silver.of(spark, source)
-    misfiled = group_stats(
-        silver.versions(SESSIONS).where("NOT year <=> season"),
-        ["session_key", "season", "year"],
-        records="count(*)",
-        first_ingested_at="min(ingested_at)",
-        last_ingested_at="max(ingested_at)",
+    season = F.col("season")
+    misfiled = (
+        silver.versions(SESSIONS)
+        .where(~season.eqNullSafe(F.col("year")))
+        .groupBy("session_key", "season", "year")
+        .agg(
+            F.count("*").alias("records"),
+            F.min("ingested_at").alias("first_ingested_at"),
+            F.max("ingested_at").alias("last_ingested_at"),
+        )
     )
     current = silver.table(SESSIONS, "year").withColumnRenamed("year", "current_year")
-    return misfiled.join(current, "session_key").selectExpr(
-        "*", "NOT current_year <=> season AS still_differs"
-    )
+    still_differs = ~season.eqNullSafe(F.col("current_year"))
+    return misfiled.join(current, "session_key").withColumn("still_differs", still_differs)
 
 
 def lap_corrections(spark: SparkSession, source: str | Feeds) -> DataFrame:
     """Every lap time, sector time or speed that changed between two valid ingests of a lap."""
     silver = Silver.of(spark, source)
-    fields = "lap_duration", *SECTORS, *SPEEDS
-    records = silver.by_car(silver.versions(LAPS), LAPS)
-    versions = latest_per_key(records, [*LAP, "ingested_at"], LAPS.tie_order(fields))
+    fields = ["lap_duration", *SECTORS, *SPEEDS]
+    records = silver.gathered(silver.versions(LAPS), LAPS)
+    versions = latest_per_key(records, [*LAP, "ingested_at"], tie_order(LAPS, fields))
     followed = running(
-        versions.select(*LAP, "ingested_at", *fields),
+        versions.select(*LAP, "ingested_at", F.array(*fields).alias("new_value")),
         LAP,
         ["ingested_at"],
-        {"previous": before("last", f"struct(ingested_at, {', '.join(fields)})")},
+        {
+            "previous_ingested_at": before(F.last, "ingested_at"),
+            "old_value": before(F.last, "new_value"),
+        },
         bound=silver.bound(CAR, LAPS),
     )
-    pairs = ", ".join(f"'{name}', previous.{name}, {name}" for name in fields)
+    version = *LAP, "ingested_at"
+    by_field = F.inline(F.arrays_zip(F.lit(fields), "old_value", "new_value"))
     return (
-        followed.where("previous IS NOT NULL")
-        .selectExpr("*", f"stack({len(fields)}, {pairs}) AS (field, old_value, new_value)")
+        followed.where("old_value != new_value")
+        .select(*version, "previous_ingested_at", by_field.alias("field", "old_value", "new_value"))
         .where("NOT old_value <=> new_value")
-        .selectExpr(
-            *LAP,
-            "ingested_at",
-            "field",
-            "previous.ingested_at AS previous_ingested_at",
-            "old_value",
-            "new_value",
-        )
+        .select(*version, "field", "previous_ingested_at", "old_value", "new_value")
     )
 
 
@@ -136,25 +158,27 @@ def approx_feed_cardinality(spark: SparkSession, source: str | Feeds) -> DataFra
     seasons, with a null season, which is merged from the seasons' sketches without a second scan.
     """
     silver = Silver.of(spark, source)
-    counted = {"sessions": "session_key", "drivers": "driver_number", "keys": "key_hash"}
     ids = union_all(
-        silver.records(entity).selectExpr(
-            f"'{entity.name}' AS entity",
+        silver.records(entity).select(
+            F.lit(entity.name).alias("entity"),
             "season",
-            *CAR,
-            f"IF({entity.rules['missing_key']}, xxhash64({', '.join(entity.key)}), NULL) key_hash",
+            F.col("session_key").alias("sessions"),
+            F.col("driver_number").alias("drivers"),
+            F.when(has_key(entity), F.xxhash64(*entity.key)).alias("keys"),
         )
         for entity in RACE_FEEDS
     )
-    sketches = group_stats(
-        ids,
-        ["entity", "season"],
-        records="count(*)",
-        **{name: f"hll_sketch_agg({column}, {_SKETCH_BITS})" for name, column in counted.items()},
+    counted = "sessions", "drivers", "keys"
+    sketches = ids.groupBy("entity", "season").agg(
+        F.count("*").alias("records"),
+        *(F.hll_sketch_agg(name, _SKETCH_BITS).alias(name) for name in counted),
     )
-    return group_stats(
-        sketches.selectExpr("* EXCEPT (season)", "explode(array(season, NULL)) AS season"),
-        ["entity", "season"],
-        records="sum(records)",
-        **{f"approx_{name}": f"hll_sketch_estimate(hll_union_agg({name}))" for name in counted},
+    estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in counted}
+    return (
+        sketches.withColumn("season", F.explode(F.array("season", F.lit(None))))
+        .groupBy("entity", "season")
+        .agg(
+            F.sum("records").alias("records"),
+            *(estimate.alias(f"approx_{name}") for name, estimate in estimates.items()),
+        )
     )

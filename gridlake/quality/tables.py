@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlake.entities import CAR, DRIVERS, ENTITIES, LAP, LAPS, RACE_FEEDS, SESSIONS, Entity
-from gridlake.operators.aggregate import group_stats, union_all
-from gridlake.operators.conform import is_valid
+from gridlake.functions.numbers import or_zero
+from gridlake.operators.conform import has_key, is_valid
 from gridlake.operators.ordered import before, running
-from gridlake.plans.marts import classification
+from gridlake.operators.union import union_all
+from gridlake.plans.marts import final_positions
 from gridlake.sources.feeds import Feeds
 from gridlake.sources.silver import Silver, Source
 from gridlake.storage.literals import literal_rows
 
+_NUMERIC_TYPES = ("int", "bigint", "double")
+
 
 def silver_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Rows, nulls, exact distinct values and numeric range of every column of the silver tables.
@@ -21,52 +25,61 @@ def silver_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     columns before the shuffle and spreads the others evenly.
     """
     silver = Silver.of(spark, source)
-    profiles = union_all(_column_figures(silver.table(entity), entity) for entity in ENTITIES)
-    columns = literal_rows(
+    columns = [(entity, name) for entity in ENTITIES for name in entity.columns]
+
+    def cells(entity: Entity) -> DataFrame:
+        values = (
+            _comparable(F.col(name), kind).alias(str(columns.index((entity, name))))
+            for name, kind in entity.columns.items()
+        )
+        unpivoted = silver.table(entity).select(*values).unpivot([], None, "place", "cell")
+        return unpivoted.select(F.col("place").cast("int"), "cell.*")
+
+    is_null = F.isnull("whole") & F.isnull("real") & F.isnull("text")
+    figures = (
+        union_all(cells(entity) for entity in ENTITIES)
+        .groupBy("place", "whole", "real", "text")
+        .count()
+        .groupBy("place")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
+            F.min(F.coalesce("real", "whole")).alias("min_value"),
+            F.max(F.coalesce("real", "whole")).alias("max_value"),
+        )
+    )
+    declared = literal_rows(
         spark,
         [
-            (entity.name, place, name, kind in ("int", "bigint", "double"))
-            for entity in ENTITIES
-            for place, (name, kind) in enumerate(entity.columns.items())
+            (place, entity.name, name, entity.columns[name] in _NUMERIC_TYPES)
+            for place, (entity, name) in enumerate(columns)
         ],
-        "entity string, place int, column_name string, is_number boolean",
+        "place int, entity string, column_name string, is_number boolean",
     )
-    return columns.join(profiles, ["entity", "place"], "left").selectExpr(
+    counts, ends = ("row_count", "null_count", "distinct_count"), ("min_value", "max_value")
+    return declared.join(figures, "place", "left").select(
         "entity",
         "column_name",
-        *(f"coalesce({n}, 0) AS {n}" for n in ("row_count", "null_count", "distinct_count")),
-        *(f"IF(is_number, {name}, NULL) AS {name}" for name in ("min_value", "max_value")),
+        *(or_zero(name).alias(name) for name in counts),
+        *(F.when(F.col("is_number"), F.col(name)).alias(name) for name in ends),
     )
 
 
-def _column_figures(table: DataFrame, entity: Entity) -> DataFrame:
-    cells = ", ".join(
-        f"{place}, {_slots(name, kind)}"
-        for place, (name, kind) in enumerate(entity.columns.items())
-    )
-    values = table.selectExpr(f"stack({len(entity.columns)}, {cells}) AS (place, whole, real, text)")
-    is_null = "whole IS NULL AND real IS NULL AND text IS NULL"
-    return group_stats(
-        group_stats(values, values.columns, rows="count(*)"),
-        ["place"],
-        row_count="sum(rows)",
-        null_count=f"sum(IF({is_null}, rows, 0))",
-        distinct_count=f"count_if(NOT ({is_null}))",
-        min_value="min(coalesce(real, whole))",
-        max_value="max(coalesce(real, whole))",
-    ).selectExpr(f"'{entity.name}' AS entity", "*")
-
-
-def _slots(column: str, kind: str) -> str:
-    """A value as a bigint, a double and a string, two of them null, so that none is formatted."""
-    slots = {slot: f"CAST(NULL AS {slot})" for slot in ("bigint", "double", "string")}
-    if kind in slots:
-        slots[kind] = column
-    elif kind == "timestamp":
-        slots["bigint"] = f"unix_micros({column})"
-    else:
-        slots["bigint"] = f"CAST({column} AS bigint)"
-    return ", ".join(slots.values())
+def _comparable(value: Column, kind: str) -> Column:
+    """Any value in one of the fields `whole`, `real` and `text`, so that none is formatted."""
+    fields = {"whole": F.lit(None), "real": F.lit(None), "text": F.lit(None)}
+    match kind:
+        case "string":
+            fields["text"] = value
+        case "double":
+            fields["real"] = value
+        case "timestamp":
+            fields["whole"] = F.unix_micros(value)
+        case _:
+            fields["whole"] = value
+    kinds = {"whole": "bigint", "real": "double", "text": "string"}
+    return F.struct(*(field.cast(kinds[name]).alias(name) for name, field in fields.items()))
 
 
 def feed_orphans(spark: SparkSession, source: Source) -> DataFrame:
@@ -77,27 +90,27 @@ def feed_orphans(spark: SparkSession, source: Source) -> DataFrame:
     """
     silver = Silver.of(spark, source)
 
-    def known(entity: Entity, flag: str, *key: str) -> DataFrame:
-        return silver.versions(entity).select(*key).distinct().selectExpr("*", f"true AS {flag}")
-
     def rows_per_car(entity: Entity) -> DataFrame:
-        keys = silver.by_car(silver.versions(entity).select(*entity.key), entity).distinct()
-        cars = group_stats(keys, CAR, orphan_rows="count(*)")
-        return cars.selectExpr(f"'{entity.name}' AS entity", "*")
+        keys = silver.gathered(silver.versions(entity).select(*entity.key), entity).distinct()
+        return keys.groupBy(*CAR).count().withColumn("entity", F.lit(entity.name))
+
+    def flag_absent(cars: DataFrame, flag: str, entity: Entity, *key: str) -> DataFrame:
+        known = silver.versions(entity).select(*key).distinct().withColumn(flag, F.lit(False))
+        return cars.join(known, list(key), "left").fillna(True, flag)
 
     return (
         union_all(rows_per_car(entity) for entity in RACE_FEEDS)
-        .join(known(DRIVERS, "has_entry", *CAR), list(CAR), "left")
-        .join(known(SESSIONS, "has_session", "session_key"), "session_key", "left")
-        .where("has_entry IS NULL OR has_session IS NULL")
-        .join(known(DRIVERS, "has_driver", "driver_number"), "driver_number", "left")
-        .selectExpr(
+        .transform(flag_absent, "not_entered", DRIVERS, *CAR)
+        .transform(flag_absent, "unknown_session", SESSIONS, "session_key")
+        .where("not_entered OR unknown_session")
+        .transform(flag_absent, "unknown_driver", DRIVERS, "driver_number")
+        .select(
             "entity",
             *CAR,
-            "has_session IS NULL AS unknown_session",
-            "has_entry IS NULL AS not_entered",
-            "has_driver IS NULL AS unknown_driver",
-            "orphan_rows",
+            "unknown_session",
+            "not_entered",
+            "unknown_driver",
+            F.col("count").alias("orphan_rows"),
         )
     )
 
@@ -109,26 +122,27 @@ def lap_sequence_gaps(spark: SparkSession, source: str | Feeds) -> DataFrame:
     laps the source did send, in invalid rows.
     """
     silver = Silver.of(spark, source)
-    sent = silver.records(LAPS).where(f"{LAPS.rules['missing_key']} AND lap_number >= 1")
-    sent = silver.by_car(sent.selectExpr(*LAP, f"{is_valid(LAPS)} AS valid"), LAPS)
+    number, kept, first_missing = F.col("lap_number"), F.col("kept"), F.col("first_missing")
+    sent = silver.gathered(silver.records(LAPS).where(has_key(LAPS) & (number >= 1)), LAPS)
     followed = running(
-        group_stats(sent, LAP, kept="max(valid)"),
+        sent.groupBy(*LAP).agg(F.bool_or(is_valid(LAPS)).alias("kept")),
         CAR,
         ["lap_number"],
-        {"last_kept": before("max", "IF(kept, lap_number, NULL)")},
+        {"last_kept": before(F.max, F.when(kept, number))},
         bound=silver.bound(CAR, LAPS),
-    ).selectExpr("*", "coalesce(last_kept, 0) + 1 AS first_missing")
-    # A gap's rejected laps and the valid lap that closes it all follow the same valid lap.
-    gaps = group_stats(
-        followed.where("NOT kept OR lap_number > first_missing"),
-        [*CAR, "first_missing"],
-        last_missing="max(IF(kept, lap_number - 1, NULL))",
-        rejected_laps="count_if(NOT kept)",
     )
-    return gaps.where("last_missing IS NOT NULL").selectExpr(
-        "* EXCEPT (rejected_laps)",
-        "last_missing - first_missing + 1L AS missing_laps",
-        "rejected_laps",
+    # A gap's rejected laps and the valid lap that closes it all follow the same valid lap.
+    last_missing = F.max(F.when(kept, number - 1))
+    return (
+        followed.withColumn("first_missing", or_zero("last_kept") + 1)
+        .where(~kept | (number > first_missing))
+        .groupBy(*CAR, "first_missing")
+        .agg(
+            last_missing.alias("last_missing"),
+            (last_missing - first_missing + 1).cast("bigint").alias("missing_laps"),
+            F.count_if(~kept).alias("rejected_laps"),
+        )
+        .where("last_missing IS NOT NULL")
     )
 
 
@@ -137,36 +151,34 @@ def race_results_reconciliation(spark: SparkSession, source: Source) -> DataFram
     silver = Silver.of(spark, source)
     evidence = union_all(
         [
-            silver.versions(DRIVERS).selectExpr(*CAR, "1 AS has_entry"),
-            silver.versions(LAPS).selectExpr(*CAR, "1 AS has_laps"),
-            classification(silver),
+            silver.versions(DRIVERS).select(*CAR, F.lit(True).alias("has_entry")),
+            silver.versions(LAPS).select(*CAR, F.lit(True).alias("has_laps")),
+            final_positions(silver),
         ]
     )
-    cars = group_stats(
-        evidence,
-        CAR,
-        has_entry="max(has_entry)",
-        has_laps="max(has_laps)",
-        final_position="max(final_position)",
+    places = (
+        evidence.groupBy(*CAR)
+        .agg(*(F.max(name).alias(name) for name in ("has_entry", "has_laps", "final_position")))
+        .groupBy("session_key", "final_position")
+        .agg(
+            F.count("*").alias("cars"),
+            F.count("has_entry").alias("entries"),
+            F.count("has_laps").alias("with_laps"),
+        )
     )
-    places = group_stats(
-        cars,
-        ["session_key", "final_position"],
-        cars="count(*)",
-        entries="count(has_entry)",
-        with_laps="count(has_laps)",
+    cars, with_laps, placed = F.col("cars"), F.col("with_laps"), F.isnotnull("final_position")
+    counts = places.groupBy("session_key").agg(
+        F.sum("entries").alias("entered"),
+        F.sum(F.when(placed, cars)).alias("classified"),
+        F.sum(F.when(~placed, with_laps)).alias("laps_without_result"),
+        F.sum(F.when(placed, cars - with_laps)).alias("result_without_laps"),
+        F.sum(F.when(F.col("final_position") == 1, cars)).alias("winners"),
+        F.count_if(placed & (cars > 1)).alias("shared_positions"),
     )
-    counts = {
-        "entered": "sum(entries)",
-        "classified": "sum(IF(final_position IS NULL, 0, cars))",
-        "laps_without_result": "sum(IF(final_position IS NULL, with_laps, 0))",
-        "result_without_laps": "sum(IF(final_position IS NULL, 0, cars - with_laps))",
-        "winners": "sum(IF(final_position = 1, cars, 0))",
-        "shared_positions": "count_if(final_position IS NOT NULL AND cars > 1)",
-    }
-    races = silver.races().join(group_stats(places, ["session_key"], **counts), "session_key", "left")
-    return races.fillna(0, list(counts)).selectExpr(
-        "*",
-        "entered = classified AND winners = 1"
-        " AND laps_without_result + result_without_laps + shared_positions = 0 AS consistent",
+    consistent = (
+        (F.col("entered") == F.col("classified"))
+        & (F.col("winners") == 1)
+        & (F.greatest("laps_without_result", "result_without_laps", "shared_positions") == 0)
     )
+    races = silver.races().join(counts, "session_key", "left").fillna(0)
+    return races.withColumn("consistent", consistent)

@@ -10,9 +10,10 @@ from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from gridlake.entities import Entity
+from gridlake.entities import SESSIONS, Entity
 
 Feeds = Callable[[Entity], DataFrame]
 
@@ -40,12 +41,22 @@ def open_feeds(spark: SparkSession, source: str | Feeds) -> Feeds:
     return read
 
 
+def season_calendar(feeds: Feeds, season: int) -> DataFrame:
+    """Every calendar record whose own year is `season`, as fetched."""
+    return feeds(SESSIONS).where(F.col("year") == season)
+
+
+def session_feeds(feeds: Feeds, *session_keys: int) -> Feeds:
+    """The feeds of some sessions only. The filter reaches the scan, which skips other row groups."""
+    return lambda entity: feeds(entity).where(F.col("session_key").isin(*session_keys))
+
+
 def stream_feed(reader: DataStreamReader, folder: str, entity: Entity) -> DataFrame:
     """An entity's feed as a stream of the files that are added to it."""
     return stream_table(reader.schema(feed_schema(entity)), feed_path(folder, entity))
 
 
 def stream_table(reader: DataStreamReader, path: str) -> DataFrame:
-    """Stream a Parquet table. Written as a pattern, its path may be one file as well as a folder."""
+    """Stream a Parquet table. Written as a pattern, its path may be a file as well as a folder."""
     parent, slash, name = path.rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

@@ -19,6 +19,7 @@ from gridlake.storage.literals import literal_rows
 
 FILE_SCHEMA = "path string, content string"
 PACKED_TABLE = "bronze_files.parquet"
+JSON_SUFFIX = ".json"
 
 _WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 
@@ -29,17 +30,17 @@ class Landing:
     def __init__(self, spark: SparkSession, folder: str):
         require(landing=folder)
         self._spark = spark
-        self._root = StoragePath(spark, str(folder))
+        self._root = StoragePath(spark, folder)
         if not self._root.exists():
             raise FileNotFoundError(f"the landing folder does not exist: {folder}")
         self.location = self._root.location
-        packed = self._root / PACKED_TABLE
-        self._packed = packed.location if packed.exists() else None
+        self._table = self._root / PACKED_TABLE
+        self.is_packed = self._table.exists()
 
     def files(self, prefix: str = "") -> DataFrame:
         """Every file under the subfolder `prefix`, strays included. A missing one gives no rows."""
-        if self._packed:
-            table = self._spark.read.schema(FILE_SCHEMA).parquet(self._packed)
+        if self.is_packed:
+            table = self._spark.read.schema(FILE_SCHEMA).parquet(self._table.location)
             return table.where(F.col("path").startswith(prefix)) if prefix else table
         folder = self._root / prefix
         if not folder.exists():
@@ -49,24 +50,28 @@ class Landing:
     def json_files(self, entity: Entity, season: int | None = None) -> DataFrame:
         """An entity's JSON files, of one season or of all. Other folders are not even listed."""
         prefix = f"{entity.name}/" if season is None else f"{entity.name}/year={season:d}/"
-        return self.files(prefix).where("endswith(path, '.json')")
+        return self.files(prefix).where(F.col("path").endswith(JSON_SUFFIX))
 
     def stream(self, reader: DataStreamReader, entity: Entity) -> DataFrame:
         """An entity's JSON files of all seasons, as they arrive."""
-        if self._packed:
-            files = stream_table(reader.schema(FILE_SCHEMA), self._packed)
+        if self.is_packed:
+            files = stream_table(reader.schema(FILE_SCHEMA), self._table.location)
         else:
+            # As a pattern, the folder need not exist until the first file lands.
             folder = f"{self.location}/{{{entity.name}}}"
             files = self._as_files(reader.text(folder, **_WHOLE_FILES))
-        return files.where(f"startswith(path, '{entity.name}/') AND endswith(path, '.json')")
+        path = F.col("path")
+        return files.where(path.startswith(f"{entity.name}/") & path.endswith(JSON_SUFFIX))
 
     def _as_files(self, texts: DataFrame) -> DataFrame:
         """Make paths relative, and present the ingest job's one-record-per-line files as arrays."""
         root = f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{self._root.depth()}}}/"
-        relative = f"regexp_replace(_metadata.file_path, '{root}', '')"
-        as_array = r"concat('[', replace(trim(TRAILING '\n' FROM value), '\n', ','), ']')"
-        has_lines = f"contains(_metadata.file_name, '{LINES_MARK}-')"
-        return texts.selectExpr(
-            f"url_decode(replace({relative}, '+', '%2B')) AS path",
-            f"IF({has_lines}, {as_array}, value) AS content",
-        )
+        relative = F.regexp_replace("_metadata.file_path", root, "")
+        lines = F.replace(F.rtrim("value", F.lit("\n")), F.lit("\n"), F.lit(","))
+        content = F.when(
+            F.col("_metadata.file_name").contains(f"{LINES_MARK}-"),
+            F.concat(F.lit("["), lines, F.lit("]")),
+        ).otherwise(F.col("value"))
+        # In a URI a plus sign stands for itself, whereas `url_decode` takes it for a blank.
+        path = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+        return texts.select(path.alias("path"), content.alias("content"))

@@ -3,44 +3,60 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from gridlake.entities import ENTITIES, Entity
 from gridlake.functions import paths
 from gridlake.functions.json_text import object_array, record_json, text_fields
 from gridlake.operators.conform import rejection_reason, typed
+from gridlake.operators.partitioning import on_all_cores
+from gridlake.sources.landing import JSON_SUFFIX
 
 BROKEN_FILE = "broken_file"
 
-# Whether a described file is one that the loaders read.
-IS_LOADABLE = "(endswith(path, '.json') AND entity IN ({}))".format(
-    ", ".join(f"'{entity.name}'" for entity in ENTITIES)
-)
-
 
 def described(files: DataFrame) -> DataFrame:
     """Add what a file's path says: `entity`, `season`, `round_number` and `ingested_at`."""
-    return files.selectExpr(
-        "*",
-        f"{paths.entity_of('path')} AS entity",
-        f"{paths.partition_number('path', 'year', 'int')} AS season",
-        f"{paths.partition_number('path', 'round', 'bigint')} AS round_number",
-        f"{paths.ingest_time('path')} AS ingested_at",
-    )
+    return files.withColumns(_path_columns())
+
+
+@cache
+def _path_columns() -> dict[str, Column]:
+    return {
+        "entity": paths.entity_of("path"),
+        "season": paths.partition_number("path", "year", "int"),
+        "round_number": paths.partition_number("path", "round", "bigint"),
+        "ingested_at": paths.ingest_time("path"),
+    }
+
 
+def is_loadable() -> Column:
+    """Whether a file is one that the loaders read, rather than a stray."""
+    known = [entity.name for entity in ENTITIES]
+    return F.col("path").endswith(JSON_SUFFIX) & paths.entity_of("path").isin(known)
 
-def unpacked(files: DataFrame, element_type: str) -> DataFrame:
+
+def ready_to_parse(files: DataFrame) -> DataFrame:
+    """Packed JSON shrinks so much that a single split can hold minutes of parsing."""
+    return on_all_cores(files, paths.folder_of("path"))
+
+
+def unpacked(files: DataFrame, element_type: DataType) -> DataFrame:
     """One row per element of each file's array, as `record_index` and `record`.
 
     The files' other columns are kept. A file without records gives one row with a null index, on
     which `broken` tells a damaged file from an empty array.
     """
-    arrays = files.selectExpr(
-        "* EXCEPT (content)", f"{object_array('content', element_type)} AS records"
-    )
-    return arrays.selectExpr("*", "records IS NULL AS broken").selectExpr(
-        "* EXCEPT (records)", "posexplode_outer(records) AS (record_index, record)"
+    return (
+        ready_to_parse(files)
+        .withColumn("records", object_array(F.col("content"), element_type))
+        .withColumn("broken", F.isnull("records"))
+        .select("*", F.posexplode_outer("records").alias("record_index", "record"))
+        .drop("content", "records")
     )
 
 
@@ -58,27 +74,21 @@ def inspected_records(files: DataFrame, entity: Entity) -> DataFrame:
     """Typed records with their verdict, and one row for each file that has none.
 
     `reason` is null for valid records and empty files. Rejected records keep their values as they
-    were spelled in `rejected_record`.
+    were spelled, as JSON in `record`.
     """
     elements = unpacked(described(files), text_fields(entity.columns))
-    verdict = (
-        f"CASE WHEN broken THEN '{BROKEN_FILE}'"
-        f" WHEN record_index IS NOT NULL THEN {rejection_reason(entity)} END"
+    verdict = F.when(F.col("broken"), BROKEN_FILE).when(
+        F.isnotnull("record_index"), rejection_reason(entity)
     )
-    judged = typed(elements.select("*", "record.*"), entity).selectExpr("*", f"{verdict} AS reason")
-    return judged.selectExpr(
-        "entity",
-        "path",
-        "record_index",
-        "ingested_at",
-        *entity.columns,
-        "reason",
-        f"IF(reason IS NULL, NULL, {record_json('record')}) AS rejected_record",
+    return (
+        typed(elements.select("*", "record.*"), entity)
+        .withColumn("reason", verdict)
+        .withColumn("record", F.when(F.isnotnull("reason"), record_json("record")))
+        .drop("season", "round_number", "broken")
     )
 
 
 def set_aside(inspected: DataFrame) -> DataFrame:
     """The broken files and rejected records among `inspected_records`, with their origin."""
-    return inspected.where("reason IS NOT NULL").selectExpr(
-        "entity", "path", "record_index", "ingested_at", "reason", "rejected_record AS record"
-    )
+    rejected = inspected.where("reason IS NOT NULL")
+    return rejected.select("entity", "path", "record_index", "ingested_at", "reason", "record")

@@ -7,11 +7,11 @@ from copy import copy
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridlake.entities import CAR, IS_RACE, SESSIONS, Entity
-from gridlake.operators.aggregate import group_stats
-from gridlake.operators.conform import is_valid, typed
-from gridlake.operators.hot_groups import gathered
+from gridlake.entities import CAR, RACE, SESSIONS, Entity
+from gridlake.operators.conform import typed, valid, version_order
+from gridlake.operators.hot_groups import gathered, group_limit, largest_group
 from gridlake.operators.joins import KeyList
 from gridlake.operators.latest import latest_per_key
 from gridlake.sources.feeds import Feeds, open_feeds
@@ -21,16 +21,18 @@ from gridlake.storage.database import Database
 class Silver:
     """Typed, valid records with one current row per key.
 
+    An instance remembers the sizes it has measured, so reports that share one measure only once.
+
     Args:
         records: gives an entity's typed records with their `ingested_at`.
-        settled: whether they already hold one row per key.
+        settled: whether they are already valid and hold one row per key.
     """
 
     def __init__(self, records: Callable[[Entity], DataFrame], settled: bool = False):
         self.records = cache(records)
         self._settled = settled
-        self._unrestricted = self.records
-        self._bounds: dict[tuple[Entity, tuple[str, ...]], int] = {}
+        self._all_records = self.records
+        self._sizes: dict[tuple[Entity, tuple[str, ...]], int] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Silver:
@@ -38,8 +40,8 @@ class Silver:
         if isinstance(source, Silver):
             return source
         if isinstance(source, Database):
-            unversioned = "*", "CAST(NULL AS timestamp) AS ingested_at"
-            return cls(lambda entity: source.table(entity.name).selectExpr(*unversioned), True)
+            unversioned = {"ingested_at": F.lit(None).cast("timestamp")}
+            return cls(lambda entity: source.table(entity.name).withColumns(unversioned), True)
         feeds = open_feeds(spark, source)
         return cls(lambda entity: typed(feeds(entity), entity))
 
@@ -49,23 +51,21 @@ class Silver:
         Questions that old versions cannot disturb, such as which keys exist or what came last, are
         answered from these and save a shuffle.
         """
-        return self.records(entity).where(is_valid(entity))
+        records = self.records(entity)
+        return records if self._settled else valid(records, entity)
 
-    def table(self, entity: Entity, *columns: str) -> DataFrame:
+    def table(self, entity: Entity, *columns: str, together: Sequence[str] = CAR) -> DataFrame:
         """The current row of every key, with the key and `columns` (default: all columns).
 
-        Laps and positions come partitioned by car unless one car is hot, so that per-car windows,
-        aggregates and joins need no second shuffle.
+        Laps and positions are deduplicated within the groups `together`, a part of their key, so
+        that windows, aggregates and joins on those groups need no second shuffle.
         """
-        wanted = [name for name in entity.columns if not columns or name in (*entity.key, *columns)]
         rows = self.versions(entity)
         if not self._settled:
-            rows = latest_per_key(self.by_car(rows, entity), entity.key, entity.version_order(wanted))
-        return rows.selectExpr(*wanted)
-
-    def by_car(self, rows: DataFrame, entity: Entity) -> DataFrame:
-        """Bring each car's `rows` of a dense entity together, unless one car is hot."""
-        return gathered(rows, CAR, self.bound(CAR, entity)) if entity.dense else rows
+            rows = self.gathered(rows, entity, together)
+            rows = latest_per_key(rows, entity.key, version_order(entity, columns))
+        wanted = (*entity.key, *(columns or entity.columns))
+        return rows.selectExpr(*(name for name in entity.columns if name in wanted))
 
     def races(self, *columns: str) -> DataFrame:
         """The key and `columns` of every session that is a race.
@@ -74,26 +74,40 @@ class Silver:
         later steps would inherit that partitioning, with the largest race in one task.
         """
         sessions = self.table(SESSIONS, "session_type", *columns)
-        return sessions.where(IS_RACE).selectExpr("session_key", *columns)
-
-    def bound(self, by: Sequence[str], *entities: Entity) -> int:
-        """A number of rows that no group `by` exceeds in these entities together.
-
-        It costs one scan of the grouping columns, once per entity.
-        """
-        return sum(self._largest_group(entity, tuple(by)) for entity in entities)
+        return sessions.where(F.col("session_type") == RACE).drop("session_type")
 
     def restricted_to(self, keys: KeyList) -> Silver:
-        """The same tables for some sessions, drivers or cars only, filtered before any shuffle."""
+        """The same tables for some sessions, cars or laps only, filtered before deduplication."""
         narrowed = copy(self)
-        narrowed.records = cache(lambda entity: keys.restrict(self.records(entity)))
+        narrowed.records = cache(lambda entity: keys.keep(self.records(entity)))
         return narrowed
 
-    def _largest_group(self, entity: Entity, by: tuple[str, ...]) -> int:
-        if (entity, by) not in self._bounds:
-            sizes = group_stats(self._unrestricted(entity).dropna(subset=by), by, size="count(*)")
-            self._bounds[entity, by] = sizes.selectExpr("max(size)").first()[0] or 0
-        return self._bounds[entity, by]
+    def narrowed_towards(self, keys: KeyList) -> Silver:
+        """Tables with at least the rows of `keys`: no others either, if that takes no shuffle."""
+        return self.restricted_to(keys) if keys.is_short else self
+
+    def gathered(self, rows: DataFrame, entity: Entity, by: Sequence[str] = CAR) -> DataFrame:
+        """Bring the groups `by` of a dense entity's `rows` together, unless one of them is hot."""
+        return gathered(rows, by, self.bound(by, entity)) if entity.dense else rows
+
+    def record_count(self, entity: Entity) -> int:
+        """The number of records before cleaning, which Parquet footers give without a scan."""
+        if (entity, ()) not in self._sizes:
+            self._sizes[entity, ()] = self._all_records(entity).count()
+        return self._sizes[entity, ()]
+
+    def bound(self, by: Sequence[str], *entities: Entity) -> int:
+        """A number of rows that no group `by` exceeds in these entities together."""
+        return sum(self._bound(entity, tuple(by)) for entity in entities)
+
+    def _bound(self, entity: Entity, by: tuple[str, ...]) -> int:
+        if (entity, by) not in self._sizes:
+            records, bound = self._all_records(entity), self.record_count(entity)
+            # Bounds are added up in twos, so only half the limit is good enough without a scan.
+            if bound > group_limit(records) // 2:
+                bound = largest_group(records.dropna(subset=by), by)
+            self._sizes[entity, by] = bound
+        return self._sizes[entity, by]
 
 
 Source = str | Feeds | Database | Silver

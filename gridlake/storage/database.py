@@ -7,7 +7,7 @@ import re
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.settings import require
@@ -52,15 +52,19 @@ class Database:
         """A database of its own in scratch space, so that a trial run overwrites nothing."""
         return cls(spark, f"{label}_{uuid4().hex[:12]}", scratch_path(spark, "warehouse"))
 
-    def publish(self, table: str, rows: DataFrame, control: str = "0") -> Published:
+    def publish(self, table: str, rows: DataFrame, control: Column | None = None) -> Published:
         """Replace `table`, schema included, creating the database if it is absent.
 
-        The row count and the sum of the expression `control` are measured during the write.
+        The row count and the sum of `control` are measured during the write, and the count logged.
         """
         self._create()
         measured = Observation()
-        totals = F.expr("count(*) AS row_count"), F.expr(f"sum({control}) AS control_total")
-        writer = rows.observe(measured, *totals).write.format(self.format).mode("overwrite")
+        observed = rows.observe(
+            measured,
+            F.count("*").alias("row_count"),
+            F.sum(F.lit(0) if control is None else control).alias("control_total"),
+        )
+        writer = observed.write.format(self.format).mode("overwrite")
         if self.warehouse:
             writer = writer.option("path", f"{self._folder}/{table}")
         writer.option("overwriteSchema", "true").saveAsTable(f"{self.name}.{table}")
@@ -68,12 +72,17 @@ class Database:
         log.info("published %s.%s: %d rows", self.name, table, figures["row_count"])
         return Published(table, figures["row_count"], figures["control_total"] or 0)
 
+    def publish_and_read(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace `table` and return what it then holds."""
+        self.publish(table, rows)
+        return self.table(table)
+
     def table(self, table: str) -> DataFrame:
         """A published table."""
         return self.spark.table(self.resolve(table))
 
     def resolve(self, table: str) -> str:
-        """A published table's name in SQL. One that an earlier session wrote is registered first."""
+        """A table's name in SQL. One that an earlier session wrote is registered first."""
         qualified = f"{self.name}.{table}"
         if self.warehouse and not self.spark.catalog.tableExists(qualified):
             self._create()

@@ -12,9 +12,9 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.location = location.rstrip("/")
+        self.location = str(location).rstrip("/")
 
     def __truediv__(self, name: str) -> StoragePath:
         return StoragePath(self._spark, f"{self.location}/{name}")
@@ -27,10 +27,9 @@ class StoragePath:
         """The number of segments in the absolute path."""
         return self._system.makeQualified(self._path).depth()
 
-    def children(self) -> list[StoragePath]:
-        """The entries of a small folder; none if it is absent."""
-        entries = self._system.listStatus(self._path) if self.exists() else []
-        return [self / entry.getPath().getName() for entry in entries]
+    def entry_count(self) -> int:
+        """The number of entries in a folder; 0 if it is absent."""
+        return len(self._system.listStatus(self._path)) if self.exists() else 0
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -40,33 +39,26 @@ class StoragePath:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create a small file, which appears whole or not at all."""
+    def add_file(self, name: str, text: str) -> None:
+        """Create a small file in this folder. It appears there whole or not at all."""
+        self._system.mkdirs(self._path)
         draft = self._path.suffix(".draft")
         stream = self._system.create(draft)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path):
-            raise OSError(f"could not create {self.location}")
+        if not self._system.rename(draft, (self / name)._path):
+            raise OSError(f"could not create {self.location}/{name}")
 
-    def new_folder(self, label: str) -> OwnFolder:
+    def new_folder(self, label: str) -> StoragePath:
         """Make a folder in this one, under a name that nothing else has."""
-        return OwnFolder(self._spark, self.location, label)
-
-
-class OwnFolder(StoragePath):
-    """A folder that this run made. It is the only kind of path the library can remove."""
-
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
-        self._system.mkdirs(self._path)
-
-    def remove(self) -> None:
-        """Delete the folder and its content."""
-        self._system.delete(self._path, True)
-
-    def remove_at_exit(self) -> None:
-        """Delete the folder and its content when the application ends."""
-        self._system.deleteOnExit(self._path)
+        folder = self / f"{label}-{uuid4().hex}"
+        self._system.mkdirs(folder._path)
+        return folder
+
+    def temporary_folder(self, label: str) -> StoragePath:
+        """Like `new_folder`, but the new folder is deleted when the application ends."""
+        folder = self.new_folder(label)
+        self._system.deleteOnExit(folder._path)
+        return folder

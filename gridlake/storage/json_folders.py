@@ -1,12 +1,19 @@
-"""Writing records as JSON into `year=` and `round=` folders, one record per line."""
+"""Writing records as JSON into `year=` and `round=` folders, one record per line.
+
+The columns named in `levels` become subfolders. `bound` is a number of rows that no folder exceeds.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from gridlake.functions.paths import stamp
+from gridlake.operators.hot_groups import group_limit
+from gridlake.operators.partitioning import shuffle_partitions
+from gridlake.storage.scratch import UNMARKED
 
 # Tells the landing reader that a file holds one record per line rather than one array.
 LINES_MARK = ".lines"
@@ -15,33 +22,33 @@ LINES_MARK = ".lines"
 RECORDS_PER_FILE = 20_000
 
 
-def append_version(rows: DataFrame, folder: str, ingested_at: datetime, *levels: str) -> None:
-    """Add `rows` under `folder` in files named after the ingest time, replacing none.
-
-    The columns `levels` become subfolders.
-    """
-    (
-        _writer(rows, levels)
-        .option("mapreduce.output.basename", f"{stamp(ingested_at)}{LINES_MARK}")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        .mode("append")
-        .json(folder)
-    )
+def append_version(
+    rows: DataFrame, folder: str, levels: Sequence[str], bound: int, ingested_at: datetime
+) -> None:
+    """Add `rows` under `folder` in files named after the ingest time, replacing none."""
+    writer = _writer(rows, levels, bound).options(**UNMARKED).mode("append")
+    writer.option("mapreduce.output.basename", f"{stamp(ingested_at)}{LINES_MARK}").json(folder)
 
 
-def replace_folders(rows: DataFrame, folder: str, *levels: str) -> None:
+def replace_folders(rows: DataFrame, folder: str, levels: Sequence[str], bound: int) -> None:
     """Replace the subfolders of `folder` that `rows` belong to, and leave the others."""
-    writer = _writer(rows, levels).option("partitionOverwriteMode", "dynamic")
+    writer = _writer(rows, levels, bound).option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").json(folder)
 
 
-def _writer(rows: DataFrame, levels: tuple[str, ...]) -> DataFrameWriter:
-    """Rebalancing gives a small folder one file and spreads a huge one over many tasks."""
-    return (
-        rows.hint("rebalance", *levels)
-        .write.partitionBy(*levels)
-        .option("maxRecordsPerFile", RECORDS_PER_FILE)
-        .option("ignoreNullFields", "false")
-        .option("timeZone", "UTC")
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+def _writer(rows: DataFrame, levels: Sequence[str], bound: int) -> DataFrameWriter:
+    """Give a small folder one file, and spread a huge one over many tasks.
+
+    Small folders cost more to create than to fill. Left to size its tasks by bytes, Spark would
+    create hundreds of them in one.
+    """
+    if levels and bound <= group_limit(rows):
+        rows = rows.repartition(shuffle_partitions(rows), *levels)
+    else:
+        rows = rows.hint("rebalance", *levels)
+    return rows.write.partitionBy(*levels).options(
+        maxRecordsPerFile=RECORDS_PER_FILE,
+        ignoreNullFields=False,
+        timeZone="UTC",
+        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     )

@@ -1,7 +1,7 @@
 """Intermediate results that outlive any executor.
 
-They are kept under the shared folder named by `spark.checkpoint.dir`. Only a local session may
-leave that setting out.
+They are kept under the shared folder named by `spark.checkpoint.dir`, in a subfolder that is
+deleted when the application ends. Only a local session may leave that setting out.
 """
 
 from __future__ import annotations
@@ -19,33 +19,33 @@ from gridlake.storage.files import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Writer options for folders that need no `_SUCCESS` file.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can read and write."""
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if configured:
+    context = spark.sparkContext
+    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if not context.master.startswith("local"):
         raise MissingSetting(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return tempfile.gettempdir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, whose content lasts as long as the application."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
+    return f"{_session_folder(spark, shared_folder(spark)).location}/{label}-{uuid4().hex}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Like `scratch_path`, but the folder is made."""
-    parent = StoragePath(spark, _session_folder(spark, shared_folder(spark)))
-    return parent.new_folder(label).location
+    return _session_folder(spark, shared_folder(spark)).new_folder(label).location
 
 
 @cache
-def _session_folder(spark: SparkSession, parent: str) -> str:
-    folder = StoragePath(spark, parent).new_folder("gridlake")
-    folder.remove_at_exit()
-    return folder.location
+def _session_folder(spark: SparkSession, parent: str) -> StoragePath:
+    return StoragePath(spark, parent).temporary_folder("gridlake")
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def staged(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    rows.write.options(**UNMARKED).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,138 +1,131 @@
-"""A Parquet table that is updated by overwriting only the partitions a change touches."""
+"""A Parquet table that is updated by rewriting only the partitions a change touches."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.operators.joins import matching
-from gridlake.operators.latest import latest_per_key
+from gridlake.operators.partitioning import shuffle_partitions
 from gridlake.storage.files import StoragePath
 from gridlake.storage.literals import literal_rows
+from gridlake.storage.scratch import UNMARKED
+
+SHARDS_SETTING = "spark.gridlake.shards"
+
+Revision = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class _Commit:
+    """The table after `number` changes. Shard N is in slot 2N or 2N + 1, or empty."""
+
+    number: int
+    shards: int
+    slots: list[int]
 
 
 class ShardedTable:
-    """Plain Parquet, partitioned into `shard=N` folders by the hash of one column.
+    """Rows partitioned by the hash of one column, for clusters without a transactional format.
 
     Spark swaps overwritten partitions one after another, so a crash in between could lose one.
-    The new content is therefore saved under `_pending` first, and a change that was cut short is
-    finished when the table is next opened. A table has one writer at a time.
+    Each shard therefore has two folders, its slots, which are written in turn. A small file under
+    `commits` names the slots in use, and a change takes effect when that file appears.
+
+    A table has one writer at a time. A DataFrame read from it stays valid through the next change,
+    but not the one after.
 
     Args:
         schema: the table's columns, as DDL.
-        shard_by: the column that decides a row's partition.
-        shards: the number of partitions of a new table; by default one per core of the cluster.
-            An existing table keeps its own.
+        shard_by: the column that decides a row's shard. A new table gets the number of shards in
+            `spark.gridlake.shards`, by default that of shuffle partitions, and keeps it.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        shard_by: str = "session_key",
-        shards: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, shard_by: str):
         self._spark = spark
-        self._folder = StoragePath(spark, folder)
-        self._schema = schema
+        self._rows_folder = f"{folder}/rows"
+        self._commits = StoragePath(spark, f"{folder}/commits")
         self._no_rows = literal_rows(spark, [], schema)
-        self._layout_file = self._folder / "_layout.json"
-        self._layout = {"column": shard_by, "shards": shards or spark.sparkContext.defaultParallelism}
-        if not self.is_new():
-            self._layout = json.loads(self._layout_file.read_text())
-            self._finish_interrupted_changes()
-
-    @property
-    def columns(self) -> list[str]:
-        """The table's column names."""
-        return self._no_rows.columns
+        self._shard_by = shard_by
+        self.columns = self._no_rows.columns
 
     def is_new(self) -> bool:
         """Whether nothing was ever written."""
-        return not self._layout_file.exists()
+        return not self._commits.entry_count()
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._no_rows if self.is_new() else self._scan(self._folder).drop("shard")
-
-    def partitions_of(self, rows: DataFrame) -> DataFrame:
-        """All stored rows of the partitions that `rows` fall into."""
-        return self._no_rows if self.is_new() else self._rows_in(self._shards_of(rows))
+        return self._rows_in(self._last_commit().slots)
 
     def lookup(self, scope: DataFrame) -> DataFrame:
         """The rows that equal a row of `scope` in its columns, the sharding column among them."""
-        return matching(self.partitions_of(scope), scope, "left_semi")
+        candidates = self._rows_in(self._slots_of(scope, self._last_commit()))
+        return matching(candidates, scope, "left_semi")
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole content."""
+        commit = self._last_commit()
+        self._write(rows, commit, replaced=commit.slots)
 
-    def create(self, rows: DataFrame) -> None:
-        """Write a new table."""
-        if not self.is_new():
-            raise FileExistsError(f"there is a table in {self._folder.location} already")
-        self._layout_file.create_text(json.dumps(self._layout))
-        self._overwrite_partitions(rows.selectExpr(*self.columns, self._shard))
+    def revise(self, touched: DataFrame, revision: Revision) -> None:
+        """Pass the shards that the rows `touched` fall into through `revision`, and store them.
+
+        It must return only rows of those shards.
+        """
+        commit = self._last_commit()
+        slots = self._slots_of(touched, commit)
+        self._write(revision(self._rows_in(slots)), commit, replaced=slots)
 
     def replace(self, scope: DataFrame, rows: DataFrame) -> None:
         """Delete what `lookup(scope)` finds and insert `rows`, which must lie within the scope."""
-        if self.is_new():
-            self.create(rows)
-        elif shards := self._shards_of(scope):
-            kept = matching(self._rows_in(shards), scope, "left_anti")
-            self._rewrite(shards, kept.unionByName(rows.select(self.columns)))
+        added = rows.select(self.columns)
+        self.revise(scope, lambda stored: matching(stored, scope, "left_anti").unionByName(added))
 
-    def fold(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def fold(self, rows: DataFrame, combine: Revision) -> None:
         """Add `rows` and reduce them together with the stored ones by `combine`."""
-        rows = rows.select(self.columns)
-        if self.is_new():
-            self.create(combine(rows))
-        elif shards := self._shards_of(rows):
-            self._rewrite(shards, combine(self._rows_in(shards).unionByName(rows)))
-
-    def keep_latest(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
-        """Add `rows` and keep of each key the row that comes first in `order`."""
-        self.fold(rows, lambda versions: latest_per_key(versions, key, order))
-
-    @property
-    def _shard(self) -> str:
-        return "CAST(pmod(xxhash64({column}), {shards}) AS int) AS shard".format(**self._layout)
-
-    def _shards_of(self, rows: DataFrame) -> list[int]:
-        return [row.shard for row in rows.selectExpr(self._shard).distinct().collect()]
-
-    def _scan(self, folder: StoragePath) -> DataFrame:
-        return self._spark.read.schema(f"{self._schema}, shard int").parquet(folder.location)
-
-    def _rows_in(self, shards: list[int]) -> DataFrame:
-        return self._scan(self._folder).where(F.col("shard").isin(shards)).drop("shard")
-
-    def _rewrite(self, shards: list[int], rows: DataFrame) -> None:
-        change = (self._folder / "_pending").new_folder("change")
-        rows.selectExpr(*self.columns, self._shard).write.parquet((change / "rows").location)
-        (change / "shards.json").create_text(json.dumps(shards))
-        self._apply(change)
-        change.remove()
-
-    def _apply(self, change: StoragePath) -> None:
-        filled = self._overwrite_partitions(self._scan(change / "rows"))
-        for emptied in set(json.loads((change / "shards.json").read_text())) - filled:
-            self._no_rows.write.mode("overwrite").parquet(f"{self._folder.location}/shard={emptied}")
-        (change / "applied").create_text("")
-
-    def _overwrite_partitions(self, rows: DataFrame) -> set[int]:
+        added = rows.select(self.columns)
+        self.revise(added, lambda stored: combine(stored.unionByName(added)))
+
+    def _last_commit(self) -> _Commit:
+        if number := self._commits.entry_count():
+            return _Commit(**json.loads((self._commits / f"{number}.json").read_text()))
+        shards = self._spark.conf.get(SHARDS_SETTING, None) or shuffle_partitions(self._no_rows)
+        return _Commit(0, int(shards), [])
+
+    def _shard(self, commit: _Commit) -> Column:
+        return F.pmod(F.xxhash64(self._shard_by), commit.shards).cast("int")
+
+    def _slots_of(self, rows: DataFrame, commit: _Commit) -> list[int]:
+        if not commit.slots:
+            return []
+        shards = {shard for (shard,) in rows.select(self._shard(commit)).distinct().collect()}
+        return [slot for slot in commit.slots if slot // 2 in shards]
+
+    def _rows_in(self, slots: list[int]) -> DataFrame:
+        if not slots:
+            return self._no_rows
+        folders = (f"{self._rows_folder}/slot={slot}" for slot in slots)
+        return self._spark.read.schema(self._no_rows.schema).parquet(*folders)
+
+    def _write(self, rows: DataFrame, commit: _Commit, replaced: Iterable[int]) -> None:
+        first_slot = self._shard(commit) * 2
+        free_slot = first_slot + first_slot.isin(commit.slots).cast("int")
         written = Observation()
         (
-            rows.hint("rebalance", "shard")
-            .observe(written, F.expr("collect_set(shard) AS shards"))
-            .write.partitionBy("shard")
-            .option("partitionOverwriteMode", "dynamic")
+            rows.select(*self.columns, free_slot.alias("slot"))
+            .hint("rebalance", "slot")
+            .observe(written, F.collect_set("slot").alias("slots"))
+            .write.partitionBy("slot")
+            .options(partitionOverwriteMode="dynamic", **UNMARKED)
             .mode("overwrite")
-            .parquet(self._folder.location)
+            .parquet(self._rows_folder)
         )
-        return set(written.get["shards"])
-
-    def _finish_interrupted_changes(self) -> None:
-        for change in (self._folder / "_pending").children():
-            if (change / "shards.json").exists() and not (change / "applied").exists():
-                self._apply(change)
+        slots = sorted(set(commit.slots).difference(replaced).union(written.get["slots"]))
+        if len({slot // 2 for slot in slots}) < len(slots):
+            raise ValueError("the change has rows in shards that it does not replace")
+        following = _Commit(commit.number + 1, commit.shards, slots)
+        self._commits.add_file(f"{following.number}.json", json.dumps(asdict(following)))

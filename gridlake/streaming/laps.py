@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from gridlake.entities import CAR, LAP, LAPS
-from gridlake.functions.times import floor_micros
-from gridlake.operators.aggregate import group_stats
-from gridlake.operators.conform import is_valid
-from gridlake.operators.latest import window
-from gridlake.plans.marts import LAP_FIGURES
+from gridlake.functions.times import MICROS_PER_SECOND, floored, micros_between, plus_seconds
+from gridlake.operators.conform import is_valid, version_order
+from gridlake.operators.latest import latest_per_key
+from gridlake.plans.incremental import SilverTable
+from gridlake.plans.marts import lap_figures
 from gridlake.sources.landing import Landing
 from gridlake.sources.records import inspected_records, set_aside
-from gridlake.sources.silver import Silver
 from gridlake.storage.scratch import cached
-from gridlake.streaming.live import CurrentVersions, LiveTable
+from gridlake.streaming.live import LiveTable
 
-WINDOW_MICROS = 300_000_000
-LONGEST_PAUSE_MICROS = 300_000_000
+WINDOW_SECONDS = 300
+LONGEST_PAUSE_SECONDS = 300
 
 
 class LiveLaps(LiveTable):
@@ -36,7 +38,10 @@ class LiveLaps(LiveTable):
         with cached(inspected_records(batch, LAPS)) as records:
             quarantine = f"{self.folder}/quarantine/batch={batch_id}"
             set_aside(records).write.mode("overwrite").parquet(quarantine)
-            self.table.keep_latest(records.where(is_valid(LAPS)), LAP, LAPS.version_order())
+            self.table.fold(
+                records.where(is_valid(LAPS)),
+                lambda versions: latest_per_key(versions, LAP, version_order(LAPS)),
+            )
 
     def result(self) -> DataFrame:
         return self.table.read().drop("ingested_at")
@@ -56,24 +61,26 @@ class LiveLapFigures(LiveTable):
     )
 
     def arrivals(self) -> DataFrame:
-        return self._valid_records(LAPS).select(self._laps().columns)
+        return self._valid_records(LAPS).select(self._laps.table.columns)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        laps = self._laps()
-        laps.absorb(batch)
-        self._recompute(batch.select(*CAR).distinct(), self._figures, laps)
+        self._laps.absorb(batch)
+        self._recompute(batch.select(*CAR), self._figures, self._laps.table)
+
+    def result(self) -> DataFrame:
+        return self._in_races(self.table.read())
 
-    def _laps(self) -> CurrentVersions:
-        return CurrentVersions(self.spark, self.folder, LAPS, "lap_duration")
+    @cached_property
+    def _laps(self) -> SilverTable:
+        return self._versions(LAPS, "lap_duration")
 
-    def _figures(self, laps: DataFrame) -> DataFrame:
-        return group_stats(
-            laps,
-            CAR,
-            **LAP_FIGURES,
-            last_lap_number="max(lap_number)",
-            last_lap_seconds="max_by(lap_duration, lap_number)",
-        ).join(Silver.of(self.spark, self.source).races(), "session_key")
+    @staticmethod
+    def _figures(laps: DataFrame) -> DataFrame:
+        return laps.groupBy(*CAR).agg(
+            *lap_figures(),
+            F.max("lap_number").alias("last_lap_number"),
+            F.max_by("lap_duration", "lap_number").alias("last_lap_seconds"),
+        )
 
 
 class LiveTrackActivity(LiveTable):
@@ -88,33 +95,34 @@ class LiveTrackActivity(LiveTable):
         " drivers bigint, fastest_reported_seconds double, top_speed double"
     )
     _WINDOW = ("session_key", "window_start")
-    _EXTREMES = {
-        "fastest_reported_seconds": "min(fastest_reported_seconds)",
-        "top_speed": "max(top_speed)",
-    }
 
     def arrivals(self) -> DataFrame:
-        laps = self._valid_records(LAPS).where("date_start IS NOT NULL")
-        return laps.selectExpr(
+        return self._valid_records(LAPS).select(
             *LAP,
-            f"timestamp_micros({floor_micros('date_start', WINDOW_MICROS)}) AS window_start",
-            "lap_duration AS fastest_reported_seconds",
-            "st_speed AS top_speed",
+            floored("date_start", WINDOW_SECONDS).alias("window_start"),
+            F.col("lap_duration").alias("fastest_reported_seconds"),
+            F.col("st_speed").alias("top_speed"),
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        sightings = self._open("sightings", batch.schema.toDDL())
-        sightings.fold(batch, lambda rows: group_stats(rows, [*LAP, "window_start"], **self._EXTREMES))
-        self._recompute(batch.select(*self._WINDOW).distinct(), self._activity, sightings)
+        dated = batch.where("window_start IS NOT NULL")
+        sightings = self._state("sightings", batch.schema.toDDL())
+        sightings.fold(dated, lambda rows: rows.groupBy(*LAP, "window_start").agg(*self._extremes()))
+        self._recompute(dated.select(*self._WINDOW), self._activity, sightings)
+
+    @staticmethod
+    def _extremes() -> list[Column]:
+        return [
+            F.min("fastest_reported_seconds").alias("fastest_reported_seconds"),
+            F.max("top_speed").alias("top_speed"),
+        ]
 
     def _activity(self, sightings: DataFrame) -> DataFrame:
-        return group_stats(
-            sightings,
-            self._WINDOW,
-            window_end=f"timestamp_micros(unix_micros(window_start) + {WINDOW_MICROS})",
-            laps="count(*)",
-            drivers="count(DISTINCT driver_number)",
-            **self._EXTREMES,
+        return sightings.groupBy(*self._WINDOW).agg(
+            plus_seconds("window_start", F.lit(WINDOW_SECONDS)).alias("window_end"),
+            F.count("*").alias("laps"),
+            F.count_distinct("driver_number").alias("drivers"),
+            *self._extremes(),
         )
 
 
@@ -131,33 +139,35 @@ class LiveTrackRuns(LiveTable):
     )
 
     def arrivals(self) -> DataFrame:
-        return self._records(LAPS).select(*CAR, "date_start").dropna()
+        return self._records(LAPS).select(*CAR, "date_start")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        starts = self._open("starts", batch.schema.toDDL())
-        starts.fold(batch, lambda rows: rows.distinct())
-        self._recompute(batch.select(*CAR).distinct(), self._runs, starts)
+        complete = batch.dropna()
+        starts = self._state("starts", batch.schema.toDDL())
+        starts.fold(complete, lambda rows: rows.distinct())
+        self._recompute(complete.select(*CAR), self._runs, starts)
 
     @staticmethod
     def _runs(starts: DataFrame) -> DataFrame:
-        """No run ends within a slot as long as the pause, so only a car's slots need ordering."""
-        slots = group_stats(
-            starts.selectExpr("*", f"{floor_micros('date_start', LONGEST_PAUSE_MICROS)} AS slot"),
-            [*CAR, "slot"],
-            first="min(date_start)",
-            last="max(date_start)",
-            starts="count(*)",
-        )
-        in_time = window(CAR, ["slot"])
-        numbered = slots.selectExpr(
-            "*", f"unix_micros(first) - unix_micros(lag(last) {in_time}) AS pause"
-        ).selectExpr("*", f"count_if(pause > {LONGEST_PAUSE_MICROS}) {in_time} AS run")
-        return group_stats(
-            numbered,
-            [*CAR, "run"],
-            run_start="min(first)",
-            last_lap_start="max(last)",
-            lap_starts="sum(starts)",
+        """No run ends within a period as long as the pause, so only a car's periods are ordered."""
+        period = floored("date_start", LONGEST_PAUSE_SECONDS).alias("period")
+        in_time = Window.partitionBy(*CAR).orderBy("period")
+        pause = micros_between(F.lag("last").over(in_time), "first")
+        return (
+            starts.groupBy(*CAR, period)
+            .agg(
+                F.min("date_start").alias("first"),
+                F.max("date_start").alias("last"),
+                F.count("*").alias("starts"),
+            )
+            .withColumn("opens_run", pause > LONGEST_PAUSE_SECONDS * MICROS_PER_SECOND)
+            .withColumn("run", F.count_if("opens_run").over(in_time))
+            .groupBy(*CAR, "run")
+            .agg(
+                F.min("first").alias("run_start"),
+                F.max("last").alias("last_lap_start"),
+                F.sum("starts").alias("lap_starts"),
+            )
         )
 
 

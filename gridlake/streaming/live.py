@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from gridlake.entities import Entity
-from gridlake.operators.conform import is_valid, typed
+from gridlake.operators.conform import typed, valid
+from gridlake.plans.incremental import SilverTable
 from gridlake.sources.feeds import stream_feed
-from gridlake.storage.scratch import scratch_path
+from gridlake.sources.silver import Silver
+from gridlake.storage.scratch import cached, scratch_path
 from gridlake.storage.sharded import ShardedTable
 
 
@@ -42,7 +44,7 @@ class LiveTable(ABC):
         self.spark = spark
         self.source = source
         self.folder = folder or scratch_path(spark, "live")
-        self.table = self._open("table", self.schema, self.shard_by)
+        self.table = self._state("table", self.schema, self.shard_by)
         self._files_per_batch = files_per_batch
 
     @abstractmethod
@@ -72,9 +74,6 @@ class LiveTable(ABC):
         self.start(availableNow=True).awaitTermination()
         return self.result()
 
-    def _open(self, name: str, schema: str, shard_by: str = "session_key") -> ShardedTable:
-        return ShardedTable(self.spark, f"{self.folder}/{name}", schema, shard_by)
-
     def _reader(self) -> DataStreamReader:
         """By default Spark skips files dated a week before the newest; here they count."""
         reader = self.spark.readStream.option("maxFileAge", "36500d")
@@ -84,34 +83,25 @@ class LiveTable(ABC):
         return typed(stream_feed(self._reader(), self.source, entity), entity)
 
     def _valid_records(self, entity: Entity) -> DataFrame:
-        return self._records(entity).where(is_valid(entity))
+        return valid(self._records(entity), entity)
+
+    def _state(self, name: str, schema: str, shard_by: str = "session_key") -> ShardedTable:
+        return ShardedTable(self.spark, f"{self.folder}/{name}", schema, shard_by)
+
+    def _versions(self, entity: Entity, *columns: str, shard_by: str = "session_key") -> SilverTable:
+        folder = f"{self.folder}/{entity.name}"
+        return SilverTable(self.spark, folder, entity, *columns, shard_by=shard_by)
+
+    def _in_races(self, rows: DataFrame) -> DataFrame:
+        """Applied on reading, so that a session that later turns out to be a race loses nothing."""
+        return rows.join(Silver.of(self.spark, self.source).races(), "session_key")
 
     def _recompute(
-        self, scope: DataFrame, derive: Callable[..., DataFrame], *inputs: ShardedTable
+        self, touched: DataFrame, derive: Callable[..., DataFrame], *inputs: ShardedTable
     ) -> None:
-        """Derive the result's rows within `scope` again from the inputs' rows within it."""
+        """Derive the result's rows for the keys `touched` again, from the inputs' rows for them."""
         if self.table.is_new():
-            self.table.create(derive(*(table.read() for table in inputs)))
-        else:
+            self.table.overwrite(derive(*(table.read() for table in inputs)))
+            return
+        with cached(touched.distinct()) as scope:
             self.table.replace(scope, derive(*(table.lookup(scope) for table in inputs)))
-
-
-class CurrentVersions(ShardedTable):
-    """The current version of each of an entity's records, with just the columns a result needs."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        entity: Entity,
-        *columns: str,
-        shard_by: str = "session_key",
-    ):
-        kept = entity.schema([*entity.key, *entity.deciding_columns(columns)])
-        super().__init__(spark, f"{folder}/{entity.name}", f"{kept}, ingested_at timestamp", shard_by)
-        self._key = entity.key
-        self._order = entity.version_order(columns)
-
-    def absorb(self, records: DataFrame) -> None:
-        """Take in valid records, keeping each only if it beats the stored version."""
-        self.keep_latest(records, self._key, self._order)

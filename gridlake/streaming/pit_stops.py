@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridlake.entities import CAR, LAP, LAPS, PIT_STOPS
-from gridlake.operators.aggregate import group_stats, union_all
+from gridlake.entities import CAR, LAP, LAPS, PIT_STOPS, Entity
 from gridlake.operators.joins import matching
+from gridlake.operators.union import union_all
 from gridlake.plans import marts
+from gridlake.plans.incremental import SilverTable
+from gridlake.session import concurrently
 from gridlake.sources.silver import Silver
-from gridlake.streaming.live import CurrentVersions, LiveTable
+from gridlake.storage.scratch import cached, staged
+from gridlake.streaming.live import LiveTable
 
 
 class LiveTeamPitFigures(LiveTable):
@@ -26,29 +32,33 @@ class LiveTeamPitFigures(LiveTable):
     shard_by = "team_name"
 
     def arrivals(self) -> DataFrame:
-        return self._valid_records(PIT_STOPS).select(self._stops().columns)
+        return self._valid_records(PIT_STOPS).select(self._stops.table.columns)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        stops = self._stops()
-        stops.absorb(batch)
-        silver = Silver.of(self.spark, self.source)
-        drivers = marts.driver_dimension(silver, "team_name")
-        teams = batch.join(drivers, "driver_number", "left").select("team_name").distinct()
-        affected = stops.read() if self.table.is_new() else self._stops_of(teams, drivers, stops)
-        labelled = marts.labelled_stops(affected, silver.races("circuit_short_name"), drivers)
-        figures = group_stats(labelled, marts.TEAM_AT_CIRCUIT, **marts.PIT_FIGURES)
-        self.table.replace(teams, figures)
+        self._stops.absorb(batch)
+        if self.table.is_new():
+            self.table.overwrite(self._figures(self._stops.read()))
+            return
+        with cached(self._with_team(batch).select("team_name").distinct()) as teams:
+            # Drivers whom the dimension lacks form the null team, so members come from the stops.
+            members = matching(self._with_team(self._stops.read()), teams, "left_semi")
+            stops = self._stops.table.lookup(members.select("driver_number"))
+            self.table.replace(teams, self._figures(stops))
 
-    @staticmethod
-    def _stops_of(teams: DataFrame, drivers: DataFrame, stops: CurrentVersions) -> DataFrame:
-        """Drivers whom the dimension lacks belong to the null team, so they come from the stops."""
-        seen = stops.read().select("driver_number").distinct().join(drivers, "driver_number", "left")
-        return stops.lookup(matching(seen, teams, "left_semi").select("driver_number"))
-
-    def _stops(self) -> CurrentVersions:
-        return CurrentVersions(
-            self.spark, self.folder, PIT_STOPS, "pit_duration", shard_by="driver_number"
-        )
+    @cached_property
+    def _stops(self) -> SilverTable:
+        return self._versions(PIT_STOPS, "pit_duration", shard_by="driver_number")
+
+    @cached_property
+    def _drivers(self) -> DataFrame:
+        return staged(marts.driver_dimension(Silver.of(self.spark, self.source), "team_name"))
+
+    def _with_team(self, stops: DataFrame) -> DataFrame:
+        return stops.select("driver_number").distinct().join(self._drivers, "driver_number", "left")
+
+    def _figures(self, stops: DataFrame) -> DataFrame:
+        labelled = marts.labelled_stops(stops, Silver.of(self.spark, self.source), self._drivers)
+        return labelled.groupBy(*marts.TEAM_AT_CIRCUIT).agg(*marts.pit_figures())
 
 
 class LiveOutLaps(LiveTable):
@@ -64,37 +74,36 @@ class LiveOutLaps(LiveTable):
     )
 
     def arrivals(self) -> DataFrame:
-        stops, laps = self._sides()
         return union_all(
-            [
-                self._valid_records(PIT_STOPS).select(stops.columns),
-                self._valid_records(LAPS).select(laps.columns),
-            ]
+            self._valid_records(entity).select(side.table.columns)
+            for entity, side in self._sides.items()
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        stops, laps = self._sides()
-        stops.absorb(batch.where("pit_duration IS NOT NULL"))
-        laps.absorb(batch.where("lap_duration IS NOT NULL"))
-        self._recompute(batch.select(*CAR).distinct(), self._matches, stops, laps)
-
-    def _sides(self) -> tuple[CurrentVersions, CurrentVersions]:
-        return (
-            CurrentVersions(self.spark, self.folder, PIT_STOPS, "pit_duration"),
-            CurrentVersions(self.spark, self.folder, LAPS, "lap_duration", "is_pit_out_lap"),
-        )
+        def absorb_side(entity: Entity) -> None:
+            self._sides[entity].absorb(batch.where(F.isnotnull(entity.measure)))
+
+        concurrently(self.spark, absorb_side, self._sides)
+        tables = (side.table for side in self._sides.values())
+        self._recompute(batch.select(*CAR), self._matches, *tables)
+
+    @cached_property
+    def _sides(self) -> dict[Entity, SilverTable]:
+        return {
+            PIT_STOPS: self._versions(PIT_STOPS, "pit_duration"),
+            LAPS: self._versions(LAPS, "lap_duration", "is_pit_out_lap"),
+        }
 
     @staticmethod
     def _matches(stops: DataFrame, laps: DataFrame) -> DataFrame:
-        out_laps = laps.selectExpr(
+        out_laps = laps.select(
             *CAR,
-            "try_subtract(lap_number, 1) AS lap_number",
-            "lap_duration AS out_lap_seconds",
-            "is_pit_out_lap AS flagged_out",
-        )
-        return stops.join(out_laps, list(LAP), "left").selectExpr(
-            "*", "out_lap_seconds IS NOT NULL AS matched"
+            F.try_subtract("lap_number", F.lit(1)).alias("lap_number"),
+            F.col("lap_duration").alias("out_lap_seconds"),
+            F.col("is_pit_out_lap").alias("flagged_out"),
         )
+        matches = stops.join(out_laps, list(LAP), "left")
+        return matches.withColumn("matched", F.isnotnull("out_lap_seconds"))
 
 
 def stream_team_pit_stats(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:

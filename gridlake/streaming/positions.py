@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlake.entities import CAR, POSITIONS
-from gridlake.operators.aggregate import group_stats
-from gridlake.sources.silver import Silver
 from gridlake.streaming.live import LiveTable
 
 
@@ -14,8 +13,7 @@ class LiveClassification(LiveTable):
     """Each car's latest position in every race, since when it holds, and when it was first seen.
 
     The stored row is all the state there is: a record for an earlier instant never replaces it,
-    however late it arrives. Cars of all sessions are stored and the calendar is applied on reading,
-    so a session that turns out to be a race loses nothing.
+    however late it arrives.
     """
 
     schema = (
@@ -24,11 +22,11 @@ class LiveClassification(LiveTable):
     )
 
     def arrivals(self) -> DataFrame:
-        return self._valid_records(POSITIONS).selectExpr(
+        return self._valid_records(POSITIONS).select(
             *CAR,
-            "position AS final_position",
-            "date AS position_at",
-            "date AS first_seen_at",
+            F.col("position").alias("final_position"),
+            F.col("date").alias("position_at"),
+            F.col("date").alias("first_seen_at"),
             "ingested_at",
         )
 
@@ -36,18 +34,17 @@ class LiveClassification(LiveTable):
         self.table.fold(batch, self._latest)
 
     def result(self) -> DataFrame:
-        races = Silver.of(self.spark, self.source).races()
-        return self.table.read().join(races, "session_key").drop("ingested_at")
+        return self._in_races(self.table.read()).drop("ingested_at")
 
     @staticmethod
     def _latest(reports: DataFrame) -> DataFrame:
-        """Positions are inverted so that the maximum picks the better one of a tie."""
-        return group_stats(
-            reports,
-            CAR,
-            latest="max(struct(position_at, ingested_at, ~final_position AS inverted))",
-            first_seen_at="min(first_seen_at)",
-        ).selectExpr("*", "latest.*", "~latest.inverted AS final_position")
+        best_place_last = -F.col("final_position").cast("bigint")
+        report = F.struct("position_at", "ingested_at", best_place_last, "final_position")
+        return (
+            reports.groupBy(*CAR)
+            .agg(F.max(report).alias("latest"), F.min("first_seen_at").alias("first_seen_at"))
+            .select("*", "latest.*")
+        )
 
 
 def stream_final_positions(
