@@ -18,8 +18,8 @@ _PERCENTILES = {"p05_seconds": 0.05, "p50_seconds": 0.5, "p95_seconds": 0.95, "p
 _SKETCH_ACCURACY = 1000
 
 
-def _circuit_of_race(silver: Silver) -> DataFrame:
-    return silver.races("circuit_key").where("circuit_key IS NOT NULL")
+def _at_circuits(silver: Silver, laps: DataFrame) -> DataFrame:
+    return silver.in_races(laps, "circuit_key").where("circuit_key IS NOT NULL")
 
 
 def circuit_lap_times(spark: SparkSession, source: Source) -> DataFrame:
@@ -56,8 +56,7 @@ def approx_lap_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     silver = Silver.of(spark, source)
     estimates = F.percentile_approx("lap_duration", list(_PERCENTILES.values()), _SKETCH_ACCURACY)
     return (
-        silver.table(LAPS, "lap_duration")
-        .join(silver.races("circuit_key", "year"), "session_key")
+        silver.in_races(silver.table(LAPS, "lap_duration"), "circuit_key", "year")
         .groupBy("circuit_key", "year")
         .agg(
             F.count("*").alias("laps"),
@@ -75,7 +74,7 @@ def lap_preview_sample(
     row order, repeats or partitioning.
     """
     silver = Silver.of(spark, source)
-    laps = staged(silver.table(LAPS, "lap_duration").join(_circuit_of_race(silver), "session_key"))
+    laps = staged(_at_circuits(silver, silver.table(LAPS, "lap_duration")))
     lottery = laps.withColumn("ticket", F.xxhash64(F.lit(seed), *LAP))
     drawn = top_per_group(lottery, ["circuit_key"], ["ticket", *LAP], laps_per_circuit, "place")
     populations = laps.groupBy("circuit_key").agg(F.count("*").alias("population"))
@@ -97,7 +96,7 @@ def circuit_record_progression(spark: SparkSession, source: Source) -> DataFrame
     laps = silver.table(LAPS, "lap_duration", "date_start").where("date_start IS NOT NULL")
     own_bests = running(laps, CAR, in_time, to_beat, bound=silver.bound(CAR, LAPS)).where(is_faster)
     records = running(
-        own_bests.drop("to_beat").join(_circuit_of_race(silver), "session_key"),
+        _at_circuits(silver, own_bests.drop("to_beat")),
         ["circuit_key"],
         in_time,
         to_beat,

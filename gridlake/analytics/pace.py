@@ -23,7 +23,7 @@ from gridlake.entities import (
 from gridlake.functions.numbers import or_zero, positive, whole_millis
 from gridlake.operators.conform import tie_order, version_order
 from gridlake.operators.hot_groups import gathered
-from gridlake.operators.joins import KeyList
+from gridlake.operators.joins import KeyList, enriched
 from gridlake.operators.latest import latest_per_key, top_per_group
 from gridlake.operators.ordered import before, ranked, row_number, running, through
 from gridlake.operators.quantiles import group_quantiles
@@ -89,7 +89,7 @@ def race_stints(spark: SparkSession, source: Source) -> DataFrame:
             F.avg("lap_duration").alias("avg_lap_seconds"),
             F.regr_slope(flying_seconds, "lap_number").alias("trend_seconds_per_lap"),
         )
-        .join(silver.races(), "session_key")
+        .transform(silver.in_races)
     )
 
 
@@ -106,7 +106,7 @@ def lap_consistency(spark: SparkSession, source: Source) -> DataFrame:
         bound=silver.bound(CAR, LAPS),
     )
     return running(
-        cars.join(silver.races(), "session_key"),
+        silver.in_races(cars),
         ["session_key"],
         ["median_seconds", "driver_number"],
         {"best_seconds": through(F.min, "median_seconds")},
@@ -153,7 +153,7 @@ def slow_phases(spark: SparkSession, source: Source, factor: float = 1.2) -> Dat
             F.max(field / usual).alias("peak_ratio"),
         )
         .drop("phase")
-        .join(silver.races(), "session_key")
+        .transform(silver.in_races)
     )
 
 
@@ -200,7 +200,7 @@ def speed_trap_ranking(spark: SparkSession, source: Source, places: int = 3) ->
     fastest = top_per_group(
         cars, ["session_key", "trap"], [F.desc("top_speed")], places, "speed_rank", with_ties=True
     )
-    return fastest.join(silver.races(), "session_key")
+    return silver.in_races(fastest)
 
 
 def qualifying_vs_race(spark: SparkSession, source: Source) -> DataFrame:
@@ -226,7 +226,7 @@ def qualifying_vs_race(spark: SparkSession, source: Source) -> DataFrame:
     rank = F.col("place").cast("int")
     return (
         classification(silver, "meeting_key")
-        .join(qualifying.withColumnsRenamed(renamed), "meeting_key", "left")
+        .transform(enriched, qualifying.withColumnsRenamed(renamed), "meeting_key")
         .join(grid.withColumnsRenamed(renamed), ["qualifying_session_key", "driver_number"], "left")
         .select(
             *CAR,

@@ -58,9 +58,9 @@ def team_pit_rollup(spark: SparkSession, source: Source) -> DataFrame:
 def fastest_pit_stops(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
     """The fastest race pit stops of each year, with driver, team and circuit."""
     silver = Silver.of(spark, source)
-    races = silver.races("circuit_short_name", "year").where("year IS NOT NULL")
-    stops = silver.table(PIT_STOPS, "pit_duration").join(races, "session_key")
-    fastest = top_per_group(stops, ["year"], ["pit_duration", *LAP], places, "place")
+    stops = silver.in_races(silver.table(PIT_STOPS, "pit_duration"), "circuit_short_name", "year")
+    dated = stops.where("year IS NOT NULL")
+    fastest = top_per_group(dated, ["year"], ["pit_duration", *LAP], places, "place")
     labels = "full_name", "team_name"
     return fastest.join(marts.driver_dimension(silver, *labels), "driver_number", "left").select(
         "year", "place", *LAP, "pit_duration", "circuit_short_name", *labels
@@ -74,7 +74,7 @@ def pit_strategy_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     strategies = (
         marts.final_positions(silver)
         .join(stops, list(CAR), "left")
-        .join(silver.races("circuit_short_name"), "session_key")
+        .transform(silver.in_races, "circuit_short_name")
         .groupBy("circuit_short_name", or_zero("count").alias("total_pit_stops"))
         .agg(
             F.count("*").alias("entries"),
@@ -128,7 +128,7 @@ def pit_stop_cost(spark: SparkSession, source: Source) -> DataFrame:
     both_laps = F.col("in_lap_seconds") + F.col("out_lap_seconds")
     return (
         costs.join(medians, list(CAR), "left")
-        .join(silver.races(), "session_key")
+        .transform(silver.in_races)
         .select(
             *LAP,
             "pit_duration",
@@ -217,5 +217,5 @@ def pit_lane_traffic(spark: SparkSession, source: Source) -> DataFrame:
             (reading("entries", at_exit) - gone - itself).alias("overlapping_stops"),
             (inside - itself).alias("in_lane_at_entry"),
         )
-        .join(silver.races(), "session_key")
+        .transform(silver.in_races)
     )

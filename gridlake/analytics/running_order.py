@@ -43,7 +43,7 @@ def lap_chart(spark: SparkSession, source: Source) -> DataFrame:
     """Each car's position at the end of every race lap that has a start time."""
     silver = Silver.of(spark, source)
     laps = laps_with_end(silver).where("date_start IS NOT NULL").select(*LAP, "lap_end")
-    return with_position_at_lap_end(silver, laps).join(silver.races(), "session_key")
+    return silver.in_races(with_position_at_lap_end(silver, laps))
 
 
 def gap_to_leader(spark: SparkSession, source: Source) -> DataFrame:
@@ -61,7 +61,7 @@ def gap_to_leader(spark: SparkSession, source: Source) -> DataFrame:
         },
         bound=silver.bound(FIELD, LAPS),
     )
-    return crossings.join(silver.races(), "session_key").select(
+    return silver.in_races(crossings).select(
         *LAP,
         "lap_end",
         F.col("crossing_order").cast("int"),
@@ -89,7 +89,7 @@ def places_gained(spark: SparkSession, source: Source) -> DataFrame:
             F.sum(F.greatest(-gain, F.lit(0))).alias("places_lost"),
             F.count_if(gain != 0).alias("changes"),
         )
-        .join(silver.races(), "session_key")
+        .transform(silver.in_races)
     )
 
 
@@ -121,7 +121,7 @@ def lead_spells(spark: SparkSession, source: Source) -> DataFrame:
             millis_between("lead_from", ended_at).alias("lead_ms"),
             F.count("lap_number").alias("laps_begun"),
         )
-        .join(everyone.races(), "session_key")
+        .transform(everyone.in_races)
     )
 
 
@@ -138,6 +138,6 @@ def position_swaps(spark: SparkSession, source: Source) -> DataFrame:
     )
     return (
         gains.join(mirrored_losses, [*instant, "from_position", "to_position"])
-        .join(silver.races(), "session_key")
+        .transform(silver.in_races)
         .select(*instant, "passing_driver", "passed_driver", "from_position", "to_position")
     )

@@ -22,7 +22,9 @@ _DRIVER_YEAR = ("year", "driver_number")
 _TALLIES = ("races", "wins", "podiums", "points_finishes")
 
 
-def _with_standing(totals: DataFrame, table: Sequence[str], contender: str, bound: int) -> DataFrame:
+def _with_standing(
+    totals: DataFrame, table: Sequence[str], contender: str, bound: int
+) -> DataFrame:
     """Number the rows of each `table` from 1, and add the leader's wins as `most_wins`."""
     order = [F.desc("wins"), "avg_final_position", contender]
     places = {"standing": row_number(), "most_wins": through(F.first, "wins")}
@@ -49,8 +51,7 @@ def driver_standings(spark: SparkSession, source: Source) -> DataFrame:
 def team_results(silver: Silver, *race_columns: str) -> DataFrame:
     """The classified cars that were entered with a team, with the team of that very session."""
     teams = silver.table(DRIVERS, "team_name").where("team_name IS NOT NULL")
-    cars = final_positions(silver).join(teams, list(CAR))
-    return cars.join(silver.races(*race_columns), "session_key")
+    return silver.in_races(final_positions(silver).join(teams, list(CAR)), *race_columns)
 
 
 def team_standings(spark: SparkSession, source: Source) -> DataFrame:
@@ -83,10 +84,11 @@ def standings_by_race_day(spark: SparkSession, source: Source) -> DataFrame:
     A driver's totals are computed for the days they raced and then repeated until their next
     race. The plain windows here hold one row per calendar day at most.
     """
+    places = F.sum("final_position").alias("places")
     daily = staged(
         _dated_results(Silver.of(spark, source))
         .groupBy(*_DRIVER_YEAR, utc_day("date_start").alias("race_day"))
-        .agg(F.count("*").alias("races"), *finish_tallies(), F.sum("final_position").alias("places"))
+        .agg(F.count("*").alias("races"), *finish_tallies(), places)
     )
     year = Window.partitionBy("year")
     days = (

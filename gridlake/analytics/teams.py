@@ -9,6 +9,7 @@ from gridlake.analytics.standings import team_results
 from gridlake.entities import CAR, DRIVERS, SESSIONS
 from gridlake.functions.numbers import or_zero
 from gridlake.operators.components import connected_components
+from gridlake.operators.joins import enriched
 from gridlake.operators.latest import latest_per_key
 from gridlake.operators.ordered import before, running, through
 from gridlake.operators.pairs import paired
@@ -29,7 +30,7 @@ def driver_team_history(spark: SparkSession, source: Source) -> DataFrame:
     team, start, spell = F.col("team_name"), F.col("date_start"), F.col("spell")
     entries = running(
         silver.table(DRIVERS, "team_name")
-        .join(silver.table(SESSIONS, "date_start"), "session_key")
+        .transform(enriched, silver.table(SESSIONS, "date_start"), "session_key")
         .where(team.isNotNull() & start.isNotNull()),
         ["driver_number"],
         ["date_start", "session_key"],
@@ -95,9 +96,9 @@ def teammate_networks(spark: SparkSession, source: Source) -> DataFrame:
     line_ups = (
         entries.groupBy(*LINE_UP)
         .agg(F.count("*").alias("size"), F.min("driver_number").alias("lowest"))
-        .where("size > 1")
+        .where("team_name IS NOT NULL AND size > 1")
     )
-    entries = staged(entries.join(line_ups, LINE_UP, "left"))
+    entries = staged(enriched(entries, line_ups, *LINE_UP))
     members = entries.where("size IS NOT NULL")
     components = connected_components(members.select("driver_number", "lowest"))
     drivers = staged(
@@ -110,7 +111,7 @@ def teammate_networks(spark: SparkSession, source: Source) -> DataFrame:
         F.min("driver_number").alias("network_id"), F.count("*").alias("network_size")
     )
     return (
-        drivers.join(networks, "component")
+        enriched(drivers, networks, "component")
         .join(_teammate_counts(members), "driver_number", "left")
         .select("driver_number", "network_id", "network_size", or_zero("mates").alias("teammates"))
     )

@@ -79,12 +79,12 @@ def _lap_time_cases(silver: Silver) -> DataFrame:
         bound=silver.bound(CAR, LAPS, PIT_STOPS),
     )
     lap_before = number.cast("bigint") - 1
-    follows_timed_lap = previous["lap_duration"].isNotNull() & (previous["lap_number"] == lap_before)
+    after_timed_lap = previous["lap_duration"].isNotNull() & (previous["lap_number"] == lap_before)
     pit_exit = F.when(previous["pit_duration"].isNotNull(), 2).when(F.col("is_pit_out_lap"), 1)
     pace_lap = pace["lap_number"]
     stale_pace = F.when(pace_lap == 1, 2).when(F.col("last_stop_lap") >= pace_lap, 1)
     return (
-        history.where(seconds.isNotNull() & follows_timed_lap)
+        history.where(seconds.isNotNull() & after_timed_lap)
         .select(
             *LAP,
             previous["lap_duration"].alias("previous_seconds"),
@@ -94,7 +94,7 @@ def _lap_time_cases(silver: Silver) -> DataFrame:
             pit_exit.alias("pit_exit"),
             stale_pace.alias("stale_pace"),
         )
-        .join(silver.races("year"), "session_key")
+        .transform(silver.in_races, "year")
     )
 
 
@@ -118,7 +118,7 @@ def pit_stop_forecast(spark: SparkSession, source: Source, year: int = DEFAULT_S
     laps = staged(
         history.where("lap_duration IS NOT NULL")
         .select(*LAP, tyre_age.alias("laps_since_stop"), "pitted", "stops_made")
-        .join(silver.races("session_name", "year"), "session_key")
+        .transform(silver.in_races, "session_name", "year")
     )
     training, cases = _split_at(laps, year)
     features = (
@@ -158,7 +158,7 @@ def _podium_cases(silver: Silver) -> DataFrame:
             F.min_by("position", "date").alias("start_position"),
             (F.max_by("position", "date") <= PODIUM_PLACES).alias("on_podium"),
         )
-        .join(silver.races("year", "date_start"), "session_key")
+        .transform(silver.in_races, "year", "date_start")
     )
     # Races that start at the same instant are summed first, so that neither informs the other.
     occasion = ["driver_number", "date_start"]

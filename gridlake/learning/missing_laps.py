@@ -9,6 +9,7 @@ from gridlake.entities import CAR, FIELD, LAP, LAPS, PIT_STOPS, SECTORS
 from gridlake.functions.numbers import or_zero, positive, rounded
 from gridlake.functions.times import MICROS_PER_SECOND, micros_between
 from gridlake.operators.conform import has_key, is_valid, version_order
+from gridlake.operators.joins import enriched
 from gridlake.operators.latest import latest_per_key
 from gridlake.operators.ordered import before, running
 from gridlake.operators.quantiles import group_quantiles
@@ -77,8 +78,9 @@ def _holes_with_evidence(silver: Silver) -> DataFrame:
         _holes(laps)
         .join(stops_before, list(LAP), "left")
         .join(cars, list(CAR), "left")
-        .join(field, list(FIELD), "left")
-        .join(silver.races().join(sessions, "session_key", "left"), "session_key")
+        .transform(silver.in_races)
+        .transform(enriched, field, *FIELD)
+        .transform(enriched, sessions, "session_key")
     )
 
 

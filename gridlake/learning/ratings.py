@@ -14,6 +14,7 @@ from gridlake.entities import CAR, LAPS
 from gridlake.functions.numbers import or_zero
 from gridlake.functions.times import utc_day
 from gridlake.operators.fixed_point import fixed_point
+from gridlake.operators.joins import enriched
 from gridlake.operators.partitioning import in_few_tasks
 from gridlake.operators.quantiles import group_quantiles
 from gridlake.operators.union import union_all
@@ -118,7 +119,7 @@ def driver_pace_factors(spark: SparkSession, source: Source, tolerance: float =
     )
     observations = _for_many_passes(
         cars.where(F.col("laps") >= MIN_LAPS_FOR_PACE)
-        .join(silver.races(), "session_key")
+        .transform(silver.in_races)
         .select(*CAR, F.log("median").alias("log_pace"))
     )
     drivers = observations.groupBy("driver_number").agg(F.count("*").alias("races"))
@@ -133,7 +134,8 @@ def driver_pace_factors(spark: SparkSession, source: Source, tolerance: float =
 
     def step(state: DataFrame) -> DataFrame:
         races = observations.join(state, "driver_number").groupBy("session_key").agg(race_term)
-        remainders = observations.join(races, "session_key").groupBy("driver_number").agg(remainder)
+        explained = enriched(observations, races, "session_key")
+        remainders = explained.groupBy("driver_number").agg(remainder)
         return remainders.join(state, "driver_number").withColumns(update)
 
     solved = fixed_point(drivers.withColumn("value", F.lit(0.0)), step, tolerance)

@@ -30,7 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     lottery = Random(0)
     merges = []
     while edge_count := edges.count():
-        reached = _lowest_within_chunks(in_few_tasks(edges, edge_count), lottery.getrandbits(63) | 1)
+        odd_factor = lottery.getrandbits(63) | 1
+        reached = _lowest_within_chunks(in_few_tasks(edges, edge_count), odd_factor)
         merged = staged(reached.groupBy("node").agg(F.min_by("root", "ticket").alias("component")))
         merges.append(merged)
         edges = _distinct_edges(
@@ -60,7 +61,8 @@ def _lowest_within_chunks(edges: DataFrame, odd_factor: int) -> DataFrame:
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, batches_per_chunk)):
             ids = np.concatenate([ends.to_numpy() for ends in pa.Table.from_batches(chunk).columns])
-            tickets, first, ends = np.unique(ids * odd_factor, return_index=True, return_inverse=True)
+            drawn = ids * odd_factor
+            tickets, first, ends = np.unique(drawn, return_index=True, return_inverse=True)
             root = np.arange(len(tickets))
             low, high = ends.reshape(2, -1)
             while (low != high).any():

@@ -1,4 +1,4 @@
-"""Joins with a list of keys, which is broadcast only if it is known to be short."""
+"""Joins that withstand hot keys, and broadcast only what is known to be small."""
 
 from __future__ import annotations
 
@@ -27,14 +27,21 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
 def matching(rows: DataFrame, keys: DataFrame, how: str, on: Sequence[str] = ()) -> DataFrame:
     """Join on the columns `on` (default: all of `keys`), with null equal to null.
 
-    Unlike a plain join, this does not leave the rows partitioned by those columns. Spark would
-    reuse that partitioning for any finer grouping, with a hot key in one task.
+    This is the join to use where one key may be hot. Adaptive execution splits a hot key over many
+    tasks only if both sides come straight from a shuffle and no later step relies on the result's
+    partitioning. A plain join to a deduplicated or aggregated table reuses that table's shuffle
+    and so cannot be split. Null-safe keys hash differently, which meets both conditions.
     """
     aliases = {name: f"_match_{name}" for name in on or keys.columns}
-    equal = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    equal = F.expr(" AND ".join(f"`{name}` <=> `{alias}`" for name, alias in aliases.items()))
     return rows.join(keys.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def enriched(rows: DataFrame, dimension: DataFrame, *on: str) -> DataFrame:
+    """Add the columns of the `dimension` row `matching` each row, null if there is none."""
+    return matching(rows, dimension, "left", on)
+
+
 class KeyList:
     """Ids by which large tables are filtered. Null ids match nothing.
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.operators.hot_groups import group_limit
+from gridlake.operators.joins import matching
 from gridlake.storage.scratch import staged
 
 
@@ -21,7 +22,7 @@ def paired(rows: DataFrame, by: Sequence[str], member: str) -> DataFrame:
     rows = staged(rows)
     sizes = rows.groupBy(*by).agg(F.count("*").alias("_members")).where("_members > 1")
     bands = F.ceil(F.col("_members") / isqrt(group_limit(rows)))
-    members = rows.join(sizes, list(by)).select(
+    members = matching(rows, sizes, "inner", by).select(
         *by,
         F.pmod(F.xxhash64(member), bands).alias("_own_band"),
         F.explode(F.sequence(F.lit(0), bands - 1)).alias("_other_band"),
@@ -30,5 +31,5 @@ def paired(rows: DataFrame, by: Sequence[str], member: str) -> DataFrame:
     left = members.toDF(*by, "_band_a", "_band_b", "a")
     right = members.toDF(*by, "_band_b", "_band_a", "b")
     # A broadcast join would leave all tiles of a group in the task that read it.
-    tiles = left.join(right.hint("merge"), [*by, "_band_a", "_band_b"])
+    tiles = matching(left, right.hint("merge"), "inner", [*by, "_band_a", "_band_b"])
     return tiles.where(F.col("a")[member] < F.col("b")[member]).select(*by, "a", "b")

@@ -181,8 +181,10 @@ def _convert(files: DataFrame, entity: Entity, folder: str) -> None:
     placed = described(files).withColumns(levels).withColumn("depth", F.concat_ws(" ", *present))
     fields = list(entity.parsed_columns)
     spellings = F.array(*(F.when(F.isnull(name), F.col("record")[name]) for name in fields))
-    unfit = F.map_filter(F.map_from_arrays(F.lit(fields), spellings), lambda _, text: text.isNotNull())
-    for depth in sorted((row.depth for row in placed.select("depth").distinct().collect()), key=len):
+    by_field = F.map_from_arrays(F.lit(fields), spellings)
+    unfit = F.map_filter(by_field, lambda _, text: text.isNotNull())
+    depths = [depth for (depth,) in placed.select("depth").distinct().collect()]
+    for depth in sorted(depths, key=len):
         records = typed_records(placed.where(F.col("depth") == depth), entity).select(
             *entity.columns,
             unfit.alias("unfit_values"),

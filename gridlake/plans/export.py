@@ -34,7 +34,7 @@ def race_results_export(
         spark,
         staged,
         [
-            marts.race_results(silver).join(calendar.drop("circuit_key"), "session_key"),
+            silver.in_races(marts.race_results(silver), "year").where("year IS NOT NULL"),
             marts.circuit_dimension(silver).join(circuit_years, "circuit_key"),
         ],
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridlake.entities import CAR, DRIVERS, LAPS, PIT_STOPS, POSITIONS, SESSIONS, Entity
 from gridlake.operators.conform import typed, valid, version_order
-from gridlake.operators.joins import KeyList
+from gridlake.operators.joins import KeyList, enriched
 from gridlake.operators.latest import latest_per_key
 from gridlake.operators.union import union_all
 from gridlake.plans import marts
@@ -128,7 +128,7 @@ class ResultsTable:
 
         def revision(stored: DataFrame) -> DataFrame:
             others = sessions.drop(stored).drop(*marts.DRIVER_LABELS)
-            return others.join(drivers, "driver_number", "left").unionByName(recomputed)
+            return enriched(others, drivers, "driver_number").unionByName(recomputed)
 
         self.table.revise(sessions.keys.union(relabelled.select("session_key")), revision)
 

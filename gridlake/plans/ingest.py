@@ -102,7 +102,8 @@ class SeasonIngest:
             files = self._landing.json_files(entity, self._season)
             return typed_records(files, entity, ["session_key"])
 
-        settled = F.when(F.col("records_before") > 0, "present").when(F.col("offered") == 0, "missing")
+        offered = F.col("offered")
+        settled = F.when(F.col("records_before") > 0, "present").when(offered == 0, "missing")
         plan = self._with_record_counts(self._offers(), landed, "records_before")
         plan = staged(plan.withColumn("status", settled))
         due = plan.where("status IS NULL")
@@ -113,7 +114,7 @@ class SeasonIngest:
             self._folder_column(),
             "status",
             "records_before",
-            F.when(F.col("status") == "landed", F.col("offered")).otherwise(0).alias("records_added"),
+            F.when(F.col("status") == "landed", offered).otherwise(0).alias("records_added"),
         )
 
     def _offers(self) -> DataFrame:

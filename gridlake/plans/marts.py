@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridlake.entities import CAR, DRIVERS, LAPS, PIT_STOPS, POSITIONS, RACE, SESSIONS
 from gridlake.functions.numbers import or_zero, rounded
 from gridlake.operators.conform import version_order
+from gridlake.operators.joins import enriched
 from gridlake.operators.latest import latest_per_key
 from gridlake.sources.silver import Silver
 
@@ -113,7 +114,7 @@ def final_positions(silver: Silver) -> DataFrame:
 
 def classification(silver: Silver, *race_columns: str) -> DataFrame:
     """The `final_position` of every car in every race, with the given columns of the race."""
-    return final_positions(silver).join(silver.races(*race_columns), "session_key")
+    return silver.in_races(final_positions(silver), *race_columns)
 
 
 def race_results(silver: Silver, drivers: DataFrame | None = None) -> DataFrame:
@@ -131,16 +132,16 @@ def race_results(silver: Silver, drivers: DataFrame | None = None) -> DataFrame:
     return (
         _to_the_millisecond(cars)
         .withColumn("total_pit_stops", or_zero("total_pit_stops"))
-        .join(silver.races(*RACE_DETAILS), "session_key")
-        .join(drivers, "driver_number", "left")
+        .transform(silver.in_races, *RACE_DETAILS)
+        .transform(enriched, drivers, "driver_number")
         .select(*RESULT_COLUMNS)
     )
 
 
 def labelled_stops(stops: DataFrame, silver: Silver, drivers: DataFrame) -> DataFrame:
     """Those of `stops` made in races, with the circuit and the driver's team (null if unknown)."""
-    in_races = stops.join(silver.races("circuit_short_name"), "session_key")
-    return in_races.join(drivers.select("driver_number", "team_name"), "driver_number", "left")
+    teams = drivers.select("driver_number", "team_name")
+    return enriched(silver.in_races(stops, "circuit_short_name"), teams, "driver_number")
 
 
 def race_stops(silver: Silver, drivers: DataFrame | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridlake.entities import CAR, DRIVERS, ENTITIES, LAP, LAPS, RACE_FEEDS, SESSIONS, Entity
 from gridlake.functions.numbers import or_zero
 from gridlake.operators.conform import has_key, is_valid
+from gridlake.operators.joins import enriched
 from gridlake.operators.ordered import before, running
 from gridlake.operators.union import union_all
 from gridlake.plans.marts import final_positions
@@ -96,7 +97,7 @@ def feed_orphans(spark: SparkSession, source: Source) -> DataFrame:
 
     def flag_absent(cars: DataFrame, flag: str, entity: Entity, *key: str) -> DataFrame:
         known = silver.versions(entity).select(*key).distinct().withColumn(flag, F.lit(False))
-        return cars.join(known, list(key), "left").fillna(True, flag)
+        return enriched(cars, known, *key).fillna(True, flag)
 
     return (
         union_all(rows_per_car(entity) for entity in RACE_FEEDS)

@@ -47,7 +47,7 @@ def season_calendar(feeds: Feeds, season: int) -> DataFrame:
 
 
 def session_feeds(feeds: Feeds, *session_keys: int) -> Feeds:
-    """The feeds of some sessions only. The filter reaches the scan, which skips other row groups."""
+    """The feeds of some sessions only. The scan skips the row groups of others."""
     return lambda entity: feeds(entity).where(F.col("session_key").isin(*session_keys))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridlake.entities import CAR, RACE, SESSIONS, Entity
 from gridlake.operators.conform import typed, valid, version_order
 from gridlake.operators.hot_groups import gathered, group_limit, largest_group
-from gridlake.operators.joins import KeyList
+from gridlake.operators.joins import KeyList, matching
 from gridlake.operators.latest import latest_per_key
 from gridlake.sources.feeds import Feeds, open_feeds
 from gridlake.storage.database import Database
@@ -68,14 +68,14 @@ class Silver:
         return rows.selectExpr(*(name for name in entity.columns if name in wanted))
 
     def races(self, *columns: str) -> DataFrame:
-        """The key and `columns` of every session that is a race.
-
-        Join this after the per-car work rather than before. The join may shuffle by session, and
-        later steps would inherit that partitioning, with the largest race in one task.
-        """
+        """The key and `columns` of every session that is a race."""
         sessions = self.table(SESSIONS, "session_type", *columns)
         return sessions.where(F.col("session_type") == RACE).drop("session_type")
 
+    def in_races(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Those of `rows` whose session is a race, with the race's `columns`."""
+        return matching(rows, self.races(*columns), "inner", ["session_key"])
+
     def restricted_to(self, keys: KeyList) -> Silver:
         """The same tables for some sessions, cars or laps only, filtered before deduplication."""
         narrowed = copy(self)

@@ -107,7 +107,8 @@ class LiveTrackActivity(LiveTable):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         dated = batch.where("window_start IS NOT NULL")
         sightings = self._state("sightings", batch.schema.toDDL())
-        sightings.fold(dated, lambda rows: rows.groupBy(*LAP, "window_start").agg(*self._extremes()))
+        sighting = *LAP, "window_start"
+        sightings.fold(dated, lambda rows: rows.groupBy(*sighting).agg(*self._extremes()))
         self._recompute(dated.select(*self._WINDOW), self._activity, sightings)
 
     @staticmethod

@@ -88,13 +88,15 @@ class LiveTable(ABC):
     def _state(self, name: str, schema: str, shard_by: str = "session_key") -> ShardedTable:
         return ShardedTable(self.spark, f"{self.folder}/{name}", schema, shard_by)
 
-    def _versions(self, entity: Entity, *columns: str, shard_by: str = "session_key") -> SilverTable:
+    def _versions(
+        self, entity: Entity, *columns: str, shard_by: str = "session_key"
+    ) -> SilverTable:
         folder = f"{self.folder}/{entity.name}"
         return SilverTable(self.spark, folder, entity, *columns, shard_by=shard_by)
 
     def _in_races(self, rows: DataFrame) -> DataFrame:
         """Applied on reading, so that a session that later turns out to be a race loses nothing."""
-        return rows.join(Silver.of(self.spark, self.source).races(), "session_key")
+        return Silver.of(self.spark, self.source).in_races(rows)
 
     def _recompute(
         self, touched: DataFrame, derive: Callable[..., DataFrame], *inputs: ShardedTable
