@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 import re
 from dataclasses import dataclass
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.settings import require
+from gridlake.storage.files import StoragePath
 from gridlake.storage.scratch import scratch_path
 
 log = logging.getLogger(__name__)
@@ -89,9 +91,16 @@ class Database:
             self.spark.catalog.createTable(qualified, f"{self._folder}/{table}", self.format)
         return qualified
 
-    @property
+    def register_tables(self) -> None:
+        """Make every table that earlier sessions wrote to the warehouse known to SQL."""
+        if self.warehouse:
+            for table in StoragePath(self.spark, self._folder).folder_names():
+                self.resolve(table)
+
+    @cached_property
     def _folder(self) -> str:
-        return f"{self.warehouse}/{self.name}.db"
+        """In full, since the catalog would look for a relative one in its own warehouse."""
+        return StoragePath(self.spark, f"{self.warehouse}/{self.name}.db").absolute()
 
     def _create(self) -> None:
         statement = f"CREATE DATABASE IF NOT EXISTS {self.name}"

@@ -23,6 +23,10 @@ class StoragePath:
         """Whether a file or folder is there."""
         return self._system.exists(self._path)
 
+    def absolute(self) -> str:
+        """The location as a full URI."""
+        return self._system.makeQualified(self._path).toString()
+
     def depth(self) -> int:
         """The number of segments in the absolute path."""
         return self._system.makeQualified(self._path).depth()
@@ -31,6 +35,11 @@ class StoragePath:
         """The number of entries in a folder; 0 if it is absent."""
         return len(self._system.listStatus(self._path)) if self.exists() else 0
 
+    def folder_names(self) -> list[str]:
+        """The names of the folders in this one; none if it is absent."""
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path)
