@@ -6,12 +6,14 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridlake.definitions import self_contained
+from gridlake.entities import ENTITIES
 
-TABLES = ("raw_sessions", "raw_drivers", "raw_laps", "raw_pit_stops", "raw_positions", "bronze_files")
+TABLES = (*(f"raw_{entity.name}" for entity in ENTITIES), "bronze_files")
 
 
 def evaluate(statement: str, folder: str) -> pa.Table:
@@ -26,11 +28,17 @@ def evaluate(statement: str, folder: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def ask(statement: str, folder: str):
-    """Run SQL that may build on the library's definitions, and return a pandas frame."""
+def ask(statement: str, folder: str) -> pd.DataFrame:
+    """Run SQL that may build on the library's definitions."""
     return evaluate(self_contained(statement), folder).to_pandas()
 
 
+def values(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The named columns (default: all) as sorted tuples, nulls last and instants in UTC."""
+    table = _naive(rows.select(*columns) if columns else rows)
+    return _tuples(table.sort_by([(name, "ascending") for name in table.column_names]))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert equal columns, types and rows in any order, doubles to nine digits."""
     actual, expected = _naive(actual), _naive(expected)
@@ -52,8 +60,11 @@ def _naive(rows: DataFrame | pa.Table) -> pa.Table:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
-    return list(zip(*(column.to_pylist() for column in ordered.columns)))
+    return _tuples(table.sort_by([(field.name, "ascending") for field in exact_first]))
+
+
+def _tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def _close(one: object, other: object) -> bool:
