@@ -35,15 +35,19 @@ def instant(text: Column) -> Column:
         & (F.substring(octets, 11, 1) == b"T")
         & (F.substring(octets, 17, 1) == b":")
     )
+    without_offset = F.substring(octets, 1, length - len(_UTC_OFFSET)).cast("string")
+    # Inside a lambda the rare case stays out of the generated scan loop. Inlined, it makes the JVM
+    # compile that loop again and again, and the first millions of rows run several times slower.
+    otherwise = F.transform(F.array(text), _completed)[0]
+    return F.when(is_usual, without_offset).otherwise(otherwise).try_cast("timestamp")
+
+
+def _completed(text: Column) -> Column:
+    """ISO 8601 text with seconds and an offset, null for any other text."""
     with_time = F.regexp_replace(text, "^(.{10})$", "$1T00:00")
     with_seconds = F.regexp_replace(with_time, "^(.{16})(?!:)", "$1:00")
     with_offset = F.regexp_replace(with_seconds, "^(.{19}[.0-9]*)$", "$1Z")
-    return (
-        F.when(is_usual, F.substring(octets, 1, length - len(_UTC_OFFSET)).cast("string"))
-        .when(text.rlike(_COMPLETE), text)
-        .when(text.rlike(_ABRIDGED), with_offset)
-        .try_cast("timestamp")
-    )
+    return F.when(text.rlike(_COMPLETE), text).when(text.rlike(_ABRIDGED), with_offset)
 
 
 def as_utc(moment: datetime) -> datetime:

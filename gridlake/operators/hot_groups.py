@@ -28,7 +28,8 @@ def group_limit(rows: DataFrame) -> int:
 
 def largest_group(rows: DataFrame, by: Sequence[str]) -> int:
     """The number of rows in the largest group, at the cost of a scan of the columns `by`."""
-    return rows.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    largest = rows.groupBy(*by).count().orderBy(F.desc("count")).first()
+    return largest["count"] if largest else 0
 
 
 def gathered(rows: DataFrame, by: Sequence[str], bound: int) -> DataFrame:

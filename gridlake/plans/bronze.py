@@ -23,6 +23,7 @@ from gridlake.sources.records import (
     unpacked,
 )
 from gridlake.storage.database import Database
+from gridlake.storage.files import NO_CHECKSUM_FILES
 from gridlake.storage.literals import literal_rows
 from gridlake.storage.scratch import scratch_path
 
@@ -193,4 +194,4 @@ def _convert(files: DataFrame, entity: Entity, folder: str) -> None:
             *depth.split(),
         )
         writer = records.write.partitionBy(*depth.split()).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(folder)
+        writer.options(partitionOverwriteMode="dynamic", **NO_CHECKSUM_FILES).parquet(folder)

@@ -6,6 +6,15 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Writer options for folders that need no `_SUCCESS` file.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+# Writer options for many small files. On a local or mounted disk each would get a `.crc` twin.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class StoragePath:
     """A path or URI, resolved with the session's Hadoop configuration."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from gridlake.functions.paths import stamp
 from gridlake.operators.hot_groups import group_limit
 from gridlake.operators.partitioning import shuffle_partitions
-from gridlake.storage.scratch import UNMARKED
+from gridlake.storage.files import NO_CHECKSUM_FILES, UNMARKED
 
 # Tells the landing reader that a file holds one record per line rather than one array.
 LINES_MARK = ".lines"
@@ -51,4 +51,5 @@ def _writer(rows: DataFrame, levels: Sequence[str], bound: int) -> DataFrameWrit
         ignoreNullFields=False,
         timeZone="UTC",
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        **NO_CHECKSUM_FILES,
     )

@@ -15,13 +15,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.settings import MissingSetting
-from gridlake.storage.files import StoragePath
+from gridlake.storage.files import UNMARKED, StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Writer options for folders that need no `_SUCCESS` file.
-UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can read and write."""

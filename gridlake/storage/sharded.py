@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from gridlake.operators.joins import matching
 from gridlake.operators.partitioning import shuffle_partitions
-from gridlake.storage.files import StoragePath
+from gridlake.storage.files import UNMARKED, StoragePath
 from gridlake.storage.literals import literal_rows
-from gridlake.storage.scratch import UNMARKED
 
 SHARDS_SETTING = "spark.gridlake.shards"
 
