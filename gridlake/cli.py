@@ -7,11 +7,11 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
-from gridlake.entities import ENTITIES
+from gridlake.entities import DRIVERS, ENTITIES
 from gridlake.plans import bronze, export, gold, season, silver
 from gridlake.plans.incremental import DriverTable, ResultsTable, SilverTable
 from gridlake.plans.ingest import SeasonIngest
@@ -125,7 +125,7 @@ def _merge(options: Namespace) -> DataFrame:
         require(source=options.source)
         return ResultsTable(spark, options.folder).refresh(options.source, batch)
     if options.table == gold.DIM_DRIVERS:
-        return DriverTable(spark, options.folder).merge(batch(_ENTITY_BY_NAME["drivers"]))
+        return DriverTable(spark, options.folder).merge(batch(DRIVERS))
     entity = _ENTITY_BY_NAME[options.table]
     return SilverTable(spark, options.folder, entity).merge(batch(entity))
 
@@ -157,8 +157,9 @@ def _report(options: Namespace) -> DataFrame:
     if report in ON_LANDED_FILES:
         require(landing=options.landing)
         source = options.landing
-    publishes = "into" in inspect.signature(report).parameters
-    return report(database.spark, source, **({"into": database} if publishes else {}))
+    known = dict(into=database, season=options.season, year=options.season, as_of=options.as_of)
+    taken = known.keys() & inspect.signature(report).parameters.keys()
+    return report(database.spark, source, **{name: known[name] for name in taken})
 
 
 def _reports(options: Namespace) -> None:
@@ -181,6 +182,12 @@ def _parser() -> ArgumentParser:
             default=os.environ.get(variable, default),
             help=f"{meaning} (${variable}; now %(default)s)",
         )
+    shared.add_argument(
+        "--as-of",
+        type=datetime.fromisoformat,
+        default=datetime.now(timezone.utc),
+        help="ISO instant before which a race must have ended to count as finished (default: now)",
+    )
     shared.add_argument("--output", help="write the result to this new Parquet folder")
     shared.add_argument("--rows", type=int, default=20, help="rows of the result to print")
 
@@ -195,7 +202,6 @@ def _parser() -> ArgumentParser:
 
     ingest = add("ingest", _ingest, "source", "landing")
     ingest.add_argument("--resume", action="store_true", help="land only what is still absent")
-    ingest.add_argument("--as-of", type=datetime.fromisoformat, help="ISO instant; default: now")
     add("silver", _silver, "landing")
     add("gold", _gold)
     add("rebuild", _rebuild, "landing")

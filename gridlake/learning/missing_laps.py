@@ -31,8 +31,9 @@ def untimed_lap_estimates(spark: SparkSession, source: Source) -> DataFrame:
     - 'field': the field's median on that lap, scaled by the car's pace, plus a stop just made;
     - 'own_pace': the car's mean lap, or the race's if it has none.
 
-    In a race without any timed lap the estimate may be null. Each row also carries the car's
-    `timed_race_seconds` and its `complete_race_seconds` with all estimates added.
+    In a race without any timed lap the estimate may be null. A jump of more than `LONGEST_GAP`
+    laps is a faulty number and is not filled. Each row also carries the car's `timed_race_seconds`
+    and its `complete_race_seconds` with all estimates added.
     """
     pace = F.coalesce(F.col("best") / F.col("usual_best"), F.lit(1))
     methods = {

@@ -11,8 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.operators.hot_groups import group_limit
-from gridlake.operators.partitioning import in_few_tasks
+from gridlake.operators.partitioning import group_limit, in_few_tasks
 from gridlake.storage.scratch import staged
 
 _BATCH_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"

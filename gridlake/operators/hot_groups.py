@@ -14,17 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.operators.joins import broadcast_if_small, matching
-from gridlake.operators.partitioning import shuffle_partitions
+from gridlake.operators.partitioning import group_limit, shuffle_partitions
 from gridlake.storage.scratch import staged
 
-GROUP_ROWS_SETTING = "spark.gridlake.maxGroupRows"
-DEFAULT_GROUP_ROWS = 1_000_000
-
-
-def group_limit(rows: DataFrame) -> int:
-    """The most rows of one group that a single task is given."""
-    return int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-
 
 def largest_group(rows: DataFrame, by: Sequence[str]) -> int:
     """The number of rows in the largest group, at the cost of a scan of the columns `by`."""

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridlake.operators.partitioning import group_limit, shuffle_partitions
 from gridlake.storage.scratch import staged
 
 BROADCAST_ROWS_SETTING = "spark.gridlake.maxBroadcastRows"
@@ -42,6 +43,30 @@ def enriched(rows: DataFrame, dimension: DataFrame, *on: str) -> DataFrame:
     return matching(rows, dimension, "left", on)
 
 
+def join_raw(
+    records: DataFrame, table: DataFrame, on: Sequence[str], how: str, table_bound: int
+) -> DataFrame:
+    """Join records that are not yet deduplicated to a narrow table of at most `table_bound` rows.
+
+    A short table is broadcast. Otherwise the records' keys are counted and the hot ones salted:
+    masses of copies compress so well that adaptive execution, which goes by bytes, overlooks them.
+    Null keys match nothing.
+    """
+    if fits_broadcast(table, table_bound):
+        return records.join(F.broadcast(table), list(on), how)
+    hot = staged(records.groupBy(*on).count().where(F.col("count") > group_limit(records)))
+    salt_counts = hot.select(*on, F.lit(shuffle_partitions(records)).alias("_salt"))
+    salt_counts = broadcast_if_small(salt_counts, hot.count())
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return enriched(rows, salt_counts, *on).withColumn("_salt", salt)
+
+    salts = F.coalesce("_salt", F.lit(1))
+    spread = salted(records, F.spark_partition_id() % salts)
+    repeated = salted(table.dropna(subset=list(on)), F.explode(F.sequence(F.lit(0), salts - 1)))
+    return matching(spread, repeated, how, [*on, "_salt"]).drop("_salt")
+
+
 class KeyList:
     """Ids by which large tables are filtered. Null ids match nothing.
 
@@ -57,16 +82,12 @@ class KeyList:
             bound = keys.count()
         self.keys = keys
         self.is_short = fits_broadcast(keys, bound)
+        self._bound = bound
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose ids are in the list."""
-        return self._join(rows, "left_semi")
+        return join_raw(rows, self.keys, self.keys.columns, "left_semi", self._bound)
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows whose ids are not in the list."""
-        return self._join(rows, "left_anti")
-
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        if self.is_short:
-            return rows.join(F.broadcast(self.keys), self.keys.columns, how)
-        return matching(rows, self.keys, how)
+        return join_raw(rows, self.keys, self.keys.columns, "left_anti", self._bound)

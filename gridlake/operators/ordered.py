@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridlake.operators.hot_groups import sliced, split_hot_groups
 from gridlake.operators.joins import matching
+from gridlake.operators.partitioning import shuffle_partitions
 from gridlake.operators.union import union_all
 
 Aggregate = Callable[..., Column]
@@ -97,8 +98,9 @@ def _with_totals_across_slices(
     carried = {name: before(total.function, name) for name, total in totals.items()}
     openers = _with_totals(summaries, carried, Window.partitionBy(*by).orderBy("_slice"))
     opened = union_all([inputs, openers.withColumn("_row", F.lit(-1))])
+    one_per_task = opened.repartitionById(shuffle_partitions(rows), "_slice")
     in_slice = Window.partitionBy(*by, "_slice").orderBy("_row")
-    return _with_totals(opened, totals, in_slice).where("_row >= 0")
+    return _with_totals(one_per_task, totals, in_slice).where("_row >= 0")
 
 
 def cumulative_counts(rows: DataFrame, by: Sequence[str], value: str, order: Column) -> DataFrame:

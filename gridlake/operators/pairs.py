@@ -8,8 +8,8 @@ from math import isqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.operators.hot_groups import group_limit
 from gridlake.operators.joins import matching
+from gridlake.operators.partitioning import group_limit
 from gridlake.storage.scratch import staged
 
 

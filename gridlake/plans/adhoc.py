@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.plans import gold
 from gridlake.sources.silver import Source
-from gridlake.storage.database import Database
+from gridlake.storage.database import Database, Target
 
 DEFAULT_CIRCUIT = "Quenmoor"
 
@@ -38,11 +38,9 @@ def circuit_results(database: Database, circuit: str) -> DataFrame:
     return database.spark.sql(CIRCUIT_RESULTS, {"results": table, "circuit": circuit})
 
 
-def gold_sql_leaderboard(
-    spark: SparkSession, source: Source, into: Database | None = None
-) -> DataFrame:
+def gold_sql_leaderboard(spark: SparkSession, source: Source, into: Target = None) -> DataFrame:
     """Publish the driver table, then ask it for the leaderboard."""
-    database = into or Database.scratch(spark, "gold")
+    database = Database.of(spark, into, "gold")
     gold.agg_driver_performance(spark, source, database)
     return leaderboard(database)
 
@@ -51,9 +49,9 @@ def gold_sql_circuit_results(
     spark: SparkSession,
     source: Source,
     circuit: str = DEFAULT_CIRCUIT,
-    into: Database | None = None,
+    into: Target = None,
 ) -> DataFrame:
     """Publish the results table, then ask it for one circuit's results."""
-    database = into or Database.scratch(spark, "gold")
+    database = Database.of(spark, into, "gold")
     gold.fct_race_results(spark, source, database)
     return circuit_results(database, circuit)

@@ -22,7 +22,7 @@ from gridlake.sources.records import (
     typed_records,
     unpacked,
 )
-from gridlake.storage.database import Database
+from gridlake.storage.database import Database, Target
 from gridlake.storage.files import NO_CHECKSUM_FILES
 from gridlake.storage.literals import literal_rows
 from gridlake.storage.scratch import scratch_path
@@ -99,9 +99,7 @@ def bronze_schema_drift(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
-def bronze_type_failures(
-    spark: SparkSession, landing: str, into: Database | None = None
-) -> DataFrame:
+def bronze_type_failures(spark: SparkSession, landing: str, into: Target = None) -> DataFrame:
     """Publish every landed value that cannot take its declared type, with its file and record.
 
     Silver turns such values into nulls; this table keeps what they were.
@@ -127,7 +125,7 @@ def bronze_type_failures(
         .where(F.coalesce(*fails_as))
         .select("path", "record_index", "field", "entity", "expected_type", "raw_value")
     )
-    return (into or Database.scratch(spark, "quarantine")).publish_and_read(TYPE_FAILURES, failures)
+    return Database.of(spark, into, "quarantine").publish_and_read(TYPE_FAILURES, failures)
 
 
 def bronze_parquet_layout(

@@ -13,7 +13,7 @@ from gridlake.plans import marts
 from gridlake.plans.silver import publish_silver
 from gridlake.session import concurrently
 from gridlake.sources.silver import Silver, Source
-from gridlake.storage.database import Database, Published
+from gridlake.storage.database import Database, Published, Target
 from gridlake.storage.literals import literal_rows
 
 DIM_DRIVERS = "dim_drivers"
@@ -23,44 +23,38 @@ PIT_STOP_ANALYSIS = "fct_pit_stop_analysis"
 DRIVER_PERFORMANCE = "agg_driver_performance"
 
 
-def dim_drivers(spark: SparkSession, source: Source, into: Database | None = None) -> DataFrame:
+def dim_drivers(spark: SparkSession, source: Source, into: Target = None) -> DataFrame:
     """Publish each driver's details from their newest session, and list them by number."""
     drivers = marts.driver_dimension(Silver.of(spark, source))
     return _published(DIM_DRIVERS, drivers, into).orderBy("driver_number")
 
 
-def dim_circuits(spark: SparkSession, source: Source, into: Database | None = None) -> DataFrame:
+def dim_circuits(spark: SparkSession, source: Source, into: Target = None) -> DataFrame:
     """Publish each circuit's newest name, its number of sessions and races, and their dates."""
     return _published(DIM_CIRCUITS, marts.circuit_dimension(Silver.of(spark, source)), into)
 
 
-def fct_race_results(
-    spark: SparkSession, source: Source, into: Database | None = None
-) -> DataFrame:
+def fct_race_results(spark: SparkSession, source: Source, into: Target = None) -> DataFrame:
     """Publish every driver's result in every race, and list them by race date and position."""
     results = marts.race_results(Silver.of(spark, source))
     return _published(RACE_RESULTS, results, into).orderBy("date_start", "final_position")
 
 
-def fct_pit_stop_analysis(
-    spark: SparkSession, source: Source, into: Database | None = None
-) -> DataFrame:
+def fct_pit_stop_analysis(spark: SparkSession, source: Source, into: Target = None) -> DataFrame:
     """Publish pit stop counts and times per team and circuit, and list the quickest first."""
     analysis = marts.pit_stop_analysis(Silver.of(spark, source))
     return _published(PIT_STOP_ANALYSIS, analysis, into).orderBy("avg_pit_seconds")
 
 
-def agg_driver_performance(
-    spark: SparkSession, source: Source, into: Database | None = None
-) -> DataFrame:
+def agg_driver_performance(spark: SparkSession, source: Source, into: Target = None) -> DataFrame:
     """Publish each driver's wins, podiums and averages, and list the most successful first."""
     performance = marts.driver_performance(marts.race_results(Silver.of(spark, source)))
     published = _published(DRIVER_PERFORMANCE, performance, into)
     return published.orderBy(F.desc("wins"), "avg_final_position")
 
 
-def _published(table: str, rows: DataFrame, into: Database | None) -> DataFrame:
-    return (into or Database.scratch(rows.sparkSession, "gold")).publish_and_read(table, rows)
+def _published(table: str, rows: DataFrame, into: Target) -> DataFrame:
+    return Database.of(rows.sparkSession, into, "gold").publish_and_read(table, rows)
 
 
 def publish_gold(silver_database: Database, into: Database) -> list[Published]:
@@ -81,7 +75,7 @@ def publish_gold(silver_database: Database, into: Database) -> list[Published]:
     return [dimension, *written, into.publish(DRIVER_PERFORMANCE, performance, F.col("podiums"))]
 
 
-def silver_to_gold(spark: SparkSession, source: Source, into: Database | None = None) -> DataFrame:
+def silver_to_gold(spark: SparkSession, source: Source, into: Target = None) -> DataFrame:
     """Publish the four gold tables and report each one's row count and control total.
 
     `source` is the silver database; feeds are published into a scratch one first. The control
@@ -91,6 +85,6 @@ def silver_to_gold(spark: SparkSession, source: Source, into: Database | None =
     if not isinstance(source, Database):
         silver_database = Database.scratch(spark, "silver")
         publish_silver(source, silver_database)
-    tables = publish_gold(silver_database, into or Database.scratch(spark, "gold"))
+    tables = publish_gold(silver_database, Database.of(spark, into, "gold"))
     report = [(table.table, table.row_count, int(table.control_total)) for table in tables]
     return literal_rows(spark, report, "table_name string, row_count bigint, control_total bigint")

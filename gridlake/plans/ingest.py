@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from gridlake.entities import ENTITIES, RACE_FEEDS, SESSIONS, Entity
 from gridlake.functions.paths import folder_name, round_label
 from gridlake.functions.times import as_utc
+from gridlake.operators.joins import join_raw
 from gridlake.operators.union import union_all
 from gridlake.session import concurrently
 from gridlake.settings import DEFAULT_AS_OF, DEFAULT_SEASON, require
@@ -146,10 +147,11 @@ class SeasonIngest:
     def _land_feed(self, entity: Entity, due: DataFrame) -> DataFrame:
         """Write one feed for all its due races, and return their rows with the `status` reached."""
         due = due.where(F.col("entity") == entity.name)
-        record_count = due.agg(F.sum("offered")).first()[0]
+        race_count, record_count = due.agg(F.count("*"), F.sum("offered")).first()
 
         def write(races: DataFrame) -> None:
-            records = self._feeds(entity).join(races.select("session_key", "round"), "session_key")
+            rounds = races.select("session_key", "round")
+            records = join_raw(self._feeds(entity), rounds, ["session_key"], "inner", race_count)
             append_version(records, self._folder(entity), ["round"], record_count, self.started_at)
 
         failed: list[int] = []
@@ -189,8 +191,14 @@ def _write_around_failures(
 def season_ingest(
     spark: SparkSession,
     source: str | Feeds,
+    landing: str | None = None,
     season: int = DEFAULT_SEASON,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Try a `SeasonIngest` on a scratch folder, and report the records and sessions per folder."""
-    return SeasonIngest(spark, source, scratch_folder(spark, "landing"), season, as_of).run()
+    """Land a season and report the records and sessions per folder.
+
+    `landing` must exist. Leave it out for a trial run on a scratch folder.
+    """
+    if landing is None:
+        landing = scratch_folder(spark, "landing")
+    return SeasonIngest(spark, source, landing, season, as_of).run()

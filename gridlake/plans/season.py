@@ -12,7 +12,7 @@ from gridlake.settings import DEFAULT_SEASON, require
 from gridlake.sources.landing import Landing
 from gridlake.sources.parquet_bronze import open_parquet_bronze
 from gridlake.sources.silver import Silver
-from gridlake.storage.database import Database
+from gridlake.storage.database import Database, Target
 from gridlake.storage.scratch import scratch_path
 
 
@@ -37,12 +37,12 @@ def season_end_to_end(
     spark: SparkSession,
     landing: str,
     season: int = DEFAULT_SEASON,
-    silver: Database | None = None,
-    gold: Database | None = None,
+    silver: Target = None,
+    gold: Target = None,
 ) -> DataFrame:
     """Rebuild a season, by default into scratch databases, and return its driver table."""
-    silver = silver or Database.scratch(spark, "silver")
-    gold = gold or Database.scratch(spark, "gold")
+    silver = Database.of(spark, silver, "silver")
+    gold = Database.of(spark, gold, "gold")
     rebuild_season(Landing(spark, landing), season, silver, gold)
     return gold.table(DRIVER_PERFORMANCE)
 

@@ -24,7 +24,7 @@ from gridlake.settings import DEFAULT_SEASON, require
 from gridlake.sources.landing import Landing
 from gridlake.sources.records import BROKEN_FILE, inspected_records, set_aside
 from gridlake.sources.silver import Silver, Source
-from gridlake.storage.database import Database, Published
+from gridlake.storage.database import Database, Published, Target
 from gridlake.storage.literals import literal_rows
 from gridlake.storage.scratch import cached
 
@@ -50,39 +50,33 @@ _LOAD_COUNTS_SCHEMA = (
 )
 
 
-def silver_sessions(spark: SparkSession, source: Source, into: Database | None = None) -> DataFrame:
+def silver_sessions(spark: SparkSession, source: Source, into: Target = None) -> DataFrame:
     """Publish the calendar, with one current row per session."""
     return _published(spark, source, SESSIONS, into)
 
 
-def silver_drivers(spark: SparkSession, source: Source, into: Database | None = None) -> DataFrame:
+def silver_drivers(spark: SparkSession, source: Source, into: Target = None) -> DataFrame:
     """Publish the entry lists, with one current row per session and driver."""
     return _published(spark, source, DRIVERS, into)
 
 
-def silver_laps(spark: SparkSession, source: Source, into: Database | None = None) -> DataFrame:
+def silver_laps(spark: SparkSession, source: Source, into: Target = None) -> DataFrame:
     """Publish the laps that have a positive duration, with one current row per lap."""
     return _published(spark, source, LAPS, into)
 
 
-def silver_pit_stops(
-    spark: SparkSession, source: Source, into: Database | None = None
-) -> DataFrame:
+def silver_pit_stops(spark: SparkSession, source: Source, into: Target = None) -> DataFrame:
     """Publish the pit stops shorter than two minutes, with one current row per stop."""
     return _published(spark, source, PIT_STOPS, into)
 
 
-def silver_positions(
-    spark: SparkSession, source: Source, into: Database | None = None
-) -> DataFrame:
+def silver_positions(spark: SparkSession, source: Source, into: Target = None) -> DataFrame:
     """Publish the running order, with one current row per session, driver and instant."""
     return _published(spark, source, POSITIONS, into)
 
 
-def _published(
-    spark: SparkSession, source: Source, entity: Entity, into: Database | None
-) -> DataFrame:
-    database = into or Database.scratch(spark, "silver")
+def _published(spark: SparkSession, source: Source, entity: Entity, into: Target) -> DataFrame:
+    database = Database.of(spark, into, "silver")
     return database.publish_and_read(entity.name, Silver.of(spark, source).table(entity))
 
 
@@ -95,14 +89,14 @@ def publish_silver(source: Source, into: Database) -> list[Published]:
 
 
 def bronze_to_silver(
-    spark: SparkSession, landing: str, season: int = DEFAULT_SEASON, into: Database | None = None
+    spark: SparkSession, landing: str, season: int = DEFAULT_SEASON, into: Target = None
 ) -> DataFrame:
     """Publish the five silver tables from one season's landed files and return the load counts.
 
     Per entity, `records_read` equals `rejected` plus `superseded` plus `rows_written`.
     `control_total` sums the written durations or positions, for comparison between runs.
     """
-    database = into or Database.scratch(spark, "silver")
+    database = Database.of(spark, into, "silver")
     counts = load_season(Landing(spark, landing), season, database)
     return literal_rows(spark, counts, _LOAD_COUNTS_SCHEMA)
 

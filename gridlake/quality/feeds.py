@@ -32,7 +32,7 @@ from gridlake.operators.ordered import before, running
 from gridlake.operators.union import union_all
 from gridlake.sources.feeds import Feeds, open_feeds
 from gridlake.sources.silver import Silver
-from gridlake.storage.database import Database
+from gridlake.storage.database import Database, Target
 
 QUARANTINE = "silver_quarantine"
 
@@ -40,9 +40,7 @@ QUARANTINE = "silver_quarantine"
 _SKETCH_BITS = 14
 
 
-def silver_quarantine(
-    spark: SparkSession, source: str | Feeds, into: Database | None = None
-) -> DataFrame:
+def silver_quarantine(spark: SparkSession, source: str | Feeds, into: Target = None) -> DataFrame:
     """Publish every raw row that silver rejects, with the first rule it breaks.
 
     The table also holds each row whole, as JSON in `record`. Valid rows that merely lose to a
@@ -52,7 +50,7 @@ def silver_quarantine(
     rejects = union_all(_rejects(feeds(entity), entity) for entity in ENTITIES).select(
         "entity", *LAP, "date_text", "measure", "ingested_at", "reason", "record"
     )
-    database = into or Database.scratch(spark, "quarantine")
+    database = Database.of(spark, into, "quarantine")
     return database.publish_and_read(QUARANTINE, rejects).drop("record")
 
 

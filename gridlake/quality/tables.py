@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.entities import CAR, DRIVERS, ENTITIES, LAP, LAPS, RACE_FEEDS, SESSIONS, Entity
@@ -18,6 +18,16 @@ from gridlake.storage.literals import literal_rows
 
 _NUMERIC_TYPES = ("int", "bigint", "double")
 
+# A column of any type as a whole number, a real number and a text, so that no value is formatted.
+_AS_CELL = {
+    "int": "bigint({}), 0D, ''",
+    "bigint": "{}, 0D, ''",
+    "boolean": "bigint({}), 0D, ''",
+    "timestamp": "unix_micros({}), 0D, ''",
+    "double": "0L, {}, ''",
+    "string": "0L, 0D, {}",
+}
+
 
 def silver_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Rows, nulls, exact distinct values and numeric range of every column of the silver tables.
@@ -29,14 +39,15 @@ def silver_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     columns = [(entity, name) for entity in ENTITIES for name in entity.columns]
 
     def cells(entity: Entity) -> DataFrame:
-        values = (
-            _comparable(F.col(name), kind).alias(str(columns.index((entity, name))))
+        rows = (
+            f"{columns.index((entity, name))}, {_AS_CELL[kind].format(name)}"
             for name, kind in entity.columns.items()
         )
-        unpivoted = silver.table(entity).select(*values).unpivot([], None, "place", "cell")
-        return unpivoted.select(F.col("place").cast("int"), "cell.*")
+        stacked = f"stack({len(entity.columns)}, {', '.join(rows)}) AS (place, whole, real, text)"
+        return silver.table(entity).selectExpr(stacked)
 
-    is_null = F.isnull("whole") & F.isnull("real") & F.isnull("text")
+    number = F.col("whole") + F.col("real")
+    is_null = number.isNull() | F.isnull("text")
     figures = (
         union_all(cells(entity) for entity in ENTITIES)
         .groupBy("place", "whole", "real", "text")
@@ -46,8 +57,8 @@ def silver_column_profile(spark: SparkSession, source: Source) -> DataFrame:
             F.sum("count").alias("row_count"),
             F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
             F.count_if(~is_null).alias("distinct_count"),
-            F.min(F.coalesce("real", "whole")).alias("min_value"),
-            F.max(F.coalesce("real", "whole")).alias("max_value"),
+            F.min(number).alias("min_value"),
+            F.max(number).alias("max_value"),
         )
     )
     declared = literal_rows(
@@ -67,22 +78,6 @@ def silver_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _comparable(value: Column, kind: str) -> Column:
-    """Any value in one of the fields `whole`, `real` and `text`, so that none is formatted."""
-    fields = {"whole": F.lit(None), "real": F.lit(None), "text": F.lit(None)}
-    match kind:
-        case "string":
-            fields["text"] = value
-        case "double":
-            fields["real"] = value
-        case "timestamp":
-            fields["whole"] = F.unix_micros(value)
-        case _:
-            fields["whole"] = value
-    kinds = {"whole": "bigint", "real": "double", "text": "string"}
-    return F.struct(*(field.cast(kinds[name]).alias(name) for name, field in fields.items()))
-
-
 def feed_orphans(spark: SparkSession, source: Source) -> DataFrame:
     """Cars whose silver rows refer to an unknown session, or who were not entered in the session.
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from gridlake.entities import CAR, RACE, SESSIONS, Entity
 from gridlake.operators.conform import typed, valid, version_order
-from gridlake.operators.hot_groups import gathered, group_limit, largest_group
+from gridlake.operators.hot_groups import gathered, largest_group
 from gridlake.operators.joins import KeyList, matching
 from gridlake.operators.latest import latest_per_key
+from gridlake.operators.partitioning import group_limit
 from gridlake.sources.feeds import Feeds, open_feeds
 from gridlake.storage.database import Database
 

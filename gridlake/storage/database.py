@@ -49,6 +49,13 @@ class Database:
         if not re.fullmatch(r"\w+", self.name, re.ASCII):
             raise ValueError(f"not a valid database name: {self.name!r}")
 
+    @classmethod
+    def of(cls, spark: SparkSession, target: Target, label: str) -> Database:
+        """A database given as itself or by name, or for None a scratch one named after `label`."""
+        if target is None:
+            return cls.scratch(spark, label)
+        return cls(spark, target) if isinstance(target, str) else target
+
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Database:
         """A database of its own in scratch space, so that a trial run overwrites nothing."""
@@ -108,3 +115,6 @@ class Database:
             self.spark.sql(f"{statement} LOCATION :folder", {"folder": self._folder})
         else:
             self.spark.sql(statement)
+
+
+Target = Database | str | None

@@ -11,8 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from gridlake.functions.paths import stamp
-from gridlake.operators.hot_groups import group_limit
-from gridlake.operators.partitioning import shuffle_partitions
+from gridlake.operators.partitioning import group_limit, shuffle_partitions
 from gridlake.storage.files import NO_CHECKSUM_FILES, UNMARKED
 
 # Tells the landing reader that a file holds one record per line rather than one array.

@@ -48,13 +48,14 @@ class ShardedTable:
         self._spark = spark
         self._rows_folder = f"{folder}/rows"
         self._commits = StoragePath(spark, f"{folder}/commits")
+        self._commit_count = self._commits.entry_count()
         self._no_rows = literal_rows(spark, [], schema)
         self._shard_by = shard_by
         self.columns = self._no_rows.columns
 
     def is_new(self) -> bool:
         """Whether nothing was ever written."""
-        return not self._commits.entry_count()
+        return not self._last_commit().number
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -90,7 +91,9 @@ class ShardedTable:
         self.revise(added, lambda stored: combine(stored.unionByName(added)))
 
     def _last_commit(self) -> _Commit:
-        if number := self._commits.entry_count():
+        while (self._commits / f"{self._commit_count + 1}.json").exists():
+            self._commit_count += 1
+        if number := self._commit_count:
             return _Commit(**json.loads((self._commits / f"{number}.json").read_text()))
         shards = self._spark.conf.get(SHARDS_SETTING, None) or shuffle_partitions(self._no_rows)
         return _Commit(0, int(shards), [])

@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from gridlake.operators.hot_groups import GROUP_ROWS_SETTING
 from gridlake.operators.joins import BROADCAST_ROWS_SETTING
+from gridlake.operators.partitioning import GROUP_ROWS_SETTING
 from gridlake.session import build_session
 from gridlake.storage.scratch import SHARED_FOLDER_SETTING
 from tests import samples

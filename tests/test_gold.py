@@ -6,7 +6,7 @@ import pytest
 
 from gridlake.plans import adhoc, gold
 from gridlake.plans.export import race_results_export
-from gridlake.plans.season import rebuild_season
+from gridlake.plans.season import rebuild_season, season_end_to_end
 from gridlake.settings import MissingSetting
 from gridlake.sources.landing import Landing
 from gridlake.storage.database import Database
@@ -137,7 +137,8 @@ def test_a_stopped_rebuild_leaves_gold_readable_and_can_be_restarted(spark, tmp_
 
 
 def test_a_rebuild_checks_its_settings_before_it_writes(spark, tmp_path):
-    silver = Database.scratch(spark, "silver")
-    with pytest.raises(MissingSetting, match="gold_database"):
-        rebuild_season(Landing(spark, str(tmp_path)), 2025, silver, None)
-    assert not spark.catalog.databaseExists(silver.name)
+    with pytest.raises(MissingSetting, match="database"):
+        season_end_to_end(spark, str(tmp_path), 2025, silver="never_written", gold="")
+    with pytest.raises(MissingSetting, match="season"):
+        season_end_to_end(spark, str(tmp_path), None, silver="never_written", gold="nor_this")
+    assert not spark.catalog.databaseExists("never_written")

@@ -123,8 +123,13 @@ def test_key_lists_filter_without_repeating_rows(rows, at_any_size):
     assert keys.drop(rows).count() == len(ROWS) - len(listed)
 
 
-def test_long_key_lists_are_not_broadcast(rows, as_if_huge):
-    assert not KeyList(rows.select("step")).is_short
+def test_a_long_key_list_is_shuffled_with_its_hot_key_salted(spark, as_if_huge, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    keys = KeyList(spark.range(10))
+    copies = spark.range(0, 4000, numPartitions=20).select(F.lit(7).cast("bigint").alias("id"))
+    sizes = values(keys.keep(copies).groupBy(F.spark_partition_id()).count(), "count")
+    assert not keys.is_short
+    assert sum(size for (size,) in sizes) == 4000 and len(sizes) > 1
 
 
 def test_enriching_matches_null_and_keeps_strangers(spark, rows, at_any_size):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridlake.analytics import pace, running_order
 from gridlake.entities import LAPS
-from gridlake.operators.hot_groups import GROUP_ROWS_SETTING
+from gridlake.operators.partitioning import GROUP_ROWS_SETTING
 from gridlake.plans import marts
 from gridlake.sources.feeds import open_feeds, session_feeds
 from gridlake.sources.silver import Silver
