@@ -8,63 +8,17 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.entities import (
-    CAR,
-    FIELD,
-    LAP,
-    LAPS,
-    PIT_STOPS,
-    QUALIFYING,
-    SECTORS,
-    SESSIONS,
-    SPEEDS,
-    Entity,
-)
+from gridlake.entities import CAR, FIELD, LAPS, PIT_STOPS, QUALIFYING, SECTORS, SESSIONS, SPEEDS
 from gridlake.functions.numbers import or_zero, positive, whole_millis
-from gridlake.operators.conform import tie_order, version_order
-from gridlake.operators.hot_groups import gathered
 from gridlake.operators.joins import KeyList, enriched
-from gridlake.operators.latest import latest_per_key, top_per_group
+from gridlake.operators.latest import top_per_group
 from gridlake.operators.ordered import before, ranked, row_number, running, through
 from gridlake.operators.quantiles import group_quantiles
-from gridlake.operators.union import union_all
 from gridlake.plans.marts import classification
+from gridlake.sources.laps_and_stops import is_flying_lap, laps_and_stops
 from gridlake.sources.silver import Silver, Source
 
 
-def laps_and_stops(silver: Silver, *columns: str) -> DataFrame:
-    """One row per lap number on which a car has a lap, a pit stop or both.
-
-    It has `pitted`, `pit_duration`, `lap_duration` and the further lap `columns`, null on the side
-    that is missing. The feeds are merged before they are deduplicated, so one shuffle and one sort
-    do the work of three.
-    """
-    columns = "lap_duration", *columns
-
-    def side(entity: Entity, *wanted: str) -> DataFrame:
-        is_stop = F.lit(entity is PIT_STOPS).alias("is_stop")
-        deciding = entity.deciding_columns(wanted)
-        return silver.versions(entity).select(*LAP, is_stop, "ingested_at", *deciding)
-
-    records = union_all([side(LAPS, *columns), side(PIT_STOPS, "pit_duration")])
-    records = gathered(records, CAR, silver.bound(CAR, LAPS, PIT_STOPS))
-    order = [*version_order(LAPS, columns), *tie_order(PIT_STOPS, ["pit_duration"])]
-    return (
-        latest_per_key(records, [*LAP, "is_stop"], order)
-        .groupBy(*LAP)
-        .agg(
-            F.max("is_stop").alias("pitted"),
-            *(F.max(name).alias(name) for name in ("pit_duration", *columns)),
-        )
-    )
-
-
-def is_flying_lap() -> Column:
-    """Whether a lap of `laps_and_stops` ran from line to line, not from the grid or the pits."""
-    from_the_pits = F.col("is_pit_out_lap").eqNullSafe(True)
-    return (F.col("lap_number") != 1) & ~F.col("pitted") & ~from_the_pits
-
-
 def race_stints(spark: SparkSession, source: Source) -> DataFrame:
     """Each car's race split into stints at its pit stops, with the pace and its trend.
 

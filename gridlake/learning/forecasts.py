@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.analytics.pace import laps_and_stops
 from gridlake.entities import CAR, LAP, LAPS, PIT_STOPS, POSITIONS, SESSIONS
 from gridlake.functions.numbers import clamped, or_zero
 from gridlake.learning.situations import Feature, SituationModel, mean, median
 from gridlake.operators.ordered import Running, before, running, through
 from gridlake.plans.marts import PODIUM_PLACES
 from gridlake.settings import DEFAULT_SEASON
+from gridlake.sources.laps_and_stops import laps_and_stops
 from gridlake.sources.silver import Silver, Source
 from gridlake.storage.scratch import staged
 

@@ -66,10 +66,12 @@ def _holes_with_evidence(silver: Silver) -> DataFrame:
     stops_before = silver.table(PIT_STOPS, "pit_duration").withColumn(
         "lap_number", F.try_add("lap_number", F.lit(1))
     )
-    cars = timed.groupBy(*CAR).agg(
-        F.min(F.when(F.col("lap_number") > 1, F.col("lap_duration"))).alias("best"),
-        F.count("*").alias("timed_laps"),
-        F.sum("lap_duration").alias("timed_seconds"),
+    cars = staged(
+        timed.groupBy(*CAR).agg(
+            F.min(F.when(F.col("lap_number") > 1, F.col("lap_duration"))).alias("best"),
+            F.count("*").alias("timed_laps"),
+            F.sum("lap_duration").alias("timed_seconds"),
+        )
     )
     sessions = cars.groupBy("session_key").agg(
         F.avg("best").alias("usual_best"),

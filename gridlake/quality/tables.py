@@ -32,26 +32,25 @@ _AS_CELL = {
 def silver_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Rows, nulls, exact distinct values and numeric range of every column of the silver tables.
 
-    All columns are unpivoted and counted by value in one aggregation, which shrinks repetitive
+    A table's columns are stacked and counted by value in one aggregation, which shrinks repetitive
     columns before the shuffle and spreads the others evenly.
     """
     silver = Silver.of(spark, source)
     columns = [(entity, name) for entity in ENTITIES for name in entity.columns]
 
-    def cells(entity: Entity) -> DataFrame:
+    def value_counts(entity: Entity) -> DataFrame:
         rows = (
             f"{columns.index((entity, name))}, {_AS_CELL[kind].format(name)}"
             for name, kind in entity.columns.items()
         )
         stacked = f"stack({len(entity.columns)}, {', '.join(rows)}) AS (place, whole, real, text)"
-        return silver.table(entity).selectExpr(stacked)
+        cells = silver.table(entity).selectExpr(stacked)
+        return cells.groupBy(cells.columns).count()
 
     number = F.col("whole") + F.col("real")
     is_null = number.isNull() | F.isnull("text")
     figures = (
-        union_all(cells(entity) for entity in ENTITIES)
-        .groupBy("place", "whole", "real", "text")
-        .count()
+        union_all(value_counts(entity) for entity in ENTITIES)
         .groupBy("place")
         .agg(
             F.sum("count").alias("row_count"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -14,7 +13,7 @@ from gridlake.plans.incremental import SilverTable
 from gridlake.sources.feeds import stream_feed
 from gridlake.sources.silver import Silver
 from gridlake.storage.scratch import cached, scratch_path
-from gridlake.storage.sharded import ShardedTable
+from gridlake.storage.sharded import Revision, ShardedTable
 
 
 class LiveTable(ABC):
@@ -98,12 +97,10 @@ class LiveTable(ABC):
         """Applied on reading, so that a session that later turns out to be a race loses nothing."""
         return Silver.of(self.spark, self.source).in_races(rows)
 
-    def _recompute(
-        self, touched: DataFrame, derive: Callable[..., DataFrame], *inputs: ShardedTable
-    ) -> None:
-        """Derive the result's rows for the keys `touched` again, from the inputs' rows for them."""
+    def _recompute(self, touched: DataFrame, derive: Revision, state: ShardedTable) -> None:
+        """Derive the result's rows for the keys `touched` again, from the state's rows for them."""
         if self.table.is_new():
-            self.table.overwrite(derive(*(table.read() for table in inputs)))
+            self.table.overwrite(derive(state.read()))
             return
         with cached(touched.distinct()) as scope:
-            self.table.replace(scope, derive(*(table.lookup(scope) for table in inputs)))
+            self.table.replace(scope, derive(state.lookup(scope)))

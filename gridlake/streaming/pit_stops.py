@@ -7,12 +7,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.entities import CAR, LAP, LAPS, PIT_STOPS, Entity
+from gridlake.entities import CAR, LAP, PIT_STOPS
 from gridlake.operators.joins import matching
-from gridlake.operators.union import union_all
 from gridlake.plans import marts
 from gridlake.plans.incremental import SilverTable
-from gridlake.session import concurrently
+from gridlake.sources.laps_and_stops import current_laps_and_stops, lap_and_stop_versions
 from gridlake.sources.silver import Silver
 from gridlake.storage.scratch import cached, staged
 from gridlake.streaming.live import LiveTable
@@ -74,29 +73,17 @@ class LiveOutLaps(LiveTable):
     )
 
     def arrivals(self) -> DataFrame:
-        return union_all(
-            self._valid_records(entity).select(side.table.columns)
-            for entity, side in self._sides.items()
-        )
+        return lap_and_stop_versions(self._valid_records, "is_pit_out_lap")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        def absorb_side(entity: Entity) -> None:
-            self._sides[entity].absorb(batch.where(F.isnotnull(entity.measure)))
-
-        concurrently(self.spark, absorb_side, self._sides)
-        tables = (side.table for side in self._sides.values())
-        self._recompute(batch.select(*CAR), self._matches, *tables)
-
-    @cached_property
-    def _sides(self) -> dict[Entity, SilverTable]:
-        return {
-            PIT_STOPS: self._versions(PIT_STOPS, "pit_duration"),
-            LAPS: self._versions(LAPS, "lap_duration", "is_pit_out_lap"),
-        }
+        records = self._state("records", batch.schema.toDDL())
+        records.fold(batch, lambda versions: current_laps_and_stops(versions, "is_pit_out_lap"))
+        self._recompute(batch.select(*CAR), self._matches, records)
 
     @staticmethod
-    def _matches(stops: DataFrame, laps: DataFrame) -> DataFrame:
-        out_laps = laps.select(
+    def _matches(records: DataFrame) -> DataFrame:
+        stops = records.where("pit_duration IS NOT NULL").select(*LAP, "pit_duration")
+        out_laps = records.where("lap_duration IS NOT NULL").select(
             *CAR,
             F.try_subtract("lap_number", F.lit(1)).alias("lap_number"),
             F.col("lap_duration").alias("out_lap_seconds"),
