@@ -111,6 +111,11 @@ def _convert(options: Namespace) -> DataFrame:
     return bronze.bronze_parquet_layout(build_session(), options.landing, options.target)
 
 
+def _pack(options: Namespace) -> None:
+    """Copy the landed files into one table that serves as a landing folder and is quick to list."""
+    bronze.pack_landing(build_session(), options.landing, options.target)
+
+
 def _export(options: Namespace) -> DataFrame:
     """Write results, standings and circuits as JSON folders, from the feeds or else from silver."""
     source = options.source or _database(options, options.silver_database)
@@ -206,6 +211,7 @@ def _parser() -> ArgumentParser:
     add("gold", _gold)
     add("rebuild", _rebuild, "landing")
     add("convert", _convert, "landing").add_argument("target", help="folder for the Parquet files")
+    add("pack", _pack, "landing").add_argument("target", help="folder for the packed table")
     add("export", _export).add_argument("target", help="folder for the JSON files")
     merge = add("merge", _merge)
     merge.add_argument("table", choices=[*_ENTITY_BY_NAME, gold.DIM_DRIVERS, gold.RACE_RESULTS])

@@ -10,6 +10,15 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark's names for the JSON types other than numbers.
+_JSON_TYPES = {
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "STRING": "string",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 
 def object_array(content: Column, element_type: DataType) -> Column:
     """The elements of `content` if it is exactly one JSON array of objects, otherwise null.
@@ -39,12 +48,8 @@ def text_fields(names: Iterable[str]) -> StructType:
 
 def json_type(variant_type: Column) -> Column:
     """The JSON name of a type as `schema_of_variant` spells it."""
-    name = F.substring_index(variant_type, "<", 1)
-    return (
-        F.when(name == "VOID", "null")
-        .when(name.isin("BOOLEAN", "STRING", "ARRAY", "OBJECT"), F.lower(name))
-        .otherwise("number")
-    )
+    named = (F.when(variant_type.startswith(kind), name) for kind, name in _JSON_TYPES.items())
+    return F.coalesce(*named, F.lit("number"))
 
 
 def record_json(record: Column | str) -> Column:

@@ -16,6 +16,7 @@ _ABRIDGED = rf"^{_DAY}([T ]\d\d:\d\d(:\d\d(\.\d+)?)?{_OFFSET}?)?\z"
 _UTC_OFFSET = "+00:00"
 
 MICROS_PER_SECOND = 1_000_000
+MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 SECONDS_PER_DAY = 86_400
 
 

@@ -149,9 +149,9 @@ def driver_rating_by_month(spark: SparkSession, source: Source) -> DataFrame:
     taken in turn; within a month all drivers are updated in parallel.
     """
     duels = teammate_duels(Silver.of(spark, source), "date_start").where("date_start IS NOT NULL")
-    dated = duels.withColumn("rating_month", F.trunc(utc_day("date_start"), "month"))
-    pairings = staged(_from_both_sides(dated, "rating_month").sortWithinPartitions("rating_month"))
-    months = sorted(pairings.groupBy("rating_month").count().collect())
+    dated = duels.withColumn("first_day", F.unix_date(F.trunc(utc_day("date_start"), "month")))
+    pairings = staged(_from_both_sides(dated, "first_day").sortWithinPartitions("first_day"))
+    months = sorted(pairings.groupBy("first_day").count().collect())
     pairing_count = sum(count for _, count in months)
     pairings = in_few_tasks(pairings, pairing_count)
 
@@ -165,10 +165,10 @@ def driver_rating_by_month(spark: SparkSession, source: Source) -> DataFrame:
     )
     ratings = pairings.select("driver_number").distinct().withColumn("value", F.lit(INITIAL_RATING))
     history = [literal_rows(spark, [], _RATINGS_SCHEMA)]
-    for month, _ in months:
-        played = _with_both_values(pairings.where(F.col("rating_month") == month), ratings)
+    for first_day, _ in months:
+        played = _with_both_values(pairings.where(F.col("first_day") == first_day), ratings)
         ledger = in_few_tasks(union_all([ratings, played]), pairing_count)
         closed = staged(ledger.groupBy("driver_number").agg(*figures))
-        history.append(closed.withColumn("rating_month", F.lit(month)))
+        history.append(closed.withColumn("rating_month", F.date_from_unix_date(F.lit(first_day))))
         ratings = closed.select("driver_number", F.col("rating_after").alias("value"))
     return union_all(history).where("duels IS NOT NULL")

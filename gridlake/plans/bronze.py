@@ -12,7 +12,7 @@ from gridlake.functions.casts import evaluated_once, from_text
 from gridlake.functions.json_text import json_type, object_array, text_fields
 from gridlake.operators.union import union_all
 from gridlake.session import concurrently
-from gridlake.sources.landing import Landing
+from gridlake.sources.landing import PACKED_TABLE, Landing
 from gridlake.sources.parquet_bronze import open_parquet_bronze
 from gridlake.sources.records import (
     described,
@@ -82,16 +82,17 @@ def bronze_schema_drift(spark: SparkSession, landing: str) -> DataFrame:
     per_file = (
         unpacked(files, MapType(StringType(), VariantType()))
         .select("path", F.explode("record").alias("field", "value"))
-        .groupBy("path", "field", F.schema_of_variant("value").alias("variant_type"))
+        .withColumn("variant_type", F.schema_of_variant("value"))
+        .groupBy("path", "field", json_type(F.col("variant_type")).alias("json_type"))
         .count()
     )
     declared = [f"{entity.name}/{name}" for entity in ENTITIES for name in entity.columns]
     return (
         described(per_file)
-        .groupBy("entity", "field", json_type(F.col("variant_type")).alias("json_type"))
+        .groupBy("entity", "field", "json_type")
         .agg(
             F.sum("count").alias("records"),
-            F.count_distinct("path").alias("files"),
+            F.count("*").alias("files"),
             F.min("ingested_at").alias("first_seen"),
             F.max("ingested_at").alias("last_seen"),
         )
@@ -154,8 +155,8 @@ def convert_to_parquet(
     """Rewrite the landed JSON of one season, or all, under `target/ENTITY/season=Y[/round=RR]`.
 
     Every record is kept, typed, with its file and ingest time; values that fit no type are kept as
-    spelled in the map `unfit_values`. A rerun replaces the folders. Records stay in the task that
-    parsed their file, so nothing is shuffled.
+    spelled in the map `unfit_values`. Files in further subfolders join their round. A rerun
+    replaces the folders. Records stay in the task that parsed their file, so none is shuffled.
     """
     area = Landing(spark, landing)
     concurrently(
@@ -165,6 +166,16 @@ def convert_to_parquet(
     )
 
 
+def pack_landing(spark: SparkSession, landing: str, target: str) -> None:
+    """Copy all landed files unchanged into one table, making `target` a packed landing area.
+
+    Later jobs then list a few large files instead of millions of small ones. Rows are stored in
+    path order, so that reading one entity and season skips the others.
+    """
+    files = Landing(spark, landing).files()
+    files.sortWithinPartitions("path").write.parquet(f"{target}/{PACKED_TABLE}")
+
+
 def _levels() -> dict[str, Column]:
     """The partition columns of the Parquet layout, spelled as in the landed file's own path."""
     return {

@@ -9,6 +9,7 @@ Jobs that are given no database publish into a scratch one.
 from __future__ import annotations
 
 from contextlib import ExitStack
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from gridlake.functions.numbers import or_zero
 from gridlake.operators.conform import is_valid, version_order
 from gridlake.operators.latest import latest_per_key
 from gridlake.operators.union import union_all
-from gridlake.session import concurrently
+from gridlake.session import concurrently, together
 from gridlake.settings import DEFAULT_SEASON, require
 from gridlake.sources.landing import Landing
 from gridlake.sources.records import BROKEN_FILE, inspected_records, set_aside
@@ -110,15 +111,28 @@ def load_season(landing: Landing, season: int, into: Database) -> list[LoadCount
     """
     require(season=season)
     with ExitStack() as caches:
+        inspected = [caches.enter_context(cached(rows)) for rows in _inspected(landing, season)]
+        rejects = union_all(map(set_aside, inspected)).hint("rebalance")
+        loads = [partial(_publish_counted, *pair, into) for pair in zip(inspected, ENTITIES)]
+        *counts, _ = together(into.spark, *loads, partial(into.publish, LOAD_QUARANTINE, rejects))
+    return counts
 
-        def load(entity: Entity) -> tuple[LoadCounts, DataFrame]:
-            files = landing.json_files(entity, season)
-            records = caches.enter_context(cached(inspected_records(files, entity)))
-            return _publish_counted(records, entity, into), set_aside(records)
 
-        counts, rejects = zip(*concurrently(into.spark, load, ENTITIES), strict=True)
-        into.publish(LOAD_QUARANTINE, union_all(rejects).hint("rebalance"))
-    return list(counts)
+def season_load_rejects(
+    spark: SparkSession, landing: str, season: int = DEFAULT_SEASON
+) -> DataFrame:
+    """The broken files and invalid records that loading a season would set aside, and why.
+
+    Nothing is written, so a new delivery can be checked before it replaces the silver tables.
+    """
+    return union_all(map(set_aside, _inspected(Landing(spark, landing), season))).drop("record")
+
+
+def _inspected(landing: Landing, season: int) -> list[DataFrame]:
+    def inspect(entity: Entity) -> DataFrame:
+        return inspected_records(landing.json_files(entity, season), entity)
+
+    return concurrently(landing.spark, inspect, ENTITIES)
 
 
 def _publish_counted(records: DataFrame, entity: Entity, into: Database) -> LoadCounts:

@@ -1,8 +1,8 @@
 -- Every landed file with what its path says and whether it can be loaded.
 WITH files AS (
     SELECT path, split_part(path, '/', 1) AS entity,
-           try_cast(regexp_extract(path, '/year=(\d+)/', 1) AS integer) AS season,
-           try_cast(regexp_extract(path, '/round=(\d+)/', 1) AS bigint) AS round_number,
+           try_cast(regexp_extract(path, '/year=(-?\d+)/', 1) AS integer) AS season,
+           try_cast(regexp_extract(path, '/round=(-?\d+)/', 1) AS bigint) AS round_number,
            try_strptime(split_part(split_part(path, '/', -1), '.', 1), '%Y%m%dT%H%M%S')
                AS ingested_at,
            strlen(content) AS size_bytes,

@@ -18,7 +18,7 @@ from gridlake.entities import (
 )
 from gridlake.functions.json_text import record_json
 from gridlake.functions.numbers import or_zero
-from gridlake.functions.times import utc_day
+from gridlake.functions.times import MICROS_PER_HOUR, micros_between, utc_day
 from gridlake.operators.conform import (
     has_key,
     is_valid,
@@ -104,6 +104,35 @@ def _fates(silver: Silver, entity: Entity) -> DataFrame:
     return union_all([arrivals, winners]).withColumn("entity", F.lit(entity.name))
 
 
+def race_feed_delays(spark: SparkSession, source: str | Feeds) -> DataFrame:
+    """For every race and feed, how often it was fetched and how long after the race it first came.
+
+    A feed that never came has zero `ingests`. `hours_to_first` is null then, and for a race without
+    a readable end; it is negative if the feed was fetched before the race was over.
+    """
+    silver = Silver.of(spark, source)
+    records = union_all(
+        silver.records(entity).withColumn("entity", F.lit(entity.name)) for entity in RACE_FEEDS
+    )
+    fetches = (
+        records.select("session_key", "entity", "ingested_at")
+        .distinct()
+        .groupBy("session_key", "entity")
+        .agg(
+            F.count("*").alias("ingests"),
+            F.min("ingested_at").alias("first_ingested_at"),
+            F.max("ingested_at").alias("last_ingested_at"),
+        )
+    )
+    delay = micros_between("date_end", "first_ingested_at") / MICROS_PER_HOUR
+    return (
+        silver.races("date_end")
+        .withColumn("entity", F.explode(F.lit([entity.name for entity in RACE_FEEDS])))
+        .join(fetches, ["session_key", "entity"], "left")
+        .withColumns({"ingests": or_zero("ingests"), "hours_to_first": delay})
+    )
+
+
 def session_year_mismatches(spark: SparkSession, source: str | Feeds) -> DataFrame:
     """Calendar records filed under a season other than their year, and whether it still holds."""
     silver = Silver.of(spark, source)

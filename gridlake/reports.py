@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from gridlake.analytics import circuits, pace, pit_stops, running_order, standings, teams
 from gridlake.learning import anomalies, forecasts, missing_laps, ratings, track_types
-from gridlake.plans import bronze, ingest
+from gridlake.plans import bronze, ingest, silver
 from gridlake.quality import feeds, tables
 
 ON_LANDED_FILES = (
@@ -12,12 +12,14 @@ ON_LANDED_FILES = (
     bronze.bronze_laps_scan,
     bronze.bronze_schema_drift,
     bronze.bronze_type_failures,
+    silver.season_load_rejects,
 )
 
 # These look at rejected or superseded records, which the published silver tables no longer hold.
 ON_FEEDS = (
     feeds.silver_quarantine,
     feeds.ingest_audit,
+    feeds.race_feed_delays,
     feeds.session_year_mismatches,
     feeds.lap_corrections,
     feeds.approx_feed_cardinality,

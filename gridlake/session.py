@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -35,13 +36,18 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run `job` for a handful of items at once, so small tables fill the gaps of large ones.
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run a handful of jobs at once, so that small tables fill the gaps of large ones.
 
     Every job runs to its end; the first failure is raised afterwards.
     """
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in started]
+
+
+def concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run `job` for all `items` `together`."""
+    return together(spark, *(partial(job, item) for item in items))

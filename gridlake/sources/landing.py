@@ -29,7 +29,7 @@ class Landing:
 
     def __init__(self, spark: SparkSession, folder: str):
         require(landing=folder)
-        self._spark = spark
+        self.spark = spark
         self._root = StoragePath(spark, folder)
         if not self._root.exists():
             raise FileNotFoundError(f"the landing folder does not exist: {folder}")
@@ -40,12 +40,12 @@ class Landing:
     def files(self, prefix: str = "") -> DataFrame:
         """Every file under the subfolder `prefix`, strays included. A missing one gives no rows."""
         if self.is_packed:
-            table = self._spark.read.schema(FILE_SCHEMA).parquet(self._table.location)
+            table = self.spark.read.schema(FILE_SCHEMA).parquet(self._table.location)
             return table.where(F.col("path").startswith(prefix)) if prefix else table
         folder = self._root / prefix
         if not folder.exists():
-            return literal_rows(self._spark, [], FILE_SCHEMA)
-        return self._as_files(self._spark.read.text(folder.location, **_WHOLE_FILES))
+            return literal_rows(self.spark, [], FILE_SCHEMA)
+        return self._as_files(self.spark.read.text(folder.location, **_WHOLE_FILES))
 
     def json_files(self, entity: Entity, season: int | None = None) -> DataFrame:
         """An entity's JSON files, of one season or of all. Other folders are not even listed."""

@@ -1,7 +1,7 @@
 -- The records landed for 2025, each `valid` or not, and `kept` if it is its key's current version.
 -- Ties are broken only as far as the columns that the season's results use.
 WITH typed AS (
-    SELECT entity, ingested_at,
+    SELECT entity, path, record_index, ingested_at,
            fields['session_key']::bigint AS session_key,
            fields['meeting_key']::bigint AS meeting_key,
            fields['driver_number']::bigint AS driver_number,

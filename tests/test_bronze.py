@@ -13,7 +13,9 @@ LAP_FILE = "laps/year=2025/round=07/20250408T030000.json"
 
 def test_a_folder_tree_reads_like_its_packed_table(spark, tmp_path, odd_rows, odd_tables):
     tree = write_tree(tmp_path / "our landing+area", odd_files(odd_rows, seed=1))
-    assert_same_rows(Landing(spark, tree).files(), Landing(spark, odd_tables).files())
+    bronze.pack_landing(spark, tree, str(tmp_path / "packed"))
+    for landing in (tree, str(tmp_path / "packed")):
+        assert_same_rows(Landing(spark, landing).files(), Landing(spark, odd_tables).files())
 
 
 def test_only_the_json_files_of_the_season_are_read(spark, tmp_path):

@@ -52,6 +52,7 @@ OTHER_JOBS = (
     bronze.bronze_type_failures,
     bronze.bronze_parquet_layout,
     silver.bronze_to_silver,
+    silver.season_load_rejects,
     silver.silver_sessions,
     silver.silver_drivers,
     silver.silver_laps,
@@ -68,6 +69,7 @@ OTHER_JOBS = (
     adhoc.gold_sql_circuit_results,
     export.race_results_export,
     feeds.silver_quarantine,
+    feeds.race_feed_delays,
     feeds.ingest_audit,
     feeds.session_year_mismatches,
     tables.silver_column_profile,
