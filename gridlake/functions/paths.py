@@ -13,6 +13,9 @@ from gridlake.functions.times import as_utc
 STAMP_FORMAT = "%Y%m%dT%H%M%S"
 _STAMP = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)\z"
 
+# Follows the stamp in the name of a file that holds one record per line rather than one array.
+LINES_MARK = ".lines"
+
 
 def stamp(moment: datetime) -> str:
     """The text with which files landed at `moment` begin."""
@@ -40,6 +43,11 @@ def folder_of(path: Column | str) -> Column:
     return F.regexp_replace(path, "/[^/]*$", "")
 
 
+def holds_lines(path: Column | str) -> Column:
+    """Whether a file is one that the ingest job wrote, with one record per line."""
+    return F.contains(path, F.lit(f"{LINES_MARK}-"))
+
+
 def partition_text(path: Column | str, level: str, pattern: str = "[^/]*") -> Column:
     """The value of the folder `level=value` in a path as it is spelled, null if there is none."""
     return F.nullif(F.regexp_extract(path, f"(?:^|/){level}=({pattern})/", 1), F.lit(""))

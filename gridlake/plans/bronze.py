@@ -63,7 +63,7 @@ def bronze_file_inventory(spark: SparkSession, landing: str) -> DataFrame:
 
 def bronze_scan(spark: SparkSession, landing: str, entity: Entity) -> DataFrame:
     """All of an entity's landed records, typed but not cleaned, each with its file of origin."""
-    files = described(Landing(spark, landing).json_files(entity))
+    files = Landing(spark, landing).json_files(entity)
     origin = "path", "season", "round_number", "ingested_at"
     return typed_records(files, entity).select(*origin, *entity.columns)
 
@@ -188,7 +188,7 @@ def _convert(files: DataFrame, entity: Entity, folder: str) -> None:
     """One write per folder depth in use, shallow ones first, since they contain the deeper ones."""
     levels = _levels()
     present = (F.when(F.isnotnull(level), level) for level in levels)
-    placed = described(files).withColumns(levels).withColumn("depth", F.concat_ws(" ", *present))
+    placed = files.withColumns(levels).withColumn("depth", F.concat_ws(" ", *present))
     fields = list(entity.parsed_columns)
     spellings = F.array(*(F.when(F.isnull(name), F.col("record")[name]) for name in fields))
     by_field = F.map_from_arrays(F.lit(fields), spellings)

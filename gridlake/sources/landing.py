@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from gridlake.entities import Entity
+from gridlake.functions.paths import holds_lines
 from gridlake.settings import require
 from gridlake.sources.feeds import stream_table
 from gridlake.storage.files import StoragePath
-from gridlake.storage.json_folders import LINES_MARK
 from gridlake.storage.literals import literal_rows
 
 FILE_SCHEMA = "path string, content string"
@@ -67,11 +67,9 @@ class Landing:
         """Make paths relative, and present the ingest job's one-record-per-line files as arrays."""
         root = f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{self._root.depth()}}}/"
         relative = F.regexp_replace("_metadata.file_path", root, "")
-        lines = F.replace(F.rtrim("value", F.lit("\n")), F.lit("\n"), F.lit(","))
-        content = F.when(
-            F.col("_metadata.file_name").contains(f"{LINES_MARK}-"),
-            F.concat(F.lit("["), lines, F.lit("]")),
-        ).otherwise(F.col("value"))
+        lines = F.replace(F.btrim("value", F.lit("\n")), F.lit("\n"), F.lit(","))
+        as_array = F.concat(F.lit("["), lines, F.lit("]"))
+        content = F.when(holds_lines("_metadata.file_name"), as_array).otherwise(F.col("value"))
         # In a URI a plus sign stands for itself, whereas `url_decode` takes it for a blank.
         path = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
         return texts.select(path.alias("path"), content.alias("content"))

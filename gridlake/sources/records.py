@@ -66,8 +66,9 @@ def text_records(files: DataFrame, fields: Iterable[str]) -> DataFrame:
 
 
 def typed_records(files: DataFrame, entity: Entity, fields: Iterable[str] = ()) -> DataFrame:
-    """Like `text_records`, with the fields (default: all) also as columns of their silver types."""
-    return typed(text_records(files, fields or entity.columns).select("*", "record.*"), entity)
+    """Like `text_records` of `described` files, with the fields (default: all) also typed."""
+    elements = _typed_elements(files, entity, list(fields or entity.columns))
+    return elements.where("record_index IS NOT NULL").drop("broken")
 
 
 def inspected_records(files: DataFrame, entity: Entity) -> DataFrame:
@@ -76,18 +77,28 @@ def inspected_records(files: DataFrame, entity: Entity) -> DataFrame:
     `reason` is null for valid records and empty files. Rejected records keep their values as they
     were spelled, as JSON in `record`.
     """
-    elements = unpacked(described(files), text_fields(entity.columns))
     verdict = F.when(F.col("broken"), BROKEN_FILE).when(
         F.isnotnull("record_index"), rejection_reason(entity)
     )
     return (
-        typed(elements.select("*", "record.*"), entity)
+        _typed_elements(files, entity, list(entity.columns))
         .withColumn("reason", verdict)
         .withColumn("record", F.when(F.isnotnull("reason"), record_json("record")))
         .drop("season", "round_number", "broken")
     )
 
 
+def _typed_elements(files: DataFrame, entity: Entity, fields: list[str]) -> DataFrame:
+    """The ingest job lands all versions of a record in one file, so there each has its own time."""
+    own_time = F.when(paths.holds_lines("path"), F.col("record.ingested_at").try_cast("timestamp"))
+    return (
+        unpacked(described(files), text_fields([*fields, "ingested_at"]))
+        .withColumn("ingested_at", F.coalesce(own_time, "ingested_at"))
+        .select("*", *(f"record.{name}" for name in fields))
+        .transform(typed, entity)
+    )
+
+
 def set_aside(inspected: DataFrame) -> DataFrame:
     """The broken files and rejected records among `inspected_records`, with their origin."""
     rejected = inspected.where("reason IS NOT NULL")

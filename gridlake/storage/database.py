@@ -94,8 +94,11 @@ class Database:
         """A table's name in SQL. One that an earlier session wrote is registered first."""
         qualified = f"{self.name}.{table}"
         if self.warehouse and not self.spark.catalog.tableExists(qualified):
+            path = f"{self._folder}/{table}"
+            if not StoragePath(self.spark, path).exists():
+                raise FileNotFoundError(f"{qualified} has not been published to {self.warehouse}")
             self._create()
-            self.spark.catalog.createTable(qualified, f"{self._folder}/{table}", self.format)
+            self.spark.catalog.createTable(qualified, path, self.format)
         return qualified
 
     def register_tables(self) -> None:

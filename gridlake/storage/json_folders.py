@@ -10,13 +10,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from gridlake.functions.paths import stamp
+from gridlake.functions.paths import LINES_MARK, stamp
 from gridlake.operators.partitioning import group_limit, shuffle_partitions
 from gridlake.storage.files import NO_CHECKSUM_FILES, UNMARKED
 
-# Tells the landing reader that a file holds one record per line rather than one array.
-LINES_MARK = ".lines"
-
 # Landed files are read whole, so even the largest race must come in files of modest size.
 RECORDS_PER_FILE = 20_000
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from gridlake.entities import ENTITIES, LAPS
 from gridlake.functions.paths import stamp
 from gridlake.plans import ingest
-from gridlake.plans.ingest import SeasonIngest, finished_races
+from gridlake.plans.ingest import SeasonIngest, finished_races, season_ingest
+from gridlake.plans.season import season_results_via_parquet
 from gridlake.plans.silver import load_season
 from gridlake.settings import MissingSetting
 from gridlake.sources.feeds import open_feeds, session_feeds
@@ -18,7 +19,7 @@ from gridlake.sources.silver import Silver
 from gridlake.storage.database import Database
 from gridlake.storage.json_folders import append_version
 from tests.compare import assert_same_rows, values
-from tests.samples import entry, iso, lap, place, session, write_feeds
+from tests.samples import JUNE, entry, iso, lap, place, session, write_feeds
 
 
 @pytest.fixture
@@ -84,6 +85,17 @@ def test_a_rerun_adds_files_and_silver_reads_them_back_exactly(spark, source, la
         assert_same_rows(database.table(entity.name), Silver.of(spark, source).table(entity))
 
 
+def test_a_correction_still_wins_when_it_lands_together_with_the_original(spark, tmp_path, landing):
+    versions = [lap(1, 44, 1, 80.0), lap(1, 44, 1, 90.0, ingested_at=JUNE)]
+    feeds = {"sessions": [session(1)], "laps": versions, "positions": [place(1, 44, 1)]}
+    season_ingest(spark, write_feeds(tmp_path / "feeds", **feeds), str(landing))
+    database = Database.scratch(spark, "silver")
+    load_season(Landing(spark, str(landing)), 2025, database)
+    assert values(database.table("laps"), "lap_duration") == [(90.0,)]
+    results = season_results_via_parquet(spark, str(landing))
+    assert values(results, "fastest_lap_seconds") == [(90.0,)]
+
+
 def test_the_landing_location_is_required(spark, source, tmp_path):
     with pytest.raises(MissingSetting, match="landing"):
         SeasonIngest(spark, source, "")

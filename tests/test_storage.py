@@ -30,6 +30,12 @@ def test_tables_in_a_warehouse_outlive_the_catalog(spark, tmp_path):
     assert (tmp_path / "our warehouse/kept_in_a_folder.db/numbers").is_dir()
 
 
+def test_reading_an_unpublished_table_fails_clearly_and_creates_nothing(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="unused.laps has not been published"):
+        Database(spark, "unused", str(tmp_path)).table("laps")
+    assert not any(tmp_path.iterdir())
+
+
 @pytest.mark.parametrize("name", ["", "two words", "a;b"])
 def test_bad_database_names_are_refused(spark, name):
     with pytest.raises(ValueError):
