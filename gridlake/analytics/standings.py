@@ -91,7 +91,7 @@ def standings_by_race_day(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("races"), *finish_tallies(), places)
     )
     year = Window.partitionBy("year")
-    days = (
+    days = staged(
         daily.select("year", "race_day")
         .distinct()
         .withColumn("day", F.row_number().over(year.orderBy("race_day")))

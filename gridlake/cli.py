@@ -49,6 +49,7 @@ _SETTINGS = (
     ("silver-database", SILVER_DATABASE, "database of the cleaned tables"),
     ("gold-database", GOLD_DATABASE, "database of the analytical tables"),
     ("table-format", "parquet", "format of the published tables"),
+    ("buckets", 0, "number of buckets by car in the published tables, 0 for none"),
 )
 
 
@@ -74,7 +75,7 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 
 
 def _database(options: Namespace, name: str) -> Database:
-    return Database(build_session(), name, options.warehouse, options.table_format)
+    return Database(build_session(), name, options.warehouse, options.table_format, options.buckets)
 
 
 def _databases(options: Namespace) -> tuple[Database, Database]:

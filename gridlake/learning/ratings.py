@@ -145,7 +145,7 @@ def driver_pace_factors(spark: SparkSession, source: Source, tolerance: float =
 def driver_rating_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """An Elo rating from teammate duels, for every driver and UTC month in which they have one.
 
-    All duels of a month are judged by the ratings at its start. Months depend on each other and are
+    All duels of a month are scored by the ratings at its start. Months depend on each other and are
     taken in turn; within a month all drivers are updated in parallel.
     """
     duels = teammate_duels(Silver.of(spark, source), "date_start").where("date_start IS NOT NULL")

@@ -57,7 +57,7 @@ def _lowest_within_chunks(edges: DataFrame, odd_factor: int) -> DataFrame:
     batches_per_chunk = max(1, group_limit(edges) // batch_rows) if batch_rows > 0 else 1
 
     # A nested function is sent to the workers whole, so they need not have this package.
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, batches_per_chunk)):
             ids = np.concatenate([ends.to_numpy() for ends in pa.Table.from_batches(chunk).columns])
             drawn = ids * odd_factor
@@ -72,4 +72,4 @@ def _lowest_within_chunks(edges: DataFrame, odd_factor: int) -> DataFrame:
             nodes = ids[first]
             yield pa.record_batch({"node": nodes, "root": nodes[root], "ticket": tickets[root]})
 
-    return edges.mapInArrow(contract, "node bigint, root bigint, ticket bigint")
+    return edges.mapInArrow(merge_chunks, "node bigint, root bigint, ticket bigint")

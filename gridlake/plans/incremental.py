@@ -2,8 +2,7 @@
 
 After any sequence of batches, in any order, a table equals a rebuild from all of them. Merging a
 batch a second time changes nothing, so a failed merge is simply run again. The DataFrame that a
-merge returns compares the table with its previous state. It costs nothing unless it is read, and
-is valid until the next merge.
+merge returns compares the table with its previous state, and is valid until the next merge.
 """
 
 from __future__ import annotations
@@ -50,15 +49,21 @@ class SilverTable:
         """The silver rows."""
         return self.table.read().drop("ingested_at")
 
-    def absorb(self, records: DataFrame) -> None:
-        """Take in typed, valid records, keeping each only if it beats the stored version."""
-        self.table.fold(records, lambda rows: latest_per_key(rows, self._entity.key, self._order))
+    def absorb(self, records: DataFrame) -> KeyList | None:
+        """Fold in typed, valid records, keeping each only if it beats the stored version."""
+        key = self._entity.key
+        return self.table.fold(records, lambda rows: latest_per_key(rows, key, self._order))
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Add a raw batch's late records and corrections; return all rows with their `action`."""
         before = self.read()
-        self.absorb(valid(typed(batch, self._entity), self._entity))
-        return _compared(self.read(), before, self._entity.key).drop("previous")
+        touched = self.absorb(valid(typed(batch, self._entity), self._entity))
+        after = self.read()
+        if touched is None:
+            return after.withColumn("action", F.lit("inserted"))
+        changes = _compared(touched.keep(after), touched.keep(before), self._entity.key)
+        others = touched.drop(after).withColumn("action", F.lit("unchanged"))
+        return changes.drop("previous").unionByName(others)
 
 
 class DriverTable:

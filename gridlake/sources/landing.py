@@ -1,7 +1,8 @@
 """The landing area, read in place as rows of `path` and `content`.
 
 It is either a folder tree `ENTITY/year=YYYY[/round=RR]/STAMP.json` or, since millions of small
-files are slow to list, the same files packed into a Parquet table with those two columns.
+files are slow to list, the same files packed into a Parquet table with those two columns. In a
+tree, Spark does not see files without any content or whose name begins with '.' or '_'.
 """
 
 from __future__ import annotations

@@ -22,7 +22,7 @@ WITH typed AS (
            fields['team_name'] AS team_name
     FROM landed_rows
     WHERE starts_with(path, entity || '/year=2025/')),
-judged AS (
+validated AS (
     SELECT *, coalesce(session_key IS NOT NULL AND CASE entity
                WHEN 'sessions' THEN true
                WHEN 'drivers' THEN driver_number IS NOT NULL
@@ -37,4 +37,4 @@ SELECT *, valid AND row_number() OVER (
            ORDER BY ingested_at DESC, if(entity = 'positions', measure, 0), meeting_key, measure,
                     session_name, session_type, circuit_key, circuit_short_name, country_name,
                     location, year, date_start, name_acronym, full_name, team_name) = 1 AS kept
-FROM judged
+FROM validated

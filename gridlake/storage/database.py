@@ -11,6 +11,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gridlake.entities import CAR
 from gridlake.settings import require
 from gridlake.storage.files import StoragePath
 from gridlake.storage.scratch import scratch_path
@@ -37,12 +38,16 @@ class Database:
             choose. With it, a later session finds the tables even without a lasting catalog.
         format: any table format the cluster has. With a transactional one, readers keep seeing
             the old table while it is being replaced.
+        buckets: if given, tables with rows per car are stored in this many buckets by car, and
+            can then be joined and grouped by car without a shuffle. The catalog must outlast the
+            session for later ones to benefit, and the format must support bucketing.
     """
 
     spark: SparkSession
     name: str
     warehouse: str | None = None
     format: str = "parquet"
+    buckets: int = 0
 
     def __post_init__(self) -> None:
         require(database=self.name)
@@ -67,6 +72,9 @@ class Database:
         The row count and the sum of `control` are measured during the write, and the count logged.
         """
         self._create()
+        is_bucketed = self.buckets and set(CAR) <= set(rows.columns)
+        if is_bucketed:
+            rows = rows.repartition(self.buckets, *CAR)
         measured = Observation()
         observed = rows.observe(
             measured,
@@ -74,6 +82,8 @@ class Database:
             F.sum(F.lit(0) if control is None else control).alias("control_total"),
         )
         writer = observed.write.format(self.format).mode("overwrite")
+        if is_bucketed:
+            writer = writer.bucketBy(self.buckets, *CAR)
         if self.warehouse:
             writer = writer.option("path", f"{self._folder}/{table}")
         writer.option("overwriteSchema", "true").saveAsTable(f"{self.name}.{table}")

@@ -9,13 +9,16 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.operators.joins import matching
+from gridlake.operators.joins import KeyList, matching
 from gridlake.operators.partitioning import shuffle_partitions
 from gridlake.storage.files import UNMARKED, StoragePath
 from gridlake.storage.literals import literal_rows
 
 SHARDS_SETTING = "spark.gridlake.shards"
 
+# Shards are dealt to the writing tasks in pieces. Dealt whole, several would fall to one task.
+_PIECES_PER_SHARD = 4
+
 Revision = Callable[[DataFrame], DataFrame]
 
 
@@ -85,10 +88,24 @@ class ShardedTable:
         added = rows.select(self.columns)
         self.revise(scope, lambda stored: matching(stored, scope, "left_anti").unionByName(added))
 
-    def fold(self, rows: DataFrame, combine: Revision) -> None:
-        """Add `rows` and reduce them together with the stored ones by `combine`."""
+    def fold(self, rows: DataFrame, combine: Revision) -> KeyList | None:
+        """Add `rows` and reduce them by `combine`, together with the stored rows they may affect.
+
+        Those are the rows with the same values in the sharding column, which must not be null. The
+        others are spared the sorting. Returns these values, or None if the table was new.
+        """
         added = rows.select(self.columns)
-        self.revise(added, lambda stored: combine(stored.unionByName(added)))
+        if self.is_new():
+            self.overwrite(combine(added))
+            return None
+        touched = KeyList(added.select(self._shard_by))
+
+        def revision(stored: DataFrame) -> DataFrame:
+            combined = combine(touched.keep(stored).unionByName(added))
+            return touched.drop(stored).unionByName(combined.select(self.columns))
+
+        self.revise(touched.keys, revision)
+        return touched
 
     def _last_commit(self) -> _Commit:
         while (self._commits / f"{self._commit_count + 1}.json").exists():
@@ -116,10 +133,12 @@ class ShardedTable:
     def _write(self, rows: DataFrame, commit: _Commit, replaced: Iterable[int]) -> None:
         first_slot = self._shard(commit) * 2
         free_slot = first_slot + first_slot.isin(commit.slots).cast("int")
+        piece = F.pmod(F.xxhash64(self._shard_by), commit.shards * _PIECES_PER_SHARD)
         written = Observation()
         (
-            rows.select(*self.columns, free_slot.alias("slot"))
-            .hint("rebalance", "slot")
+            rows.select(*self.columns, free_slot.alias("slot"), piece.alias("piece"))
+            .hint("rebalance", "piece")
+            .drop("piece")
             .observe(written, F.collect_set("slot").alias("slots"))
             .write.partitionBy("slot")
             .options(partitionOverwriteMode="dynamic", **UNMARKED)

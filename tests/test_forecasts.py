@@ -1,4 +1,4 @@
-"""Forecasts and repairs, judged on laps and races that they have not seen."""
+"""Forecasts and repairs, scored on laps and races that they have not seen."""
 
 from __future__ import annotations
 

@@ -8,11 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlake.analytics import pace, running_order
+from gridlake.definitions import definition
 from gridlake.entities import LAPS
 from gridlake.operators.partitioning import GROUP_ROWS_SETTING
 from gridlake.plans import marts
+from gridlake.plans.silver import publish_silver
 from gridlake.sources.feeds import open_feeds, session_feeds
 from gridlake.sources.silver import Silver
+from gridlake.storage.database import Database
+from tests.compare import assert_same_rows, evaluate
 from tests.samples import iso, lap, place, session, write_feeds
 
 
@@ -44,6 +48,19 @@ def test_cleaning_and_analysis_share_one_shuffle(spark, small_tables, plan_of):
     assert plan_of(pace.ideal_laps(spark, small_tables)).count("Exchange") == 1
 
 
+def test_bucketed_silver_is_joined_and_grouped_by_car_without_a_shuffle(spark, odd_tables, plan_of):
+    database = Database(spark, "bucketed", buckets=3)
+    publish_silver(odd_tables, database)
+    reports = {
+        "fct_race_results": marts.race_results(Silver.of(spark, database)),
+        "ideal_laps": pace.ideal_laps(spark, database),
+        "places_gained": running_order.places_gained(spark, database),
+    }
+    for name, report in reports.items():
+        assert "hashpartitioning(session_key" not in plan_of(report)
+        assert_same_rows(report, evaluate(definition(name), odd_tables))
+
+
 def test_masses_of_copies_shrink_before_they_are_shuffled(spark, tmp_path, configure, plan_of):
     configure({GROUP_ROWS_SETTING: 100})
     laps = Silver.of(spark, write_feeds(tmp_path, laps=[lap(1, 44, 1, 90.0)] * 500)).table(LAPS)
