@@ -16,8 +16,8 @@ from gridlake.storage.literals import literal_rows
 
 SHARDS_SETTING = "spark.gridlake.shards"
 
-# Shards are dealt to the writing tasks in pieces. Dealt whole, several would fall to one task.
-_PIECES_PER_SHARD = 4
+# Shards differ in size, so they are dealt to the writing tasks in pieces. Spark splits huge pieces.
+_PIECES_PER_SHARD = 8
 
 Revision = Callable[[DataFrame], DataFrame]
 
@@ -133,11 +133,11 @@ class ShardedTable:
     def _write(self, rows: DataFrame, commit: _Commit, replaced: Iterable[int]) -> None:
         first_slot = self._shard(commit) * 2
         free_slot = first_slot + first_slot.isin(commit.slots).cast("int")
-        piece = F.pmod(F.xxhash64(self._shard_by), commit.shards * _PIECES_PER_SHARD)
+        piece = F.pmod(F.xxhash64(*self.columns), _PIECES_PER_SHARD)
         written = Observation()
         (
             rows.select(*self.columns, free_slot.alias("slot"), piece.alias("piece"))
-            .hint("rebalance", "piece")
+            .hint("rebalance", "slot", "piece")
             .drop("piece")
             .observe(written, F.collect_set("slot").alias("slots"))
             .write.partitionBy("slot")
