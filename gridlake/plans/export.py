@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from gridlake.entities import SESSIONS
 from gridlake.functions.paths import folder_name, round_label
 from gridlake.operators.union import union_all
 from gridlake.plans import marts
-from gridlake.session import concurrently
+from gridlake.session import concurrently, together
 from gridlake.sources.silver import Silver, Source
 from gridlake.storage.json_folders import replace_folders
 from gridlake.storage.scratch import scratch_path, staged
@@ -22,39 +24,51 @@ def race_results_export(
     """Export three data sets under `target` and return the number of records per folder.
 
     Race results go to `race_results/year=Y/round=RR`, standings to `driver_standings/year=Y`, and
-    each circuit to `circuits/year=Y` for every year in which it has a session. As usual in this
-    layout, the year is in the folder's name rather than in each record. Sessions without a year
-    are not exported. A rerun replaces the folders.
+    each circuit to `circuits/year=Y` for every year in which it has a session. Sessions without a
+    year are not exported. A rerun replaces the folders.
     """
     target = target or scratch_path(spark, "export")
     silver = Silver.of(spark, source)
-    calendar = silver.table(SESSIONS, "circuit_key", "year").where("year IS NOT NULL")
+    calendar = silver.table(SESSIONS, "circuit_key", "year")
     circuit_years = calendar.select("circuit_key", "year").distinct()
     results, circuits = concurrently(
         spark,
-        staged,
+        lambda rows: staged(rows.where("year IS NOT NULL")),
         [
-            silver.in_races(marts.race_results(silver), "year").where("year IS NOT NULL"),
+            silver.in_races(marts.race_results(silver), "year"),
             marts.circuit_dimension(silver).join(circuit_years, "circuit_key"),
         ],
     )
-    result_count = results.count()
-    data_sets = {
-        "race_results": (results.withColumn("round", round_label("meeting_key")), result_count),
-        "driver_standings": (driver_table(results, result_count), result_count),
-        "circuits": (circuits, circuits.count()),
-    }
-
-    def export(name: str) -> DataFrame:
-        rows, bound = data_sets[name]
-        levels = [level for level in ("year", "round") if level in rows.columns]
-        replace_folders(rows, f"{target}/{name}", levels, bound)
-        return rows.select(F.lit(name).alias("entity"), *levels)
-
-    exported = union_all(concurrently(spark, export, data_sets))
+    by_round = results.withColumn("round", round_label("meeting_key"))
+    exported = together(
+        spark,
+        partial(_export, by_round, target, "race_results", "year", "round"),
+        partial(_export, circuits, target, "circuits", "year"),
+        partial(_export_standings, results, target, "driver_standings"),
+    )
     return (
-        exported.groupBy("entity", "year", "round")
+        union_all(exported)
+        .groupBy("entity", "year", "round")
         .agg(F.count("*").alias("records"))
         .withColumn("folder", folder_name("entity", year="year", round="round"))
         .select("folder", "entity", "year", "records")
     )
+
+
+def _export(rows: DataFrame, target: str, name: str, *levels: str) -> DataFrame:
+    """Write a data set, and return the `entity` and folder `levels` of each record."""
+    replace_folders(rows, f"{target}/{name}", levels, rows.count())
+    return rows.select(F.lit(name).alias("entity"), *levels)
+
+
+def _export_standings(results: DataFrame, target: str, name: str) -> DataFrame:
+    """Each year is written on its own: a partitioned write would take `year` out of the records."""
+    results_per_year = dict(results.groupBy("year").count().collect())
+    standings = staged(driver_table(results, max(results_per_year.values(), default=0)))
+
+    def write(year: int) -> None:
+        rows = standings.where(F.col("year") == year)
+        replace_folders(rows, f"{target}/{name}/year={year}", [], results_per_year[year])
+
+    concurrently(results.sparkSession, write, results_per_year)
+    return standings.select(F.lit(name).alias("entity"), "year")

@@ -104,6 +104,7 @@ def test_an_export_can_be_repeated(spark, source, tmp_path):
     )
     results = written["race_results/year=2025/round=07"]
     assert any("Ébène" in line for line in results) and len(json.loads(results[0])) == 17
+    assert {json.loads(line)["year"] for line in written["driver_standings/year=2025"]} == {2025}
 
 
 def land(folder, stamp, feeds):
