@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.analytics.standings import team_results
-from gridlake.entities import CAR, DRIVERS, SESSIONS
+from gridlake.entities import DRIVERS, SESSIONS
 from gridlake.functions.numbers import or_zero
 from gridlake.operators.components import connected_components
-from gridlake.operators.joins import enriched
+from gridlake.operators.joins import enriched, matching
 from gridlake.operators.latest import latest_per_key
 from gridlake.operators.ordered import before, running, through
 from gridlake.operators.pairs import paired
@@ -120,19 +120,23 @@ def teammate_networks(spark: SparkSession, source: Source) -> DataFrame:
 def _teammate_counts(members: DataFrame) -> DataFrame:
     """Count distinct teammates without listing anybody's largest line-up.
 
-    That line-up is counted by its size, so a placeholder team shared by a huge field costs one row
-    per member. Only teammates from the other line-ups are listed, and checked against it.
+    That line-up is counted by its size. Of the others, only the members that it lacks are listed,
+    and they are found once per two line-ups. A placeholder team shared by a huge field therefore
+    costs one row per entry, however many sessions it appears in.
     """
     largest = latest_per_key(members, ["driver_number"], [F.desc("size"), *LINE_UP])
+    own = ["own_session", "own_team"]
     mates = members.select(*LINE_UP, F.col("driver_number").alias("mate"))
-    others = (
-        members.join(largest, list(CAR), "left_anti")
-        .join(mates, LINE_UP)
-        .select("driver_number", "mate")
-        .distinct()
-        .join(largest, "driver_number")
-        .join(mates, [*LINE_UP, "mate"], "left_anti")
+    visits = (
+        largest.select("driver_number", *LINE_UP)
+        .toDF("driver_number", *own)
+        .join(members, "driver_number")
+        .where("session_key != own_session")
     )
+    hosts = matching(visits.select(*own, *LINE_UP).distinct(), mates, "inner", LINE_UP)
+    strangers = hosts.join(mates.toDF(*own, "mate"), [*own, "mate"], "left_anti")
+    met = matching(visits, strangers, "inner", [*own, *LINE_UP])
+    others = met.select("driver_number", "mate").distinct()
     in_largest = largest.select("driver_number", (F.col("size") - 1).alias("mates"))
     counted = in_largest.union(others.select("driver_number", F.lit(1)))
     return counted.groupBy("driver_number").agg(F.sum("mates").alias("mates"))

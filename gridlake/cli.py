@@ -24,7 +24,7 @@ from gridlake.settings import (
     MissingSetting,
     require,
 )
-from gridlake.sources.feeds import open_feeds
+from gridlake.sources.feeds import open_feeds, session_feeds
 from gridlake.storage.database import Database
 from gridlake.streaming import laps, pit_stops, positions
 
@@ -158,8 +158,10 @@ def _report(options: Namespace) -> DataFrame:
     report = REPORTS[options.name]
     database = _database(options, options.silver_database)
     source = options.source or database
-    if report in ON_FEEDS:
+    if report in ON_FEEDS or options.session:
         require(source=options.source)
+    if options.session:
+        source = session_feeds(open_feeds(database.spark, source), *options.session)
     if report in ON_LANDED_FILES:
         require(landing=options.landing)
         source = options.landing
@@ -223,6 +225,8 @@ def _parser() -> ArgumentParser:
     follow.add_argument("folder", help="folder of the table and its checkpoint")
     follow.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
     add("sql", _sql).add_argument("statement")
-    add("report", _report).add_argument("name", choices=REPORTS, metavar="NAME")
+    report = add("report", _report)
+    report.add_argument("name", choices=REPORTS, metavar="NAME")
+    report.add_argument("--session", type=int, nargs="+", help="read only these sessions' feeds")
     add("reports", _reports)
     return parser

@@ -30,6 +30,9 @@ RATING_SCALE = 400
 # Every driver is credited this many wins, and as many losses, against an opponent of strength 1.
 PRIOR_WINS = 2
 
+# Beyond odds of about 400 to 1 the prior is all but flat, and it is the duels that hold a driver.
+_LEAST_CURVATURE = 0.01
+
 # A car needs this many laps in a race for its median to say something about its pace.
 MIN_LAPS_FOR_PACE = 5
 
@@ -70,7 +73,8 @@ def driver_strength(spark: SparkSession, source: Source, tolerance: float = 0.00
 
     The step is Newman's (JMLR 24, 2023) on the logarithms, halved so that teammates who are updated
     at once do not overshoot each other. The likelihood curves at least as much as its prior does,
-    so the gradient over the prior's curvature bounds the remaining error.
+    so the gradient over the prior's curvature bounds the remaining error. For the extreme strengths
+    that huge line-ups produce this bound could never be met, and is relaxed to an estimate.
     """
     decided = teammate_duels(Silver.of(spark, source)).where("gap != 0")
     pairings = _for_many_passes(_from_both_sides(decided))
@@ -89,7 +93,7 @@ def driver_strength(spark: SparkSession, source: Source, tolerance: float = 0.00
     curvature = 2 * PRIOR_WINS * beats_prior * (1 - beats_prior)
     update = {
         "proposal": value + F.log(F.try_divide(upward, downward)) / 2,
-        "error": F.coalesce(F.try_divide(F.abs(upward - downward), curvature), F.lit(float("inf"))),
+        "error": F.abs(upward - downward) / F.greatest(curvature, F.lit(_LEAST_CURVATURE)),
     }
 
     def step(state: DataFrame) -> DataFrame:

@@ -59,12 +59,12 @@ class LiveTable(ABC):
         return self.table.read()
 
     def start(self, **trigger: object) -> StreamingQuery:
-        """Start following the source, with a trigger such as `processingTime='1 minute'`."""
+        """Start following the source, by default with a batch every minute."""
         return (
             self.arrivals()
             .writeStream.foreachBatch(self.absorb)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
+            .trigger(**(trigger or {"processingTime": "1 minute"}))
             .start()
         )
 

@@ -42,6 +42,12 @@ def test_merging_and_following(source, tmp_path, capsys):
     assert "90.5" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("key, is_shown", [("1", True), ("2", False)])
+def test_a_report_can_be_limited_to_some_sessions(source, capsys, key, is_shown):
+    main(["report", "ideal_laps", "--source", source, "--session", key])
+    assert ("90.5" in capsys.readouterr().out) == is_shown
+
+
 def test_a_missing_setting_is_named(capsys):
     with pytest.raises(SystemExit):
         main(["rebuild"])

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from gridlake.analytics import pace, running_order
+from gridlake.analytics import pace, running_order, teams
 from gridlake.definitions import definition
 from gridlake.entities import LAPS
 from gridlake.operators.partitioning import GROUP_ROWS_SETTING
@@ -16,8 +16,8 @@ from gridlake.plans.silver import publish_silver
 from gridlake.sources.feeds import open_feeds, session_feeds
 from gridlake.sources.silver import Silver
 from gridlake.storage.database import Database
-from tests.compare import assert_same_rows, evaluate
-from tests.samples import iso, lap, place, session, write_feeds
+from tests.compare import assert_same_rows, evaluate, values
+from tests.samples import entry, iso, lap, place, session, write_feeds
 
 
 @pytest.fixture
@@ -61,6 +61,18 @@ def test_bucketed_silver_is_joined_and_grouped_by_car_without_a_shuffle(spark, o
         assert_same_rows(report, evaluate(definition(name), odd_tables))
 
 
+def test_a_huge_team_in_several_sessions_is_counted_without_its_pairs(spark, tmp_path):
+    field = range(50_000)
+    entries = [entry(key, number, team_name="TBA") for key in (1, 2) for number in field]
+    stand_in = [entry(3, number, team_name="Aurum") for number in (-1, 0)]
+    networks = teams.teammate_networks(spark, write_feeds(tmp_path, drivers=entries + stand_in))
+    assert values(networks.groupBy("network_id", "teammates").count()) == [
+        (-1, 1, 1),
+        (-1, 49_999, 49_999),
+        (-1, 50_000, 1),
+    ]
+
+
 def test_masses_of_copies_shrink_before_they_are_shuffled(spark, tmp_path, configure, plan_of):
     configure({GROUP_ROWS_SETTING: 100})
     laps = Silver.of(spark, write_feeds(tmp_path, laps=[lap(1, 44, 1, 90.0)] * 500)).table(LAPS)

@@ -27,9 +27,13 @@ def assert_maximum_likelihood(spark, tables):
     beaten = np.zeros((len(drivers), len(drivers)))
     np.add.at(beaten, (winners, losers), 1)
     met, wins, strength = beaten + beaten.T, beaten.sum(1), np.ones(len(drivers))
-    for _ in range(20_000):
-        exposure = (met / np.add.outer(strength, strength)).sum(1)
-        strength = (wins + 2) / (4 / (strength + 1) + exposure)
+    for _ in range(40):
+        chance = strength[:, None] / np.add.outer(strength, strength)
+        gradient = wins + 2 - 4 * strength / (strength + 1) - (met * chance).sum(1)
+        coupling = met * chance * chance.T
+        hessian = np.diag(coupling.sum(1) + 4 * strength / (strength + 1) ** 2) - coupling
+        strength *= np.exp(np.linalg.solve(hessian, gradient))
+    assert abs(gradient).max() < 1e-9
     found = values(driver_strength(spark, tables))
     assert [row[:3] for row in found] == list(zip(drivers, met.sum(1), wins))
     assert [row[3] for row in found] == pytest.approx(strength, rel=0.01)
@@ -50,6 +54,16 @@ def test_strengths_along_a_chain_of_one_sided_duels(spark, tmp_path):
     assert_maximum_likelihood(spark, tables)
 
 
+def test_strengths_in_a_huge_placeholder_team(spark, tmp_path):
+    tables = write_feeds(
+        tmp_path,
+        sessions=[session(1)],
+        drivers=[entry(1, number, team_name="TBA") for number in range(200)],
+        positions=[place(1, number, number + 1) for number in range(200)],
+    )
+    assert_maximum_likelihood(spark, tables)
+
+
 def test_pace_factors_solve_the_ridge_regression(spark, tables):
     cars = ask(
         "SELECT session_key, driver_number, ln(median(lap_duration)) AS pace FROM race_laps"
