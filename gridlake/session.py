@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -42,7 +43,9 @@ def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     Every job runs to its end; the first failure is raised afterwards.
     """
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
     return [future.result() for future in started]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -80,3 +82,12 @@ class StoragePath:
         folder = self.new_folder(label)
         self._system.deleteOnExit(folder._path)
         return folder
+
+    @contextmanager
+    def passing_folder(self, label: str) -> Iterator[StoragePath]:
+        """Like `new_folder`, but the new folder is deleted when the block ends."""
+        folder = self.new_folder(label)
+        try:
+            yield folder
+        finally:
+            self._system.delete(folder._path, True)

@@ -1,15 +1,17 @@
 """Intermediate results that outlive any executor.
 
 They are kept under the shared folder named by `spark.checkpoint.dir`, in a subfolder that is
-deleted when the application ends. Only a local session may leave that setting out.
+deleted when the application ends, or sooner with `passing_stages`. Only a local session may leave
+that setting out.
 """
 
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
+from contextvars import ContextVar
+from functools import cache, partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,8 @@ from gridlake.storage.files import UNMARKED, StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_passing_folder: ContextVar[StoragePath | None] = ContextVar("passing_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can read and write."""
@@ -51,10 +55,32 @@ def staged(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table lets each later step read only its columns, and tells the optimizer
     its true size. Spark broadcasts it only if that size is under the broadcast threshold.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
+    return _staged_in(_stage_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def passing_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete whatever a block has `staged` as soon as the block ends.
+
+    The block is given a function that stages rows for longer: as if it were called outside.
+    """
+    outer = _stage_folder(spark)
+    with outer.passing_folder("passing") as folder:
+        token = _passing_folder.set(folder)
+        try:
+            yield partial(_staged_in, outer)
+        finally:
+            _passing_folder.reset(token)
+
+
+def _stage_folder(spark: SparkSession) -> StoragePath:
+    return _passing_folder.get() or _session_folder(spark, shared_folder(spark))
+
+
+def _staged_in(folder: StoragePath, rows: DataFrame) -> DataFrame:
+    path = f"{folder.location}/stage-{uuid4().hex}"
     rows.write.options(**UNMARKED).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
