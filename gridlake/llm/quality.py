@@ -1,7 +1,7 @@
 """A quality classifier that needs no labelled documents.
 
 Rules of thumb vote on every text. Expectation-maximisation learns from their agreement how far each
-can be trusted (Dawid and Skene, 1979), and the resulting soft labels train a linear scorer on hashed
+can be trusted (Dawid and Skene, 1979). The resulting soft labels train a linear scorer on hashed
 words and word shapes, which also judges texts on which the rules are silent or split.
 """
 
@@ -26,7 +26,11 @@ from gridlake.llm.words import COMMON_WORDS, Words
 JUNK, CLEAN, ABSTAIN = range(3)
 
 # Shares are too noisy to condemn a text of fewer words than this.
-_FEW_WORDS = 20
+_FEW_WORDS = 15
+
+# A rule sees one kind of fault, and junk of other kinds passes it. So that similar rules cannot
+# outvote the one that sees the fault, a pass raises the odds of being clean at most this much.
+_ODDS_OF_A_PASS = 1.5
 
 
 @dataclass(frozen=True)
@@ -53,19 +57,19 @@ LABELLERS = (
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of clean texts, and `confusion[labeller, truth, vote]`: the odds of each vote."""
+    """The share of clean texts, and `confusion[labeller, truth, vote]`: how its votes divide."""
 
     clean_share: float
     confusion: np.ndarray
 
     def accuracies(self) -> np.ndarray:
         """For each labeller, the probability that a vote is right when it does not abstain."""
-        joint = self.confusion[:, :, :ABSTAIN] * [[1 - self.clean_share], [self.clean_share]]
-        return np.trace(joint, axis1=1, axis2=2) / joint.sum(axis=(1, 2))
+        return self.confusion.diagonal(axis1=1, axis2=2) @ [1 - self.clean_share, self.clean_share]
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The probability that a text is clean, for each row of votes."""
-        evidence = np.log(self.confusion[:, CLEAN] / self.confusion[:, JUNK])
+        """The probability that a text is clean, for each row of votes. Abstaining says nothing."""
+        odds = np.minimum(self.confusion[:, CLEAN] / self.confusion[:, JUNK], _ODDS_OF_A_PASS)
+        evidence = np.column_stack([np.log(odds), np.zeros(len(odds))])
         total = evidence[np.arange(len(evidence)), votes].sum(axis=1)
         return sigmoid(total + np.log(self.clean_share / (1 - self.clean_share)))
 
@@ -148,8 +152,8 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray, steps: int = 200)
     It starts by taking any vote for junk at its word. A few imagined votes, mostly right ones, keep
     all odds finite and the two classes in their places when the corpus has only one.
     """
-    imagined = np.array([[2.0, 2.0, 1.0], [0.25, 3.75, 1.0]])
-    cast = np.eye(3)[patterns]
+    imagined = np.array([[2.0, 2.0], [0.25, 3.75]])
+    cast = np.eye(3, 2)[patterns]
     clean = (patterns != JUNK).all(axis=1).astype(float)
     for _ in range(steps):
         weights = np.stack([1 - clean, clean], axis=1) * counts[:, None]
@@ -223,10 +227,11 @@ class _Reading:
         """One row per text and one column per labeller."""
         measures = self.measures()
         votes = np.full((len(self.word_counts), len(labellers)), ABSTAIN, dtype=np.uint8)
+        has_words, has_enough = self.word_counts > 0, self.word_counts >= _FEW_WORDS
         for column, labeller in zip(votes.T, labellers):
             values = measures[labeller.measure]
-            column[(values == values.clip(*labeller.clean)) & (self.word_counts > 0)] = CLEAN
-            column[(values == values.clip(*labeller.junk)) & (self.word_counts >= _FEW_WORDS)] = JUNK
+            column[(values == values.clip(*labeller.clean)) & has_words] = CLEAN
+            column[(values == values.clip(*labeller.junk)) & has_enough] = JUNK
         return votes
 
     def features(self, buckets: int) -> np.ndarray:
@@ -249,7 +254,7 @@ class _Reading:
 def _shapes(words: pa.Array) -> pa.Array:
     """`Aa,` for "Word,", `A!` for "STOP!!" and `0.0` for "3.14"."""
     kinds = np.arange(256, dtype=np.uint8)
-    for first, last, kind in (("0", "9", "0"), ("A", "Z", "A"), ("a", "z", "a"), ("\x80", "\xff", "a")):
+    for (first, last), kind in {"09": "0", "AZ": "A", "az": "a", "\x80\xff": "a"}.items():
         kinds[ord(first) : ord(last) + 1] = ord(kind)
     data, offsets = bytes_of(words)
     data = kinds[data]

@@ -24,8 +24,8 @@ from gridlake.llm.words import Words
 from gridlake.storage.literals import literal_rows
 from gridlake.storage.scratch import passing_stages, staged
 
-# A word is a feature if chance would favour the toxic texts as much about once in 10,000 times.
-_LEAST_LIKELIHOOD_RATIO = 14.0
+# A word is a feature if chance would favour the toxic texts as much about once in 1,000 times.
+_LEAST_LIKELIHOOD_RATIO = 10.0
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,8 @@ class ToxicityModel:
             feature = known.fill_null(-1).to_numpy()
             hits = (owners_of(words.offsets) * len(self.words) + feature)[feature >= 0]
             row, feature = np.divmod(np.unique(hits), max(1, len(self.words)))
-            return pa.array(sigmoid(self.bias + np.bincount(row, self.weights[feature], len(texts))))
+            margins = self.bias + np.bincount(row, self.weights[feature], len(texts))
+            return pa.array(sigmoid(margins))
 
         return column_of(score_chunk, or_empty(text), "double")
 
@@ -60,7 +61,7 @@ def fit_toxicity_model(
     prior: float,
     toxic_sample: int = 10_000,
     unlabelled_sample: int = 30_000,
-    vocabulary_size: int = 1_000,
+    vocabulary_size: int = 2_000,
 ) -> ToxicityModel:
     """Learn from the `text` of two tables; no other column is read.
 
@@ -75,11 +76,11 @@ def fit_toxicity_model(
     if not 0 <= prior <= 1:
         raise ValueError(f"the prior must lie between 0 and 1, not {prior}")
     spark = toxic.sparkSession
-    texts = sampled_texts(toxic, toxic_sample).withColumn("toxic", F.lit(True))
-    texts = texts.union(sampled_texts(unlabelled, unlabelled_sample).withColumn("toxic", F.lit(False)))
+    confirmed = sampled_texts(toxic, toxic_sample).withColumn("toxic", F.lit(True))
+    others = sampled_texts(unlabelled, unlabelled_sample).withColumn("toxic", F.lit(False))
     hashes = F.array_distinct(column_of(_word_hashes, F.col("text"), "array<bigint>"))
     with passing_stages(spark):
-        examples = staged(texts.select("toxic", "ticket", hashes.alias("words")))
+        examples = staged(confirmed.union(others).select("toxic", "ticket", hashes.alias("words")))
         sizes = {True: 0, False: 0} | dict(examples.groupBy("toxic").count().collect())
         uses = examples.select("toxic", "ticket", F.explode_outer("words").alias("word"))
         if not (prior and sizes[True] and sizes[False]):
