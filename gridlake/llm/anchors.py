@@ -17,9 +17,13 @@ from pyspark.sql import functions as F
 
 from gridlake.llm import arrays
 from gridlake.llm.batches import rows_of
+from gridlake.llm.corpus import DistinctTexts
 from gridlake.llm.spans import merged_spans
 from gridlake.llm.words import Words
-from gridlake.storage.scratch import staged
+from gridlake.storage.scratch import passing_stages, staged
+
+_RUNS = "anchor bigint, origin bigint, start int, count int, shared boolean"
+_STRETCHES = "origin bigint, doc_id bigint, place bigint, text binary"
 
 
 @dataclass(frozen=True)
@@ -97,13 +101,13 @@ def repeats_itself(runs: Runs, grams: np.ndarray, offsets: np.ndarray, reach: in
 
 
 def shared_stretches(
-    texts: DataFrame, units: type[ByteUnits] | type[WordUnits], window: int
+    corpus: DistinctTexts, units: type[ByteUnits] | type[WordUnits], window: int
 ) -> DataFrame:
-    """The stretches of `texts` that hold every window which occurs twice, and few others.
+    """A stored table of the stretches that hold every window which occurs twice, and few others.
 
-    `texts` is a stored table of `origin`, `doc_id` and `text`. The result has those columns, with
-    the stretch as binary `text`, and its `place`: the origin plus the units before it. Each window
-    lies in at most one stretch, and consecutive ones in the same.
+    Each has the `origin` and `doc_id` of its text, its own binary `text`, and its `place`: the
+    origin plus the units before it. A window lies in at most one stretch, consecutive ones in the
+    same.
     """
     gram = (window + 1) // 2
 
@@ -136,10 +140,10 @@ def shared_stretches(
             "text": units(chunk["text"]).excerpts(text, start, end - start + window - 1),
         }
 
-    schema = "anchor bigint, origin bigint, start int, count int, shared boolean"
-    runs = rows_of(list_runs, texts.select("origin", "text"), schema)
     elsewhere = F.count("*").over(Window.partitionBy("anchor")) > 1
-    shared = runs.withColumn("elsewhere", elsewhere).where("shared OR elsewhere")
-    spans = staged(merged_spans(shared.selectExpr("origin", "start", "start + count AS end")))
-    schema = "origin bigint, doc_id bigint, place bigint, text binary"
-    return rows_of(cut_out, texts.join(spans, "origin"), schema)
+    with passing_stages(corpus.index.sparkSession) as keep:
+        texts = staged(corpus.texts())
+        runs = rows_of(list_runs, texts.select("origin", "text"), _RUNS)
+        shared = runs.withColumn("elsewhere", elsewhere).where("shared OR elsewhere")
+        spans = staged(merged_spans(shared.selectExpr("origin", "start", "start + count AS end")))
+        return keep(rows_of(cut_out, texts.join(spans, "origin"), _STRETCHES))

@@ -147,7 +147,8 @@ def _bucket_leaders(texts: DataFrame, similarity: Similarity) -> DataFrame:
     keys = column_of(band_hashes, F.col("text"), "array<bigint>", _SIGNING_BYTES).alias("keys")
     signed = texts.select("origin", keys)
     entries = staged(signed.select("origin", F.posexplode("keys").alias("band", "bucket")))
-    buckets = entries.groupBy("bucket").agg(F.min("origin").alias("leader"), F.count("*").alias("n"))
+    leader = F.min("origin").alias("leader")
+    buckets = entries.groupBy("bucket").agg(leader, F.count("*").alias("n"))
     shared = matching(entries, buckets.where("n > 1").drop("n"), "inner", ["bucket"])
     by_band = F.map_from_entries(F.collect_list(F.struct("band", "leader"))).alias("by_band")
     leaders = F.transform(
@@ -191,8 +192,8 @@ def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
     needed = np.flatnonzero(linked.any(axis=1))
     if len(needed):
-        texts = tile["text"].take(needed).combine_chunks()
-        linked[np.ix_(needed, needed)] &= _similarities(texts, similarity.words) >= similarity.threshold
+        alike = _similarities(tile["text"].take(needed).combine_chunks(), similarity.words)
+        linked[np.ix_(needed, needed)] &= alike >= similarity.threshold
     reaches = np.arange(len(tile))
     while ((lower := np.where(linked, reaches, reaches[:, None]).min(axis=1)) < reaches).any():
         reaches = lower[lower]

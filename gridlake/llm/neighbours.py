@@ -16,7 +16,7 @@ from math import ceil, exp, lgamma, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from gridlake.llm.arrays import offsets_of, ranges
@@ -63,11 +63,11 @@ def nearest_neighbours(
     blocks = max(1, ceil(queries.count() / index.block_rows))
     stretch = chi_square_quantile(index.confidence, index.dimensions)
 
-    def tiled(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
+    def tiled(rows: DataFrame, own: str, count: int, other: str, other_count: int) -> GroupedData:
         dealt = rows.select(
             "*",
             F.size("embedding").alias("width"),
-            F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int").alias(own),
+            F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),
         )
         tile = "width", "shard", "block"
@@ -78,7 +78,8 @@ def nearest_neighbours(
             return _FOUND.empty_table()
         searched = ProjectedShard(*_ids_and_vectors(shard), index)
         query_ids, points = _ids_and_vectors(block)
-        ids, scores = zip(*(searched.search(*query, k, stretch) for query in zip(query_ids, points)))
+        answers = (searched.search(*query, k, stretch) for query in zip(query_ids, points))
+        ids, scores = zip(*answers)
         asked = np.repeat(query_ids, [len(some) for some in ids])
         return pa.table([asked, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
 

@@ -73,7 +73,8 @@ def pack(pieces: DataFrame, window: int = WINDOW, depth: int = 4, bins: int = 25
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {window}")
     places = list(_places(plan_layouts(histogram, window, depth, bins)))
     plan = broadcast_if_small(literal_rows(pieces.sparkSession, places, _PLACES), len(places))
-    placed = _ranked_by_size(salted).join(plan, "size").where("rank >= first_rank AND rank < end_rank")
+    ranked = _ranked_by_size(salted)
+    placed = ranked.join(plan, "size").where("rank >= first_rank AND rank < end_rank")
     piece = (
         F.col("piece")
         .withField("sequence_id", F.expr("sequence + (rank - first_rank) DIV copies"))

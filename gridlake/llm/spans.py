@@ -33,7 +33,7 @@ def merged_spans(ranges: DataFrame) -> DataFrame:
 
 
 def removed_spans(size: Column, window: int) -> Column:
-    """The `spans` found in a text of `size` units, or all of it if it `is_copy` and has a window."""
+    """The `spans` found in a text of `size` units, or all if it `is_copy` and has a window."""
     whole = F.array(F.struct(F.lit(0), size)).cast(_SPANS)
     found = F.when(F.col("is_copy") & (size >= window), whole).otherwise(F.col("spans"))
     return F.coalesce(found, F.array().cast(_SPANS))

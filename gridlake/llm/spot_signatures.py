@@ -39,11 +39,11 @@ def spot_signatures(
 
     def from_words(words: Column) -> Column:
         def from_spots(spots: Column) -> Column:
-            # Before the n-th anchor, all words but n are content words.
-            anchored = let(
-                F.filter(words, lambda word: ~word.isin(*anchors)),
-                lambda content: F.transform(spots, lambda at, n: signature(words[at], content, at - n)),
-            )
+            def chains(content: Column) -> Column:
+                """Before the n-th anchor, all words but n are content words."""
+                return F.transform(spots, lambda at, n: signature(words[at], content, at - n))
+
+            anchored = let(F.filter(words, lambda word: ~word.isin(*anchors)), chains)
             everywhere = F.transform(words, lambda word, at: signature(word, words, at + 1))
             found = F.when(F.size(spots) > 0, anchored).when(F.size(words) > 0, everywhere)
             return found.otherwise(F.array(F.xxhash64(or_empty(text))))
@@ -106,14 +106,16 @@ def similar_classes(classes: DataFrame, threshold: float = 0.8) -> DataFrame:
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "signature"))).alias("ranked")
     size = F.size("ranked")
     rarest = F.slice("ranked", 1, size - F.ceil(size * (threshold - _SLACK)).cast("int") + 1)
-    postings = counted.groupBy("class_id").agg(by_rarity)
-    postings = postings.select("class_id", length_class("ranked", threshold).alias("own"), F.inline(rarest))
+    own = length_class("ranked", threshold).alias("own")
+    postings = counted.groupBy("class_id").agg(by_rarity).select("class_id", own, F.inline(rarest))
     postings = staged(postings.where("count > 1").drop("count"))
 
     probes = postings.select("*", F.explode(F.array("own", F.col("own") + 1)).alias("length"))
-    met = matching(probes, postings.toDF("other_id", "length", "signature"), "inner", ["length", "signature"])
+    index = postings.toDF("other_id", "length", "signature")
+    met = matching(probes, index, "inner", ["length", "signature"])
     ids = F.least("class_id", "other_id"), F.greatest("class_id", "other_id")
-    pairs = met.where("length > own OR class_id < other_id").select(*ids).toDF("class_id", "other_id")
-    compared = pairs.distinct().join(sets, "class_id").join(sets.toDF("other_id", "others"), "other_id")
+    pairs = met.where("length > own OR class_id < other_id").select(*ids).distinct()
+    compared = pairs.toDF("class_id", "other_id").join(sets, "class_id")
+    compared = compared.join(sets.toDF("other_id", "others"), "other_id")
     alike = likeness("signatures", "others", threshold).alias("likeness")
     return compared.select("class_id", "other_id", alike).where("likeness > 0")

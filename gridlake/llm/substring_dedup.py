@@ -32,17 +32,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     input, and repeats within one document stay. A removed word takes the white space after it
     along; the rest of the text is untouched, and a null text stays null.
 
-    Every row is returned with its new `text`, the `n_words` it had and the `removed` spans of words,
-    which replace any columns so named. Rows with the same id take nothing from each other, and a
-    null id counts as larger than all others.
+    Every row is returned with its new `text`, the `n_words` it had and the `removed` spans of
+    words, which replace any columns so named. Rows with the same id take nothing from each other,
+    and a null id counts as larger than all others.
     """
     if window < 1:
         raise ValueError("the window must hold at least one word")
-    spark = docs.sparkSession
     distinct = DistinctTexts(docs)
-    with working_space(spark) as keep:
-        with passing_stages(spark) as keep_stretches:
-            stretches = keep_stretches(shared_stretches(staged(distinct.texts()), WordUnits, window))
+    with working_space(docs.sparkSession) as keep:
+        stretches = shared_stretches(distinct, WordUnits, window)
         walks = staged(edge_occurrences(stretches, window))
         starts = matching(walks, staged(compacted_paths(walks)), "inner", ["edge"])
         spans = keep(merged_spans(_verified_repeats(starts, stretches, window)))
@@ -78,7 +76,8 @@ def edge_occurrences(stretches: DataFrame, window: int) -> DataFrame:
             "place": ranges(places, counts),
         }
 
-    return rows_of(list_edges, stretches, "edge bigint, origin bigint, stretch bigint, place bigint")
+    schema = "edge bigint, origin bigint, stretch bigint, place bigint"
+    return rows_of(list_edges, stretches, schema)
 
 
 def compacted_paths(occurrences: DataFrame) -> DataFrame:

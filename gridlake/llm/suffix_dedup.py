@@ -42,11 +42,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, seed_length: int =
     """
     if length < 1 or seed_length < 1:
         raise ValueError("lengths must be positive")
-    spark = docs.sparkSession
     distinct = DistinctTexts(docs)
-    with working_space(spark) as keep:
-        with passing_stages(spark) as keep_stretches:
-            fragments = keep_stretches(shared_stretches(staged(distinct.texts()), ByteUnits, length))
+    with working_space(docs.sparkSession) as keep:
+        fragments = shared_stretches(distinct, ByteUnits, length)
         repeats = []
         # Long fragments are cheap to compare, and short ones leave little to sort.
         for gram in (length - length // 2, length - length // 12):
