@@ -28,30 +28,26 @@ JUNK, CLEAN, ABSTAIN = range(3)
 # Shares are too noisy to condemn a text of fewer words than this.
 _FEW_WORDS = 15
 
-# A rule sees one kind of fault, and junk of other kinds passes it. So that similar rules cannot
-# outvote the one that sees the fault, a pass raises the odds of being clean at most this much.
-_ODDS_OF_A_PASS = 1.5
-
 
 @dataclass(frozen=True)
-class Labeller:
-    """Votes by the closed range in which a `measure` of the text lies; in neither, it abstains."""
+class Rule:
+    """The closed ranges in which a `measure`, a mean over a text's words, looks clean or junk."""
 
     measure: str
     clean: tuple[float, float]
     junk: tuple[float, float]
 
 
-# Each measure is a mean over the words of a text; see `_Reading.measures`.
+# Votes junk if any of its rules says so and clean if all do; otherwise it abstains.
+Labeller = Sequence[Rule]
+
+# Each kind of junk shows in several labellers, so that their agreement means something.
 LABELLERS = (
-    Labeller("with_symbols", clean=(0, 0.1), junk=(0.25, 1)),
-    Labeller("ordinary", clean=(0.8, 1), junk=(0, 0.6)),
-    Labeller("without_letters", clean=(0, 0.1), junk=(0.3, 1)),
-    Labeller("in_capitals", clean=(0, 0.1), junk=(0.4, 1)),
-    Labeller("common", clean=(0.15, 0.6), junk=(0, 0.06)),
-    Labeller("letters", clean=(3, 10), junk=(15, inf)),
-    Labeller("stuttered", clean=(0, 0.05), junk=(0.2, 1)),
-    Labeller("in_repeated_pair", clean=(0, 0.3), junk=(0.6, 1)),
+    (Rule("with_symbols", (0, 0.1), (0.25, 1)), Rule("stuttered", (0, 0.05), (0.2, 1))),
+    (Rule("ordinary", (0.8, 1), (0, 0.6)), Rule("in_repeated_pair", (0, 0.3), (0.6, 1))),
+    (Rule("common", (0.15, 0.6), (0, 0.06)), Rule("in_capitals", (0, 0.1), (0.4, 1))),
+    (Rule("without_letters", (0, 0.1), (0.3, 1)), Rule("letters", (3, 10), (15, inf))),
+    (Rule("ends_sentence", (0.02, 0.3), (0.6, 1)), Rule("in_repeated_pair", (0, 0.5), (0.8, 1))),
 )
 
 
@@ -68,7 +64,7 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a text is clean, for each row of votes. Abstaining says nothing."""
-        odds = np.minimum(self.confusion[:, CLEAN] / self.confusion[:, JUNK], _ODDS_OF_A_PASS)
+        odds = self.confusion[:, CLEAN] / self.confusion[:, JUNK]
         evidence = np.column_stack([np.log(odds), np.zeros(len(odds))])
         total = evidence[np.arange(len(evidence)), votes].sum(axis=1)
         return sigmoid(total + np.log(self.clean_share / (1 - self.clean_share)))
@@ -213,6 +209,7 @@ class _Reading:
             "without_letters": ~matches(r"\pL"),
             "in_capitals": matches(r"\p{Lu}{2}"),
             "common": matches(rf"(?i)^({'|'.join(COMMON_WORDS)})\pP?$"),
+            "ends_sentence": matches(r"[.!?]$"),
             "letters": pc.utf8_length(self._spellings).to_numpy()[self._words],
             "stuttered": self._stuttered,
             "in_repeated_pair": self._in_repeated_pair,
@@ -228,25 +225,34 @@ class _Reading:
         measures = self.measures()
         votes = np.full((len(self.word_counts), len(labellers)), ABSTAIN, dtype=np.uint8)
         has_words, has_enough = self.word_counts > 0, self.word_counts >= _FEW_WORDS
-        for column, labeller in zip(votes.T, labellers):
-            values = measures[labeller.measure]
-            column[(values == values.clip(*labeller.clean)) & has_words] = CLEAN
-            column[(values == values.clip(*labeller.junk)) & has_enough] = JUNK
+
+        def within(rule: Rule, limits: tuple[float, float]) -> np.ndarray:
+            return measures[rule.measure] == measures[rule.measure].clip(*limits)
+
+        for column, rules in zip(votes.T, labellers):
+            column[np.all([within(rule, rule.clean) for rule in rules], axis=0) & has_words] = CLEAN
+            column[np.any([within(rule, rule.junk) for rule in rules], axis=0) & has_enough] = JUNK
         return votes
 
     def features(self, buckets: int) -> np.ndarray:
         """Root frequencies of hashed words, and in the other half of the buckets, of word shapes.
 
-        A shape is a word with its letters and digits reduced to their kinds, and whether it repeats
-        the word or pair before. The features of very short texts are damped.
+        A shape is a word with its letters and digits reduced to their kinds. The last two buckets
+        count repeated words and pairs. The features of very short texts are damped.
         """
-        half = buckets // 2
-        spellings = Words(self._spellings).hashes()[self._words]
-        shapes = Words(_shapes(self._spellings)).hashes()[self._words]
-        shapes = mixed(shapes + self._stuttered + np.uint64(2) * self._in_repeated_pair)
-        rows, cells = self._texts * buckets, len(self.word_counts) * buckets
-        counts = np.bincount(rows + (spellings % half).astype(np.int64), minlength=cells)
-        counts += np.bincount(rows + half + (shapes % half).astype(np.int64), minlength=cells)
+        half = buckets // 2 - 1
+
+        def hashed(spellings: pa.Array) -> np.ndarray:
+            return (Words(spellings).hashes() % half).astype(np.int64)[self._words]
+
+        rows = self._texts * buckets
+        cells = (
+            rows + hashed(self._spellings),
+            rows + hashed(_shapes(self._spellings)) + half,
+            rows[self._stuttered] + 2 * half,
+            rows[self._in_repeated_pair] + 2 * half + 1,
+        )
+        counts = np.bincount(np.concatenate(cells), minlength=len(self.word_counts) * buckets)
         shares = counts.reshape(-1, buckets) / (self.word_counts[:, None] + _FEW_WORDS)
         return np.sqrt(shares, dtype=np.float32)
 
