@@ -109,26 +109,34 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def minimise_risk(
-    features: pa.Array, is_toxic: np.ndarray, prior: float, width: int, sparsity: float = 0.02
+    features: pa.Array,
+    is_toxic: np.ndarray,
+    prior: float,
+    width: int,
+    sparsity: float = 0.02,
+    dropout: float = 0.3,
 ) -> np.ndarray:
     """Weights of `width` features, then a bias, that minimise the non-negative risk.
 
     `features` lists the features of each example. The loss is the sigmoid, a smooth count of
     mistakes. A word can only add suspicion, and each unit of its weight costs as much as `sparsity`
-    missed examples.
+    missed examples. Each step hides the share `dropout` of the features, so that an insult learns
+    to count on its own although most examples hold several.
     """
     rows = pc.list_parent_indices(features).to_numpy()
     columns = pc.list_flatten(features).to_numpy().astype(np.int64)
     as_toxic = is_toxic * prior / is_toxic.sum()
     as_harmless = ~is_toxic / (~is_toxic).sum() - as_toxic
     penalty = sparsity * prior / is_toxic.sum()
+    dice = np.random.default_rng(0)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        flagged = sigmoid(weights[-1] + np.bincount(rows, weights[columns], len(is_toxic)))
+        shown = dice.random(len(rows), dtype=np.float32) >= dropout
+        flagged = sigmoid(weights[-1] + np.bincount(rows, weights[columns] * shown, len(is_toxic)))
         # A negative estimate of the loss on harmless texts is overfitting, so it is undone.
         pull = as_harmless - as_toxic if as_harmless @ flagged >= 0 else -as_harmless
         slopes = pull * flagged * (1 - flagged)
-        return np.append(np.bincount(columns, slopes[rows], width) + penalty, slopes.sum())
+        return np.append(np.bincount(columns, slopes[rows] * shown, width) + penalty, slopes.sum())
 
     start = np.append(np.zeros(width), np.log(prior / max(1 - prior, 1e-6)))
     return descend(gradient, start, steps=400, rate=0.2, floor=np.append(np.zeros(width), -np.inf))
