@@ -6,7 +6,7 @@ template with a loss mask, and `read_turns` and `masked_text` read it back. A tu
     ### role: text</turn>
 
 and a line break. Inside roles and texts, every control string is replaced by a backslash and a
-letter, so no message can forge a turn and all can be restored exactly.
+name, so no message can forge a turn and all can be restored exactly.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from gridlake.operators.ordered import row_number, running
 START, DELTA, EDIT, REGENERATE, DELETE = "start", "delta", "edit", "regenerate", "delete"
 
 _OPEN, _COLON, _CLOSE = "### ", ": ", "</turn>\n"
-_TEXT_ESCAPES = {"\\": r"\b", "###": r"\h", "</turn>": r"\e"}
-_ROLE_ESCAPES = {**_TEXT_ESCAPES, ":": r"\c"}
+_TEXT_ESCAPES = {"\\": r"\b", "###": r"\hashes", "</turn>": r"\endturn"}
+_ROLE_ESCAPES = {**_TEXT_ESCAPES, ":": r"\colon"}
 
 
 def final_messages(events: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ verified on its full n-gram sets, yet pairs never become rows:
 - Exact copies are merged first and only counted.
 - A bucket is named by its first text, its leader. All buckets of one leader form a cell, so that a
   text travels once per leader and not once per band or partner.
-- A large cell is cut into blocks, and each two blocks are verified as a tile of bounded size. A tile
+- A large cell is cut into blocks, and each two blocks are verified as a tile of bounded size. It
   returns one row per text: its number of links there and one text that it is connected to.
 """
 
