@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.entities import CAR, LAP, LAPS, PIT_STOPS, POSITIONS, SESSIONS
-from gridlake.functions.numbers import clamped, or_zero
+from gridlake.functions.numbers import or_zero
 from gridlake.learning.situations import Feature, SituationModel, mean, median
 from gridlake.operators.ordered import Running, before, running, through
 from gridlake.plans.marts import PODIUM_PLACES
@@ -26,9 +26,8 @@ _EVEN_CHANCE = 0.5
 _ON_PACE = 1.02
 _UNDER_CAUTION = 1.25
 
-# Ratios of actual to expected lap time are learned in steps of this size, up to this value.
+# Ratios of actual to expected lap time are learned in steps of this size in their logarithm.
 _RATIO_STEP = 0.0005
-_LARGEST_RATIO = 10.0
 
 # A newcomer's record counts as two races with a podium in one race out of five.
 _NEWCOMER_RACES = 2
@@ -44,13 +43,13 @@ def lap_time_forecast(spark: SparkSession, source: Source, year: int = DEFAULT_S
     """
     training, cases = _split_at(staged(_lap_time_cases(Silver.of(spark, source))), year)
     expected = F.col("expected_seconds")
-    ratio = clamped(F.col("actual_seconds") / expected, _RATIO_STEP, _LARGEST_RATIO)
+    log_ratio = F.log("actual_seconds") - F.log(expected)
     features = (
         Feature(F.col("caution_laps"), 6),
         Feature(F.col("pit_exit"), 3),
         Feature(F.col("stale_pace"), 3),
     )
-    outcome = F.rint(ratio / _RATIO_STEP) * _RATIO_STEP
+    outcome = F.exp(F.rint(log_ratio / _RATIO_STEP) * _RATIO_STEP)
     model = SituationModel.fit(training, features, outcome, median, prior_cases=0.5)
     predicted = expected * model.prediction if model else F.col("previous_seconds")
     return cases.select(

@@ -12,13 +12,14 @@ from gridlake.operators.conform import has_key, is_valid, version_order
 from gridlake.operators.joins import enriched
 from gridlake.operators.latest import latest_per_key
 from gridlake.operators.ordered import before, running
+from gridlake.operators.partitioning import shuffle_partitions
 from gridlake.operators.quantiles import group_quantiles
 from gridlake.operators.union import union_all
 from gridlake.sources.silver import Silver, Source
 from gridlake.storage.scratch import staged
 
-# A lap number that jumps further ahead than this is itself the fault, not a sign of missing laps.
-LONGEST_GAP = 10_000
+# A long hole is dealt out to the tasks in stretches of this many laps.
+_STRETCH = 1_000
 
 
 def untimed_lap_estimates(spark: SparkSession, source: Source) -> DataFrame:
@@ -31,9 +32,8 @@ def untimed_lap_estimates(spark: SparkSession, source: Source) -> DataFrame:
     - 'field': the field's median on that lap, scaled by the car's pace, plus a stop just made;
     - 'own_pace': the car's mean lap, or the race's if it has none.
 
-    In a race without any timed lap the estimate may be null. A jump of more than `LONGEST_GAP`
-    laps is a faulty number and is not filled. Each row also carries the car's `timed_race_seconds`
-    and its `complete_race_seconds` with all estimates added.
+    In a race without any timed lap the estimate may be null. Each row also carries the car's
+    `timed_race_seconds` and its `complete_race_seconds` with all estimates added.
     """
     pace = F.coalesce(F.col("best") / F.col("usual_best"), F.lit(1))
     methods = {
@@ -110,7 +110,7 @@ def _reported_laps(silver: Silver) -> DataFrame:
     )
     was_timed = previous["lap_duration"].isNotNull()
     hole_from = F.coalesce(previous["lap_number"] + was_timed.cast("int"), F.lit(1))
-    has_hole = (number - hole_from).between(1, LONGEST_GAP)
+    has_hole = number > hole_from
     elapsed = micros_between(previous["date_start"], "date_start") / MICROS_PER_SECOND
     return followed.select(
         *LAP,
@@ -124,10 +124,16 @@ def _reported_laps(silver: Silver) -> DataFrame:
 def _holes(laps: DataFrame) -> DataFrame:
     """One row per lap without a time, with what the clock and the sectors say about it."""
     first, last = F.col("hole_from"), F.col("lap_number") - 1
-    skipped = laps.where(first.isNotNull()).select(
+    stretches = laps.where(first.isNotNull()).select(
         *CAR,
         F.when(first == last, positive(F.col("hole_seconds"))).alias("clock_seconds"),
-        F.explode(F.sequence(first, last)).alias("lap_number"),
+        F.explode(F.sequence(first, last, F.lit(_STRETCH))).alias("start"),
+        last.alias("last"),
+    )
+    start = F.col("start")
+    end = start + F.least(F.col("last") - start, F.lit(_STRETCH - 1))
+    skipped = stretches.repartition(shuffle_partitions(laps), *CAR, "start").select(
+        *CAR, "clock_seconds", F.explode(F.sequence(start, end)).alias("lap_number")
     )
     untimed = laps.where("lap_duration IS NULL").select(
         *LAP, "sector_seconds", F.lit(True).alias("reported")

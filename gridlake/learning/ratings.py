@@ -6,21 +6,21 @@ to shared storage after every pass, so a lost executor costs one pass at most.
 
 from __future__ import annotations
 
+from math import log1p
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.analytics.teams import teammate_duels
 from gridlake.entities import CAR, LAPS
-from gridlake.functions.numbers import or_zero
 from gridlake.functions.times import utc_day
 from gridlake.operators.fixed_point import fixed_point
 from gridlake.operators.joins import enriched
 from gridlake.operators.partitioning import in_few_tasks
 from gridlake.operators.quantiles import group_quantiles
-from gridlake.operators.union import union_all
 from gridlake.sources.silver import Silver, Source
-from gridlake.storage.literals import literal_rows
-from gridlake.storage.scratch import staged
+from gridlake.storage.files import UNMARKED
+from gridlake.storage.scratch import scratch_folder, staged
 
 # Elo: the starting rating, the points at stake in a duel, and the lead that makes odds ten to one.
 INITIAL_RATING = 1500.0
@@ -30,9 +30,6 @@ RATING_SCALE = 400
 # Every driver is credited this many wins, and as many losses, against an opponent of strength 1.
 PRIOR_WINS = 2
 
-# Beyond odds of about 400 to 1 the prior is all but flat, and it is the duels that hold a driver.
-_LEAST_CURVATURE = 0.01
-
 # A car needs this many laps in a race for its median to say something about its pace.
 MIN_LAPS_FOR_PACE = 5
 
@@ -53,11 +50,11 @@ def _from_both_sides(duels: DataFrame, *by: str) -> DataFrame:
     return pairs.select(*by, "duels", sides)
 
 
-def _with_both_values(pairings: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Add the `value` of each side in `drivers`, as `own` and `other`."""
-    values = drivers.select("driver_number", "value")
-    with_own = pairings.join(values.toDF("driver_number", "own"), "driver_number")
-    return with_own.join(values.toDF("opponent", "other"), "opponent")
+def _with_both_values(pairings: DataFrame, drivers: DataFrame, *by: str) -> DataFrame:
+    """Add each side's `value` in `drivers` as `own` and `other`, once for each value of `by`."""
+    values = drivers.select(*by, "driver_number", "value")
+    with_own = pairings.join(values.toDF(*by, "driver_number", "own"), "driver_number", "left")
+    return with_own.join(values.toDF(*by, "opponent", "other"), [*by, "opponent"], "left")
 
 
 def _for_many_passes(rows: DataFrame) -> DataFrame:
@@ -72,9 +69,9 @@ def driver_strength(spark: SparkSession, source: Source, tolerance: float = 0.00
     within the relative `tolerance` of the maximum-likelihood strengths.
 
     The step is Newman's (JMLR 24, 2023) on the logarithms, halved so that teammates who are updated
-    at once do not overshoot each other. The likelihood curves at least as much as its prior does,
-    so the gradient over the prior's curvature bounds the remaining error. For the extreme strengths
-    that huge line-ups produce this bound could never be met, and is relaxed to an estimate.
+    at once do not overshoot each other. The solution is bracketed: with a little more luck against
+    the prior opponent all strengths provably lie above it, and with a little less, below. Both
+    bounds are solved for together, and the luck is reduced until they are close for every driver.
     """
     decided = teammate_duels(Silver.of(spark, source)).where("gap != 0")
     pairings = _for_many_passes(_from_both_sides(decided))
@@ -88,20 +85,32 @@ def driver_strength(spark: SparkSession, source: Source, tolerance: float = 0.00
         F.sum((F.col("duels") - wins) / (1 + F.exp(-lead))).alias("upset_losses"),
     )
     beats_prior = 1 / (1 + F.exp(-value))
-    upward = F.col("upset_wins") + PRIOR_WINS * (1 - beats_prior)
-    downward = F.col("upset_losses") + PRIOR_WINS * beats_prior
-    curvature = 2 * PRIOR_WINS * beats_prior * (1 - beats_prior)
+    luck = F.col("side") * F.col("luck")
+    upward = F.col("upset_wins") + (PRIOR_WINS + luck) / (1 + F.exp(value))
+    downward = F.col("upset_losses") + (PRIOR_WINS - luck) * beats_prior
+    # A bound holds as soon as no driver's equation is off by more than the luck.
     update = {
         "proposal": value + F.log(F.try_divide(upward, downward)) / 2,
-        "error": F.abs(upward - downward) / F.greatest(curvature, F.lit(_LEAST_CURVATURE)),
+        "error": F.abs((upward - downward) / luck),
     }
+    bound = ["driver_number", "side"]
 
     def step(state: DataFrame) -> DataFrame:
-        surprises = _with_both_values(pairings, state).groupBy("driver_number").agg(*upsets)
-        return surprises.join(state, "driver_number").withColumns(update)
-
-    solved = fixed_point(drivers.withColumn("value", F.lit(0.0)), step, tolerance)
-    return solved.withColumn("strength", F.exp(value)).drop("value")
+        surprises = _with_both_values(pairings, state, "side").groupBy(bound).agg(*upsets)
+        return surprises.join(state, bound).withColumns(update)
+
+    start = {"side": F.explode(F.lit([-1, 1])), "luck": F.lit(tolerance / 8), "value": F.lit(0.0)}
+    bounds = drivers.withColumns(start)
+    while True:
+        bounds = fixed_point(bounds, step, tolerance=1.0)
+        strengths = bounds.groupBy(drivers.columns).agg(
+            F.exp(F.avg(value)).alias("strength"),
+            ((F.max(value) - F.min(value)) / 2).alias("doubt"),
+        )
+        doubt = strengths.agg(F.max("doubt")).first()[0] or 0.0
+        if doubt <= log1p(tolerance):
+            return strengths.drop("doubt")
+        bounds = bounds.withColumn("luck", F.col("luck") * (tolerance / doubt / 4))
 
 
 def driver_pace_factors(spark: SparkSession, source: Source, tolerance: float = 1e-4) -> DataFrame:
@@ -150,7 +159,7 @@ def driver_rating_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """An Elo rating from teammate duels, for every driver and UTC month in which they have one.
 
     All duels of a month are scored by the ratings at its start. Months depend on each other and are
-    taken in turn; within a month all drivers are updated in parallel.
+    taken in turn. Each appends the drivers who duelled in it to one history.
     """
     duels = teammate_duels(Silver.of(spark, source), "date_start").where("date_start IS NOT NULL")
     dated = duels.withColumn("first_day", F.unix_date(F.trunc(utc_day("date_start"), "month")))
@@ -164,15 +173,19 @@ def driver_rating_by_month(spark: SparkSession, source: Source) -> DataFrame:
     figures = (
         F.sum("duels").alias("duels"),
         F.sum("score").alias("score"),
-        F.max("value").alias("rating_before"),
-        (F.max("value") + RATING_STAKE * or_zero(F.sum(surprise))).alias("rating_after"),
+        F.max("own").alias("rating_before"),
+        (F.max("own") + RATING_STAKE * F.sum(surprise)).alias("rating_after"),
     )
-    ratings = pairings.select("driver_number").distinct().withColumn("value", F.lit(INITIAL_RATING))
-    history = [literal_rows(spark, [], _RATINGS_SCHEMA)]
+    folder = scratch_folder(spark, "ratings")
+
+    def history() -> DataFrame:
+        return spark.read.schema(_RATINGS_SCHEMA).parquet(folder)
+
+    latest = F.max_by("rating_after", "rating_month").alias("value")
     for first_day, _ in months:
+        ratings = in_few_tasks(history(), pairing_count).groupBy("driver_number").agg(latest)
         played = _with_both_values(pairings.where(F.col("first_day") == first_day), ratings)
-        ledger = in_few_tasks(union_all([ratings, played]), pairing_count)
-        closed = staged(ledger.groupBy("driver_number").agg(*figures))
-        history.append(closed.withColumn("rating_month", F.date_from_unix_date(F.lit(first_day))))
-        ratings = closed.select("driver_number", F.col("rating_after").alias("value"))
-    return union_all(history).where("duels IS NOT NULL")
+        month = F.date_from_unix_date("first_day").alias("rating_month")
+        closed = played.fillna(INITIAL_RATING, ["own", "other"]).groupBy("driver_number", month)
+        closed.agg(*figures).write.options(**UNMARKED).mode("append").parquet(folder)
+    return history()

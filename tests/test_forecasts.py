@@ -135,6 +135,22 @@ def test_planted_faults_are_flagged_and_few_other_laps(spark, medium_tables, col
     assert laps.is_anomaly[~laps.planted].mean() < 0.03
 
 
+@pytest.mark.parametrize("shortfall", [21.0, 600.0])
+def test_a_steady_shortfall_of_the_sectors_is_normal_for_its_circuit(spark, tmp_path, shortfall):
+    sectors = dict.fromkeys(SECTORS, 30.0)
+    laps = [lap(1, 44, number, 90.0 + shortfall, **sectors) for number in range(2, 100)]
+    tables = write_feeds(tmp_path, sessions=[session(1)], laps=[*laps, lap(1, 7, 2, 90, **sectors)])
+    assert values(lap_anomaly_scores(spark, tables).where("is_anomaly"), *LAP) == [(1, 7, 2)]
+
+
+def test_very_slow_laps_are_learned_at_their_full_length(spark, tmp_path):
+    seconds = {1: 90.0, 2: 2700.0}
+    laps = [lap(key, 44, *timed) for key in (1, 2) for timed in seconds.items()]
+    tables = write_feeds(tmp_path, sessions=[session(1, year=2024), session(2)], laps=laps)
+    ((predicted,),) = values(lap_time_forecast(spark, tables), "predicted_seconds")
+    assert predicted == pytest.approx(2700, rel=0.001)
+
+
 def test_every_race_lap_gets_one_score(spark, odd_tables, empty_tables):
     scores = values(lap_anomaly_scores(spark, odd_tables), *LAP, "anomaly_score")
     laps = ask(f"SELECT {', '.join(LAP)} FROM race_laps", odd_tables)
@@ -178,6 +194,13 @@ def test_each_missing_lap_takes_the_best_evidence_there_is(spark, tmp_path, at_a
     assert set(totals) == {(1, 44, 182.0, 571.0)}
 
 
+def test_a_hole_of_any_length_counts_in_the_race_time(spark, tmp_path):
+    laps = [lap(1, 44, 1, 90.0), lap(1, 44, 10_003, 90.0)]
+    holes = untimed_lap_estimates(spark, write_feeds(tmp_path, sessions=[session(1)], laps=laps))
+    found = values(holes, "lap_number", "complete_race_seconds")
+    assert found == [(number, 900_270.0) for number in range(2, 10_003)]
+
+
 def test_estimates_fill_exactly_the_holes(spark, odd_tables, empty_tables):
     holes = ask(
         """SELECT session_key, driver_number, unnest(generate_series(1, max(lap_number)))

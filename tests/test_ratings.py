@@ -37,6 +37,7 @@ def assert_maximum_likelihood(spark, tables):
     found = values(driver_strength(spark, tables))
     assert [row[:3] for row in found] == list(zip(drivers, met.sum(1), wins))
     assert [row[3] for row in found] == pytest.approx(strength, rel=0.01)
+    return strength
 
 
 def test_strengths_maximise_the_likelihood(spark, tables):
@@ -54,6 +55,17 @@ def test_strengths_along_a_chain_of_one_sided_duels(spark, tmp_path):
     assert_maximum_likelihood(spark, tables)
 
 
+def test_extreme_strengths_are_as_exact_as_others(spark, tmp_path):
+    cars = [(key, key % 4 + side, side + 1) for key in range(8000) for side in (0, 1)]
+    tables = write_feeds(
+        tmp_path,
+        sessions=[session(key) for key in range(8000)],
+        drivers=[entry(key, number, team_name="Aurum") for key, number, _ in cars],
+        positions=[place(*car) for car in cars],
+    )
+    assert max(assert_maximum_likelihood(spark, tables)) > 100_000
+
+
 def test_strengths_in_a_huge_placeholder_team(spark, tmp_path):
     tables = write_feeds(
         tmp_path,
