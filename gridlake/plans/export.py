@@ -14,7 +14,7 @@ from gridlake.operators.union import union_all
 from gridlake.plans import marts
 from gridlake.session import concurrently, together
 from gridlake.sources.silver import Silver, Source
-from gridlake.storage.json_folders import replace_folders
+from gridlake.storage.json_folders import replace_folder
 from gridlake.storage.scratch import scratch_path, staged
 
 
@@ -25,7 +25,7 @@ def race_results_export(
 
     Race results go to `race_results/year=Y/round=RR`, standings to `driver_standings/year=Y`, and
     each circuit to `circuits/year=Y` for every year in which it has a session. Sessions without a
-    year are not exported. A rerun replaces the folders.
+    year are not exported. A rerun replaces each data set whole, so no stale folder remains.
     """
     target = target or scratch_path(spark, "export")
     silver = Silver.of(spark, source)
@@ -57,7 +57,7 @@ def race_results_export(
 
 def _export(rows: DataFrame, target: str, name: str, *levels: str) -> DataFrame:
     """Write a data set, and return the `entity` and folder `levels` of each record."""
-    replace_folders(rows, f"{target}/{name}", levels, rows.count())
+    replace_folder(rows, f"{target}/{name}", levels, rows.count())
     return rows.select(F.lit(name).alias("entity"), *levels)
 
 
@@ -68,7 +68,8 @@ def _export_standings(results: DataFrame, target: str, name: str) -> DataFrame:
 
     def write(year: int) -> None:
         rows = standings.where(F.col("year") == year)
-        replace_folders(rows, f"{target}/{name}/year={year}", [], results_per_year[year])
+        replace_folder(rows, f"{target}/{name}/year={year}", [], results_per_year[year])
 
+    replace_folder(standings.limit(0), f"{target}/{name}", ["year"], 0)
     concurrently(results.sparkSession, write, results_per_year)
     return standings.select(F.lit(name).alias("entity"), "year")

@@ -6,6 +6,7 @@ import logging
 import re
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gridlake.entities import CAR
 from gridlake.settings import require
+from gridlake.storage.commits import Commits
 from gridlake.storage.files import StoragePath
 from gridlake.storage.scratch import scratch_path
 
@@ -30,14 +32,18 @@ class Published:
 
 @dataclass(frozen=True)
 class Database:
-    """A catalog database whose tables are replaced whole.
+    """A catalog database whose tables are replaced whole, or not at all.
+
+    Each table has two folders that are written in turn, registered as `TABLE__0` and `TABLE__1`.
+    Its name is a view, which one statement points at a folder once that is complete. At every
+    moment, whatever fails, the name therefore gives the whole old or the whole new content. A query
+    that is under way can finish during the next replacement, but not the one after.
 
     Attributes:
         name: the database's name in the catalog.
         warehouse: the folder under which `NAME.db/TABLE` is kept. Leave it out to let the catalog
             choose. With it, a later session finds the tables even without a lasting catalog.
-        format: any table format the cluster has. With a transactional one, readers keep seeing
-            the old table while it is being replaced.
+        format: any table format the cluster has.
         buckets: if given, tables with rows per car are stored in this many buckets by car, and
             can then be joined and grouped by car without a shuffle. The catalog must outlast the
             session for later ones to benefit, and the format must support bucketing.
@@ -84,9 +90,17 @@ class Database:
         writer = observed.write.format(self.format).mode("overwrite")
         if is_bucketed:
             writer = writer.bucketBy(self.buckets, *CAR)
-        if self.warehouse:
-            writer = writer.option("path", f"{self._folder}/{table}")
-        writer.option("overwriteSchema", "true").saveAsTable(f"{self.name}.{table}")
+        folder = self._table_folder(table)
+        commits = Commits(folder)
+        current = commits.last()
+        if current is not None:
+            # A run that stopped right after its marker has left the view on the other folder.
+            self._show(table, current)
+        slot = 1 if current == 0 else 0
+        writer = writer.options(path=f"{folder.location}/{slot}", overwriteSchema="true")
+        writer.saveAsTable(f"{self.name}.{table}__{slot}")
+        commits.add(slot)
+        self._show(table, slot)
         figures = measured.get
         log.info("published %s.%s: %d rows", self.name, table, figures["row_count"])
         return Published(table, figures["row_count"], figures["control_total"] or 0)
@@ -96,6 +110,12 @@ class Database:
         self.publish(table, rows)
         return self.table(table)
 
+    def has(self, table: str) -> bool:
+        """Whether `table` was ever published."""
+        if not self.warehouse:
+            return self.spark.catalog.tableExists(f"{self.name}.{table}")
+        return Commits(self._table_folder(table)).last() is not None
+
     def table(self, table: str) -> DataFrame:
         """A published table."""
         return self.spark.table(self.resolve(table))
@@ -104,22 +124,35 @@ class Database:
         """A table's name in SQL. One that an earlier session wrote is registered first."""
         qualified = f"{self.name}.{table}"
         if self.warehouse and not self.spark.catalog.tableExists(qualified):
-            path = f"{self._folder}/{table}"
-            if not StoragePath(self.spark, path).exists():
+            if (slot := Commits(self._table_folder(table)).last()) is None:
                 raise FileNotFoundError(f"{qualified} has not been published to {self.warehouse}")
             self._create()
-            self.spark.catalog.createTable(qualified, path, self.format)
+            self._show(table, slot)
         return qualified
 
     def register_tables(self) -> None:
-        """Make every table that earlier sessions wrote to the warehouse known to SQL."""
+        """Make every table that earlier sessions published to the warehouse known to SQL."""
         if self.warehouse:
-            for table in StoragePath(self.spark, self._folder).folder_names():
+            for table in filter(self.has, StoragePath(self.spark, self._folder).folder_names()):
                 self.resolve(table)
 
+    def _show(self, table: str, slot: int) -> None:
+        """Point the table's name at one of its two folders."""
+        catalog, view = self.spark.catalog, f"{self.name}.{table}"
+        if not catalog.tableExists(f"{view}__{slot}"):
+            path = f"{self._table_folder(table).location}/{slot}"
+            catalog.createTable(f"{view}__{slot}", path, self.format)
+        verb = "ALTER" if catalog.tableExists(view) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {view} AS SELECT * FROM {view}__{slot}")
+
+    def _table_folder(self, table: str) -> StoragePath:
+        return StoragePath(self.spark, f"{self._folder}/{table}")
+
     @cached_property
     def _folder(self) -> str:
         """In full, since the catalog would look for a relative one in its own warehouse."""
+        if not self.warehouse:
+            return unquote(self.spark.catalog.getDatabase(self.name).locationUri)
         return StoragePath(self.spark, f"{self.warehouse}/{self.name}.db").absolute()
 
     def _create(self) -> None:

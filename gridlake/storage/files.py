@@ -38,6 +38,10 @@ class StoragePath:
         """The location as a full URI."""
         return self._system.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """Like `absolute`, with special characters escaped."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def depth(self) -> int:
         """The number of segments in the absolute path."""
         return self._system.makeQualified(self._path).depth()
@@ -61,7 +65,7 @@ class StoragePath:
 
     def add_file(self, name: str, text: str) -> None:
         """Create a small file in this folder. It appears there whole or not at all."""
-        self._system.mkdirs(self._path)
+        self.make_folder()
         draft = self._path.suffix(".draft")
         stream = self._system.create(draft)
         try:
@@ -71,10 +75,14 @@ class StoragePath:
         if not self._system.rename(draft, (self / name)._path):
             raise OSError(f"could not create {self.location}/{name}")
 
+    def make_folder(self) -> None:
+        """Make this folder, unless it is there."""
+        self._system.mkdirs(self._path)
+
     def new_folder(self, label: str) -> StoragePath:
         """Make a folder in this one, under a name that nothing else has."""
         folder = self / f"{label}-{uuid4().hex}"
-        self._system.mkdirs(folder._path)
+        folder.make_folder()
         return folder
 
     def temporary_folder(self, label: str) -> StoragePath:

@@ -26,9 +26,9 @@ def append_version(
     writer.option("mapreduce.output.basename", f"{stamp(ingested_at)}{LINES_MARK}").json(folder)
 
 
-def replace_folders(rows: DataFrame, folder: str, levels: Sequence[str], bound: int) -> None:
-    """Replace the subfolders of `folder` that `rows` belong to, and leave the others."""
-    writer = _writer(rows, levels, bound).option("partitionOverwriteMode", "dynamic")
+def replace_folder(rows: DataFrame, folder: str, levels: Sequence[str], bound: int) -> None:
+    """Replace all of `folder`, so that no subfolder outlives the last of its rows."""
+    writer = _writer(rows, levels, bound).option("partitionOverwriteMode", "static")
     writer.mode("overwrite").json(folder)
 
 

@@ -107,6 +107,20 @@ def test_an_export_can_be_repeated(spark, source, tmp_path):
     assert {json.loads(line)["year"] for line in written["driver_standings/year=2025"]} == {2025}
 
 
+def test_an_export_leaves_no_stale_folder(spark, tmp_path):
+    source = write_feeds(tmp_path / "feeds", sessions=[session(1)], positions=[place(1, 44, 1)])
+    target = tmp_path / "export"
+    race_results_export(spark, source, str(target))
+    write_feeds(tmp_path / "feeds", sessions=[session(1, meeting_key=3, year=2024)])
+    race_results_export(spark, source, str(target))
+    assert {str(path.relative_to(target)) for path in target.rglob("*=*")} == {
+        "circuits/year=2024",
+        "driver_standings/year=2024",
+        "race_results/year=2024",
+        "race_results/year=2024/round=03",
+    }
+
+
 def land(folder, stamp, feeds):
     files = {f"{entity}/year=2025/{stamp}.json": rows for entity, rows in feeds.items()}
     return write_tree(folder, files)
