@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridlake.entities import CAR, LAP, LAPS, SESSIONS
 from gridlake.functions.numbers import rounded
+from gridlake.operators.hot_groups import largest_group
 from gridlake.operators.latest import top_per_group
 from gridlake.operators.ordered import before, ranked, running, through
 from gridlake.sources.silver import Silver, Source
@@ -93,15 +94,18 @@ def circuit_record_progression(spark: SparkSession, source: Source) -> DataFrame
     in_time = ["date_start", "lap_duration", *LAP]
     to_beat = {"to_beat": before(F.min, "lap_duration")}
     is_faster = F.isnull("to_beat") | (F.col("lap_duration") < F.col("to_beat"))
-    laps = silver.table(LAPS, "lap_duration", "date_start").where("date_start IS NOT NULL")
+    racing = silver.narrowed_towards_races()
+    laps = racing.table(LAPS, "lap_duration", "date_start").where("date_start IS NOT NULL")
     own_bests = running(laps, CAR, in_time, to_beat, bound=silver.bound(CAR, LAPS)).where(is_faster)
+    contenders = staged(_at_circuits(silver, own_bests.drop("to_beat")))
+    bound = largest_group(contenders, ["circuit_key"])
     records = running(
-        _at_circuits(silver, own_bests.drop("to_beat")),
+        contenders,
         ["circuit_key"],
         in_time,
         to_beat,
         {"record_number": through(F.sum, is_faster.cast("int"))},
-        bound=silver.record_count(LAPS),
+        bound=bound,
     ).where(is_faster)
     # Taken from the fastest, each record comes right after the one that broke it.
     return running(
@@ -109,7 +113,7 @@ def circuit_record_progression(spark: SparkSession, source: Source) -> DataFrame
         ["circuit_key"],
         ["lap_duration"],
         {"broken_at": before(F.last, "date_start")},
-        bound=silver.record_count(LAPS),
+        bound=bound,
     ).select(
         "circuit_key",
         F.col("record_number").cast("int"),

@@ -26,7 +26,7 @@ def race_stints(spark: SparkSession, source: Source) -> DataFrame:
     """
     silver = Silver.of(spark, source)
     laps = running(
-        laps_and_stops(silver, "is_pit_out_lap"),
+        laps_and_stops(silver.narrowed_towards_races(), "is_pit_out_lap"),
         CAR,
         ["lap_number"],
         {"stops_made": before(F.sum, F.col("pitted").cast("int"))},
@@ -51,7 +51,7 @@ def lap_consistency(spark: SparkSession, source: Source) -> DataFrame:
     """The median and spread of each car's flying race laps, and its ratio to the race's best."""
     silver = Silver.of(spark, source)
     cars = group_quantiles(
-        laps_and_stops(silver, "is_pit_out_lap").where(is_flying_lap()),
+        laps_and_stops(silver.narrowed_towards_races(), "is_pit_out_lap").where(is_flying_lap()),
         CAR,
         "lap_duration",
         {"median_seconds": 0.5, "p90_seconds": 0.9},
@@ -64,7 +64,7 @@ def lap_consistency(spark: SparkSession, source: Source) -> DataFrame:
         ["session_key"],
         ["median_seconds", "driver_number"],
         {"best_seconds": through(F.min, "median_seconds")},
-        bound=silver.record_count(LAPS),
+        bound=silver.driver_bound(LAPS),
     ).select(
         *CAR,
         "laps",
@@ -81,7 +81,7 @@ def slow_phases(spark: SparkSession, source: Source, factor: float = 1.2) -> Dat
     A lap number is slow if the field's median on it exceeds `factor` times the race's median.
     """
     silver = Silver.of(spark, source)
-    laps = silver.table(LAPS, "lap_duration", together=FIELD)
+    laps = silver.narrowed_towards_races().table(LAPS, "lap_duration", together=FIELD)
 
     def medians(name: str, *by: str) -> DataFrame:
         return group_quantiles(laps, by, "lap_duration", {name: 0.5}, bound=silver.bound(by, LAPS))
@@ -144,7 +144,8 @@ def speed_trap_ranking(spark: SparkSession, source: Source, places: int = 3) ->
         ).alias(column.removesuffix("_speed"))
 
     cars = (
-        silver.table(LAPS, *SPEEDS)
+        silver.narrowed_towards_races()
+        .table(LAPS, *SPEEDS)
         .groupBy(*CAR)
         .agg(*map(best_reading, SPEEDS))
         .unpivot(list(CAR), None, "trap", "best")
@@ -174,7 +175,7 @@ def qualifying_vs_race(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.min("lap_duration").alias("qualifying_seconds"))
     )
     grid = ranked(
-        best_laps, ["session_key"], "qualifying_seconds", "place", bound=silver.record_count(LAPS)
+        best_laps, ["session_key"], "qualifying_seconds", "place", bound=silver.driver_bound(LAPS)
     )
     renamed = {"session_key": "qualifying_session_key"}
     rank = F.col("place").cast("int")

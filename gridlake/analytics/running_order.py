@@ -29,9 +29,9 @@ def with_position_at_lap_end(silver: Silver, laps: DataFrame) -> DataFrame:
 
 
 def _moves(silver: Silver) -> DataFrame:
-    """Every position record with the `previous` position of the same car."""
+    """Every position record of a race, and maybe others, with the car's `previous` position."""
     return running(
-        silver.table(POSITIONS, "position"),
+        silver.narrowed_towards_races().table(POSITIONS, "position"),
         CAR,
         ["date"],
         {"previous": before(F.last, "position")},
@@ -42,15 +42,17 @@ def _moves(silver: Silver) -> DataFrame:
 def lap_chart(spark: SparkSession, source: Source) -> DataFrame:
     """Each car's position at the end of every race lap that has a start time."""
     silver = Silver.of(spark, source)
-    laps = laps_with_end(silver).where("date_start IS NOT NULL").select(*LAP, "lap_end")
-    return silver.in_races(with_position_at_lap_end(silver, laps))
+    racing = silver.narrowed_towards_races()
+    laps = laps_with_end(racing).where("date_start IS NOT NULL").select(*LAP, "lap_end")
+    return silver.in_races(with_position_at_lap_end(racing, laps))
 
 
 def gap_to_leader(spark: SparkSession, source: Source) -> DataFrame:
     """The order in which cars completed each race lap, and their gaps to the first and the next."""
     silver = Silver.of(spark, source)
+    laps = laps_with_end(silver.narrowed_towards_races(), FIELD)
     crossings = running(
-        laps_with_end(silver, FIELD).where("date_start IS NOT NULL").select(*LAP, "lap_end"),
+        laps.where("date_start IS NOT NULL").select(*LAP, "lap_end"),
         FIELD,
         ["lap_end", "driver_number"],
         {

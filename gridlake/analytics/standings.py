@@ -45,7 +45,7 @@ def driver_table(results: DataFrame, bound: int) -> DataFrame:
 def driver_standings(spark: SparkSession, source: Source) -> DataFrame:
     """All drivers of each year in championship order, with their wins behind the leader."""
     silver = Silver.of(spark, source)
-    return driver_table(classification(silver, "year"), silver.record_count(POSITIONS))
+    return driver_table(classification(silver, "year"), silver.driver_bound(POSITIONS))
 
 
 def team_results(silver: Silver, *race_columns: str) -> DataFrame:

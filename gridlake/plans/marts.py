@@ -59,16 +59,22 @@ def average_finish() -> Column:
 
 def lap_figures() -> list[Column]:
     """The aggregates that sum up a group of laps, unrounded."""
-    seconds = {"fastest_lap": F.min, "avg_lap": F.avg, "total_race_time": F.sum}
-    times = (figure("lap_duration").alias(f"{name}_seconds") for name, figure in seconds.items())
-    return [F.count("*").alias("total_laps"), *times]
+    return [
+        F.count("*").alias("total_laps"),
+        F.min("lap_duration").alias("fastest_lap_seconds"),
+        F.avg("lap_duration").alias("avg_lap_seconds"),
+        F.sum("lap_duration").alias("total_race_time_seconds"),
+    ]
 
 
 def pit_figures() -> list[Column]:
     """The aggregates that sum up a group of pit stops, unrounded."""
-    seconds = {"fastest_pit": F.min, "avg_pit": F.avg, "slowest_pit": F.max}
-    times = (figure("pit_duration").alias(f"{name}_seconds") for name, figure in seconds.items())
-    return [F.count("*").alias("total_pit_stops"), *times]
+    return [
+        F.count("*").alias("total_pit_stops"),
+        F.min("pit_duration").alias("fastest_pit_seconds"),
+        F.avg("pit_duration").alias("avg_pit_seconds"),
+        F.max("pit_duration").alias("slowest_pit_seconds"),
+    ]
 
 
 def _to_the_millisecond(rows: DataFrame) -> DataFrame:
@@ -125,9 +131,10 @@ def race_results(silver: Silver, drivers: DataFrame | None = None) -> DataFrame:
     """
     if drivers is None:
         drivers = driver_dimension(silver, *DRIVER_LABELS)
-    cars = final_positions(silver)
+    racing = silver.narrowed_towards_races()
+    cars = final_positions(racing)
     for entity, figures in ((LAPS, lap_figures()), (PIT_STOPS, pit_figures())):
-        summary = silver.table(entity, entity.measure).groupBy(*CAR).agg(*figures)
+        summary = racing.table(entity, entity.measure, together=CAR).groupBy(*CAR).agg(*figures)
         cars = cars.join(summary, list(CAR), "left")
     return (
         _to_the_millisecond(cars)

@@ -15,6 +15,7 @@ from gridlake.operators.hot_groups import gathered, largest_group
 from gridlake.operators.joins import KeyList, matching
 from gridlake.operators.latest import latest_per_key
 from gridlake.operators.partitioning import group_limit
+from gridlake.operators.pruning import near_keys
 from gridlake.sources.feeds import Feeds, open_feeds
 from gridlake.storage.database import Database
 
@@ -55,11 +56,12 @@ class Silver:
         records = self.records(entity)
         return records if self._settled else valid(records, entity)
 
-    def table(self, entity: Entity, *columns: str, together: Sequence[str] = CAR) -> DataFrame:
+    def table(self, entity: Entity, *columns: str, together: Sequence[str] = ()) -> DataFrame:
         """The current row of every key, with the key and `columns` (default: all columns).
 
-        Laps and positions are deduplicated within the groups `together`, a part of their key, so
-        that windows, aggregates and joins on those groups need no second shuffle.
+        Rows are deduplicated within the groups `together`, a part of their key, so that windows,
+        aggregates and joins on those groups need no second shuffle. For laps and positions these
+        are by default the cars.
         """
         rows = self.versions(entity)
         if not self._settled:
@@ -87,9 +89,22 @@ class Silver:
         """Tables with at least the rows of `keys`: no others either, if that takes no shuffle."""
         return self.restricted_to(keys) if keys.is_short else self
 
-    def gathered(self, rows: DataFrame, entity: Entity, by: Sequence[str] = CAR) -> DataFrame:
-        """Bring the groups `by` of a dense entity's `rows` together, unless one of them is hot."""
-        return gathered(rows, by, self.bound(by, entity)) if entity.dense else rows
+    def narrowed_towards_races(self) -> Silver:
+        """Tables with at least the rows of all races, for work that ends with `in_races`."""
+        ever_races = self.records(SESSIONS).where(F.col("session_type") == RACE)
+        keys = KeyList(ever_races.select("session_key"), self.record_count(SESSIONS))
+        return self.narrowed_towards(keys)
+
+    def of_sessions(self, sessions: KeyList) -> Silver:
+        """Like `restricted_to`, but other sessions are neither scanned nor measured."""
+        near = near_keys(sessions.keys, "session_key")
+        pruned = Silver(lambda entity: self.records(entity).where(near), self._settled)
+        return pruned.restricted_to(sessions)
+
+    def gathered(self, rows: DataFrame, entity: Entity, by: Sequence[str] = ()) -> DataFrame:
+        """Bring the groups `by`, or a dense entity's cars, together unless one of them is hot."""
+        by = by or (CAR if entity.dense else ())
+        return gathered(rows, by, self.bound(by, entity)) if by else rows
 
     def record_count(self, entity: Entity) -> int:
         """The number of records before cleaning, which Parquet footers give without a scan."""
@@ -101,6 +116,13 @@ class Silver:
         """A number of rows that no group `by` exceeds in these entities together."""
         return sum(self._bound(entity, tuple(by)) for entity in entities)
 
+    def driver_bound(self, entity: Entity) -> int:
+        """A number of drivers that the entity does not exceed, for groups of one row per driver."""
+        records = self._all_records(entity)
+        if (bound := self.record_count(entity)) <= group_limit(records):
+            return bound
+        return records.select("driver_number").distinct().count()
+
     def _bound(self, entity: Entity, by: tuple[str, ...]) -> int:
         if (entity, by) not in self._sizes:
             records, bound = self._all_records(entity), self.record_count(entity)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridlake.analytics import pace, running_order, teams
 from gridlake.definitions import definition
 from gridlake.entities import LAPS
+from gridlake.operators.joins import KeyList
 from gridlake.operators.partitioning import GROUP_ROWS_SETTING
 from gridlake.plans import marts
 from gridlake.plans.silver import publish_silver
@@ -44,6 +45,20 @@ def test_a_session_filter_reaches_the_scan(spark, small_tables, plan_of):
     assert "EqualTo(session_key,5000)" in plan_of(Silver.of(spark, feeds).table(LAPS))
 
 
+def test_a_refresh_scans_only_the_sessions_it_recomputes(spark, small_tables, plan_of):
+    sessions = KeyList(spark.range(5000, 5003).toDF("session_key"))
+    plan = plan_of(marts.race_results(Silver.of(spark, small_tables).of_sessions(sessions)))
+    for feed in ("raw_laps", "raw_pit_stops", "raw_positions"):
+        (scan,) = (line for line in plan.splitlines() if feed in line)
+        assert "GreaterThanOrEqual(session_key,5000), LessThanOrEqual(session_key,5002)" in scan
+
+
+def test_laps_are_limited_to_races_before_they_are_shuffled(spark, small_tables, plan_of):
+    plan = plan_of(marts.race_results(Silver.of(spark, small_tables)))
+    below_the_shuffle = plan[: plan.index("raw_laps")].rpartition("Exchange hashpartitioning")[2]
+    assert re.search("BroadcastHashJoin.*LeftSemi", below_the_shuffle)
+
+
 def test_cleaning_and_analysis_share_one_shuffle(spark, small_tables, plan_of):
     assert plan_of(pace.ideal_laps(spark, small_tables)).count("Exchange") == 1
 
