@@ -20,8 +20,8 @@ from gridlake.operators.union import union_all
 from gridlake.plans import marts
 from gridlake.sources.feeds import Feeds, open_feeds
 from gridlake.sources.silver import Silver, Source
-from gridlake.storage.scratch import staged
-from gridlake.storage.sharded import ShardedTable
+from gridlake.storage.scratch import passing_stages, staged
+from gridlake.storage.layered import LayeredTable
 
 
 class SilverTable:
@@ -31,17 +31,10 @@ class SilverTable:
     only what is needed to get those right is stored.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        entity: Entity,
-        *columns: str,
-        shard_by: str = "session_key",
-    ):
+    def __init__(self, spark: SparkSession, folder: str, entity: Entity, *columns: str):
         needed = (*entity.key, *entity.deciding_columns(columns))
         schema = entity.schema([name for name in entity.columns if name in needed])
-        self.table = ShardedTable(spark, folder, f"{schema}, ingested_at timestamp", shard_by)
+        self.table = LayeredTable(spark, folder, f"{schema}, ingested_at timestamp", entity.key)
         self._entity = entity
         self._order = version_order(entity, columns)
 
@@ -49,18 +42,20 @@ class SilverTable:
         """The silver rows."""
         return self.table.read().drop("ingested_at")
 
-    def absorb(self, records: DataFrame) -> KeyList | None:
+    def absorb(self, records: DataFrame) -> None:
         """Fold in typed, valid records, keeping each only if it beats the stored version."""
         key = self._entity.key
-        return self.table.fold(records, lambda rows: latest_per_key(rows, key, self._order))
+        self.table.fold(records, lambda rows: latest_per_key(rows, key, self._order))
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Add a raw batch's late records and corrections; return all rows with their `action`."""
-        before = self.read()
-        touched = self.absorb(valid(typed(batch, self._entity), self._entity))
+        before, was_new = self.read(), self.table.is_new()
+        records = valid(typed(batch, self._entity), self._entity)
+        self.absorb(records)
         after = self.read()
-        if touched is None:
+        if was_new:
             return after.withColumn("action", F.lit("inserted"))
+        touched = KeyList(records.select("session_key"))
         changes = _compared(touched.keep(after), touched.keep(before), self._entity.key)
         others = touched.drop(after).withColumn("action", F.lit("unchanged"))
         return changes.drop("previous").unionByName(others)
@@ -75,7 +70,7 @@ class DriverTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"{DRIVERS.schema()}, ingested_at timestamp"
-        self.table = ShardedTable(spark, folder, schema, shard_by="driver_number")
+        self.table = LayeredTable(spark, folder, schema, ["driver_number"])
 
     def read(self) -> DataFrame:
         """Each driver's details and their `source_session_key`."""
@@ -97,7 +92,7 @@ class ResultsTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = ", ".join(f"{name} {kind}" for name, kind in marts.RESULT_COLUMNS.items())
-        self.table = ShardedTable(spark, folder, schema, shard_by="session_key")
+        self.table = LayeredTable(spark, folder, schema, CAR)
         self._spark = spark
 
     def read(self) -> DataFrame:
@@ -112,30 +107,42 @@ class ResultsTable:
         """Apply a batch, and return all results with `is_new` set on those it added.
 
         `history` holds all records so far, the batch's included. Lap, pit and position figures are
-        computed again only for sessions that the batch mentions; one that is no longer a race
-        loses its rows. Other results change only if their driver's name or team did.
+        computed again, from a scan of those sessions alone, only where the batch brings such
+        records or makes a session a race. New calendar and entry rows otherwise just relabel the
+        stored results, or delete those of a former race. Only changed rows are written.
         """
         before = self.read()
         if self.table.is_new():
             self.rebuild(history)
         else:
-            self._apply(Silver.of(self._spark, history), open_feeds(self._spark, batch))
+            with passing_stages(self._spark):
+                self._apply(Silver.of(self._spark, history), open_feeds(self._spark, batch))
         known = before.select(*CAR, F.lit(True).alias("was_stored"))
         results = self.read().join(known, list(CAR), "left")
         return results.select(*marts.RESULT_COLUMNS, F.isnull("was_stored").alias("is_new"))
 
     def _apply(self, silver: Silver, batch: Feeds) -> None:
-        timing = SESSIONS, LAPS, PIT_STOPS, POSITIONS
-        sessions = KeyList(union_all(batch(entity).select("session_key") for entity in timing))
-        drivers = staged(marts.driver_dimension(silver, *marts.DRIVER_LABELS))
-        recomputed = marts.race_results(silver.restricted_to(sessions), drivers)
-        relabelled = _compared(self.read(), drivers, ["driver_number"]).where("action = 'updated'")
+        rescheduled = KeyList(batch(SESSIONS).select("session_key"))
+        outdated = self._outdated_sessions(silver, batch, rescheduled)
+        sessions = KeyList(outdated.keys.union(rescheduled.keys))
+        renamed = self.table.lookup(batch(DRIVERS).select("driver_number"))
+        stored = staged(self.table.lookup(sessions.keys).unionByName(sessions.drop(renamed)))
 
-        def revision(stored: DataFrame) -> DataFrame:
-            others = sessions.drop(stored).drop(*marts.DRIVER_LABELS)
-            return enriched(others, drivers, "driver_number").unionByName(recomputed)
-
-        self.table.revise(sessions.keys.union(relabelled.select("session_key")), revision)
+        drivers = staged(marts.driver_dimension(silver, *marts.DRIVER_LABELS))
+        figures = outdated.drop(stored).drop(*marts.RACE_DETAILS, *marts.DRIVER_LABELS)
+        fresh = enriched(silver.in_races(figures, *marts.RACE_DETAILS), drivers, "driver_number")
+        if not outdated.keys.isEmpty():
+            fresh = fresh.unionByName(marts.race_results(silver.of_sessions(outdated), drivers))
+        fresh = staged(fresh.select(stored.columns))
+        self.table.replace(stored.join(fresh, list(CAR), "left_anti"), fresh.subtract(stored))
+
+    def _outdated_sessions(self, silver: Silver, batch: Feeds, rescheduled: KeyList) -> KeyList:
+        """The sessions with new timing records, and races whose classified cars have no rows."""
+        races = silver.of_sessions(rescheduled).races()
+        bare = KeyList(races.join(self.table.lookup(rescheduled.keys), "session_key", "left_anti"))
+        promoted = silver.of_sessions(bare).versions(POSITIONS)
+        timed = map(batch, (LAPS, PIT_STOPS, POSITIONS))
+        return KeyList(union_all(rows.select("session_key") for rows in (promoted, *timed)))
 
 
 def _compared(rows: DataFrame, earlier: DataFrame, key: Sequence[str]) -> DataFrame:

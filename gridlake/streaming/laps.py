@@ -30,6 +30,7 @@ class LiveLaps(LiveTable):
     """
 
     schema = f"{LAPS.schema()}, ingested_at timestamp"
+    key = LAP
 
     def arrivals(self) -> DataFrame:
         return Landing(self.spark, self.source).stream(self._reader(), LAPS)
@@ -94,7 +95,7 @@ class LiveTrackActivity(LiveTable):
         "session_key bigint, window_start timestamp, window_end timestamp, laps bigint,"
         " drivers bigint, fastest_reported_seconds double, top_speed double"
     )
-    _WINDOW = ("session_key", "window_start")
+    key = ("session_key", "window_start")
 
     def arrivals(self) -> DataFrame:
         return self._valid_records(LAPS).select(
@@ -106,10 +107,10 @@ class LiveTrackActivity(LiveTable):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         dated = batch.where("window_start IS NOT NULL")
-        sightings = self._state("sightings", batch.schema.toDDL())
-        sighting = *LAP, "window_start"
+        sighting = *self.key, "driver_number", "lap_number"
+        sightings = self._state("sightings", batch.schema.toDDL(), sighting)
         sightings.fold(dated, lambda rows: rows.groupBy(*sighting).agg(*self._extremes()))
-        self._recompute(dated.select(*self._WINDOW), self._activity, sightings)
+        self._recompute(dated.select(*self.key), self._activity, sightings)
 
     @staticmethod
     def _extremes() -> list[Column]:
@@ -119,7 +120,7 @@ class LiveTrackActivity(LiveTable):
         ]
 
     def _activity(self, sightings: DataFrame) -> DataFrame:
-        return sightings.groupBy(*self._WINDOW).agg(
+        return sightings.groupBy(*self.key).agg(
             plus_seconds("window_start", F.lit(WINDOW_SECONDS)).alias("window_end"),
             F.count("*").alias("laps"),
             F.count_distinct("driver_number").alias("drivers"),
@@ -144,7 +145,7 @@ class LiveTrackRuns(LiveTable):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         complete = batch.dropna()
-        starts = self._state("starts", batch.schema.toDDL())
+        starts = self._state("starts", batch.schema.toDDL(), batch.columns)
         starts.fold(complete, lambda rows: rows.distinct())
         self._recompute(complete.select(*CAR), self._runs, starts)
 

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from gridlake.entities import Entity
+from gridlake.entities import CAR, Entity
 from gridlake.operators.conform import typed, valid
 from gridlake.plans.incremental import SilverTable
 from gridlake.sources.feeds import stream_feed
 from gridlake.sources.silver import Silver
-from gridlake.storage.scratch import cached, scratch_path
-from gridlake.storage.sharded import Revision, ShardedTable
+from gridlake.storage.layered import LayeredTable, Revision
+from gridlake.storage.scratch import cached, passing_stages, scratch_path
 
 
 class LiveTable(ABC):
@@ -31,7 +32,7 @@ class LiveTable(ABC):
     """
 
     schema: str
-    shard_by = "session_key"
+    key: Sequence[str] = CAR
 
     def __init__(
         self,
@@ -43,7 +44,7 @@ class LiveTable(ABC):
         self.spark = spark
         self.source = source
         self.folder = folder or scratch_path(spark, "live")
-        self.table = self._state("table", self.schema, self.shard_by)
+        self.table = self._state("table", self.schema, self.key)
         self._files_per_batch = files_per_batch
 
     @abstractmethod
@@ -62,7 +63,7 @@ class LiveTable(ABC):
         """Start following the source, by default with a batch every minute."""
         return (
             self.arrivals()
-            .writeStream.foreachBatch(self.absorb)
+            .writeStream.foreachBatch(self._absorb_once)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**(trigger or {"processingTime": "1 minute"}))
             .start()
@@ -73,6 +74,11 @@ class LiveTable(ABC):
         self.start(availableNow=True).awaitTermination()
         return self.result()
 
+    def _absorb_once(self, batch: DataFrame, batch_id: int) -> None:
+        """Read the batch's files once however often it is used, and leave no scratch data."""
+        with passing_stages(self.spark), cached(batch):
+            self.absorb(batch, batch_id)
+
     def _reader(self) -> DataStreamReader:
         """By default Spark skips files dated a week before the newest; here they count."""
         reader = self.spark.readStream.option("maxFileAge", "36500d")
@@ -84,20 +90,17 @@ class LiveTable(ABC):
     def _valid_records(self, entity: Entity) -> DataFrame:
         return valid(self._records(entity), entity)
 
-    def _state(self, name: str, schema: str, shard_by: str = "session_key") -> ShardedTable:
-        return ShardedTable(self.spark, f"{self.folder}/{name}", schema, shard_by)
+    def _state(self, name: str, schema: str, key: Sequence[str]) -> LayeredTable:
+        return LayeredTable(self.spark, f"{self.folder}/{name}", schema, key)
 
-    def _versions(
-        self, entity: Entity, *columns: str, shard_by: str = "session_key"
-    ) -> SilverTable:
-        folder = f"{self.folder}/{entity.name}"
-        return SilverTable(self.spark, folder, entity, *columns, shard_by=shard_by)
+    def _versions(self, entity: Entity, *columns: str) -> SilverTable:
+        return SilverTable(self.spark, f"{self.folder}/{entity.name}", entity, *columns)
 
     def _in_races(self, rows: DataFrame) -> DataFrame:
         """Applied on reading, so that a session that later turns out to be a race loses nothing."""
         return Silver.of(self.spark, self.source).in_races(rows)
 
-    def _recompute(self, touched: DataFrame, derive: Revision, state: ShardedTable) -> None:
+    def _recompute(self, touched: DataFrame, derive: Revision, state: LayeredTable) -> None:
         """Derive the result's rows for the keys `touched` again, from the state's rows for them."""
         if self.table.is_new():
             self.table.overwrite(derive(state.read()))

@@ -2,62 +2,49 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.entities import CAR, LAP, PIT_STOPS
-from gridlake.operators.joins import matching
+from gridlake.operators.conform import version_order
+from gridlake.operators.joins import enriched, matching
+from gridlake.operators.latest import latest_per_key
 from gridlake.plans import marts
-from gridlake.plans.incremental import SilverTable
 from gridlake.sources.laps_and_stops import current_laps_and_stops, lap_and_stop_versions
 from gridlake.sources.silver import Silver
-from gridlake.storage.scratch import cached, staged
+from gridlake.storage.scratch import staged
 from gridlake.streaming.live import LiveTable
 
 
 class LiveTeamPitFigures(LiveTable):
     """Race pit figures per team and circuit.
 
-    The current stops are kept by driver, and the teams that a batch mentions are summed again. The
-    calendar and the driver dimension are taken to be fixed while the table lives.
+    The current stops are kept by team and circuit, and the pairs of these that a batch mentions are
+    summed again. The calendar and the driver dimension are taken to be fixed while the table lives.
     """
 
     schema = (
         "team_name string, circuit_short_name string, total_pit_stops bigint,"
         " fastest_pit_seconds double, avg_pit_seconds double, slowest_pit_seconds double"
     )
-    shard_by = "team_name"
+    key = marts.TEAM_AT_CIRCUIT
 
     def arrivals(self) -> DataFrame:
-        return self._valid_records(PIT_STOPS).select(self._stops.table.columns)
+        silver = Silver.of(self.spark, self.source)
+        races = staged(silver.races("circuit_short_name"))
+        teams = staged(marts.driver_dimension(silver, "team_name"))
+        deciding = PIT_STOPS.deciding_columns(["pit_duration"])
+        stops = self._valid_records(PIT_STOPS).select(*LAP, "ingested_at", *deciding)
+        return enriched(matching(stops, races, "inner", ["session_key"]), teams, "driver_number")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self._stops.absorb(batch)
-        if self.table.is_new():
-            self.table.overwrite(self._figures(self._stops.read()))
-            return
-        with cached(self._with_team(batch).select("team_name").distinct()) as teams:
-            # Drivers whom the dimension lacks form the null team, so members come from the stops.
-            members = matching(self._with_team(self._stops.read()), teams, "left_semi")
-            stops = self._stops.table.lookup(members.select("driver_number"))
-            self.table.replace(teams, self._figures(stops))
-
-    @cached_property
-    def _stops(self) -> SilverTable:
-        return self._versions(PIT_STOPS, "pit_duration", shard_by="driver_number")
-
-    @cached_property
-    def _drivers(self) -> DataFrame:
-        return staged(marts.driver_dimension(Silver.of(self.spark, self.source), "team_name"))
-
-    def _with_team(self, stops: DataFrame) -> DataFrame:
-        return stops.select("driver_number").distinct().join(self._drivers, "driver_number", "left")
+        stops = self._state("stops", batch.schema.toDDL(), [*self.key, *LAP])
+        order = version_order(PIT_STOPS, ["pit_duration"])
+        stops.fold(batch, lambda versions: latest_per_key(versions, LAP, order))
+        self._recompute(batch.select(*self.key), self._figures, stops)
 
     def _figures(self, stops: DataFrame) -> DataFrame:
-        labelled = marts.labelled_stops(stops, Silver.of(self.spark, self.source), self._drivers)
-        return labelled.groupBy(*marts.TEAM_AT_CIRCUIT).agg(*marts.pit_figures())
+        return stops.groupBy(*self.key).agg(*marts.pit_figures())
 
 
 class LiveOutLaps(LiveTable):
@@ -76,7 +63,7 @@ class LiveOutLaps(LiveTable):
         return lap_and_stop_versions(self._valid_records, "is_pit_out_lap")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        records = self._state("records", batch.schema.toDDL())
+        records = self._state("records", batch.schema.toDDL(), [*LAP, "is_stop"])
         records.fold(batch, lambda versions: current_laps_and_stops(versions, "is_pit_out_lap"))
         self._recompute(batch.select(*CAR), self._matches, records)
 

@@ -6,6 +6,7 @@ import pytest
 
 from gridlake.definitions import definition
 from gridlake.entities import DRIVERS, LAPS, POSITIONS
+from gridlake.plans import marts
 from gridlake.plans.incremental import DriverTable, ResultsTable, SilverTable
 from gridlake.sources.feeds import open_feeds
 from tests.compare import assert_same_rows, evaluate, values
@@ -95,3 +96,35 @@ def test_a_refresh_inserts_updates_and_deletes_but_recomputes_no_untouched_race(
             (2, 7, None, None, is_first_time),
             (2, 44, "New", 95.0, False),
         ]
+
+
+def test_a_small_merge_writes_only_its_own_rows(spark, tmp_path, medium_tables):
+    table = SilverTable(spark, str(tmp_path), LAPS)
+    table.merge(open_feeds(spark, medium_tables)(LAPS))
+    stored = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
+    largest = table.read().groupBy("session_key").count().orderBy("count", ascending=False).take(20)
+    table.merge(batch(spark, LAPS, [lap(race.session_key, 44, 999, 90.0) for race in largest]))
+    assert all(file.stat().st_mtime_ns == written for file, written in stored.items())
+    added = set(tmp_path.rglob("*.parquet")) - stored.keys()
+    assert spark.read.parquet(*map(str, added)).count() == 20
+
+
+def test_calendar_rows_recompute_only_a_session_that_became_a_race(spark, tmp_path, monkeypatch):
+    calendar = [session(1), session(2, session_type="Practice"), session(3)]
+    positions = [place(1, 44, 1), place(2, 44, 5)]
+    history = write_feeds(tmp_path / "history", sessions=calendar, positions=positions)
+    table = ResultsTable(spark, str(tmp_path / "results"))
+    table.rebuild(history)
+
+    def refreshed(name, rows):
+        write_feeds(tmp_path / "history", sessions=rows)
+        results = table.refresh(history, write_feeds(tmp_path / name, sessions=rows))
+        return values(results, "session_key", "meeting_key", "final_position", "is_new")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(marts, "race_results", None)
+        layers = table.table.layers()
+        assert refreshed("again", calendar) == [(1, 7, 1, False)] and table.table.layers() == layers
+        assert refreshed("moved", [session(1, meeting_key=2)]) == [(1, 2, 1, False)]
+    promoted = refreshed("promoted", [session(2, ingested_at=JUNE)])
+    assert promoted == [(1, 2, 1, False), (2, 7, 5, True)]

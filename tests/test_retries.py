@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridlake.operators.ordered import row_number, running
 from gridlake.storage.database import Database, Published
 from gridlake.storage.json_folders import append_version
-from gridlake.storage.sharded import ShardedTable
+from gridlake.storage.layered import LayeredTable
 from tests.compare import values
 from tests.samples import APRIL
 
@@ -40,7 +40,7 @@ def test_records_land_once(spark, unreliable, tmp_path):
 
 
 def test_a_stored_table_gets_each_row_once(spark, unreliable, tmp_path):
-    table = ShardedTable(spark, str(tmp_path), "id bigint", shard_by="id")
+    table = LayeredTable(spark, str(tmp_path), "id bigint", ["id"])
     table.overwrite(unreliable)
     assert values(table.read()) == IDS
 

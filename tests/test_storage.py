@@ -1,16 +1,17 @@
 from __future__ import annotations
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from gridlake.operators.pruning import near_keys
 from gridlake.settings import MissingSetting
 from gridlake.storage.database import Database, Published
 from gridlake.storage.files import StoragePath
-from gridlake.storage.scratch import SHARED_FOLDER_SETTING, shared_folder, staged
-from gridlake.storage.sharded import ShardedTable
+from gridlake.storage.layered import LayeredTable
+from gridlake.storage.scratch import SHARED_FOLDER_SETTING, passing_stages, shared_folder, staged
 from tests.compare import values
 
 
@@ -24,12 +25,31 @@ def test_publishing_replaces_rows_and_schema(spark):
 def test_tables_in_a_warehouse_outlive_the_catalog(spark, tmp_path):
     database = Database(spark, "kept_in_a_folder", str(tmp_path / "our warehouse"))
     database.publish("numbers", spark.range(3))
-    spark.sql(f"DROP TABLE {database.name}.numbers")
+    spark.sql(f"DROP VIEW {database.name}.numbers")
+    spark.sql(f"DROP TABLE {database.name}.numbers__0")
     database.register_tables()
     assert spark.sql(f"SELECT * FROM {database.name}.numbers").count() == 3
     assert (tmp_path / "our warehouse/kept_in_a_folder.db/numbers").is_dir()
 
 
+@pytest.mark.parametrize("has_warehouse", [False, True])
+def test_a_write_that_fails_midway_leaves_the_old_table(spark, tmp_path, has_warehouse):
+    database = Database(spark, f"failing_{has_warehouse}", str(tmp_path) if has_warehouse else None)
+    broken = spark.range(0, 99, 1, 3).selectExpr("if(id < 98, 'lost', raise_error('full')) AS word")
+    for size in (3, 4):
+        database.publish("numbers", spark.range(size))
+        with pytest.raises(PySparkException, match="full"):
+            database.publish("numbers", broken)
+        assert values(spark.table(f"{database.name}.numbers")) == [(n,) for n in range(size)]
+
+
+def test_a_reader_keeps_its_table_while_it_is_replaced(spark):
+    database = Database.scratch(spark, "shared")
+    reader = database.publish_and_read("numbers", spark.range(2))
+    database.publish("numbers", reader.selectExpr("id + 10 AS larger"))
+    assert values(reader) == [(0,), (1,)] and values(database.table("numbers")) == [(10,), (11,)]
+
+
 def test_reading_an_unpublished_table_fails_clearly_and_creates_nothing(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="unused.laps has not been published"):
         Database(spark, "unused", str(tmp_path)).table("laps")
@@ -47,6 +67,14 @@ def test_stages_are_written_to_the_shared_folder(spark):
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in files)
 
 
+def test_passing_stages_are_deleted_unless_kept(spark):
+    with passing_stages(spark) as keep:
+        passing = staged(spark.range(3))
+        kept = keep(passing)
+    assert not any(StoragePath(spark, file).exists() for file in passing.inputFiles())
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(MissingSetting, match=SHARED_FOLDER_SETTING):
@@ -55,7 +83,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 @pytest.fixture
 def table(spark, tmp_path):
-    table = ShardedTable(spark, str(tmp_path), "id bigint, note string", shard_by="id")
+    table = LayeredTable(spark, str(tmp_path), "id bigint, note string", ["id"])
     table.overwrite(notes(spark, 40, "old"))
     return table
 
@@ -64,14 +92,14 @@ def notes(spark, count, note):
     return spark.range(count).withColumn("note", F.lit(note))
 
 
-def test_a_change_rewrites_only_the_shards_it_touches(spark, table):
+def test_a_change_rewrites_no_other_rows(spark, table):
     before = set(table.read().inputFiles())
     table.replace(spark.range(1), notes(spark, 1, "new"))
     assert values(table.read()) == [(0, "new"), *((key, "old") for key in range(1, 40))]
-    assert len({Path(file).parent for file in before - set(table.read().inputFiles())}) == 1
+    assert before < set(table.read().inputFiles()) and table.layers()[-1].rows == 2
 
 
-def test_a_shard_can_be_emptied(spark, table):
+def test_nearly_all_rows_can_be_deleted(spark, table):
     table.replace(spark.range(39), notes(spark, 0, "none"))
     assert values(table.read()) == [(39, "old")]
 
@@ -88,7 +116,23 @@ def test_a_change_that_stops_halfway_has_no_effect(spark, table, monkeypatch):
     assert values(table.read().groupBy("note").count()) == [("new", 2), ("old", 38)]
 
 
-def test_rows_outside_the_scope_of_a_change_are_refused(spark, table):
-    with pytest.raises(ValueError):
-        table.replace(spark.range(1), notes(spark, 40, "new"))
-    assert set(values(table.read(), "note")) == {("old",)}
+def test_many_changes_leave_few_layers_and_folders(spark, table, tmp_path):
+    expected = dict.fromkeys(range(40), "old")
+    for turn in range(14):
+        deleted, written = 3 * turn % 11, 5 * turn % 13
+        rows = spark.range(written, written + 2).withColumn("note", F.lit(str(turn)))
+        table.replace(spark.range(deleted, deleted + 2), rows)
+        expected = {key: note for key, note in expected.items() if key - deleted not in (0, 1)}
+        expected.update({written: str(turn), written + 1: str(turn)})
+        assert len(table.layers()) <= 4
+    assert values(table.read()) == sorted(expected.items())
+    assert values(table.lookup(spark.range(9))) == sorted(x for x in expected.items() if x[0] < 9)
+    assert len(list((tmp_path / "rows").iterdir())) <= 6
+
+
+def test_a_list_of_keys_becomes_a_filter_that_loses_none(spark):
+    everything = spark.range(0, 60_000).union(spark.range(1).select(F.lit(None)))
+    for wanted, most in (("id IN (3, 50000)", 2), ("id % 999 = 0", 40_000), ("id > 40000", 20_000)):
+        keys = everything.where(f"{wanted} OR id IS NULL")
+        near = everything.where(near_keys(keys, "id"))
+        assert keys.subtract(near).isEmpty() and near.count() <= most + 1

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gridlake.definitions import definition
+from gridlake.storage.scratch import SHARED_FOLDER_SETTING
 from gridlake.streaming.laps import LiveLapFigures, LiveLaps, LiveTrackActivity, LiveTrackRuns
 from gridlake.streaming.pit_stops import LiveOutLaps, LiveTeamPitFigures
 from gridlake.streaming.positions import LiveClassification
@@ -106,3 +107,16 @@ def test_a_running_query_matches_a_stop_once_its_out_lap_arrives(spark, tmp_path
         assert values(live.result(), "matched", "out_lap_seconds") == [(True, 110.0)]
     finally:
         query.stop()
+
+
+def test_each_batch_is_read_once_and_leaves_no_scratch_data(spark, tmp_path, configure):
+    configure({SHARED_FOLDER_SETTING: str(tmp_path / "scratch")})
+    for number in range(1, 6):
+        laps = [lap(1, driver, number, 90.0) for driver in range(10)]
+        source = write_feeds(tmp_path / "source", sessions=[session(1)], laps=laps)
+    live = LiveLapFigures(spark, source, str(tmp_path / "live"), files_per_batch=1)
+    query = live.start(availableNow=True)
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [10] * 5
+    assert set(values(live.result(), "total_laps")) == {(5,)}
+    assert not any(path.is_file() for path in (tmp_path / "scratch").rglob("*"))
