@@ -28,9 +28,8 @@ def from_text(text: Column, kind: str) -> Column:
 
 
 def _number(text: Column) -> Column:
-    """Spark's cast also takes '12d' and '12f', which in a timing feed are faults."""
-    ends_in_letter = F.substring(text.cast("binary"), -1, 1) > b"9"
-    return finite(F.when(~ends_in_letter, text).try_cast("double"))
+    """Spark's cast also takes '12d' and '0x1p3', which in a timing feed are faults."""
+    return finite(F.when(text.rlike(_NUMBER), text).try_cast("double"))
 
 
 def _whole_number(text: Column, kind: str) -> Column:

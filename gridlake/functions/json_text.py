@@ -3,36 +3,46 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cache
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Spark's names for the JSON types other than numbers.
-_JSON_TYPES = {
-    "VOID": "null",
-    "BOOLEAN": "boolean",
-    "STRING": "string",
-    "ARRAY": "array",
-    "OBJECT": "object",
-}
+# Text that no file can hold, since it is drawn afresh by every process.
+_MARK = f"mark{uuid4().hex}"
 
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
-def object_array(content: Column, element_type: DataType) -> Column:
+# Spark passes an unquoted number through a double. Only these spellings come out as they went in.
+_PLAIN_NUMBER = r"(?:-?[1-9]\d*+|0|-?(?:[1-9]\d{0,6}+|0(?!\.000))\.(?:\d{1,8}+(?<!0)|0))(?![\d.eE])"
+_UP_TO_OTHER_NUMBER = (
+    rf'\G((?:[^"\d-]++|"{_STRING_BODY}"|{_PLAIN_NUMBER})*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}\]])"
+)
+
+# The first character of each kind of value but numbers, once strings begin with an apostrophe.
+_JSON_TYPES = {"'": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+
+
+def object_array(content: Column, element_type: StructType | MapType) -> Column:
     """The elements of `content` if it is exactly one JSON array of objects, otherwise null.
 
-    On its own, `from_json` takes a lone object for an array and ignores whatever follows the first
-    value. Parsing `[content,null]` instead closes both gaps: the closing null arrives as the second
-    element only if the content was one complete value.
+    They are read as a struct or map of texts. On its own, `from_json` takes a lone object for an
+    array and ignores whatever follows the first value. Parsing `[content,end]` instead closes both
+    gaps: the end arrives as the second element only if the content was one complete value.
     """
+    field = element_type.names[0] if isinstance(element_type, StructType) else "end"
 
     def if_sound(pair: Column) -> Column:
-        is_complete = (F.size(pair) == 2) & pair[1].isNull()
-        return F.when(is_complete & F.forall(pair[0], lambda item: item.isNotNull()), pair[0])
+        is_complete = (F.size(pair) == 2) & (F.get(F.get(pair, 1), 0)[field] == _MARK)
+        elements = F.get(pair, 0)
+        return F.when(is_complete & F.forall(elements, lambda item: item.isNotNull()), elements)
 
-    wrapped = F.concat(F.lit("["), content, F.lit(",null]"))
+    wrapped = F.concat(F.lit("["), content, F.lit(f',[{{"{field}":"{_MARK}"}}]]'))
     parsed = F.from_json(wrapped, ArrayType(ArrayType(element_type)), _STRICT)
     # As a lambda's argument the text is parsed once, however often the checks refer to it.
     return F.transform(F.array(parsed), if_sound)[0]
@@ -46,10 +56,47 @@ def text_fields(names: Iterable[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def json_type(variant_type: Column) -> Column:
-    """The JSON name of a type as `schema_of_variant` spells it."""
-    named = (F.when(variant_type.startswith(kind), name) for kind, name in _JSON_TYPES.items())
-    return F.coalesce(*named, F.lit("number"))
+@cache
+def text_objects(content: str, *names: str) -> Column:
+    """The `object_array` of the named fields in a column, with every number as it was spelled.
+
+    Numbers such as `2.50` or `1e999` cross the parser as marked strings and are then restored.
+    """
+
+    def restored(record: Column) -> Column:
+        number = f'"?{_MARK}(.*?){_MARK}"?'
+        return F.struct(*(F.regexp_replace(record[n], number, "$1").alias(n) for n in names))
+
+    def parsed(marked: Column) -> Column:
+        records = object_array(marked, text_fields(names))
+        is_unmarked = F.octet_length(marked) == F.octet_length(content)
+        return F.when(is_unmarked, records).otherwise(F.transform(records, restored))
+
+    marked = F.regexp_replace(content, _UP_TO_OTHER_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    return F.transform(F.array(marked), parsed)[0]
+
+
+def field_types(content: Column | str) -> Column:
+    """For each object of an `object_array`, each top-level `field` with its `json_type`.
+
+    Of a repeated key the last value counts, as it does when records are read.
+    """
+
+    def described(entry: Column) -> Column:
+        named = (F.when(entry.value.startswith(first), kind) for first, kind in _JSON_TYPES.items())
+        kind = F.coalesce(F.when(entry.value.isNull(), "null"), *named, F.lit("number"))
+        return F.struct(F.substr(entry.key, F.lit(2)).alias("field"), kind.alias("json_type"))
+
+    def fields(record: Column) -> Column:
+        keys, entries, size = F.map_keys(record), F.map_entries(record), F.size(record)
+        last_of_each = F.filter(
+            entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, size), entry.key)
+        )
+        once = F.when(F.size(F.array_distinct(keys)) == size, entries).otherwise(last_of_each)
+        return F.transform(once, described)
+
+    tagged = F.regexp_replace(content, f'"({_STRING_BODY})"', '"\'$1"')
+    return F.transform(object_array(tagged, MapType(StringType(), StringType())), fields)
 
 
 def record_json(record: Column | str) -> Column:

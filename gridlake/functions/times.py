@@ -13,6 +13,13 @@ _OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 _COMPLETE = rf"^{_DAY}[T ]\d\d:\d\d:\d\d(\.\d+)?{_OFFSET}\z"
 _ABRIDGED = rf"^{_DAY}([T ]\d\d:\d\d(:\d\d(\.\d+)?)?{_OFFSET}?)?\z"
 
+# What turns the basic format, such as 20250406T134156, and a decimal comma into those forms.
+_RESPELLINGS = {
+    r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)": "$1-$2-$3T$4:$5:$6",
+    r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)": "$1-$2-$3T$4:$5",
+    r"^(.{19}),": "$1.",
+}
+
 _UTC_OFFSET = "+00:00"
 
 MICROS_PER_SECOND = 1_000_000
@@ -35,14 +42,22 @@ def instant(text: Column) -> Column:
         & (F.substring(octets, 5, 1) == b"-")
         & (F.substring(octets, 11, 1) == b"T")
         & (F.substring(octets, 17, 1) == b":")
+        & (F.substring(octets, 20, 1) != b",")
     )
     without_offset = F.substring(octets, 1, length - len(_UTC_OFFSET)).cast("string")
     # Inside a lambda the rare case stays out of the generated scan loop. Inlined, it makes the JVM
     # compile that loop again and again, and the first millions of rows run several times slower.
-    otherwise = F.transform(F.array(text), _completed)[0]
+    otherwise = F.transform(F.transform(F.array(text), _extended), _completed)[0]
     return F.when(is_usual, without_offset).otherwise(otherwise).try_cast("timestamp")
 
 
+def _extended(text: Column) -> Column:
+    respelled = text
+    for pattern, replacement in _RESPELLINGS.items():
+        respelled = F.regexp_replace(respelled, pattern, replacement)
+    return F.when(text.rlike(r"^(\d{8}T|.{19},)"), respelled).otherwise(text)
+
+
 def _completed(text: Column) -> Column:
     """ISO 8601 text with seconds and an offset, null for any other text."""
     with_time = F.regexp_replace(text, "^(.{10})$", "$1T00:00")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, VariantType
 
 from gridlake.entities import ENTITIES, LAPS, Entity
 from gridlake.functions import paths
 from gridlake.functions.casts import evaluated_once, from_text
-from gridlake.functions.json_text import json_type, object_array, text_fields
+from gridlake.functions.json_text import field_types, object_array, text_fields
 from gridlake.operators.union import union_all
 from gridlake.session import concurrently
 from gridlake.sources.landing import PACKED_TABLE, Landing
@@ -23,12 +24,18 @@ from gridlake.sources.records import (
     unpacked,
 )
 from gridlake.storage.database import Database, Target
-from gridlake.storage.files import NO_CHECKSUM_FILES
+from gridlake.storage.files import NO_CHECKSUM_FILES, StoragePath
 from gridlake.storage.literals import literal_rows
-from gridlake.storage.scratch import scratch_path
+from gridlake.storage.scratch import scratch_path, staged
+from gridlake.storage.trees import FileTree
+
+log = logging.getLogger(__name__)
 
 TYPE_FAILURES = "bronze_type_failures"
 
+# The folders that a partitioned write can make, all in one job.
+_USUAL_FOLDER = r"^\w+(/season=[\w-]+)?(/round=[\w-]+)?\z"
+
 
 def bronze_file_inventory(spark: SparkSession, landing: str) -> DataFrame:
     """Every landed file with its partition values, ingest time, size, status and record count.
@@ -36,6 +43,24 @@ def bronze_file_inventory(spark: SparkSession, landing: str) -> DataFrame:
     `status` is 'ignored' for strays, 'broken' unless the file is one JSON array of objects,
     'empty' or 'ok'.
     """
+    return _inventory(Landing(spark, landing).files())
+
+
+def mirror_landing(files: DataFrame, target: str) -> DataFrame:
+    """Copy landed `files` byte for byte into a folder tree, and list what that then holds.
+
+    Files that are already there are not copied again. The list has the columns of the inventory
+    and each file's `content_sha256`.
+    """
+    spark = files.sparkSession
+    StoragePath(spark, target).make_folder()
+    copied = FileTree(spark, target).write(ready_to_parse(files))
+    log.info("copied %d files to %s", copied, target)
+    digest = F.sha2("content", 256).alias("content_sha256")
+    return _inventory(Landing(spark, target).files(), digest)
+
+
+def _inventory(files: DataFrame, *more: Column) -> DataFrame:
     # Asking for a field that no record has makes the parser check the syntax and keep nothing.
     elements = object_array(F.col("content"), text_fields(["_absent"]))
     records = F.col("records")
@@ -46,7 +71,7 @@ def bronze_file_inventory(spark: SparkSession, landing: str) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        described(ready_to_parse(Landing(spark, landing).files()))
+        described(ready_to_parse(files))
         .withColumn("records", evaluated_once(F.when(is_loadable(), F.array_size(elements))))
         .select(
             "path",
@@ -57,6 +82,7 @@ def bronze_file_inventory(spark: SparkSession, landing: str) -> DataFrame:
             F.octet_length("content").cast("bigint").alias("size_bytes"),
             status.alias("status"),
             records.cast("bigint"),
+            *more,
         )
     )
 
@@ -80,10 +106,9 @@ def bronze_schema_drift(spark: SparkSession, landing: str) -> DataFrame:
     """
     files = Landing(spark, landing).files().where(is_loadable())
     per_file = (
-        unpacked(files, MapType(StringType(), VariantType()))
-        .select("path", F.explode("record").alias("field", "value"))
-        .withColumn("variant_type", F.schema_of_variant("value"))
-        .groupBy("path", "field", json_type(F.col("variant_type")).alias("json_type"))
+        unpacked(files, field_types("content"))
+        .select("path", F.inline("record"))
+        .groupBy("path", "field", "json_type")
         .count()
     )
     declared = [f"{entity.name}/{name}" for entity in ENTITIES for name in entity.columns]
@@ -134,12 +159,13 @@ def bronze_parquet_layout(
 ) -> DataFrame:
     """Convert all landed files to Parquet, and report what each folder then holds."""
     target = target or scratch_path(spark, "bronze")
-    convert_to_parquet(spark, landing, target)
+    elsewhere = convert_to_parquet(spark, landing, target)
     converted = concurrently(spark, open_parquet_bronze(spark, target), ENTITIES)
     origins = union_all(rows.select(F.col("source_path").alias("path")) for rows in converted)
+    origins = origins.where(_has_usual_folder()).unionByName(elsewhere)
     return (
         described(origins.groupBy("path").count())
-        .groupBy(paths.folder_name("entity", **_levels()).alias("folder"), "entity")
+        .groupBy(_target_folder().alias("folder"), "entity")
         .agg(
             F.count("*").alias("source_files"),
             F.sum("count").alias("records"),
@@ -151,19 +177,22 @@ def bronze_parquet_layout(
 
 def convert_to_parquet(
     spark: SparkSession, landing: str, target: str, season: int | None = None
-) -> None:
-    """Rewrite the landed JSON of one season, or all, under `target/ENTITY/season=Y[/round=RR]`.
+) -> DataFrame:
+    """Rewrite the landed JSON of one season, or all, as Parquet under `target`.
 
-    Every record is kept, typed, with its file and ingest time; values that fit no type are kept as
-    spelled in the map `unfit_values`. Files in further subfolders join their round. A rerun
-    replaces the folders. Records stay in the task that parsed their file, so none is shuffled.
+    A file's records go to its own folder with `season=` for `year=`, which usually is
+    `ENTITY/season=Y[/round=RR]`. Every record is kept, typed, with its file and ingest time; values
+    that fit no type are kept as spelled in the map `unfit_values`. A rerun replaces the folders.
+
+    Returns the `path` of origin of each record that went to a folder of another shape, since a scan
+    of `target` does not see into those whose name begins with '.' or '_'.
     """
     area = Landing(spark, landing)
-    concurrently(
-        spark,
-        lambda entity: _convert(area.json_files(entity, season), entity, f"{target}/{entity.name}"),
-        ENTITIES,
-    )
+
+    def convert(entity: Entity) -> DataFrame:
+        return _convert(area.json_files(entity, season), entity, target)
+
+    return union_all(concurrently(spark, convert, ENTITIES))
 
 
 def pack_landing(spark: SparkSession, landing: str, target: str) -> None:
@@ -176,31 +205,45 @@ def pack_landing(spark: SparkSession, landing: str, target: str) -> None:
     files.sortWithinPartitions("path").write.parquet(f"{target}/{PACKED_TABLE}")
 
 
-def _levels() -> dict[str, Column]:
-    """The partition columns of the Parquet layout, spelled as in the landed file's own path."""
-    return {
-        "season": paths.partition_text("path", "year"),
-        "round": paths.partition_text("path", "round"),
-    }
+def _target_folder() -> Column:
+    return F.replace(paths.folder_of("path"), F.lit("year="), F.lit("season="))
+
+
+def _has_usual_folder() -> Column:
+    return _target_folder().rlike(_USUAL_FOLDER)
+
+
+def _convert(files: DataFrame, entity: Entity, target: str) -> DataFrame:
+    """Write the usual folders one depth at a time, then each other folder on its own.
+
+    Shallow folders go first, since replacing one clears those inside it. Records of the usual
+    folders stay in the task that parsed their file, so none is shuffled.
+    """
+    inside = F.concat(_target_folder(), F.lit("/"))
+    levels = {level: paths.partition_text(inside, level) for level in ("season", "round")}
+    present = F.concat_ws(" ", *(F.when(F.isnotnull(level), level) for level in levels))
+    placed = files.withColumns(levels).withColumn("depth", F.when(_has_usual_folder(), present))
+    depths = {depth for (depth,) in placed.select("depth").distinct().collect()}
+    for depth in sorted(depths - {None}, key=len):
+        records = _parquet_rows(placed.where(F.col("depth") == depth), entity, *depth.split())
+        writer = records.write.partitionBy(*depth.split()).mode("overwrite")
+        writer = writer.options(partitionOverwriteMode="dynamic", **NO_CHECKSUM_FILES)
+        writer.parquet(f"{target}/{entity.name}")
+    if None not in depths:
+        return literal_rows(files.sparkSession, [], "path string")
+
+    others = _parquet_rows(placed.where("depth IS NULL"), entity, _target_folder().alias("folder"))
+    others = staged(others.orderBy("folder"))
+    for (folder,) in others.select("folder").distinct().orderBy("folder").toLocalIterator():
+        records = others.where(F.col("folder") == folder).drop("folder")
+        records.write.options(**NO_CHECKSUM_FILES).mode("overwrite").parquet(f"{target}/{folder}")
+    return others.select(F.col("source_path").alias("path"))
 
 
-def _convert(files: DataFrame, entity: Entity, folder: str) -> None:
-    """One write per folder depth in use, shallow ones first, since they contain the deeper ones."""
-    levels = _levels()
-    present = (F.when(F.isnotnull(level), level) for level in levels)
-    placed = files.withColumns(levels).withColumn("depth", F.concat_ws(" ", *present))
+def _parquet_rows(files: DataFrame, entity: Entity, *more: Column | str) -> DataFrame:
     fields = list(entity.parsed_columns)
     spellings = F.array(*(F.when(F.isnull(name), F.col("record")[name]) for name in fields))
     by_field = F.map_from_arrays(F.lit(fields), spellings)
-    unfit = F.map_filter(by_field, lambda _, text: text.isNotNull())
-    depths = [depth for (depth,) in placed.select("depth").distinct().collect()]
-    for depth in sorted(depths, key=len):
-        records = typed_records(placed.where(F.col("depth") == depth), entity).select(
-            *entity.columns,
-            unfit.alias("unfit_values"),
-            "ingested_at",
-            F.col("path").alias("source_path"),
-            *depth.split(),
-        )
-        writer = records.write.partitionBy(*depth.split()).mode("overwrite")
-        writer.options(partitionOverwriteMode="dynamic", **NO_CHECKSUM_FILES).parquet(folder)
+    unfit = F.map_filter(by_field, lambda _, text: text.isNotNull()).alias("unfit_values")
+    origin = "ingested_at", F.col("path").alias("source_path")
+    return typed_records(files, entity).select(*entity.columns, unfit, *origin, *more)

@@ -1,22 +1,31 @@
 """The landing area, read in place as rows of `path` and `content`.
 
 It is either a folder tree `ENTITY/year=YYYY[/round=RR]/STAMP.json` or, since millions of small
-files are slow to list, the same files packed into a Parquet table with those two columns. In a
-tree, Spark does not see files without any content or whose name begins with '.' or '_'.
+files are slow to list, the same files packed into a Parquet table with those two columns. Both
+read alike: the files of a tree that Spark's scan passes over are found and read separately.
 """
 
 from __future__ import annotations
 
+import logging
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from gridlake.entities import Entity
 from gridlake.functions.paths import holds_lines
+from gridlake.operators.joins import KeyList
+from gridlake.operators.partitioning import cores
+from gridlake.operators.pruning import near_keys
 from gridlake.settings import require
 from gridlake.sources.feeds import stream_table
 from gridlake.storage.files import StoragePath
 from gridlake.storage.literals import literal_rows
+from gridlake.storage.trees import FileTree, UnreachableStore
+
+log = logging.getLogger(__name__)
 
 FILE_SCHEMA = "path string, content string"
 PACKED_TABLE = "bronze_files.parquet"
@@ -24,6 +33,9 @@ JSON_SUFFIX = ".json"
 
 _WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 
+# Spark's scan hides or unpacks paths like these, and passes over files without any content.
+_HIDDEN = r"(?i)(^|/)[._]|\._COPYING_(/|$)|\.(bz2|deflate|gz|gzip|lz4|snappy|zstd?)$"
+
 
 class Landing:
     """The landing area in `folder`: its packed table if it holds one, else its folder tree."""
@@ -38,23 +50,37 @@ class Landing:
         self._table = self._root / PACKED_TABLE
         self.is_packed = self._table.exists()
 
-    def files(self, prefix: str = "") -> DataFrame:
-        """Every file under the subfolder `prefix`, strays included. A missing one gives no rows."""
+    def files(self, prefix: str = "", without: DataFrame | None = None) -> DataFrame:
+        """Every file under the subfolder `prefix`, strays included. A missing one gives no rows.
+
+        Files whose `path` is listed in `without` are left out before their content is read.
+        """
         if self.is_packed:
             table = self.spark.read.schema(FILE_SCHEMA).parquet(self._table.location)
-            return table.where(F.col("path").startswith(prefix)) if prefix else table
+            files = table.where(F.col("path").startswith(prefix)) if prefix else table
+            return _other_than(files, without)
         folder = self._root / prefix
         if not folder.exists():
             return literal_rows(self.spark, [], FILE_SCHEMA)
-        return self._as_files(self.spark.read.text(folder.location, **_WHOLE_FILES))
+        tree, is_hidden = self._tree, F.col("path").rlike(_HIDDEN)
+        if tree and without is not None:
+            wanted = tree.listed(prefix).join(without, "path", "left_anti")
+            return _as_arrays(tree.read(wanted.repartition(cores(wanted), "path")))
+        scanned = self._as_files(self.spark.read.text(folder.location, **_WHOLE_FILES))
+        if not tree:
+            return _other_than(scanned, without)
+        passed_over = tree.read(tree.listed(prefix).where(is_hidden | (F.col("size") == 0)))
+        return scanned.where(~is_hidden).unionByName(_as_arrays(passed_over))
 
-    def json_files(self, entity: Entity, season: int | None = None) -> DataFrame:
+    def json_files(
+        self, entity: Entity, season: int | None = None, without: DataFrame | None = None
+    ) -> DataFrame:
         """An entity's JSON files, of one season or of all. Other folders are not even listed."""
         prefix = f"{entity.name}/" if season is None else f"{entity.name}/year={season:d}/"
-        return self.files(prefix).where(F.col("path").endswith(JSON_SUFFIX))
+        return self.files(prefix, without).where(F.col("path").endswith(JSON_SUFFIX))
 
     def stream(self, reader: DataStreamReader, entity: Entity) -> DataFrame:
-        """An entity's JSON files of all seasons, as they arrive."""
+        """An entity's JSON files of all seasons as they arrive; in a tree, those Spark sees."""
         if self.is_packed:
             files = stream_table(reader.schema(FILE_SCHEMA), self._table.location)
         else:
@@ -64,13 +90,34 @@ class Landing:
         path = F.col("path")
         return files.where(path.startswith(f"{entity.name}/") & path.endswith(JSON_SUFFIX))
 
+    @cached_property
+    def _tree(self) -> FileTree | None:
+        try:
+            return FileTree(self.spark, self.location)
+        except UnreachableStore as error:
+            log.warning("empty files and names beginning with '.' or '_' are not seen: %s", error)
+            return None
+
     def _as_files(self, texts: DataFrame) -> DataFrame:
-        """Make paths relative, and present the ingest job's one-record-per-line files as arrays."""
+        """Whole texts from Spark's scan, with their relative paths."""
         root = f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{self._root.depth()}}}/"
         relative = F.regexp_replace("_metadata.file_path", root, "")
-        lines = F.replace(F.btrim("value", F.lit("\n")), F.lit("\n"), F.lit(","))
-        as_array = F.concat(F.lit("["), lines, F.lit("]"))
-        content = F.when(holds_lines("_metadata.file_name"), as_array).otherwise(F.col("value"))
         # In a URI a plus sign stands for itself, whereas `url_decode` takes it for a blank.
         path = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-        return texts.select(path.alias("path"), content.alias("content"))
+        return _as_arrays(texts.select(path.alias("path"), F.col("value").alias("content")))
+
+
+def _as_arrays(files: DataFrame) -> DataFrame:
+    """Present the ingest job's one-record-per-line files as arrays, like all others."""
+    content = F.col("content")
+    lines = F.replace(F.btrim(content, F.lit("\n")), F.lit("\n"), F.lit(","))
+    is_lines = holds_lines("path") & content.startswith("{")
+    as_array = F.when(is_lines, F.concat(F.lit("["), lines, F.lit("]"))).otherwise(content)
+    return files.withColumn("content", as_array)
+
+
+def _other_than(files: DataFrame, without: DataFrame | None) -> DataFrame:
+    if without is None:
+        return files
+    wanted = KeyList(files.select("path").join(without, "path", "left_anti"))
+    return wanted.keep(files.where(near_keys(wanted.keys, "path")))

@@ -7,11 +7,11 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from gridlake.entities import ENTITIES, Entity
 from gridlake.functions import paths
-from gridlake.functions.json_text import object_array, record_json, text_fields
+from gridlake.functions.json_text import record_json, text_objects
+from gridlake.functions.times import floored
 from gridlake.operators.conform import rejection_reason, typed
 from gridlake.operators.partitioning import on_all_cores
 from gridlake.sources.landing import JSON_SUFFIX
@@ -42,18 +42,18 @@ def is_loadable() -> Column:
 
 def ready_to_parse(files: DataFrame) -> DataFrame:
     """Packed JSON shrinks so much that a single split can hold minutes of parsing."""
-    return on_all_cores(files, paths.folder_of("path"))
+    return on_all_cores(files, F.col("path"))
 
 
-def unpacked(files: DataFrame, element_type: DataType) -> DataFrame:
-    """One row per element of each file's array, as `record_index` and `record`.
+def unpacked(files: DataFrame, elements: Column) -> DataFrame:
+    """One row for each of the `elements` parsed from a file, as `record_index` and `record`.
 
     The files' other columns are kept. A file without records gives one row with a null index, on
     which `broken` tells a damaged file from an empty array.
     """
     return (
         ready_to_parse(files)
-        .withColumn("records", object_array(F.col("content"), element_type))
+        .withColumn("records", elements)
         .withColumn("broken", F.isnull("records"))
         .select("*", F.posexplode_outer("records").alias("record_index", "record"))
         .drop("content", "records")
@@ -62,7 +62,8 @@ def unpacked(files: DataFrame, element_type: DataType) -> DataFrame:
 
 def text_records(files: DataFrame, fields: Iterable[str]) -> DataFrame:
     """The records of all sound files, with the named fields as text in the struct `record`."""
-    return unpacked(files, text_fields(fields)).where("record_index IS NOT NULL").drop("broken")
+    elements = unpacked(files, text_objects("content", *fields))
+    return elements.where("record_index IS NOT NULL").drop("broken")
 
 
 def typed_records(files: DataFrame, entity: Entity, fields: Iterable[str] = ()) -> DataFrame:
@@ -89,10 +90,14 @@ def inspected_records(files: DataFrame, entity: Entity) -> DataFrame:
 
 
 def _typed_elements(files: DataFrame, entity: Entity, fields: list[str]) -> DataFrame:
-    """The ingest job lands all versions of a record in one file, so there each has its own time."""
-    own_time = F.when(paths.holds_lines("path"), F.col("record.ingested_at").try_cast("timestamp"))
+    """The ingest job lands all versions of a record in one file, so there each has its own time.
+
+    Like the time in a file's name, it counts to the second.
+    """
+    fetched = floored(F.col("record.ingested_at").try_cast("timestamp"), 1)
+    own_time = F.when(paths.holds_lines("path"), fetched)
     return (
-        unpacked(described(files), text_fields([*fields, "ingested_at"]))
+        unpacked(described(files), text_objects("content", *fields, "ingested_at"))
         .withColumn("ingested_at", F.coalesce(own_time, "ingested_at"))
         .select("*", *(f"record.{name}" for name in fields))
         .transform(typed, entity)

@@ -1,12 +1,21 @@
 from __future__ import annotations
 
+from hashlib import sha256
+
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 from gridlake.entities import LAPS
 from gridlake.plans import bronze
+from gridlake.plans.silver import bronze_to_silver, season_load_rejects
 from gridlake.sources.landing import Landing
 from gridlake.sources.parquet_bronze import open_parquet_bronze
+from gridlake.sources.records import ready_to_parse
 from gridlake.storage.database import Database
+from gridlake.storage.trees import FileTree
 from tests.compare import assert_same_rows, values
-from tests.samples import APRIL, lap, odd_files, session, write_tree
+from tests.samples import APRIL, lap, odd_files, session, write_packed, write_tree
 
 LAP_FILE = "laps/year=2025/round=07/20250408T030000.json"
 
@@ -64,3 +73,100 @@ def test_parquet_keeps_every_record_and_spelling_however_often_it_runs(spark, tm
     assert all(any((target / folder).glob("*.parquet")) for folder in folders)
     first = open_parquet_bronze(spark, str(target))(LAPS).where("lap_number = 1").first()
     assert first.lap_duration is None and first.unfit_values == {"lap_duration": "22,4"}
+
+
+# Made-up uploads: names that Spark would hide, and one that broke off before its first byte.
+AWKWARD_FILES = {
+    LAP_FILE: "",
+    "laps/year=2025/round=07/_x.json": [lap(1, 44, 1, 90.0)],
+    "laps/year=2025/round=07/.x.json": [lap(1, 44, 2, 91.0), lap(1, 44, 3, -1.0)],
+    "laps/year=2025/_old/deeper/x.json": "[]",
+    "laps/year=2025/notes.gz": "not packed at all",
+}
+
+
+@pytest.mark.parametrize("write", [write_tree, write_packed])
+def test_hidden_and_empty_files_count_in_either_form(spark, tmp_path, write):
+    landing = write(tmp_path, AWKWARD_FILES)
+    assert values(bronze.bronze_file_inventory(spark, landing), "path", "status", "records") == [
+        ("laps/year=2025/_old/deeper/x.json", "empty", 0),
+        ("laps/year=2025/notes.gz", "ignored", None),
+        ("laps/year=2025/round=07/.x.json", "ok", 2),
+        (LAP_FILE, "broken", None),
+        ("laps/year=2025/round=07/_x.json", "ok", 1),
+    ]
+    counts = bronze_to_silver(spark, landing).where("entity = 'laps'")
+    assert values(counts) == [("laps", 4, 1, 3, 1, 0, 2, 181.0)]
+    assert values(season_load_rejects(spark, landing)) == [
+        ("laps", "laps/year=2025/round=07/.x.json", 1, None, "not_positive"),
+        ("laps", LAP_FILE, None, APRIL, "broken_file"),
+    ]
+
+
+def test_files_of_an_unfinished_write_are_not_landed(spark, tmp_path):
+    files = {LAP_FILE: "[]", "laps/year=2025/_temporary/0/task_1/round=07/x.json": "[{}]"}
+    assert values(Landing(spark, write_tree(tmp_path, files)).files(), "path") == [(LAP_FILE,)]
+
+
+def test_the_files_of_one_folder_are_parsed_by_several_tasks(spark, tmp_path):
+    files = {f"laps/year=2025/round=07/{number}.json": "[]" for number in range(40)}
+    spread = ready_to_parse(Landing(spark, write_packed(tmp_path, files)).files())
+    tasks = spread.select(F.spark_partition_id()).distinct().count()
+    assert tasks >= min(4, spark.sparkContext.defaultParallelism)
+
+
+def test_a_mirror_is_exact_and_copies_nothing_twice(spark, tmp_path):
+    files = Landing(spark, write_packed(tmp_path / "packed", AWKWARD_FILES)).files()
+    target = tmp_path / "our copy"
+    listed = dict(values(bronze.mirror_landing(files, str(target)), "path", "content_sha256"))
+    assert listed == {path: sha256(text.encode()).hexdigest() for path, text in values(files)}
+    assert all((target / path).read_text() == text for path, text in values(files))
+    tree = FileTree(spark, str(target))
+    assert tree.write(files) == 0
+    (target / LAP_FILE).write_text("altered")
+    assert tree.write(files) == 1
+    with pytest.raises(PySparkException, match="not a path inside"):
+        tree.write(files.withColumn("path", F.lit("../outside")))
+
+
+def test_numbers_are_read_as_they_are_spelled(spark, tmp_path):
+    record = """{"session_key": 9007199254740993.0, "lap_number": 2.50, "lap_duration": 1e999,
+        "note": "a \\" 2.50, ", "i1_speed": "0x1p3", "i2_speed": [1.10, "1.10"], "st_speed": 3.00E2,
+        "date_start": 1743946916.5}"""
+    landing = write_packed(tmp_path, {LAP_FILE: f"[{record}]", "laps/b.json": "[{1.50: 2}]"})
+    scan = bronze.bronze_laps_scan(spark, landing)
+    assert values(scan, "session_key", "i1_speed", "st_speed") == [(2**53 + 1, None, 300.0)]
+    assert values(bronze.bronze_type_failures(spark, landing), "field", "raw_value") == [
+        ("date_start", "1743946916.5"),
+        ("i1_speed", "0x1p3"),
+        ("i2_speed", '[1.10,"1.10"]'),
+        ("lap_duration", "1e999"),
+        ("lap_number", "2.50"),
+    ]
+
+
+def test_a_repeated_key_counts_once_and_spoils_no_file(spark, tmp_path):
+    records = '[{"lap_number": 1, "lap_number": "1", "gps": {"x": 1, "x": 2}}, {"gps": null}]'
+    landing = write_packed(tmp_path, {LAP_FILE: records, "laps/b.json": '[{"lap_number": 2.0}]'})
+    assert values(bronze.bronze_schema_drift(spark, landing)) == [
+        ("laps", "gps", "null", 1, 1, APRIL, APRIL, False),
+        ("laps", "gps", "object", 1, 1, APRIL, APRIL, False),
+        ("laps", "lap_number", "number", 1, 1, None, None, True),
+        ("laps", "lap_number", "string", 1, 1, APRIL, APRIL, True),
+    ]
+
+
+def test_parquet_keeps_the_whole_folder_of_each_file(spark, tmp_path):
+    inner = "year=2025/round=07", "year=2025/round=07/retry", "old/year=2024", "_old"
+    files = {f"laps/{folder}/a.json": [lap(1, 44, 1, 90.0)] for folder in inner}
+    landing, target = write_packed(tmp_path / "landing", files), tmp_path / "parquet"
+    for _ in range(2):
+        layout = bronze.bronze_parquet_layout(spark, landing, str(target))
+    report = values(layout, "folder", "records")
+    assert report == [
+        ("laps/_old", 1),
+        ("laps/old/season=2024", 1),
+        ("laps/season=2025/round=07", 1),
+        ("laps/season=2025/round=07/retry", 1),
+    ]
+    assert all(any((target / folder).glob("*.parquet")) for folder, _ in report)

@@ -40,6 +40,10 @@ def test_instants_are_read_in_every_iso_spelling(check, configure, zone):
         "2025-04-06T13:00:00": START,
         "2025-04-06T13:00:00.25": after(0.25),
         "2025-04-06T14:00+01:00": START,
+        "20250406T130000Z": START,
+        "20250406T1400+0100": START,
+        "2025-04-06T13:00:00,727+00:00": after(0.727),
+        "2025-04-06T13:00:00,727000+00:00": after(0.727),
         "2025-04-06": datetime(2025, 4, 6),
     }
     check(instant, spellings)
@@ -58,6 +62,7 @@ def test_unreadable_instants_are_null(check):
         ("bigint", {"9007199254740993": 2**53 + 1, "9007199254740993.0": 2**53 + 1, "1e30": None}),
         ("double", {"91.5": 91.5, "9e1": 90.0, "22,4": None, "1:31.204": None, "12d": None}),
         ("double", {"NaN": None, "Infinity": None, "-inf": None, "1e999": None, "": None}),
+        ("double", {"0x1p3": None, "12d ": None, "12f": None, " 12 ": 12.0, ".5": 0.5}),
         ("boolean", {"true": True, "false": False, "yes": None, "1": None, "": None}),
         ("string", {"": "", " Zoë ": " Zoë ", None: None}),
     ],
@@ -86,7 +91,7 @@ def test_time_arithmetic(check):
 def test_a_file_is_sound_only_as_exactly_one_array_of_objects(check):
     sound = {"[]": 0, ' [\n{"a": 1},\n{}\n]\n': 2, '[{"a": {"b": [1]}}]': 1}
     broken = "", "null", '{"a": 1}', '[{"a": 1}', "[{}] []", "[{}],[]", "[1]", "[{}, null]", "[[]]"
-    lenient = "[{'a': 1}]", '[{"a": NaN}]', "[{},]"
+    lenient = "[{'a': 1}]", '[{"a": NaN}]', "[{},]", '[{"a": 1}],null] junk', '[{}],[{"a": "x"}]]'
     check(
         lambda text: F.array_size(object_array(text, text_fields("a"))),
         {**sound, **dict.fromkeys(broken + lenient)},
