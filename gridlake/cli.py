@@ -15,6 +15,7 @@ from gridlake.entities import DRIVERS, ENTITIES
 from gridlake.plans import bronze, export, gold, season, silver
 from gridlake.plans.incremental import DriverTable, ResultsTable, SilverTable
 from gridlake.plans.ingest import SeasonIngest
+from gridlake.plans.recurring import RecurringLoad
 from gridlake.reports import ON_FEEDS, ON_LANDED_FILES, REPORTS
 from gridlake.session import build_session
 from gridlake.settings import (
@@ -25,6 +26,7 @@ from gridlake.settings import (
     require,
 )
 from gridlake.sources.feeds import open_feeds, session_feeds
+from gridlake.sources.landing import Landing
 from gridlake.storage.database import Database
 from gridlake.streaming import laps, pit_stops, positions
 
@@ -86,7 +88,9 @@ def _ingest(options: Namespace) -> DataFrame:
     """Land a season's calendar and the feeds of its finished races."""
     where = options.source, options.landing
     job = SeasonIngest(build_session(), *where, options.season, options.as_of)
-    return job.resume() if options.resume else job.run()
+    if options.resume:
+        return job.resume()
+    return job.run_by_race() if options.by_race else job.run()
 
 
 def _silver(options: Namespace) -> DataFrame:
@@ -107,6 +111,24 @@ def _rebuild(options: Namespace) -> DataFrame:
     return season.season_end_to_end(build_session(), options.landing, options.season, *databases)
 
 
+def _season(options: Namespace) -> DataFrame:
+    """Land a season, then publish silver and gold from the landed files."""
+    what = options.source, options.landing, options.season, options.as_of
+    return season.season_source_to_gold(build_session(), *what, *_databases(options))
+
+
+def _load(options: Namespace) -> DataFrame:
+    """Merge the files landed since the last load into stored silver tables, and publish gold."""
+    into = _database(options, options.gold_database)
+    landing = Landing(into.spark, options.landing)
+    return RecurringLoad(landing, options.season, options.folder, into).run()
+
+
+def _mirror(options: Namespace) -> DataFrame:
+    """Copy the landed files, packed or not, into a folder tree and list what it holds."""
+    return bronze.mirror_landing(Landing(build_session(), options.landing).files(), options.target)
+
+
 def _convert(options: Namespace) -> DataFrame:
     """Rewrite the landed JSON files as Parquet, by season and round."""
     return bronze.bronze_parquet_layout(build_session(), options.landing, options.target)
@@ -210,9 +232,13 @@ def _parser() -> ArgumentParser:
 
     ingest = add("ingest", _ingest, "source", "landing")
     ingest.add_argument("--resume", action="store_true", help="land only what is still absent")
+    ingest.add_argument("--by-race", action="store_true", help="report each race, failures too")
     add("silver", _silver, "landing")
     add("gold", _gold)
     add("rebuild", _rebuild, "landing")
+    add("season", _season, "source", "landing")
+    add("load", _load, "landing").add_argument("folder", help="folder of the stored tables")
+    add("mirror", _mirror, "landing").add_argument("target", help="folder for the copy")
     add("convert", _convert, "landing").add_argument("target", help="folder for the Parquet files")
     add("pack", _pack, "landing").add_argument("target", help="folder for the packed table")
     add("export", _export).add_argument("target", help="folder for the JSON files")

@@ -6,12 +6,15 @@ for reading. Jobs that are given no database publish into a scratch one.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlake.entities import CAR
 from gridlake.plans import marts
 from gridlake.plans.silver import publish_silver
-from gridlake.session import concurrently
+from gridlake.session import together
 from gridlake.sources.silver import Silver, Source
 from gridlake.storage.database import Database, Published, Target
 from gridlake.storage.literals import literal_rows
@@ -23,6 +26,21 @@ PIT_STOP_ANALYSIS = "fct_pit_stop_analysis"
 DRIVER_PERFORMANCE = "agg_driver_performance"
 
 
+class Audit(NamedTuple):
+    """The `key` of a table, and the SQL expression whose sum is its `control` total."""
+
+    key: tuple[str, ...]
+    control: str
+
+
+GOLD_TABLES = {
+    DIM_DRIVERS: Audit(("driver_number",), "int(team_name IS NOT NULL)"),
+    RACE_RESULTS: Audit(CAR, "total_laps"),
+    PIT_STOP_ANALYSIS: Audit(marts.TEAM_AT_CIRCUIT, "total_pit_stops"),
+    DRIVER_PERFORMANCE: Audit(("driver_number",), "podiums"),
+}
+
+
 def dim_drivers(spark: SparkSession, source: Source, into: Target = None) -> DataFrame:
     """Publish each driver's details from their newest session, and list them by number."""
     drivers = marts.driver_dimension(Silver.of(spark, source))
@@ -57,22 +75,27 @@ def _published(table: str, rows: DataFrame, into: Target) -> DataFrame:
     return Database.of(rows.sparkSession, into, "gold").publish_and_read(table, rows)
 
 
-def publish_gold(silver_database: Database, into: Database) -> list[Published]:
-    """Replace the four gold tables from the published silver tables.
+def publish_gold(
+    source: Source, into: Database, results: DataFrame | None = None
+) -> list[Published]:
+    """Replace the four gold tables from the silver tables, and from their `results` if known.
 
     Later models read the tables just written instead of computing them again.
     """
-    silver = Silver.of(into.spark, silver_database)
-    with_team = F.isnotnull("team_name").cast("int")
-    dimension = into.publish(DIM_DRIVERS, marts.driver_dimension(silver), with_team)
+
+    def publish(table: str, rows: DataFrame) -> Published:
+        return into.publish(table, rows, F.expr(GOLD_TABLES[table].control))
+
+    silver = Silver.of(into.spark, source)
+    dimension = publish(DIM_DRIVERS, marts.driver_dimension(silver))
     drivers = into.table(DIM_DRIVERS)
-    facts = [
-        (RACE_RESULTS, marts.race_results(silver, drivers), F.col("total_laps")),
-        (PIT_STOP_ANALYSIS, marts.pit_stop_analysis(silver, drivers), F.col("total_pit_stops")),
-    ]
-    written = concurrently(into.spark, lambda fact: into.publish(*fact), facts)
+    facts = together(
+        into.spark,
+        lambda: publish(RACE_RESULTS, results or marts.race_results(silver, drivers)),
+        lambda: publish(PIT_STOP_ANALYSIS, marts.pit_stop_analysis(silver, drivers)),
+    )
     performance = marts.driver_performance(into.table(RACE_RESULTS))
-    return [dimension, *written, into.publish(DRIVER_PERFORMANCE, performance, F.col("podiums"))]
+    return [dimension, *facts, publish(DRIVER_PERFORMANCE, performance)]
 
 
 def silver_to_gold(spark: SparkSession, source: Source, into: Target = None) -> DataFrame:

@@ -7,9 +7,11 @@ picks the newest version of each record.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from datetime import datetime, timezone
 
+import pandas as pd
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +21,7 @@ from gridlake.entities import ENTITIES, RACE_FEEDS, SESSIONS, Entity
 from gridlake.functions.paths import folder_name, round_label
 from gridlake.functions.times import as_utc
 from gridlake.operators.joins import join_raw
+from gridlake.operators.partitioning import cores
 from gridlake.operators.union import union_all
 from gridlake.session import concurrently
 from gridlake.settings import DEFAULT_AS_OF, DEFAULT_SEASON, require
@@ -26,13 +29,18 @@ from gridlake.sources.feeds import Feeds, open_feeds, season_calendar
 from gridlake.sources.landing import Landing
 from gridlake.sources.records import typed_records
 from gridlake.sources.silver import Silver, Source
+from gridlake.storage.files import StoragePath
 from gridlake.storage.json_folders import append_version
-from gridlake.storage.scratch import scratch_folder, staged
+from gridlake.storage.literals import literal_rows
+from gridlake.storage.scratch import passing_stages, scratch_folder, staged
 
 log = logging.getLogger(__name__)
 
-# When more races than this fail in one feed, the fault is not theirs and the run stops.
-MAX_FAILED_RACES = 20
+# Asks the source for one feed, by name, of one session, and raises if it cannot deliver.
+Request = Callable[[str, int], None]
+
+_SPARK_ERRORS = PySparkException, Py4JJavaError
+_ANSWERS = "session_key bigint, round string, entity string, status string, error string"
 
 
 def finished_races(
@@ -57,7 +65,13 @@ def finished_races(
 class SeasonIngest:
     """One run that lands a season from the feeds in `source` into the existing folder `landing`.
 
-    Races count as finished if they ended before `as_of`, by default the start of the run.
+    Races count as finished if they ended before `as_of`, by default the start of the run. A race
+    that fails is logged and affects no other, however many do. The run itself stops only if the
+    landing folder cannot be written.
+
+    If the source must be asked for each feed, `request` does so on the executors, in the order
+    drivers, laps, pit stops, positions. A feed for which it raises has failed, and the race's later
+    feeds are skipped.
     """
 
     def __init__(
@@ -67,6 +81,7 @@ class SeasonIngest:
         landing: str,
         season: int = DEFAULT_SEASON,
         as_of: datetime | None = None,
+        request: Request | None = None,
     ):
         require(source=source, landing=landing, season=season)
         self._landing = Landing(spark, landing)
@@ -75,28 +90,35 @@ class SeasonIngest:
         self.started_at = datetime.now(timezone.utc)
         self._spark = spark
         self._season = season
+        self._request = request
         self._feeds = open_feeds(spark, source)
         self._races = finished_races(spark, self._feeds, season, as_of or self.started_at)
 
     def run(self) -> DataFrame:
         """Land the calendar and all feeds of all finished races; report what each folder got."""
-        due = staged(self._offers().where("offered > 0"))
-
-        def land(entity: Entity) -> DataFrame:
-            return self._land_calendar() if entity is SESSIONS else self._land_feed(entity, due)
-
         return (
-            union_all(concurrently(self._spark, land, ENTITIES))
+            self._land_all()
             .where("status = 'landed'")
             .groupBy(self._folder_column(), "entity")
             .agg(F.sum("offered").alias("records"), F.count("session_key").alias("sessions"))
         )
 
+    def run_by_race(self) -> DataFrame:
+        """Like `run`, but report on every feed of every race, with the `error` of a failed one.
+
+        `status` is 'failed', 'skipped', 'empty' if the source has nothing, or 'landed'.
+        """
+        records = F.when(F.col("status") == "landed", F.col("offered")).otherwise(0)
+        feeds = self._land_all().where(F.col("entity") != SESSIONS.name)
+        return feeds.withColumn("records", records).select(
+            "session_key", "entity", self._folder_column(), "status", "records", "error"
+        )
+
     def resume(self) -> DataFrame:
         """Land only the race feeds of which nothing is landed yet, and report on every race feed.
 
-        `status` is 'present', 'landed', 'missing' if the source has nothing, or 'failed'. What is
-        present is read from the landed records, since two races may share a folder.
+        `status` is 'present', 'landed', 'missing' if the source has nothing, 'failed' or 'skipped'.
+        What is present is read from the landed records, since two races may share a folder.
         """
 
         def landed(entity: Entity) -> DataFrame:
@@ -104,7 +126,8 @@ class SeasonIngest:
             return typed_records(files, entity, ["session_key"])
 
         offered = F.col("offered")
-        settled = F.when(F.col("records_before") > 0, "present").when(offered == 0, "missing")
+        present = F.when(F.col("records_before") > 0, "present")
+        settled = F.coalesce(present, "status", F.when(offered == 0, "missing"))
         plan = self._with_record_counts(self._offers(), landed, "records_before")
         plan = staged(plan.withColumn("status", settled))
         due = plan.where("status IS NULL")
@@ -118,13 +141,30 @@ class SeasonIngest:
             F.when(F.col("status") == "landed", offered).otherwise(0).alias("records_added"),
         )
 
+    def _land_all(self) -> DataFrame:
+        settled = F.coalesce("status", F.when(F.col("offered") == 0, "empty"))
+        plan = staged(self._offers().withColumn("status", settled))
+        due = plan.where("status IS NULL")
+
+        def land(entity: Entity) -> DataFrame:
+            return self._land_calendar() if entity is SESSIONS else self._land_feed(entity, due)
+
+        added = concurrently(self._spark, land, ENTITIES)
+        return union_all([plan.where("status IS NOT NULL"), *added])
+
     def _offers(self) -> DataFrame:
-        """One row per finished race and feed, with the number of records `offered`."""
-        wanted = self._races.select(
-            "session_key",
-            F.col("round_label").alias("round"),
-            F.explode(F.lit([entity.name for entity in RACE_FEEDS])).alias("entity"),
-        )
+        """One row per finished race and feed, with the number of records `offered`.
+
+        `status` and `error` are null unless a request failed.
+        """
+        races = self._races.select("session_key", F.col("round_label").alias("round"))
+        if self._request:
+            wanted = staged(_requested(races, self._request))
+            for failure in wanted.where("status = 'failed'").toLocalIterator():
+                _log_failure(failure.entity, failure.session_key, failure.error)
+        else:
+            names, unknown = F.lit([feed.name for feed in RACE_FEEDS]), F.lit(None).cast("string")
+            wanted = races.withColumns(dict(entity=F.explode(names), status=unknown, error=unknown))
         return self._with_record_counts(wanted, self._feeds, "offered")
 
     def _with_record_counts(self, race_feeds: DataFrame, feeds: Feeds, name: str) -> DataFrame:
@@ -148,19 +188,36 @@ class SeasonIngest:
         """Write one feed for all its due races, and return their rows with the `status` reached."""
         due = due.where(F.col("entity") == entity.name)
         race_count, record_count = due.agg(F.count("*"), F.sum("offered")).first()
-
-        def write(races: DataFrame) -> None:
-            rounds = races.select("session_key", "round")
-            records = join_raw(self._feeds(entity), rounds, ["session_key"], "inner", race_count)
-            append_version(records, self._folder(entity), ["round"], record_count, self.started_at)
-
-        failed: list[int] = []
-        if record_count:
-            _write_around_failures(write, due, entity, failed)
-        else:
+        if not record_count:
             log.info("no %s to land for %d", entity.name, self._season)
-        status = F.when(F.col("session_key").isin(failed), "failed").otherwise("landed")
-        return due.withColumn("status", status)
+            return due
+
+        def write(rows: DataFrame) -> None:
+            append_version(rows, self._folder(entity), ["round"], record_count, self.started_at)
+
+        rounds = due.select("session_key", "round")
+        records = join_raw(self._feeds(entity), rounds, ["session_key"], "inner", race_count)
+        with suppress(*_SPARK_ERRORS):
+            write(records)
+            return due.withColumn("status", F.lit("landed"))
+
+        failures = []
+        with passing_stages(self._spark):
+            # Each attempt reads only its own races. If the fault is in reading, it reads the feed.
+            with suppress(*_SPARK_ERRORS):
+                records = staged(records.orderBy("session_key"))
+            for session_key, error in _write_around_failures(write, records, rounds):
+                self._check_writable(entity)
+                _log_failure(entity.name, session_key, error)
+                failures.append((session_key, error))
+        errors = literal_rows(self._spark, failures, "session_key bigint, error string")
+        status = F.when(F.isnull("error"), "landed").otherwise("failed")
+        return due.drop("error").join(errors, "session_key", "left").withColumn("status", status)
+
+    def _check_writable(self, entity: Entity) -> None:
+        """Raise if no race at all could be landed, which a trial write shows."""
+        with StoragePath(self._spark, self._folder(entity)).passing_folder(".trial") as trial:
+            self._spark.range(1, numPartitions=1).write.mode("append").csv(trial.location)
 
     def _folder(self, entity: Entity) -> str:
         return f"{self._landing.location}/{entity.name}/year={self._season:d}"
@@ -169,23 +226,47 @@ class SeasonIngest:
         return folder_name("entity", year=F.lit(self._season), round="round").alias("folder")
 
 
+def _requested(races: DataFrame, request: Request) -> DataFrame:
+    """Make the requests of each race in turn, until one fails."""
+    names = [entity.name for entity in RACE_FEEDS]
+
+    def answers(session_key: int) -> Iterator[tuple[str, str | None, str | None]]:
+        for number, name in enumerate(names):
+            try:
+                request(name, session_key)
+            except Exception as error:
+                yield name, "failed", f"{type(error).__name__}: {error}"
+                yield from ((later, "skipped", None) for later in names[number + 1 :])
+                return
+            yield name, None, None
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            asked = batch.itertuples(index=False)
+            yield pd.DataFrame((*race, *one) for race in asked for one in answers(race.session_key))
+
+    return races.repartition(cores(races), "session_key").mapInPandas(ask, _ANSWERS)
+
+
 def _write_around_failures(
-    write: Callable[[DataFrame], None], races: DataFrame, entity: Entity, failed: list[int]
-) -> None:
-    """Write all races in one job. If it fails, halve them until the faulty ones stand alone."""
+    write: Callable[[DataFrame], None], records: DataFrame, races: DataFrame
+) -> Iterator[tuple[int, str]]:
+    """Write the records of `races`, halving them until the faulty ones stand alone; yield those."""
+    lowest, highest = races.agg(F.min("session_key"), F.max("session_key")).first()
     try:
-        write(races)
-    except (PySparkException, Py4JJavaError) as error:
-        lowest, highest = races.agg(F.min("session_key"), F.max("session_key")).first()
-        if lowest < highest:
-            in_lower_half = F.col("session_key") <= (lowest + highest) // 2
-            for half in (in_lower_half, ~in_lower_half):
-                _write_around_failures(write, races.where(half), entity, failed)
-        elif len(failed) < MAX_FAILED_RACES:
-            log.error("could not land the %s of session %d: %.500s", entity.name, lowest, error)
-            failed.append(lowest)
-        else:
-            raise
+        write(records.where(F.col("session_key").between(lowest, highest)))
+        return
+    except _SPARK_ERRORS as error:
+        if lowest == highest:
+            yield lowest, f"{error!s:.500}"
+            return
+    in_lower_half = F.col("session_key") <= (lowest + highest) // 2
+    for half in (in_lower_half, ~in_lower_half):
+        yield from _write_around_failures(write, records, races.where(half))
+
+
+def _log_failure(feed: str, session_key: int, error: str) -> None:
+    log.error("could not land the %s of session %d: %s", feed, session_key, error)
 
 
 def season_ingest(

@@ -1,19 +1,31 @@
-"""One season from landed files to gold, in one call."""
+"""One season from the source or from landed files to gold, in one call."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlake.entities import ENTITIES
+from gridlake.operators.union import union_all
 from gridlake.plans.bronze import convert_to_parquet
-from gridlake.plans.gold import DRIVER_PERFORMANCE, publish_gold
+from gridlake.plans.gold import DRIVER_PERFORMANCE, GOLD_TABLES, RACE_RESULTS, Audit, publish_gold
+from gridlake.plans.ingest import SeasonIngest
 from gridlake.plans.marts import race_results
 from gridlake.plans.silver import load_season
-from gridlake.settings import DEFAULT_SEASON, require
+from gridlake.settings import DEFAULT_AS_OF, DEFAULT_SEASON, require
+from gridlake.sources.feeds import Feeds
 from gridlake.sources.landing import Landing
 from gridlake.sources.parquet_bronze import open_parquet_bronze
 from gridlake.sources.silver import Silver
 from gridlake.storage.database import Database, Target
-from gridlake.storage.scratch import scratch_path
+from gridlake.storage.scratch import scratch_folder, scratch_path
+
+# The five silver and four gold tables, by the names under which reports list them.
+TABLES = {
+    **{f"silver_{entity.name}": Audit(entity.key, entity.measure or "0") for entity in ENTITIES},
+    **GOLD_TABLES,
+}
 
 
 def rebuild_season(
@@ -47,6 +59,41 @@ def season_end_to_end(
     return gold.table(DRIVER_PERFORMANCE)
 
 
+def season_source_to_gold(
+    spark: SparkSession,
+    source: str | Feeds,
+    landing: str | None = None,
+    season: int = DEFAULT_SEASON,
+    as_of: datetime = DEFAULT_AS_OF,
+    silver: Target = None,
+    gold: Target = None,
+) -> DataFrame:
+    """Land a season, rebuild it from the landed files alone, and return its race results.
+
+    Each table's row count is logged. A rerun adds files and gives the same tables. The landing
+    folder must exist; left out, it is a scratch one, as are the databases.
+    """
+    require(as_of=as_of)
+    silver = Database.of(spark, silver, "silver")
+    gold = Database.of(spark, gold, "gold")
+    if landing is None:
+        landing = scratch_folder(spark, "landing")
+    SeasonIngest(spark, source, landing, season, as_of).run()
+    rebuild_season(Landing(spark, landing), season, silver, gold)
+    return gold.table(RACE_RESULTS)
+
+
+def table_totals(silver: Database, gold: Database) -> DataFrame:
+    """The `row_count` and `control_total` that a reader now finds in each of the nine tables."""
+
+    def totals(name: str) -> DataFrame:
+        table = (gold if name in GOLD_TABLES else silver).table(name.removeprefix("silver_"))
+        control = f"double(coalesce(sum({TABLES[name].control}), 0)) AS control_total"
+        return table.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count", control)
+
+    return union_all(map(totals, TABLES))
+
+
 def season_results_via_parquet(
     spark: SparkSession, landing: str, season: int = DEFAULT_SEASON, target: str | None = None
 ) -> DataFrame:

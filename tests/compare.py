@@ -11,20 +11,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridlake.definitions import self_contained
-from gridlake.entities import ENTITIES
-
-TABLES = (*(f"raw_{entity.name}" for entity in ENTITIES), "bronze_files")
 
 
 def evaluate(statement: str, folder: str) -> pa.Table:
     """Run self-contained SQL over the tables in `folder`."""
     with duckdb.connect() as connection:
         connection.execute("SET timezone = 'UTC'")
-        for table in TABLES:
-            path = Path(folder) / f"{table}.parquet"
-            if path.exists():
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(statement).to_arrow_table()
 
 

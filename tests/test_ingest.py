@@ -4,13 +4,15 @@ import json
 from datetime import datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gridlake.entities import ENTITIES, LAPS
 from gridlake.functions.paths import stamp
 from gridlake.plans import ingest
 from gridlake.plans.ingest import SeasonIngest, finished_races, season_ingest
-from gridlake.plans.season import season_results_via_parquet
+from gridlake.plans.season import season_results_via_parquet, season_source_to_gold
 from gridlake.plans.silver import load_season
 from gridlake.settings import MissingSetting
 from gridlake.sources.feeds import open_feeds, session_feeds
@@ -130,6 +132,53 @@ def test_a_failing_race_is_logged_and_later_resumed(spark, source, landing, monk
     assert landed(landing) == completed
 
 
+def test_the_others_land_however_many_races_fail(spark, tmp_path, landing, monkeypatch):
+    def refuse_early_sessions(rows, folder, levels, *arguments):
+        if levels and not rows.where("session_key < 25").isEmpty():
+            raise PySparkException("refused")
+        append_version(rows, folder, levels, *arguments)
+
+    monkeypatch.setattr(ingest, "append_version", refuse_early_sessions)
+    feeds = {"sessions": map(session, range(28)), "laps": [lap(n, 44, 1, 90.0) for n in range(28)]}
+    job = SeasonIngest(spark, write_feeds(tmp_path / "feeds", **feeds), str(landing))
+    report = job.run_by_race().where("entity = 'laps'").groupBy("status", "error").count()
+    assert values(report) == [("failed", "refused", 25), ("landed", None, 3)]
+    assert values(spark.read.json(str(landing / "laps")), "session_key") == [(25,), (26,), (27,)]
+
+
+def test_a_landing_folder_that_takes_nothing_stops_the_run(spark, source, landing):
+    (landing / "drivers").write_text("a file where a folder should be")
+    with pytest.raises(Py4JJavaError):
+        SeasonIngest(spark, source, str(landing)).run()
+
+
+def test_an_outage_fails_one_feed_and_skips_the_later_ones(spark, source, landing, caplog):
+    def request(feed, session_key):
+        if (feed, session_key) == ("laps", 1):
+            raise TimeoutError("no answer")
+
+    report = SeasonIngest(spark, source, str(landing), request=request).run_by_race()
+    assert values(report.where("session_key = 1"), "entity", "status", "records", "error") == [
+        ("drivers", "landed", 1, None),
+        ("laps", "failed", 0, "TimeoutError: no answer"),
+        ("pit_stops", "skipped", 0, None),
+        ("positions", "skipped", 0, None),
+    ]
+    assert "could not land the laps of session 1: TimeoutError" in caplog.text
+    assert values(spark.read.json(str(landing / "laps")), "session_key") == [(2,), (3,)]
+    assert not (landing / "positions").exists()
+
+
+def test_a_season_goes_from_the_source_to_gold_again_and_again(spark, source, landing):
+    with pytest.raises(MissingSetting, match="database"):
+        season_source_to_gold(spark, source, str(landing), gold="")
+    for runs in range(2):
+        assert len(landed(landing)) == 5 * runs
+        results = season_source_to_gold(spark, source, str(landing))
+        columns = "session_key", "full_name", "final_position", "total_laps", "avg_lap_seconds"
+        assert values(results, *columns) == [(1, 'Zoë "Z"\nØster', 1, 1, 90.5)]
+
+
 def test_feeds_can_be_read_by_session(spark, source):
     assert values(session_feeds(open_feeds(spark, source), 2, 3)(LAPS), "session_key") == [
         (2,),
