@@ -114,7 +114,7 @@ def test_jobs_cope_without_rows(spark, subtests, empty_tables):
 
 
 def test_hot_groups_change_no_result(spark, subtests, as_if_huge, odd_tables):
-    check_all(spark, subtests, ORDERING_JOBS, odd_tables)
+    check_all(spark, subtests, OTHER_JOBS + ORDERING_JOBS, odd_tables)
 
 
 @pytest.mark.parametrize(
