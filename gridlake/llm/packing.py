@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.llm.packing_plan import Layout, plan_layouts
+from gridlake.llm.spans import let
 from gridlake.llm.token_ids import ID_BYTES, id_count, packed
 from gridlake.llm.word_tokens import token_ids
 from gridlake.operators.joins import broadcast_if_small
@@ -38,14 +39,15 @@ def token_pieces(
     ids = F.concat(token_ids("text", tokenizer_file), packed(end_id)).alias("ids")
     tokenized = docs.select("doc_id", ids).withColumn("doc_tokens", id_count("ids"))
     starts = F.sequence(F.lit(0).cast("bigint"), F.col("doc_tokens") - 1, F.lit(window))
-    cut = F.transform(
-        starts,
-        lambda start: F.struct(
-            start.alias("start"),
-            F.substring("ids", start * ID_BYTES + 1, window * ID_BYTES).alias("ids"),
-        ),
-    )
-    pieces = tokenized.select("doc_id", "doc_tokens", F.inline(cut))
+
+    def cut(whole: Column) -> Column:
+        def piece(start: Column) -> Column:
+            own = F.substring(whole, start * ID_BYTES + 1, window * ID_BYTES)
+            return F.struct(start.alias("start"), own.alias("ids"))
+
+        return F.transform(starts, piece)
+
+    pieces = tokenized.select("doc_id", "doc_tokens", F.inline(let(F.col("ids"), cut)))
     return pieces.select("doc_id", "start", id_count("ids").alias("length"), "ids", "doc_tokens")
 
 

@@ -11,7 +11,7 @@ _SPANS = "array<struct<start: int, end: int>>"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once even if the body uses it inside a lambda."""
+    """`body(value)`, with `value` computed or copied once even if a lambda in the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
