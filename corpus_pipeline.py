@@ -15,7 +15,7 @@ from gridlake.llm.jaccard_join import drop_near_duplicates
 from gridlake.llm.quality import drop_low_quality
 from gridlake.llm.substring_dedup import remove_repeated_passages
 from gridlake.llm.toxicity import drop_toxic
-from gridlake.storage.scratch import passing_stages, staged
+from gridlake.storage.scratch import passing_stages, scratch_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,10 +62,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all `STAGES` to the folder's documents, storing each result as Parquet."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply all `STAGES` to the folder's documents, and return the last one's result.
+
+    Each result is written as Parquet to a new folder `target/STAGE`, by default in scratch space,
+    and read from there by the next stage.
+    """
+    target = target or scratch_path(spark, "corpus")
     docs = queries.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        with passing_stages(spark) as keep:
-            docs = keep(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with passing_stages(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{target}/{name}")
+        docs = spark.read.parquet(f"{target}/{name}")
     return docs
