@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from gridlake.llm.arrays import offsets_of, ranges
-from gridlake.operators.partitioning import shuffle_partitions
+from gridlake.operators.partitioning import cores, shuffle_partitions
 from gridlake.storage.scratch import staged
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -40,7 +40,7 @@ class Index:
     dimensions: int = 12
     confidence: float = 0.95
     shard_rows: int = 50_000
-    block_rows: int = 500
+    block_rows: int = 10_000
     seed: int = 0
 
 
@@ -60,7 +60,8 @@ def nearest_neighbours(
         raise ValueError("k must be positive and the confidence must lie in (0, 1)")
     vectors, queries = staged(_usable(vectors)), staged(_usable(queries))
     shards = max(1, ceil(vectors.count() / index.shard_rows))
-    blocks = max(1, ceil(queries.count() / index.block_rows))
+    # Every block needs its own copy of the vectors, so there are no more than keep all cores busy.
+    blocks = max(ceil(cores(queries) / shards), ceil(queries.count() / index.block_rows))
     stretch = chi_square_quantile(index.confidence, index.dimensions)
 
     def tiled(rows: DataFrame, own: str, count: int, other: str, other_count: int) -> GroupedData:
@@ -70,6 +71,7 @@ def nearest_neighbours(
             F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),
         )
+        # Tiles cost by their pairs, so adaptive execution must not merge them by their bytes.
         tile = "width", "shard", "block"
         return dealt.repartition(shuffle_partitions(rows), *tile).groupBy(*tile)
 
