@@ -9,6 +9,8 @@ verified on its full n-gram sets, yet pairs never become rows:
   text travels once per leader and not once per band or partner.
 - A large cell is cut into blocks, and each two blocks are verified as a tile of bounded size. It
   returns one row per text: its number of links there and one text that it is connected to.
+- Where only classes matter, a huge cell is first linked from each block to the next. The texts that
+  this connects need not be compared with each other, only with the few that it leaves out.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm import arrays
@@ -26,6 +28,7 @@ from gridlake.llm.batches import column_of
 from gridlake.llm.corpus import DistinctTexts, digest_of, working_space
 from gridlake.llm.words import Words
 from gridlake.operators.components import connected_components
+from gridlake.operators.hot_groups import largest_group
 from gridlake.operators.joins import enriched, join_raw, matching
 from gridlake.operators.partitioning import shuffle_partitions
 from gridlake.storage.scratch import staged
@@ -34,6 +37,9 @@ from gridlake.storage.scratch import staged
 _SIGNING_BYTES = 1 << 18
 _MATRIX_CELLS = 1 << 22
 
+# Up to this many blocks, verifying all tiles of a cell is quicker than a pass that saves some.
+_FEW_BLOCKS = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -75,7 +81,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     ids are. Null texts count as empty, and all texts without words are alike. Whole texts are
     compared, other columns are ignored, and an empty table gives no rows.
     """
-    classes = _text_classes(docs, similarity)
+    classes = _text_classes(docs, similarity, count_links=True)
     rows = docs.select("doc_id", digest_of("text").alias("digest"))
     return join_raw(rows, classes, ["digest"], "left", classes.count()).select(
         "doc_id",
@@ -91,15 +97,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     The smallest `doc_id` stays, null last. On a tie the smaller SHA-256 of the text does, and of
     rows equal in both, any one.
     """
-    beaten = _text_classes(docs, similarity).where("NOT is_first")
+    beaten = _text_classes(docs, similarity, count_links=False).where("NOT is_first")
     order = F.struct(F.isnull("doc_id"), "doc_id").alias("order")
     rows = docs.select(F.struct("*").alias("row"), digest_of("text").alias("digest"), order)
     firsts = rows.groupBy("digest").agg(F.min_by("row", "order").alias("row"))
     return firsts.join(beaten, "digest", "left_anti").select("row.*")
 
 
-def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The class and links of each distinct text that has any, by `digest`."""
+def _text_classes(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """The class of each text that has a link, by `digest`; `n_links` holds if `count_links`."""
     with working_space(docs.sparkSession) as keep:
         distinct = DistinctTexts(docs)
         texts = staged(distinct.texts().drop("doc_id"))
@@ -107,7 +113,7 @@ def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         copies = distinct.index.select("origin", "copies")
         members = texts.join(candidates, "origin").join(copies, "origin")
         members = staged(members.withColumn("bytes", F.octet_length("text")))
-        found = staged(_verified(members, similarity))
+        found = _links(members, similarity, count_links)
 
         components = connected_components(found.select("origin", "reaches"))
         links = found.groupBy("origin").agg(F.sum("links").alias("links"))
@@ -158,18 +164,53 @@ def _bucket_leaders(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return shared.groupBy("origin").agg(by_band).select("origin", leaders.alias("leaders"))
 
 
-def _verified(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per tile and linked text in it, its `links` there and a text that it `reaches`."""
+def _links(members: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """What the tiles find: all links, or unless they are to be counted, enough for the classes."""
     cell = F.explode(F.array_distinct(F.array_remove("leaders", -1))).alias("cell")
-    seats = members.select("*", cell)
-    load = F.count("*") / similarity.block_texts, F.sum("bytes") / similarity.block_bytes
-    blocks = F.least(F.ceil(F.greatest(*load)), F.count("*"))
-    large = seats.groupBy("cell").agg(blocks.alias("blocks")).where("blocks > 1")
-    seats = enriched(seats, large, "cell").fillna({"blocks": 1})
-    seats = seats.withColumn("block", F.pmod(F.xxhash64("origin"), F.col("blocks")))
-    tiles = seats.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    seats = members.select("*", cell, F.lit(False).alias("settled"))
+    every_block = F.sequence(F.lit(0), F.col("partners") - 1)
+    if count_links or largest_group(seats, ["cell"]) <= _FEW_BLOCKS * similarity.block_texts:
+        return staged(_verified(seats, similarity, every_block))
+
+    adjacent = F.array(*(F.pmod(F.col("block") + step, F.col("partners")) for step in (-1, 1)))
+    ring = staged(_verified(seats, similarity, F.array_distinct(adjacent)))
+    parts = staged(connected_components(ring.select("origin", "reaches")).toDF("origin", "part"))
+    seats = seats.join(parts, "origin", "left")
+    sizes = seats.dropna(subset="part").groupBy("cell", "part").count()
+    largest = sizes.groupBy("cell").agg(F.max(F.struct("count", "part"))["part"].alias("largest"))
+    settled = F.coalesce(F.col("part") == F.col("largest"), F.lit(False))
+    seats = enriched(seats, staged(largest), "cell").withColumn("settled", settled)
+    return ring.union(staged(_verified(seats, similarity, every_block)))
+
+
+def _verified(seats: DataFrame, similarity: Similarity, other_blocks: Column) -> DataFrame:
+    """Per tile and linked text in it, its `links` there and a text that it `reaches`.
+
+    A text meets the `other_blocks` of its cell, chosen from the first so many `partners`. Texts
+    that are `settled` fill the last blocks and are no partners for each other.
+    """
+
+    def blocks(which: Column) -> Column:
+        texts, size = F.count_if(which), F.sum(which.cast("int") * F.col("bytes"))
+        load = F.greatest(texts / similarity.block_texts, size / similarity.block_bytes)
+        return F.least(F.ceil(load), texts)
+
+    settled, first, last = F.col("settled"), F.col("first"), F.col("last")
+    counts = blocks(~settled).alias("first"), blocks(settled).alias("last")
+    cells = seats.groupBy("cell").agg(*counts)
+    seats = enriched(seats, cells.where("first != 1 OR last != 0"), "cell")
+    lot = F.xxhash64("origin")
+    block = F.when(settled, first + F.pmod(lot, last)).otherwise(F.pmod(lot, first))
     sides = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    tiles = tiles.withColumns(sides).drop("other", "blocks", "bytes")
+    tiles = (
+        seats.fillna({"first": 1, "last": 0})
+        .withColumn("block", block)
+        .withColumn("partners", F.when(settled, first).otherwise(first + last))
+        .where("partners > 0")
+        .withColumn("other", F.explode(other_blocks))
+        .withColumns(sides)
+        .select("cell", *sides, "block", "origin", "copies", "leaders", "text")
+    )
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile, similarity)

@@ -54,9 +54,10 @@ def test_links_and_classes_equal_brute_force_however_cells_are_tiled(spark, rows
     assert Counter(found) == Counter(brute_force(rows))
 
 
-def test_one_whole_row_of_each_class_stays(spark, rows):
+@pytest.mark.parametrize("block_texts", [500, 2])
+def test_one_whole_row_of_each_class_stays(spark, rows, block_texts):
     docs = documents(spark, rows * 2)
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, Similarity(block_texts=block_texts))
     classes = Counter()
     for _, class_id, _, size in brute_force(rows):
         classes[class_id] += 1 / size
