@@ -62,15 +62,18 @@ class Landing:
         folder = self._root / prefix
         if not folder.exists():
             return literal_rows(self.spark, [], FILE_SCHEMA)
-        tree, is_hidden = self._tree, F.col("path").rlike(_HIDDEN)
-        if tree and without is not None:
-            wanted = tree.listed(prefix).join(without, "path", "left_anti")
-            return _as_arrays(tree.read(wanted.repartition(cores(wanted), "path")))
+        if self._tree and without is not None:
+            wanted = self._tree.listed(prefix).join(without, "path", "left_anti")
+            return _as_arrays(self._tree.read(wanted.repartition(cores(wanted), "path")))
         scanned = self._as_files(self.spark.read.text(folder.location, **_WHOLE_FILES))
-        if not tree:
-            return _other_than(scanned, without)
-        passed_over = tree.read(tree.listed(prefix).where(is_hidden | (F.col("size") == 0)))
-        return scanned.where(~is_hidden).unionByName(_as_arrays(passed_over))
+        return _other_than(scanned.unionByName(self.passed_over(prefix)), without)
+
+    def passed_over(self, prefix: str) -> DataFrame:
+        """Those `files` of a tree that Spark's own scans and streams do not deliver as they are."""
+        if not self._tree:
+            return literal_rows(self.spark, [], FILE_SCHEMA)
+        is_missed = F.col("path").rlike(_HIDDEN) | (F.col("size") == 0)
+        return _as_arrays(self._tree.read(self._tree.listed(prefix).where(is_missed)))
 
     def json_files(
         self, entity: Entity, season: int | None = None, without: DataFrame | None = None
@@ -80,7 +83,7 @@ class Landing:
         return self.files(prefix, without).where(F.col("path").endswith(JSON_SUFFIX))
 
     def stream(self, reader: DataStreamReader, entity: Entity) -> DataFrame:
-        """An entity's JSON files of all seasons as they arrive; in a tree, those Spark sees."""
+        """An entity's JSON files of all seasons as they arrive, but for those `passed_over`."""
         if self.is_packed:
             files = stream_table(reader.schema(FILE_SCHEMA), self._table.location)
         else:
@@ -104,7 +107,8 @@ class Landing:
         relative = F.regexp_replace("_metadata.file_path", root, "")
         # In a URI a plus sign stands for itself, whereas `url_decode` takes it for a blank.
         path = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-        return _as_arrays(texts.select(path.alias("path"), F.col("value").alias("content")))
+        files = texts.select(path.alias("path"), F.col("value").alias("content"))
+        return _as_arrays(files.where(~F.col("path").rlike(_HIDDEN)))
 
 
 def _as_arrays(files: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gridlake.entities import CAR, LAP, LAPS
 from gridlake.functions.times import MICROS_PER_SECOND, floored, micros_between, plus_seconds
@@ -14,7 +15,7 @@ from gridlake.operators.latest import latest_per_key
 from gridlake.plans.incremental import SilverTable
 from gridlake.plans.marts import lap_figures
 from gridlake.sources.landing import Landing
-from gridlake.sources.records import inspected_records, set_aside
+from gridlake.sources.records import inspected_records, is_loadable, set_aside
 from gridlake.storage.scratch import cached
 from gridlake.streaming.live import LiveTable
 
@@ -35,6 +36,14 @@ class LiveLaps(LiveTable):
     def arrivals(self) -> DataFrame:
         return Landing(self.spark, self.source).stream(self._reader(), LAPS)
 
+    def start(self, **trigger: object) -> StreamingQuery:
+        """No stream delivers a tree's empty or hidden files, so each start takes those in first."""
+        landing = Landing(self.spark, self.source)
+        if not landing.is_packed:
+            files = landing.passed_over(LAPS.name).where(is_loadable())
+            self._absorb_once(files, batch_id=-1)
+        return super().start(**trigger)
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         with cached(inspected_records(batch, LAPS)) as records:
             quarantine = f"{self.folder}/quarantine/batch={batch_id}"

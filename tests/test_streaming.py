@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gridlake.definitions import definition
-from gridlake.storage.scratch import SHARED_FOLDER_SETTING
+from gridlake.storage.scratch import shared_folder
 from gridlake.streaming.laps import LiveLapFigures, LiveLaps, LiveTrackActivity, LiveTrackRuns
 from gridlake.streaming.pit_stops import LiveOutLaps, LiveTeamPitFigures
 from gridlake.streaming.positions import LiveClassification
@@ -78,6 +79,13 @@ def test_older_files_that_land_later_overwrite_nothing(spark, tmp_path, odd_rows
     assert rejects.count() == rejects.select("path", "record_index").distinct().count() > 3
 
 
+def test_the_live_laps_take_in_hidden_and_empty_files(spark, tmp_path):
+    files = {"laps/_a.json": [lap(1, 44, 1, 90.0)], "laps/b.json": ""}
+    live = LiveLaps(spark, write_tree(tmp_path / "landing", files), str(tmp_path / "live"))
+    assert values(live.catch_up(), "lap_duration") == [(90.0,)]
+    assert values(spark.read.parquet(f"{live.folder}/quarantine"), "path") == [("laps/b.json",)]
+
+
 def test_a_correction_can_make_the_fastest_lap_slower(spark, tmp_path):
     laps = [lap(1, 44, 1, 80.0), lap(1, 44, 2, 90.0)]
     live = LiveLapFigures(spark, write_feeds(tmp_path, sessions=[session(1)], laps=laps))
@@ -109,8 +117,9 @@ def test_a_running_query_matches_a_stop_once_its_out_lap_arrives(spark, tmp_path
         query.stop()
 
 
-def test_each_batch_is_read_once_and_leaves_no_scratch_data(spark, tmp_path, configure):
-    configure({SHARED_FOLDER_SETTING: str(tmp_path / "scratch")})
+def test_each_batch_is_read_once_and_leaves_no_scratch_data(spark, tmp_path):
+    scratch = Path(shared_folder(spark))
+    before = set(scratch.glob("*/*"))
     for number in range(1, 6):
         laps = [lap(1, driver, number, 90.0) for driver in range(10)]
         source = write_feeds(tmp_path / "source", sessions=[session(1)], laps=laps)
@@ -119,4 +128,4 @@ def test_each_batch_is_read_once_and_leaves_no_scratch_data(spark, tmp_path, con
     query.awaitTermination()
     assert [progress.numInputRows for progress in query.recentProgress] == [10] * 5
     assert set(values(live.result(), "total_laps")) == {(5,)}
-    assert not any(path.is_file() for path in (tmp_path / "scratch").rglob("*"))
+    assert set(scratch.glob("*/*")) == before
