@@ -70,7 +70,7 @@ class Landing:
 
     def passed_over(self, prefix: str) -> DataFrame:
         """Those `files` of a tree that Spark's own scans and streams do not deliver as they are."""
-        if not self._tree:
+        if self.is_packed or not self._tree:
             return literal_rows(self.spark, [], FILE_SCHEMA)
         is_missed = F.col("path").rlike(_HIDDEN) | (F.col("size") == 0)
         return _as_arrays(self._tree.read(self._tree.listed(prefix).where(is_missed)))

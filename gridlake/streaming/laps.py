@@ -39,8 +39,8 @@ class LiveLaps(LiveTable):
     def start(self, **trigger: object) -> StreamingQuery:
         """No stream delivers a tree's empty or hidden files, so each start takes those in first."""
         landing = Landing(self.spark, self.source)
-        if not landing.is_packed:
-            files = landing.passed_over(LAPS.name).where(is_loadable())
+        files = landing.passed_over(LAPS.name).where(is_loadable())
+        if not files.isEmpty():
             self._absorb_once(files, batch_id=-1)
         return super().start(**trigger)
 
