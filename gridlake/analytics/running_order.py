@@ -42,7 +42,7 @@ def _moves(silver: Silver) -> DataFrame:
 def lap_chart(spark: SparkSession, source: Source) -> DataFrame:
     """Each car's position at the end of every race lap that has a start time."""
     silver = Silver.of(spark, source)
-    racing = silver.narrowed_towards_races()
+    racing = silver.narrowed_towards_races(LAPS, POSITIONS)
     laps = laps_with_end(racing).where("date_start IS NOT NULL").select(*LAP, "lap_end")
     return silver.in_races(with_position_at_lap_end(racing, laps))
 

@@ -131,7 +131,7 @@ def race_results(silver: Silver, drivers: DataFrame | None = None) -> DataFrame:
     """
     if drivers is None:
         drivers = driver_dimension(silver, *DRIVER_LABELS)
-    racing = silver.narrowed_towards_races()
+    racing = silver.narrowed_towards_races(LAPS, PIT_STOPS)
     cars = final_positions(racing)
     for entity, figures in ((LAPS, lap_figures()), (PIT_STOPS, pit_figures())):
         summary = racing.table(entity, entity.measure, together=CAR).groupBy(*CAR).agg(*figures)

@@ -16,6 +16,7 @@ from gridlake.operators.joins import KeyList, matching
 from gridlake.operators.latest import latest_per_key
 from gridlake.operators.partitioning import group_limit
 from gridlake.operators.pruning import near_keys
+from gridlake.session import concurrently
 from gridlake.sources.feeds import Feeds, open_feeds
 from gridlake.storage.database import Database
 
@@ -89,11 +90,14 @@ class Silver:
         """Tables with at least the rows of `keys`: no others either, if that takes no shuffle."""
         return self.restricted_to(keys) if keys.is_short else self
 
-    def narrowed_towards_races(self) -> Silver:
-        """Tables with at least the rows of all races, for work that ends with `in_races`."""
+    def narrowed_towards_races(self, *needed: Entity) -> Silver:
+        """Tables with at least the rows of all races, for work that ends with `in_races`.
+
+        The entities whose size is `needed` later are counted at the same time as the calendar.
+        """
         ever_races = self.records(SESSIONS).where(F.col("session_type") == RACE)
-        keys = KeyList(ever_races.select("session_key"), self.record_count(SESSIONS))
-        return self.narrowed_towards(keys)
+        bound, *_ = concurrently(ever_races.sparkSession, self.record_count, (SESSIONS, *needed))
+        return self.narrowed_towards(KeyList(ever_races.select("session_key"), bound))
 
     def of_sessions(self, sessions: KeyList) -> Silver:
         """Like `restricted_to`, but other sessions are neither scanned nor measured."""

@@ -108,7 +108,7 @@ class Database:
     def publish_and_read(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace `table` and return what it then holds."""
         self.publish(table, rows)
-        return self.table(table)
+        return self.spark.table(f"{self.name}.{table}")
 
     def has(self, table: str) -> bool:
         """Whether `table` was ever published."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -76,7 +77,8 @@ class LiveTable(ABC):
 
     def _absorb_once(self, batch: DataFrame, batch_id: int) -> None:
         """Read the batch's files once however often it is used, and leave no scratch data."""
-        with passing_stages(self.spark), cached(batch):
+        is_used_once = self.table.is_new()
+        with passing_stages(self.spark), nullcontext() if is_used_once else cached(batch):
             self.absorb(batch, batch_id)
 
     def _reader(self) -> DataStreamReader:
