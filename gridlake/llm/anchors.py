@@ -8,8 +8,6 @@ unique, and never loses one that is not.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -22,18 +20,53 @@ from gridlake.llm.spans import merged_spans
 from gridlake.llm.words import Words
 from gridlake.storage.scratch import passing_stages, staged
 
+_LOW_HALF = np.uint64(0xFFFFFFFF)
+
 _RUNS = "anchor bigint, origin bigint, start int, count int, shared boolean"
 _STRETCHES = "origin bigint, doc_id bigint, place bigint, text binary"
 
 
-@dataclass(frozen=True)
 class Runs:
-    """Runs of windows that have the same anchor: `count` windows from unit `start` of a `text`."""
+    """All windows of a chunk of texts, cut into runs that have the same anchor.
+
+    Args:
+        gram: the units in an anchor.
+        bounded: whether to split runs that are longer than any but periodic text can make them.
 
-    text: np.ndarray
-    start: np.ndarray
-    count: np.ndarray
-    anchor: np.ndarray
+    Attributes:
+        text, start, count: each run is `count` windows from unit `start` of a `text`.
+        anchor: its hash.
+        first_hit, last_hit: the units of the text at which its first and last window find it.
+            Unless these differ, no two windows of the run are equal.
+    """
+
+    def __init__(self, units: ByteUnits | WordUnits, window: int, gram: int, bounded: bool = False):
+        grams, offsets, reach = units.gram_hashes(gram), units.offsets, window - gram + 1
+        # With its position in the low half of each hash, the minimum also says where it lies.
+        tagged = grams & ~_LOW_HALF
+        tagged |= np.arange(len(grams), dtype=np.uint64)
+        least = arrays.sliding_minimum(tagged, reach)
+
+        def hits(windows: np.ndarray) -> np.ndarray:
+            return (least[windows] & _LOW_HALF).astype(np.int64)
+
+        moves = np.flatnonzero(arrays.changes(least))
+        ends = np.maximum(offsets[:-1], offsets[1:] - window + 1)
+        is_cut = np.zeros(offsets[-1] + 1, dtype=bool)
+        is_cut[moves[arrays.changes(grams[hits(moves)])]] = is_cut[offsets] = is_cut[ends] = True
+        cuts = np.flatnonzero(is_cut)
+        text = np.searchsorted(offsets, cuts[:-1], side="right") - 1
+        first, count = cuts[:-1], np.where(cuts[:-1] < ends[text], np.diff(cuts), 0)
+
+        limit = reach if bounded else len(is_cut)
+        parts = -(-count // limit)
+        run = np.repeat(np.arange(len(parts)), parts)
+        before = arrays.ranges(np.zeros_like(parts), parts) * limit
+        self.text, first = text[run], first[run] + before
+        self.start, self.count = first - offsets[self.text], np.minimum(limit, count[run] - before)
+        self.anchor = grams[hits(first)].view(np.int64)
+        self.first_hit = hits(first) - offsets[self.text]
+        self.last_hit = hits(first + self.count - 1) - offsets[self.text]
 
 
 class ByteUnits:
@@ -75,31 +108,6 @@ def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Arr
     return arrays.binary_array(data[arrays.ranges(starts, lengths)], arrays.offsets_of(lengths))
 
 
-def anchor_runs(grams: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> Runs:
-    """Cut all windows of the texts at `offsets` into runs, given the hashes of their `grams`."""
-    anchors = arrays.sliding_minimum(grams, window - gram + 1)
-    ends = np.maximum(offsets[:-1], offsets[1:] - window + 1)
-    is_cut = np.zeros(offsets[-1] + 1, dtype=bool)
-    is_cut[: len(anchors)] = arrays.changes(anchors)
-    is_cut[offsets] = is_cut[ends] = True
-    cuts = np.flatnonzero(is_cut)
-    text = np.searchsorted(offsets, cuts[:-1], side="right") - 1
-    whole = cuts[:-1] < ends[text]
-    text, first = text[whole], cuts[:-1][whole]
-    return Runs(text, first - offsets[text], np.diff(cuts)[whole], anchors[first].view(np.int64))
-
-
-def repeats_itself(runs: Runs, grams: np.ndarray, offsets: np.ndarray, reach: int) -> np.ndarray:
-    """Whether each run holds its anchor twice, as it must if two of its own windows are equal.
-
-    `reach` is the number of grams in a window.
-    """
-    lengths = runs.count + reach - 1
-    held = grams.view(np.int64)[arrays.ranges(offsets[runs.text] + runs.start, lengths)]
-    hits = np.flatnonzero(held == np.repeat(runs.anchor, lengths))
-    return np.diff(np.searchsorted(hits, arrays.offsets_of(lengths))) > 1
-
-
 def shared_stretches(
     corpus: DistinctTexts, units: type[ByteUnits] | type[WordUnits], window: int
 ) -> DataFrame:
@@ -112,13 +120,10 @@ def shared_stretches(
     gram = (window + 1) // 2
 
     def list_runs(chunk: pa.RecordBatch) -> dict[str, np.ndarray]:
-        read = units(chunk["text"])
-        grams = read.gram_hashes(gram)
-        runs = anchor_runs(grams, read.offsets, window, gram)
+        runs = Runs(units(chunk["text"]), window, gram)
         origin = chunk["origin"].to_numpy()[runs.text]
         code = pa.array(runs.anchor).dictionary_encode().indices.to_numpy()
         is_first = arrays.changes(np.maximum.accumulate(code))
-        periodic = repeats_itself(runs, grams, read.offsets, window - gram + 1)
         # One run per chunk stands for a frequent anchor; the others, known to be shared, scatter.
         scattered = arrays.mixed(origin + runs.start).view(np.int64)
         return {
@@ -126,7 +131,7 @@ def shared_stretches(
             "origin": origin,
             "start": runs.start.astype(np.int32),
             "count": runs.count.astype(np.int32),
-            "shared": (np.bincount(code)[code] > 1) | periodic,
+            "shared": (np.bincount(code)[code] > 1) | (runs.first_hit < runs.last_hit),
         }
 
     def cut_out(chunk: pa.RecordBatch) -> dict[str, np.ndarray | pa.Array]:

@@ -18,11 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.llm.anchors import ByteUnits, Runs, anchor_runs, repeats_itself, shared_stretches
-from gridlake.llm.arrays import ranges
+from gridlake.llm.anchors import ByteUnits, Runs, shared_stretches
 from gridlake.llm.batches import or_empty, rows_of
 from gridlake.llm.corpus import DistinctTexts, working_space
-from gridlake.llm.spans import merged_spans, outside, removed_spans
+from gridlake.llm.spans import let, merged_spans, outside, removed_spans
 from gridlake.operators.joins import matching
 from gridlake.operators.union import union_all
 from gridlake.storage.scratch import passing_stages, staged
@@ -56,11 +55,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, seed_length: int =
         ends = start.alias("start"), (start + F.col("count") + length - 1).alias("end")
         spans = keep(merged_spans(union_all([*repeats, later]).select("origin", *ends)))
 
-    rows = distinct.beside(docs, spans).withColumn("bytes", or_empty("row.text").cast("binary"))
-    size = F.length("bytes")
-    rows = rows.withColumn("removed", removed_spans(size, length))
-    parts = outside(F.col("removed"), size, lambda at, count: F.substring("bytes", at, count))
-    kept = F.array_join(parts.cast("array<string>"), "").cast("binary")
+    data = or_empty("row.text").cast("binary")
+    rows = distinct.beside(docs, spans).withColumn("removed", removed_spans(F.length(data), length))
+    kept = let(data, lambda whole: _without(whole, F.col("removed")))
     row = F.col("row").withField("removed", F.col("removed")).withField("kept", kept)
     return rows.select(row.alias("row")).select("row.*")
 
@@ -95,6 +92,11 @@ def sorted_suffixes(fragments: DataFrame, length: int, seed_length: int) -> Data
     return ranked.selectExpr("origin", "place + offset AS place", "rank", "earliest")
 
 
+def _without(data: Column, removed: Column) -> Column:
+    parts = outside(removed, F.length(data), lambda at, count: F.substring(data, at, count))
+    return F.array_join(parts.cast("array<string>"), "").cast("binary")
+
+
 def _needed_offsets(steps: list[int]) -> Column:
     """One row for each `offset` in a fragment whose rank the remaining `steps` will ask for."""
     offsets = F.sequence(F.lit(0), F.col("count") - 1)
@@ -125,36 +127,28 @@ def _set_copies_aside(stretches: DataFrame, length: int, gram: int) -> tuple[Dat
     Returns the fragments that repeat an earlier one, as `count` windows from a `place`, and the
     other fragments in which some window may still be a repeat.
     """
-    reach = length - gram + 1
 
     def cut(chunk: pa.RecordBatch) -> dict[str, np.ndarray | pa.Array]:
         units = ByteUnits(chunk["text"])
-        grams = units.gram_hashes(gram)
-        runs = _no_longer_than(anchor_runs(grams, units.offsets, length, gram), reach)
+        runs = Runs(units, length, gram, bounded=True)
+        place = chunk["place"].to_numpy()[runs.text]
         return {
             "origin": chunk["origin"].to_numpy()[runs.text],
-            "place": chunk["place"].to_numpy()[runs.text] + runs.start,
+            "place": place + runs.start,
             "anchor": runs.anchor,
-            "periodic": repeats_itself(runs, grams, units.offsets, reach),
+            "first_hit": (runs.first_hit - runs.start).astype(np.int32),
+            "last_hit": (runs.last_hit - runs.start).astype(np.int32),
             "text": units.excerpts(runs.text, runs.start, runs.count + length - 1),
         }
 
-    schema = "origin bigint, place bigint, anchor bigint, periodic boolean, text binary"
+    schema = "origin bigint, place bigint, anchor bigint, first_hit int, last_hit int, text binary"
     fragments = rows_of(cut, stretches.select("origin", "place", "text"), schema)
     earliest = F.min("origin").alias("origin"), F.min("place").alias("place")
     with passing_stages(stretches.sparkSession) as keep:
-        firsts = staged(fragments.groupBy("anchor", "periodic", "text").agg(*earliest))
+        firsts = staged(fragments.groupBy("anchor", "first_hit", "last_hit", "text").agg(*earliest))
         sized = fragments.select("origin", "place", (F.length("text") - length + 1).alias("count"))
         copies = sized.join(firsts, "place", "left_anti")
-        in_doubt = ((F.count("*") > 1) | F.bool_or("periodic")).alias("in_doubt")
+        in_doubt = F.expr("min(place + first_hit) < max(place + last_hit) AS in_doubt")
         anchors = firsts.groupBy("anchor").agg(in_doubt).where("in_doubt").select("anchor")
-        return keep(copies), keep(matching(firsts, anchors, "left_semi").drop("anchor", "periodic"))
-
-
-def _no_longer_than(runs: Runs, limit: int) -> Runs:
-    """Split runs of over `limit` windows, which only periodic text has."""
-    parts = -(-runs.count // limit)
-    run = np.repeat(np.arange(len(parts)), parts)
-    before = ranges(np.zeros_like(parts), parts) * limit
-    count = np.minimum(limit, runs.count[run] - before)
-    return Runs(runs.text[run], runs.start[run] + before, count, runs.anchor[run])
+        unsettled = matching(firsts, anchors, "left_semi").select("origin", "place", "text")
+        return keep(copies), keep(unsettled)
