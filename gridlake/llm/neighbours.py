@@ -134,7 +134,9 @@ class ProjectedShard:
         lifted = np.column_stack([vectors / self._radius, np.sqrt(1 - (norms / self._radius) ** 2)])
         shape = lifted.shape[1], index.dimensions
         self._projection = np.random.default_rng(index.seed).standard_normal(shape)
-        self._tree = KdTree(lifted @ self._projection)
+        self._tree = KdTree((lifted @ self._projection).astype(np.float32))
+        self._rough = lifted[:, :-1].astype(np.float32)
+        self._rough_error = 2 * (vectors.shape[1] + 2) * np.finfo(np.float32).eps
 
     def search(
         self, own_id: int, query: np.ndarray, k: int, stretch: float
@@ -142,18 +144,23 @@ class ProjectedShard:
         """The ids and scores of the `k` best vectors found.
 
         `stretch` is the factor by which projection is trusted not to raise a squared distance.
+        Vectors are verified in single precision first, and in double unless that rules them out.
         """
         norm = np.hypot.reduce(query, initial=0)
-        best, scores = np.empty(0, dtype=np.int64), np.empty(0)
-        for rows, passed in self._tree.nearest_first(query / norm @ self._projection[:-1]):
+        direction = (query / norm).astype(np.float32)
+        projected = (direction @ self._projection[:-1]).astype(np.float32)
+        best, scores, last_cosine = np.empty(0, dtype=np.int64), np.empty(0), -np.inf
+        for rows, passed in self._tree.nearest_first(projected):
+            cosines = self._rough.take(rows, axis=0) @ direction
+            rows = rows[cosines >= last_cosine - self._rough_error]
             rows = rows[self._ids[rows] != own_id]
-            verified = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
-            if len(best) == k:
-                rows, verified = rows[verified >= scores[-1]], verified[verified >= scores[-1]]
-            best, scores = np.concatenate([best, rows]), np.concatenate([scores, verified])
+            exact = np.einsum("ij,j->i", self._vectors[rows], query)
+            best, scores = np.concatenate([best, rows]), np.concatenate([scores, exact])
             order = np.lexsort((self._ids[best], -scores))[:k]
             best, scores = best[order], scores[order]
-            if len(best) == k and passed > stretch * (2 - 2 * scores[-1] / norm / self._radius):
+            if len(best) == k:
+                last_cosine = scores[-1] / norm / self._radius
+            if passed > stretch * (2 - 2 * last_cosine + self._rough_error):
                 break
         return self._ids[best], scores
 
@@ -171,11 +178,11 @@ class KdTree:
                 widest = points[rows, np.ptp(points[rows], axis=0).argmax()]
                 pending.extend(np.array_split(rows[np.argsort(widest, kind="stable")], 2))
         self._rows = np.concatenate(leaves)
-        self._points = points[self._rows]
+        self._points = points[self._rows].T.copy()
         self._sizes = np.array([len(leaf) for leaf in leaves])
         self._starts = offsets_of(self._sizes)[:-1]
-        self._lows = np.minimum.reduceat(self._points, self._starts)
-        self._highs = np.maximum.reduceat(self._points, self._starts)
+        self._lows = np.minimum.reduceat(self._points, self._starts, axis=1)
+        self._highs = np.maximum.reduceat(self._points, self._starts, axis=1)
 
     def nearest_first(
         self, point: np.ndarray, growth: float = 1.2
@@ -184,6 +191,7 @@ class KdTree:
 
         All points within that radius have then been given, and no leaf beyond it has been opened.
         """
+        point = point[:, None]
         gaps = _squares(point.clip(self._lows, self._highs) - point)
         order = np.argsort(gaps)
         gaps = gaps[order]
@@ -194,15 +202,15 @@ class KdTree:
             more, further = self._open(order[opened:reached], point)
             waiting, distances = np.append(waiting, more), np.append(distances, further)
             opened, inside = reached, distances <= radius
-            yield self._rows[waiting[inside]], radius
-            waiting, distances = waiting[~inside], distances[~inside]
-            following = min(distances.min(initial=np.inf), gaps[opened:].min(initial=np.inf))
-            radius = max(radius * growth, following)
+            yield self._rows.take(waiting.compress(inside)), radius
+            waiting, distances = waiting.compress(~inside), distances.compress(~inside)
+            following = distances if len(waiting) else gaps[opened:]
+            radius = max(radius * growth, following.min(initial=np.inf))
 
     def _open(self, leaves: np.ndarray, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         positions = ranges(self._starts[leaves], self._sizes[leaves])
-        return positions, _squares(self._points.take(positions, axis=0) - point)
+        return positions, _squares(self._points.take(positions, axis=1) - point)
 
 
 def _squares(differences: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", differences, differences)
+    return np.einsum("ij,ij->j", differences, differences)
