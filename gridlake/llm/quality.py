@@ -107,18 +107,19 @@ def fit_quality_model(
 
     def describe(texts: pa.Array) -> pa.Array:
         reading = _Reading(texts)
-        return _packed_rows(np.hstack([reading.votes(labellers), reading.features(buckets)]))
+        parts = reading.votes(labellers), reading.features(buckets)
+        return _packed_rows(np.hstack(parts, dtype=np.float16))
 
     text = or_empty("text")
     ballots = docs.select(F.xxhash64(text), column_of(vote, text, "binary").alias("votes"))
-    tally = ballots.distinct().groupBy("votes").count().toArrow().sort_by("votes")
-    patterns = _matrix(tally["votes"], np.uint8, len(labellers))
-    labels = fit_label_model(patterns, tally["count"].to_numpy())
+    tally = ballots.distinct().groupBy("votes").count().collect()
+    counts, patterns = _matrix([(count, votes) for votes, count in tally], np.uint8, len(labellers))
+    labels = fit_label_model(patterns, counts)
 
     described = column_of(describe, F.col("text"), "binary").alias("row")
-    sample = sampled_texts(docs, sample_size).select("ticket", described).toArrow()
-    rows = _matrix(sample.sort_by("ticket")["row"], np.float32, len(labellers) + buckets)
-    votes, features = np.hsplit(rows, [len(labellers)])
+    sample = sampled_texts(docs, sample_size).select("ticket", described).collect()
+    _, rows = _matrix(sample, np.float16, len(labellers) + buckets)
+    votes, features = np.hsplit(rows.astype(np.float32), [len(labellers)])
     weights = _fit_scorer(features, labels.posterior(votes.astype(np.int64)))
     return QualityModel(labels, weights[:-1], float(weights[-1]))
 
@@ -176,8 +177,11 @@ def _packed_rows(matrix: np.ndarray) -> pa.Array:
     return binary_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
-def _matrix(rows: pa.ChunkedArray, kind: type, width: int) -> np.ndarray:
-    return bytes_of(rows.combine_chunks())[0].view(kind).reshape(-1, width)
+def _matrix(rows: list[tuple[int, bytes]], kind: type, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Collected pairs of a number and a packed row as two arrays, in an order that repeats."""
+    rows = sorted(rows)
+    matrix = np.frombuffer(b"".join(row for _, row in rows), dtype=kind).reshape(-1, width)
+    return np.array([number for number, _ in rows]), matrix
 
 
 class _Reading:
