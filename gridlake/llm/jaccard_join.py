@@ -29,7 +29,7 @@ from gridlake.llm.corpus import DistinctTexts, digest_of, working_space
 from gridlake.llm.words import Words
 from gridlake.operators.components import connected_components
 from gridlake.operators.hot_groups import largest_group
-from gridlake.operators.joins import enriched, join_raw, matching
+from gridlake.operators.joins import KeyList, enriched, join_raw, matching
 from gridlake.operators.partitioning import shuffle_partitions
 from gridlake.storage.scratch import staged
 
@@ -111,7 +111,9 @@ def _text_classes(docs: DataFrame, similarity: Similarity, count_links: bool) ->
         texts = staged(distinct.texts().drop("doc_id"))
         candidates = staged(_bucket_leaders(texts, similarity))
         copies = distinct.index.select("origin", "copies")
-        members = texts.join(candidates, "origin").join(copies, "origin")
+        # Most texts share no bucket, and are left behind before the texts are shuffled.
+        wanted = KeyList(candidates.select("origin"), candidates.count()).keep(texts)
+        members = wanted.join(candidates, "origin").join(copies, "origin")
         members = staged(members.withColumn("bytes", F.octet_length("text")))
         found = _links(members, similarity, count_links)
 
