@@ -27,10 +27,13 @@ from gridlake.storage.scratch import passing_stages, staged
 # A word is a feature if chance would favour the toxic texts as much about once in 1,000 times.
 _LEAST_LIKELIHOOD_RATIO = 10.0
 
+# A word's first so many bytes count as words too, so that its rare forms share their evidence.
+_STEM_BYTES = (5, 7)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for the presence of each telling word, which is known by its hash."""
+    """A weight for the presence of each telling word or stem, which is known by its hash."""
 
     words: np.ndarray
     weights: np.ndarray
@@ -44,10 +47,10 @@ class ToxicityModel:
         """
 
         def score_chunk(texts: pa.Array) -> pa.Array:
-            words = Words.folded(texts)
-            known = pc.index_in(words.hashes().view(np.int64), pa.array(self.words))
+            hashes, offsets = _words_and_stems(texts)
+            known = pc.index_in(hashes, pa.array(self.words))
             feature = known.fill_null(-1).to_numpy()
-            hits = (owners_of(words.offsets) * len(self.words) + feature)[feature >= 0]
+            hits = (owners_of(offsets) * len(self.words) + feature)[feature >= 0]
             row, feature = np.divmod(np.unique(hits), max(1, len(self.words)))
             margins = self.bias + np.bincount(row, self.weights[feature], len(texts))
             return pa.array(sigmoid(margins))
@@ -70,8 +73,8 @@ def fit_toxicity_model(
         unlabelled: texts as they come, toxic ones among them. With none, likewise.
         prior: the share of toxic texts among the unlabelled.
         toxic_sample, unlabelled_sample: the most distinct texts of each kind to train on.
-        vocabulary_size: the most words to weigh. With the two sample sizes it bounds what is
-            collected, however long the texts are.
+        vocabulary_size: the most words and stems to weigh. With the two sample sizes it bounds
+            what is collected, however long the texts are.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"the prior must lie between 0 and 1, not {prior}")
@@ -142,9 +145,18 @@ def minimise_risk(
     return descend(gradient, start, steps=400, rate=0.2, floor=np.append(np.zeros(width), -np.inf))
 
 
-def _word_hashes(texts: pa.Array) -> pa.Array:
+def _words_and_stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words and their stems, and the offsets of the texts in them."""
     words = Words.folded(texts)
-    return list_array(words.hashes().view(np.int64), words.offsets)
+    forms = np.tile(words.hashes(), (1 + len(_STEM_BYTES), 1))
+    for form, size in zip(forms[1:], _STEM_BYTES):
+        long_enough, stems = words.stem_hashes(size)
+        form[long_enough] = stems
+    return forms.T.ravel().view(np.int64), words.offsets * len(forms)
+
+
+def _word_hashes(texts: pa.Array) -> pa.Array:
+    return list_array(*_words_and_stems(texts))
 
 
 def _telling_words(uses: DataFrame, toxic_count: int, other_count: int, limit: int) -> list[int]:

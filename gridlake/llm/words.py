@@ -78,3 +78,9 @@ class Words:
         further = mixed(block_at(self.starts[word] + 8 * number, self.ends[word]) ^ mixed(number))
         hashes[longer] += np.add.reduceat(further, offsets_of(counts)[:-1])
         return hashes
+
+    def stem_hashes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the words of at least `size` bytes, and a hash of so many; at most 8."""
+        long_enough = np.flatnonzero(self.ends - self.starts >= size)
+        stems = eight_bytes(self.data)[self.starts[long_enough]] << np.uint64(8 * (8 - size))
+        return long_enough, mixed(stems)

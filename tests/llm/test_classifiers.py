@@ -85,6 +85,17 @@ def test_toxicity_of_unseen_odd_repeated_and_long_texts(spark):
     assert toxicity.drop_toxic(docs, model).count() == len(rows) - 6
 
 
+def test_a_form_of_an_insult_that_was_never_seen_is_flagged(spark):
+    dice = Random(14)
+    # Made up for the test: no form occurs twice, so only their stem can be learned.
+    rude = [f"{prose(dice, 50)} {INSULTS[0]}{ending}" for ending in range(100)]
+    corpus = [*rude, *(f"{prose(dice, 50)} block" for _ in range(400))]
+    tables = documents(spark, enumerate(rude[:50])), documents(spark, enumerate(corpus))
+    model = toxicity.fit_toxicity_model(*tables, prior=0.2)
+    docs = documents(spark, enumerate(["Blockheads!", "a block", "blocks of flats"]))
+    assert values(toxicity.drop_toxic(docs, model), "doc_id") == [(1,), (2,)]
+
+
 def test_without_confirmed_examples_nothing_is_toxic(spark):
     nothing, docs = documents(spark, []), documents(spark, enumerate(ODD_TEXTS))
     model = toxicity.fit_toxicity_model(nothing, docs, prior=0.1)
