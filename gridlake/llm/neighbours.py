@@ -35,6 +35,8 @@ class Index:
         confidence: the least probability, over the projection, of finding each true neighbour.
         shard_rows, block_rows: the vectors and the queries aimed at for one task.
         seed: of the projection.
+        task_components: the most numbers aimed at for a shard or a block. Wide vectors are dealt
+            into more of them, so that a task's memory does not grow with the width.
     """
 
     dimensions: int = 12
@@ -42,6 +44,7 @@ class Index:
     shard_rows: int = 50_000
     block_rows: int = 10_000
     seed: int = 0
+    task_components: int = 8_000_000
 
 
 def nearest_neighbours(
@@ -59,9 +62,10 @@ def nearest_neighbours(
     if k < 1 or not 0 < index.confidence < 1:
         raise ValueError("k must be positive and the confidence must lie in (0, 1)")
     vectors, queries = staged(_usable(vectors)), staged(_usable(queries))
-    shards = max(1, ceil(vectors.count() / index.shard_rows))
+    shards = parts_needed(vectors, index.shard_rows, index.task_components)
     # Every block needs its own copy of the vectors, so there are no more than keep all cores busy.
-    blocks = max(ceil(cores(queries) / shards), ceil(queries.count() / index.block_rows))
+    blocks = parts_needed(queries, index.block_rows, index.task_components)
+    blocks = max(blocks, ceil(cores(queries) / shards))
     stretch = chi_square_quantile(index.confidence, index.dimensions)
 
     def tiled(rows: DataFrame, own: str, count: int, other: str, other_count: int) -> GroupedData:
@@ -93,6 +97,12 @@ def nearest_neighbours(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def parts_needed(vectors: DataFrame, most_rows: int, most_components: int) -> int:
+    """The fewest even parts that keep within both limits; at least one."""
+    rows, components = vectors.agg(F.count("*"), F.sum(F.size("embedding"))).first()
+    return max(1, ceil(rows / most_rows), ceil((components or 0) / most_components))
+
+
 def chi_square_quantile(probability: float, degrees: int) -> float:
     """The value below which a chi-square variable lies with this probability."""
 

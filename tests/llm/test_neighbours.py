@@ -12,6 +12,7 @@ from gridlake.llm.neighbours import (
     ProjectedShard,
     chi_square_quantile,
     nearest_neighbours,
+    parts_needed,
 )
 from gridlake.llm.queries import embedding_neighbours
 from gridlake.storage.literals import literal_rows
@@ -97,3 +98,12 @@ def test_recall_on_the_sample_embeddings(spark, large_tables):
     vectors = np.array(stored["embedding"].to_pylist())
     found = values(embedding_neighbours(spark, large_tables))
     assert recall(found, vectors, np.arange(0, len(vectors), 20), 20) >= 0.95
+
+
+def test_wide_vectors_are_dealt_into_more_shards(spark):
+    points = np.random.default_rng(15).standard_normal((60, 50))
+    vectors = table(spark, enumerate(points.tolist()))
+    assert [parts_needed(vectors, 30, most) for most in (3_000, 1_000, 999)] == [2, 3, 4]
+    index = Index(task_components=999)
+    found = values(nearest_neighbours(vectors, vectors.where("vec_id < 20"), 5, index))
+    assert recall(found, points, list(range(20)), 5) >= 0.9
