@@ -94,28 +94,47 @@ def fingerprint_classes(docs: DataFrame) -> DataFrame:
 def similar_classes(classes: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Each two `fingerprint_classes` alike by `threshold`: `class_id` < `other_id`, `likeness`.
 
-    Sets meet only in their own or the next length class, and only on a signature from the rarest
-    few of each, among which any two such sets must share one. That loses no pair. Null classes are
-    left out.
+    The `candidate_pairs` are compared on their whole sets. If different texts share an id and so
+    name their classes alike, each is compared and the likest counts. Null classes are left out.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie in (0, 1]")
-    sets = staged(classes.where("doc_id = class_id").select("class_id", "signatures").distinct())
-    uses = sets.select("class_id", F.explode("signatures").alias("signature"))
+    sets = classes.where("doc_id = class_id").select("class_id", "signatures").distinct()
+    sets = staged(sets.withColumn("set_id", F.monotonically_increasing_id()))
+    others = sets.toDF("other_id", "others", "other_set")
+    compared = candidate_pairs(sets, threshold).join(sets, "set_id").join(others, "other_set")
+    links = compared.where("class_id != other_id").select(
+        F.least("class_id", "other_id").alias("class_id"),
+        F.greatest("class_id", "other_id").alias("other_id"),
+        likeness("signatures", "others", threshold).alias("likeness"),
+    )
+    likest = F.max("likeness").alias("likeness")
+    return links.where("likeness > 0").groupBy("class_id", "other_id").agg(likest)
+
+
+def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each `set_id` < `other_set` whose `signatures` may be alike by `threshold`; ids are unique.
+
+    Sets meet only in their own or the next length class, and only on a signature from the rarest
+    few of each, among which any two such sets must share one. From the rarest that they share,
+    both must also have enough signatures left to reach the threshold. That loses no pair.
+    """
+    uses = sets.select("set_id", F.explode("signatures").alias("signature"))
     counted = matching(uses, uses.groupBy("signature").count(), "inner", ["signature"])
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "signature"))).alias("ranked")
-    size = F.size("ranked")
+    ranked = counted.groupBy("set_id").agg(by_rarity).withColumn("size", F.size("ranked"))
+    size = F.col("size")
     rarest = F.slice("ranked", 1, size - F.ceil(size * (threshold - _SLACK)).cast("int") + 1)
     own = length_class("ranked", threshold).alias("own")
-    postings = counted.groupBy("class_id").agg(by_rarity).select("class_id", own, F.inline(rarest))
-    postings = staged(postings.where("count > 1").drop("count"))
+    shared = ranked.select("set_id", own, size, F.posexplode(rarest)).where("col.count > 1")
+    rest = (size - F.col("pos")).alias("rest")
+    postings = staged(shared.select("set_id", "own", "col.signature", size, rest))
 
     probes = postings.select("*", F.explode(F.array("own", F.col("own") + 1)).alias("length"))
-    index = postings.toDF("other_id", "length", "signature")
+    index = postings.toDF("other_set", "length", "signature", "other_size", "other_rest")
     met = matching(probes, index, "inner", ["length", "signature"])
-    ids = F.least("class_id", "other_id"), F.greatest("class_id", "other_id")
-    pairs = met.where("length > own OR class_id < other_id").select(*ids).distinct()
-    compared = pairs.toDF("class_id", "other_id").join(sets, "class_id")
-    compared = compared.join(sets.toDF("other_id", "others"), "other_id")
-    alike = likeness("signatures", "others", threshold).alias("likeness")
-    return compared.select("class_id", "other_id", alike).where("likeness > 0")
+    common = F.least("rest", "other_rest")
+    may_reach = common >= (size + F.col("other_size") - common) * (threshold - _SLACK)
+    pairs = met.where("length > own OR set_id < other_set").where(may_reach)
+    ids = F.least("set_id", "other_set"), F.greatest("set_id", "other_set")
+    return pairs.select(*ids).distinct().toDF("set_id", "other_set")

@@ -66,5 +66,22 @@ def test_partitions_and_pruning_lose_no_pair(spark, threshold):
     assert len(wanted) > 20 and values(spots.similar_classes(classes, threshold)) == wanted
 
 
+def test_different_texts_under_one_id_each_keep_their_links(spark):
+    dice = Random(15)
+    article, unrelated = prose(dice, 200), prose(dice, 900)
+    near, further = f"{article} The end.", f"{article} The end of the story."
+    rows = [(1, article), (1, unrelated), (1, near), (2, further)]
+    best = max(jaccard(chains(text), chains(further)) for text in (article, near))
+    classes = spots.fingerprint_classes(documents(spark, rows))
+    assert values(spots.similar_classes(classes)) == [(1, 2, best)]
+
+
+def test_sets_that_only_share_a_template_are_no_candidates(spark):
+    template = list(range(-8, 0))
+    rows = [(n, [*template, 2 * n, 2 * n + 1]) for n in range(60)] + [(60, [*template, 0, 999])]
+    sets = literal_rows(spark, rows, "set_id bigint, signatures array<bigint>")
+    assert values(spots.candidate_pairs(sets, 0.8)) == [(0, 60)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert spots.similar_classes(spots.fingerprint_classes(documents(spark, []))).isEmpty()
