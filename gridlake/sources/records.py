@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridlake.entities import ENTITIES, Entity
 from gridlake.functions import paths
-from gridlake.functions.json_text import record_json, text_objects
+from gridlake.functions.json_text import object_array, record_json, text_fields, text_objects
 from gridlake.functions.times import floored
 from gridlake.operators.conform import rejection_reason, typed
 from gridlake.operators.partitioning import on_all_cores
@@ -92,12 +92,16 @@ def inspected_records(files: DataFrame, entity: Entity) -> DataFrame:
 def _typed_elements(files: DataFrame, entity: Entity, fields: list[str]) -> DataFrame:
     """The ingest job lands all versions of a record in one file, so there each has its own time.
 
-    Like the time in a file's name, it counts to the second.
+    Like the time in a file's name, it counts to the second. That job spells numbers just as the
+    parser does, so its files are spared the search for other spellings, which costs the most.
     """
+    names = *fields, "ingested_at"
+    as_parsed = object_array(F.col("content"), text_fields(names))
+    elements = F.when(paths.holds_lines("path"), as_parsed)
     fetched = floored(F.col("record.ingested_at").try_cast("timestamp"), 1)
     own_time = F.when(paths.holds_lines("path"), fetched)
     return (
-        unpacked(described(files), text_objects("content", *fields, "ingested_at"))
+        unpacked(described(files), elements.otherwise(text_objects("content", *names)))
         .withColumn("ingested_at", F.coalesce(own_time, "ingested_at"))
         .select("*", *(f"record.{name}" for name in fields))
         .transform(typed, entity)

@@ -5,25 +5,49 @@ The columns named in `levels` become subfolders. `bound` is a number of rows tha
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
+from itertools import groupby, islice
+from operator import itemgetter
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter
+import pyarrow as pa
+from pyarrow.fs import FileType
+from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from gridlake.functions.paths import LINES_MARK, stamp
 from gridlake.operators.partitioning import group_limit, shuffle_partitions
 from gridlake.storage.files import NO_CHECKSUM_FILES, UNMARKED
+from gridlake.storage.scratch import passing_stages, staged
+from gridlake.storage.trees import FileTree
 
 # Landed files are read whole, so even the largest race must come in files of modest size.
 RECORDS_PER_FILE = 20_000
 
+_SPELLING = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
 
 def append_version(
     rows: DataFrame, folder: str, levels: Sequence[str], bound: int, ingested_at: datetime
 ) -> None:
-    """Add `rows` under `folder` in files named after the ingest time, replacing none."""
-    writer = _writer(rows, levels, bound).options(**UNMARKED).mode("append")
-    writer.option("mapreduce.output.basename", f"{stamp(ingested_at)}{LINES_MARK}").json(folder)
+    """Add `rows` under `folder` in files named after the ingest time, replacing none.
+
+    Spark's writer commits subfolders one by one in a single thread, and without Hadoop's native
+    library starts a process for each file and folder. Where PyArrow reaches the store, the tasks
+    therefore write drafts themselves, and put them in place once every task has succeeded.
+    """
+    spark, name = rows.sparkSession, f"{stamp(ingested_at)}{LINES_MARK}"
+    if levels and (tree := FileTree.if_reachable(spark, folder)):
+        with passing_stages(spark), tree.drafts() as drafts:
+            _put_in_place(staged(_drafted(_lines(rows, levels, bound), tree, drafts, name)), tree)
+    else:
+        writer = _writer(rows, levels, bound).options(**UNMARKED).mode("append")
+        writer.option("mapreduce.output.basename", name).json(folder)
 
 
 def replace_folder(rows: DataFrame, folder: str, levels: Sequence[str], bound: int) -> None:
@@ -33,19 +57,70 @@ def replace_folder(rows: DataFrame, folder: str, levels: Sequence[str], bound: i
 
 
 def _writer(rows: DataFrame, levels: Sequence[str], bound: int) -> DataFrameWriter:
+    writer = _spread(rows, levels, bound).write.partitionBy(*levels)
+    return writer.options(maxRecordsPerFile=RECORDS_PER_FILE, **_SPELLING, **NO_CHECKSUM_FILES)
+
+
+def _spread(rows: DataFrame, levels: Sequence[str], bound: int) -> DataFrame:
     """Give a small folder one file, and spread a huge one over many tasks.
 
     Small folders cost more to create than to fill. Left to size its tasks by bytes, Spark would
     create hundreds of them in one.
     """
     if levels and bound <= group_limit(rows):
-        rows = rows.repartition(shuffle_partitions(rows), *levels)
-    else:
-        rows = rows.hint("rebalance", *levels)
-    return rows.write.partitionBy(*levels).options(
-        maxRecordsPerFile=RECORDS_PER_FILE,
-        ignoreNullFields=False,
-        timeZone="UTC",
-        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        **NO_CHECKSUM_FILES,
+        return rows.repartition(shuffle_partitions(rows), *levels)
+    return rows.hint("rebalance", *levels)
+
+
+def _lines(rows: DataFrame, levels: Sequence[str], bound: int) -> DataFrame:
+    """Each record's `subfolder` and `line`. Within a task, a subfolder's lines are adjacent."""
+    record = F.to_json(F.struct(*(name for name in rows.columns if name not in levels)), _SPELLING)
+    ordered = _spread(rows, levels, bound).sortWithinPartitions(*levels)
+    return ordered.select(
+        F.concat_ws("/", *map(_segment, levels)).alias("subfolder"),
+        F.concat(record, F.lit("\n")).cast("binary").alias("line"),
     )
+
+
+def _segment(level: str) -> Column:
+    """The folder name `level=value`, escaped so that Spark reads the value back."""
+    value = F.replace(F.url_encode(F.col(level).cast("string")), F.lit("+"), F.lit("%20"))
+    unnamed = F.lit("__HIVE_DEFAULT_PARTITION__")
+    return F.concat(F.lit(f"{level}="), F.when(F.length(level) > 0, value).otherwise(unnamed))
+
+
+def _drafted(lines: DataFrame, tree: FileTree, drafts: str, name: str) -> DataFrame:
+    """Write the lines into `drafts`, giving each file's `draft` and `target` path.
+
+    Only a task's successful attempt delivers rows, so the drafts of the others are never used.
+    """
+    store, root, per_file = tree.store, tree.root, RECORDS_PER_FILE
+
+    def write_drafts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store.create_dir(own := f"{drafts}/{uuid4().hex}")
+        columns = ([part.to_numpy(zero_copy_only=False) for part in batch] for batch in batches)
+        rows = (row for pair in columns for row in zip(*pair))
+        for subfolder, group in groupby(rows, itemgetter(0)):
+            store.create_dir(f"{root}/{subfolder}")
+            while content := b"".join(map(itemgetter(1), islice(group, per_file))):
+                file = f"{name}-{uuid4().hex}.json"
+                draft, target = f"{own}/{file}", f"{root}/{subfolder}/{file}"
+                with store.open_output_stream(draft, compression=None) as stream:
+                    stream.write(content)
+                yield pa.record_batch({"draft": [draft], "target": [target]})
+
+    return lines.mapInArrow(write_drafts, "draft string, target string")
+
+
+def _put_in_place(files: DataFrame, tree: FileTree) -> None:
+    """Move every `draft` to its `target`, unless an earlier attempt of the task has done so."""
+    store = tree.store
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                if store.get_file_info(file["target"]).type == FileType.NotFound:
+                    store.move(file["draft"], file["target"])
+            yield batch
+
+    files.mapInArrow(move, files.schema).write.format("noop").mode("overwrite").save()

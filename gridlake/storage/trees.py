@@ -7,6 +7,7 @@ choose their own names. PyArrow's file systems do neither.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from math import inf
 from uuid import uuid4
 
@@ -39,15 +40,30 @@ class FileTree:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        uri = StoragePath(spark, folder).uri().replace("s3a://", "s3://", 1)
+        self._folder = StoragePath(spark, folder)
+        uri = self._folder.uri().replace("s3a://", "s3://", 1)
         try:
-            self._store, self._root = FileSystem.from_uri(uri)
+            self.store, self.root = FileSystem.from_uri(uri)
         except (pa.ArrowException, OSError) as error:
             raise UnreachableStore(f"PyArrow cannot open {folder}: {error}") from error
 
+    @classmethod
+    def if_reachable(cls, spark: SparkSession, folder: str) -> FileTree | None:
+        """The tree, or None if only Spark can reach its store."""
+        try:
+            return cls(spark, folder)
+        except UnreachableStore:
+            return None
+
+    @contextmanager
+    def drafts(self) -> Iterator[str]:
+        """A new folder in the `store` that no reader sees, deleted when the block ends."""
+        with self._folder.passing_folder(".spark-staging") as folder:
+            yield f"{self.root}/{folder.location.rpartition('/')[2]}"
+
     def listed(self, prefix: str = "") -> DataFrame:
         """The `path` and `size` of every finished file in the subfolder `prefix`, at any depth."""
-        store, root = self._store, self._root
+        store, root = self.store, self.root
         schema = pa.schema({"path": pa.string(), "size": pa.int64()})
 
         def walk(path: str, depth: float) -> Iterator[dict]:
@@ -75,7 +91,7 @@ class FileTree:
 
     def read(self, files: DataFrame) -> DataFrame:
         """The `path` and `content` of the files whose `path` is given, one at a time per task."""
-        store, root = self._store, self._root
+        store, root = self.store, self.root
 
         def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -92,7 +108,7 @@ class FileTree:
         A file appears whole or not at all, so a stopped copy is completed by running it again. A
         path that would leave the folder fails the job.
         """
-        store, root = self._store, self._root
+        store, root = self.store, self.root
 
         def is_there(target: str, content: bytes) -> bool:
             if store.get_file_info(target).size != len(content):

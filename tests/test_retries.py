@@ -7,6 +7,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gridlake.operators.ordered import row_number, running
+from gridlake.storage import json_folders
 from gridlake.storage.database import Database, Published
 from gridlake.storage.json_folders import append_version
 from gridlake.storage.layered import LayeredTable
@@ -39,6 +40,25 @@ def test_records_land_once(spark, unreliable, tmp_path):
     assert values(spark.read.json(str(tmp_path))) == IDS
 
 
+def test_drafts_of_a_failed_attempt_do_not_land(spark, tmp_path, monkeypatch):
+    drafted = json_folders._drafted
+
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    def unreliably_drafted(*arguments):
+        files = drafted(*arguments)
+        return files.mapInArrow(fail_once, files.schema)
+
+    monkeypatch.setattr(json_folders, "_drafted", unreliably_drafted)
+    rows = spark.range(len(IDS)).withColumn("round", F.col("id") % 3)
+    append_version(rows, str(tmp_path), ["round"], len(IDS), APRIL)
+    assert values(spark.read.json(str(tmp_path)), "id") == IDS
+    assert sorted(entry.name for entry in tmp_path.iterdir()) == ["round=0", "round=1", "round=2"]
+
+
 def test_a_stored_table_gets_each_row_once(spark, unreliable, tmp_path):
     table = LayeredTable(spark, str(tmp_path), "id bigint", ["id"])
     table.overwrite(unreliable)
