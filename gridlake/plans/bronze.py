@@ -26,6 +26,7 @@ from gridlake.sources.records import (
 from gridlake.storage.database import Database, Target
 from gridlake.storage.files import NO_CHECKSUM_FILES, StoragePath
 from gridlake.storage.literals import literal_rows
+from gridlake.storage.parquet_files import is_data_file, value_counts, write_files
 from gridlake.storage.scratch import scratch_path, staged
 from gridlake.storage.trees import FileTree
 
@@ -160,11 +161,10 @@ def bronze_parquet_layout(
     """Convert all landed files to Parquet, and report what each folder then holds."""
     target = target or scratch_path(spark, "bronze")
     elsewhere = convert_to_parquet(spark, landing, target)
-    converted = concurrently(spark, open_parquet_bronze(spark, target), ENTITIES)
-    origins = union_all(rows.select(F.col("source_path").alias("path")) for rows in converted)
-    origins = origins.where(_has_usual_folder()).unionByName(elsewhere)
+    origins = _stored_origins(spark, target).where(_has_usual_folder())
+    origins = origins.unionByName(elsewhere.withColumn("count", F.lit(1)))
     return (
-        described(origins.groupBy("path").count())
+        described(origins.groupBy("path").agg(F.sum("count").alias("count")))
         .groupBy(_target_folder().alias("folder"), "entity")
         .agg(
             F.count("*").alias("source_files"),
@@ -175,6 +175,16 @@ def bronze_parquet_layout(
     )
 
 
+def _stored_origins(spark: SparkSession, target: str) -> DataFrame:
+    """The `path` of origin of the records under `target`, with a `count` of such records."""
+    if tree := FileTree.if_reachable(spark, target):
+        is_known = paths.entity_of("path").isin([entity.name for entity in ENTITIES])
+        files = tree.snapshot().where(is_known & is_data_file())
+        return value_counts(tree, files, "source_path").toDF("path", "count")
+    converted = concurrently(spark, open_parquet_bronze(spark, target), ENTITIES)
+    return union_all(rows.selectExpr("source_path AS path", "1 AS count") for rows in converted)
+
+
 def convert_to_parquet(
     spark: SparkSession, landing: str, target: str, season: int | None = None
 ) -> DataFrame:
@@ -214,30 +224,60 @@ def _has_usual_folder() -> Column:
 
 
 def _convert(files: DataFrame, entity: Entity, target: str) -> DataFrame:
-    """Write the usual folders one depth at a time, then each other folder on its own.
+    """Write the usual folders together, then each other folder on its own.
 
-    Shallow folders go first, since replacing one clears those inside it. Records of the usual
-    folders stay in the task that parsed their file, so none is shuffled.
+    Records of the usual folders stay in the task that parsed their file, so none is shuffled.
     """
+    usual, unusual = files.where(_has_usual_folder()), files.where(~_has_usual_folder())
+    if tree := FileTree.if_reachable(files.sparkSession, target):
+        outdated = _outdated_folders(tree, entity, _write_file_by_file(usual, entity, tree))
+        if not outdated.isEmpty():
+            again = usual.join(outdated, _target_folder() == F.col("folder"), "left_semi")
+            _replace_folders(again, entity, target)
+    else:
+        _replace_folders(usual, entity, target)
+    if not unusual.count():
+        return literal_rows(files.sparkSession, [], "path string")
+
+    others = _parquet_rows(unusual, entity, _target_folder().alias("folder"))
+    others = staged(others.orderBy("folder"))
+    for (folder,) in others.select("folder").distinct().orderBy("folder").toLocalIterator():
+        records = others.where(F.col("folder") == folder).drop("folder")
+        records.write.options(**NO_CHECKSUM_FILES).mode("overwrite").parquet(f"{target}/{folder}")
+    return others.select(F.col("source_path").alias("path"))
+
+
+def _write_file_by_file(files: DataFrame, entity: Entity, tree: FileTree) -> DataFrame:
+    """Give each landed file a Parquet file, named alike in every run, and return their `path`."""
+    name = F.concat(_target_folder(), F.lit("/part-"), F.sha2("path", 256), F.lit(".parquet"))
+    records = _parquet_rows(files.withColumn("target", name), entity, "target")
+    return write_files(tree, records.withColumnRenamed("target", "path"))
+
+
+def _outdated_folders(tree: FileTree, entity: Entity, written: DataFrame) -> DataFrame:
+    """Each `folder` that holds other data beside the files `written`, or lies in such a one."""
+    folder = paths.folder_of("path").alias("folder")
+    older = tree.listed(entity.name).where(is_data_file())
+    older = older.join(written.hint("merge"), "path", "left_anti").select(folder)
+    filled = written.select(folder)
+    mixed = older.join(filled.hint("merge"), "folder", "left_semi").toDF("outer")
+    outer = F.explode(F.array(*(F.substring_index("folder", "/", depth) for depth in (1, 2, 3))))
+    inside = filled.withColumn("outer", outer).join(mixed.hint("merge"), "outer", "left_semi")
+    return staged(inside.select("folder"))
+
+
+def _replace_folders(files: DataFrame, entity: Entity, target: str) -> None:
+    """Overwrite usual folders, shallow ones first, since replacing one clears those inside it."""
     inside = F.concat(_target_folder(), F.lit("/"))
     levels = {level: paths.partition_text(inside, level) for level in ("season", "round")}
     present = F.concat_ws(" ", *(F.when(F.isnotnull(level), level) for level in levels))
-    placed = files.withColumns(levels).withColumn("depth", F.when(_has_usual_folder(), present))
+    placed = files.withColumns(levels).withColumn("depth", present)
     depths = {depth for (depth,) in placed.select("depth").distinct().collect()}
-    for depth in sorted(depths - {None}, key=len):
+    for depth in sorted(depths, key=len):
         records = _parquet_rows(placed.where(F.col("depth") == depth), entity, *depth.split())
         writer = records.write.partitionBy(*depth.split()).mode("overwrite")
         writer = writer.options(partitionOverwriteMode="dynamic", **NO_CHECKSUM_FILES)
         writer.parquet(f"{target}/{entity.name}")
-    if None not in depths:
-        return literal_rows(files.sparkSession, [], "path string")
-
-    others = _parquet_rows(placed.where("depth IS NULL"), entity, _target_folder().alias("folder"))
-    others = staged(others.orderBy("folder"))
-    for (folder,) in others.select("folder").distinct().orderBy("folder").toLocalIterator():
-        records = others.where(F.col("folder") == folder).drop("folder")
-        records.write.options(**NO_CHECKSUM_FILES).mode("overwrite").parquet(f"{target}/{folder}")
-    return others.select(F.col("source_path").alias("path"))
 
 
 def _parquet_rows(files: DataFrame, entity: Entity, *more: Column | str) -> DataFrame:

@@ -8,17 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from math import inf
+from itertools import islice
+from math import ceil, inf
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.operators.partitioning import cores
 from gridlake.storage.files import StoragePath
 from gridlake.storage.literals import literal_rows
+from gridlake.storage.scratch import staged
 
 # Where writers, Spark's and this one, keep files that are not yet complete.
 _DRAFTS = "_temporary/0"
@@ -26,6 +28,12 @@ _UNFINISHED = r"(^|/)(_temporary/\d+|\.spark-staging-[^/]*)/"
 
 # Folders at this depth, the rounds of a landing area, are dealt out among the tasks.
 _DEALT_DEPTH = 3
+_ENTRIES_PER_BATCH = 10_000
+
+# A task reads about this many bytes and hands them on in batches. Opening a file counts as bytes.
+_TASK_BYTES = 128 << 20
+_BATCH_BYTES = 2 << 20
+_OPENING_BYTES = 16 << 10
 
 
 class UnreachableStore(OSError):
@@ -80,8 +88,10 @@ class FileTree:
             def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for batch in batches:
                     yield batch.drop_null()
-                    for path in batch["path"].filter(batch["size"].is_null()).to_pylist():
-                        yield pa.RecordBatch.from_pylist(list(walk(path, depth)), schema)
+                    folders = batch["path"].filter(batch["size"].is_null()).to_pylist()
+                    found = (entry for path in folders for entry in walk(path, depth))
+                    while some := list(islice(found, _ENTRIES_PER_BATCH)):
+                        yield pa.RecordBatch.from_pylist(some, schema)
 
             return entries.mapInArrow(open_folders, entries.schema)
 
@@ -89,15 +99,29 @@ class FileTree:
         dealt = opened(top, _DEALT_DEPTH).repartition(cores(top), "path")
         return opened(dealt, inf).where(~F.col("path").rlike(_UNFINISHED))
 
+    def snapshot(self, prefix: str = "") -> DataFrame:
+        """The files `listed` at this moment, dealt out among as many tasks as their sizes need."""
+        measured = Observation()
+        weight = F.sum(F.col("size") + _OPENING_BYTES).alias("bytes")
+        files = staged(self.listed(prefix).observe(measured, weight))
+        tasks = ceil((measured.get["bytes"] or 0) / _TASK_BYTES)
+        return files.repartition(max(tasks, cores(files)), "path")
+
     def read(self, files: DataFrame) -> DataFrame:
-        """The `path` and `content` of the files whose `path` is given, one at a time per task."""
+        """The `path` and `content` of the files whose `path` is given, a few at a time per task."""
         store, root = self.store, self.root
 
         def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for path in batch["path"].to_pylist():
-                    with store.open_input_file(f"{root}/{path}") as file:
-                        yield pa.record_batch({"path": [path], "content": [file.read()]})
+            held, weight = [], 0
+            for path in (path for batch in batches for path in batch["path"].to_pylist()):
+                with store.open_input_file(f"{root}/{path}") as file:
+                    held.append({"path": path, "content": file.read()})
+                    weight += file.size() + _OPENING_BYTES
+                if weight >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(held)
+                    held, weight = [], 0
+            if held:
+                yield pa.RecordBatch.from_pylist(held)
 
         contents = files.select("path").mapInArrow(read_files, "path string, content binary")
         return contents.withColumn("content", F.col("content").cast("string"))

@@ -4,6 +4,7 @@ from hashlib import sha256
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gridlake.entities import LAPS
@@ -170,3 +171,30 @@ def test_parquet_keeps_the_whole_folder_of_each_file(spark, tmp_path):
         ("laps/season=2025/round=07/retry", 1),
     ]
     assert all(any((target / folder).glob("*.parquet")) for folder, _ in report)
+
+
+def test_parquet_folders_are_filled_without_a_partitioned_commit(
+    spark, tmp_path, monkeypatch, configure
+):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    monkeypatch.delattr(DataFrameWriter, "partitionBy")
+    laps = [lap(1, 44, number, 90.0) for number in range(5)]
+    files = {f"laps/year=2025/round={n}/20250408T030000.json": laps for n in range(10, 40)}
+    landing, target = write_packed(tmp_path / "landing", files), tmp_path / "parquet"
+    for _ in range(2):
+        assert values(bronze.bronze_parquet_layout(spark, landing, str(target))) == [
+            (f"laps/season=2025/round={n}", "laps", 1, 5, APRIL, APRIL) for n in range(10, 40)
+        ]
+    stored = spark.read.parquet(str(target / "laps")).groupBy("round", "ingested_at").count()
+    assert values(stored) == [(n, APRIL, 5) for n in range(10, 40)]
+    assert [entry.name for entry in target.iterdir()] == ["laps"]
+
+
+def test_a_parquet_rerun_drops_the_records_of_files_that_are_gone(spark, tmp_path):
+    kept = "laps/year=2025/a.json", "laps/year=2025/round=07/a.json", "laps/year=2024/a.json"
+    target = str(tmp_path / "parquet")
+    for run, names in enumerate([(*kept, "laps/year=2025/gone.json"), kept]):
+        landing = write_packed(tmp_path / str(run), dict.fromkeys(names, [lap(1, 44, 1, 90.0)]))
+        bronze.convert_to_parquet(spark, landing, target)
+    stored = open_parquet_bronze(spark, target)(LAPS)
+    assert values(stored, "source_path") == [(name,) for name in sorted(kept)]
