@@ -2,7 +2,8 @@
 
 It is either a folder tree `ENTITY/year=YYYY[/round=RR]/STAMP.json` or, since millions of small
 files are slow to list, the same files packed into a Parquet table with those two columns. Both
-read alike: the files of a tree that Spark's scan passes over are found and read separately.
+read alike. A tree is listed and read by the tasks, because Spark's scan passes over some files and
+gathers the list of all the others in one process.
 """
 
 from __future__ import annotations
@@ -62,11 +63,13 @@ class Landing:
         folder = self._root / prefix
         if not folder.exists():
             return literal_rows(self.spark, [], FILE_SCHEMA)
-        if self._tree and without is not None:
-            wanted = self._tree.listed(prefix).join(without, "path", "left_anti")
-            return _as_arrays(self._tree.read(wanted.repartition(cores(wanted), "path")))
-        scanned = self._as_files(self.spark.read.text(folder.location, **_WHOLE_FILES))
-        return _other_than(scanned.unionByName(self.passed_over(prefix)), without)
+        if not self._tree:
+            scanned = self._as_files(self.spark.read.text(folder.location, **_WHOLE_FILES))
+            return _other_than(scanned, without)
+        if without is None:
+            return _as_arrays(self._tree.read(self._tree.snapshot(prefix)))
+        wanted = self._tree.listed(prefix).join(without, "path", "left_anti")
+        return _as_arrays(self._tree.read(wanted.repartition(cores(wanted), "path")))
 
     def passed_over(self, prefix: str) -> DataFrame:
         """Those `files` of a tree that Spark's own scans and streams do not deliver as they are."""
@@ -114,7 +117,10 @@ class Landing:
 def _as_arrays(files: DataFrame) -> DataFrame:
     """Present the ingest job's one-record-per-line files as arrays, like all others."""
     content = F.col("content")
-    lines = F.replace(F.btrim(content, F.lit("\n")), F.lit("\n"), F.lit(","))
+    # Trimming indexes every character of a file, so the usual ending is cut off as a byte.
+    cut = F.substring(content.cast("binary"), 1, F.octet_length(content) - 1).cast("string")
+    trimmed = F.when(content.endswith("}\n"), cut).otherwise(F.btrim(content, F.lit("\n")))
+    lines = F.replace(trimmed, F.lit("\n"), F.lit(","))
     is_lines = holds_lines("path") & content.startswith("{")
     as_array = F.when(is_lines, F.concat(F.lit("["), lines, F.lit("]"))).otherwise(content)
     return files.withColumn("content", as_array)

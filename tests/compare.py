@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pandas as pd
@@ -67,3 +69,17 @@ def _close(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
     return one == other
+
+
+@contextmanager
+def counted_tasks(spark):
+    """Gives a list that afterwards holds the number of tasks in each stage of the block."""
+    context, group, tasks = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield tasks
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)):
+        tasks.extend(stage.numTasks for stage in map(tracker.getStageInfo, job.stageIds) if stage)
