@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridlake.entities import CAR, DRIVERS, ENTITIES, LAP, LAPS, RACE_FEEDS, SESSIONS, Entity
 from gridlake.functions.numbers import or_zero
 from gridlake.operators.conform import has_key, is_valid
+from gridlake.operators.hot_groups import gathered
 from gridlake.operators.joins import enriched
 from gridlake.operators.ordered import before, running
 from gridlake.operators.union import union_all
@@ -82,31 +83,36 @@ def feed_orphans(spark: SparkSession, source: Source) -> DataFrame:
 
     `unknown_driver` marks drivers entered in no session at all, and `orphan_rows` counts the
     entity's silver rows of that car.
+
+    The keys of all feeds meet in one shuffle by car, which also shows whether a car was entered.
     """
     silver = Silver.of(spark, source)
+    names = [entity.name for entity in RACE_FEEDS]
+    flags = "unknown_session", "not_entered", "unknown_driver"
 
-    def rows_per_car(entity: Entity) -> DataFrame:
-        keys = silver.gathered(silver.versions(entity).select(*entity.key), entity).distinct()
-        return keys.groupBy(*CAR).count().withColumn("entity", F.lit(entity.name))
+    def keys_of(entity: Entity) -> DataFrame:
+        feed = F.lit(names.index(entity.name)).alias("feed")
+        return silver.versions(entity).select(*entity.key, feed)
 
     def flag_absent(cars: DataFrame, flag: str, entity: Entity, *key: str) -> DataFrame:
         known = silver.versions(entity).select(*key).distinct().withColumn(flag, F.lit(False))
         return enriched(cars, known, *key).fillna(True, flag)
 
+    keys = union_all(map(keys_of, RACE_FEEDS))
+    row_count = sum(map(silver.record_count, RACE_FEEDS))
+    bound = max(silver.bound(CAR, entity) for entity in RACE_FEEDS)
     return (
-        union_all(rows_per_car(entity) for entity in RACE_FEEDS)
-        .transform(flag_absent, "not_entered", DRIVERS, *CAR)
+        gathered(keys, CAR, bound, row_count)
+        .distinct()
+        .groupBy(*CAR)
+        .agg(*(F.count_if(F.col("feed") == feed).alias(name) for feed, name in enumerate(names)))
+        .withColumn("not_entered", F.col(DRIVERS.name) == 0)
         .transform(flag_absent, "unknown_session", SESSIONS, "session_key")
         .where("not_entered OR unknown_session")
         .transform(flag_absent, "unknown_driver", DRIVERS, "driver_number")
-        .select(
-            "entity",
-            *CAR,
-            "unknown_session",
-            "not_entered",
-            "unknown_driver",
-            F.col("count").alias("orphan_rows"),
-        )
+        .unpivot([*CAR, *flags], names, "entity", "orphan_rows")
+        .where("orphan_rows > 0")
+        .select("entity", *CAR, *flags, "orphan_rows")
     )
 
 
