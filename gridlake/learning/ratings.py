@@ -1,7 +1,8 @@
 """Rating drivers apart from their cars and from the circuits they raced on.
 
 Each model is a loop of joins and aggregations over a table of the drivers. That table is written
-to shared storage after every pass, so a lost executor costs one pass at most.
+to shared storage after every pass, so a lost executor costs one pass at most. Joins inside a loop
+are merge joins, since a broadcast would collect its table again in every pass.
 """
 
 from __future__ import annotations
@@ -147,7 +148,7 @@ def driver_pace_factors(spark: SparkSession, source: Source, tolerance: float =
 
     def step(state: DataFrame) -> DataFrame:
         races = observations.join(state, "driver_number").groupBy("session_key").agg(race_term)
-        explained = enriched(observations, races, "session_key")
+        explained = enriched(observations, races.hint("merge"), "session_key")
         remainders = explained.groupBy("driver_number").agg(remainder)
         return remainders.join(state, "driver_number").withColumns(update)
 
@@ -184,7 +185,8 @@ def driver_rating_by_month(spark: SparkSession, source: Source) -> DataFrame:
     latest = F.max_by("rating_after", "rating_month").alias("value")
     for first_day, _ in months:
         ratings = in_few_tasks(history(), pairing_count).groupBy("driver_number").agg(latest)
-        played = _with_both_values(pairings.where(F.col("first_day") == first_day), ratings)
+        due = pairings.where(F.col("first_day") == first_day)
+        played = _with_both_values(due, ratings.hint("merge"))
         month = F.date_from_unix_date("first_day").alias("rating_month")
         closed = played.fillna(INITIAL_RATING, ["own", "other"]).groupBy("driver_number", month)
         closed.agg(*figures).write.options(**UNMARKED).mode("append").parquet(folder)

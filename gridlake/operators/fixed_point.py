@@ -39,12 +39,14 @@ def fixed_point(
 
     `step` returns the rows it is given with two more columns: `proposal`, a better value, and
     `error`, how far the present one is from solving its equation. Proposals alone must converge.
+
+    The rows are marked for merge joins. Broadcasts would collect the whole vector in every pass.
     """
     state = start.withColumn("past", F.array().cast(_PAST))
     products = np.zeros((0, 0))
     accepted, accepted_error = state, np.inf
     for _ in range(max_passes):
-        stepped, error, newest = _stored(step(state), start.columns)
+        stepped, error, newest = _stored(step(state.hint("merge")), start.columns)
         if error <= tolerance:
             return stepped.select(start.columns)
         if len(products) > 1 and not error < _SETBACK * accepted_error:
