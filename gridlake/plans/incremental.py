@@ -16,12 +16,13 @@ from gridlake.entities import CAR, DRIVERS, LAPS, PIT_STOPS, POSITIONS, SESSIONS
 from gridlake.operators.conform import typed, valid, version_order
 from gridlake.operators.joins import KeyList, enriched
 from gridlake.operators.latest import latest_per_key
+from gridlake.operators.partitioning import group_limit, tasks_for
 from gridlake.operators.union import union_all
 from gridlake.plans import marts
 from gridlake.sources.feeds import Feeds, open_feeds
 from gridlake.sources.silver import Silver, Source
 from gridlake.storage.scratch import passing_stages, staged
-from gridlake.storage.layered import LayeredTable
+from gridlake.storage.layered import LayeredTable, Revision
 
 
 class SilverTable:
@@ -38,9 +39,9 @@ class SilverTable:
         self._entity = entity
         self._order = version_order(entity, columns)
 
-    def read(self) -> DataFrame:
-        """The silver rows."""
-        return self.table.read().drop("ingested_at")
+    def read(self, within: Revision | None = None) -> DataFrame:
+        """The silver rows, or those that `within`, a filter on the key, keeps."""
+        return self.table.read(within).drop("ingested_at")
 
     def absorb(self, records: DataFrame) -> None:
         """Fold in typed, valid records, keeping each only if it beats the stored version."""
@@ -48,18 +49,36 @@ class SilverTable:
         self.table.fold(records, lambda rows: latest_per_key(rows, key, self._order))
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        """Add a raw batch's late records and corrections; return all rows with their `action`."""
-        before, was_new = self.read(), self.table.is_new()
+        """Add a raw batch's late records and corrections; return all rows with their `action`.
+
+        Only the stored rows of the batch's sessions are matched with it and compared afterwards.
+        """
         records = valid(typed(batch, self._entity), self._entity)
-        self.absorb(records)
-        after = self.read()
-        if was_new:
-            return after.withColumn("action", F.lit("inserted"))
+        if self.table.is_new():
+            self.table.fold(records, self._winners(batch))
+            return self.read().withColumn("action", F.lit("inserted"))
         touched = KeyList(records.select("session_key"))
-        changes = _compared(touched.keep(after), touched.keep(before), self._entity.key)
-        others = touched.drop(after).withColumn("action", F.lit("unchanged"))
+        before = self.read(touched.keep)
+        others = self.read(touched.drop).withColumn("action", F.lit("unchanged"))
+        self.table.fold(records, self._winners(batch), touched.keep)
+        changes = _compared(self.read(touched.keep), before, self._entity.key)
         return changes.drop("previous").unionByName(others)
 
+    def _winners(self, batch: DataFrame) -> Revision:
+        """Pick each key's current version in the same shuffle that sorts the rows for storage.
+
+        If a car is hot, its copies are instead reduced ahead of a shuffle of their own.
+        """
+        entity, sizes = self._entity, Silver.of(batch.sparkSession, lambda _: batch)
+        is_hot = sizes.bound(entity.key[: len(CAR)], entity) > group_limit(batch)
+        tasks = tasks_for(batch, sizes.record_count(entity))
+
+        def winners(rows: DataFrame) -> DataFrame:
+            ranges = rows if is_hot else rows.repartitionByRange(*tasks, *entity.key)
+            return latest_per_key(ranges, entity.key, self._order)
+
+        return winners
+
 
 class DriverTable:
     """The driver dimension, stored in `folder`.

@@ -58,17 +58,18 @@ class LayeredTable:
         """The layers in use, oldest first."""
         return [Layer(*layer) for layer in self._commits.last() or []]
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._live(self._merged(self.layers()))
+    def read(self, within: Revision | None = None) -> DataFrame:
+        """All rows, or those that `within`, a filter on the key, keeps ahead of any shuffle."""
+        return self._live(self._merged(self.layers(), within))
 
-    def lookup(self, scope: DataFrame) -> DataFrame:
+    def lookup(self, scope: DataFrame, within: Revision | None = None) -> DataFrame:
         """The rows that equal a row of `scope` in its columns, which are all or part of the key."""
-        rows = self._stacked(self.layers())
+        layers = self.layers()
+        rows = self._stacked(layers, within)
         for name in self.key[:2]:
             if name in scope.columns:
                 rows = rows.where(near_keys(scope, name))
-        return self._live(self._uppermost(matching(rows, scope.distinct(), "left_semi")))
+        return self._live(self._uppermost(matching(rows, scope.distinct(), "left_semi"), layers))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole content."""
@@ -83,11 +84,14 @@ class LayeredTable:
         deletions = scope.select(*self.key, F.lit(True).alias("_deleted"))
         self._add(union_all([rows.select(self.columns), deletions]))
 
-    def fold(self, rows: DataFrame, combine: Revision) -> None:
-        """Add `rows` and reduce them by `combine`, together with the stored rows of their keys."""
+    def fold(self, rows: DataFrame, combine: Revision, within: Revision | None = None) -> None:
+        """Add `rows` and reduce them by `combine`, together with the stored rows of their keys.
+
+        Those are looked for only among the rows that `within` keeps, if it is given.
+        """
         added = rows.select(self.columns)
         if not self.is_new():
-            added = self.lookup(added.select(self.key)).unionByName(added)
+            added = self.lookup(added.select(self.key), within).unionByName(added)
         self.upsert(combine(added))
 
     def _add(self, rows: DataFrame) -> None:
@@ -112,24 +116,27 @@ class LayeredTable:
     def _path(self, slot: int) -> str:
         return f"{self._folder}/rows/slot={slot}"
 
-    def _stacked(self, layers: Sequence[Layer]) -> DataFrame:
+    def _stacked(self, layers: Sequence[Layer], within: Revision | None) -> DataFrame:
         """All that these layers hold, with the `_height` of each row's layer."""
         reader = self._spark.read.schema(self._no_rows.schema)
         parts = [reader.parquet(self._path(layer.slot)) for layer in layers] or [self._no_rows]
-        return union_all(part.withColumn("_height", F.lit(n)) for n, part in enumerate(parts))
+        rows = union_all(part.withColumn("_height", F.lit(n)) for n, part in enumerate(parts))
+        return within(rows) if within else rows
 
-    def _uppermost(self, stacked: DataFrame) -> DataFrame:
+    def _uppermost(self, stacked: DataFrame, layers: Sequence[Layer]) -> DataFrame:
+        if len(layers) < 2:
+            return stacked.drop("_height")
         top = F.max("_height").over(Window.partitionBy(*self.key))
         return stacked.withColumn("_top", top).where("_height = _top").drop("_height", "_top")
 
-    def _merged(self, layers: Sequence[Layer]) -> DataFrame:
+    def _merged(self, layers: Sequence[Layer], within: Revision | None = None) -> DataFrame:
         """The layers as one. The lowest, which outweighs all others, is filtered but not sorted."""
-        lowest = self._stacked(layers[:1]).drop("_height")
+        lowest = self._stacked(layers[:1], within).drop("_height")
         if len(layers) < 2:
             return lowest
-        upper = self._stacked(layers[1:])
+        upper = self._stacked(layers[1:], within)
         unchanged = matching(lowest, upper.select(self.key), "left_anti")
-        return unchanged.unionByName(self._uppermost(upper))
+        return unchanged.unionByName(self._uppermost(upper, layers[1:]))
 
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows.where("_deleted IS NULL").select(self.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gridlake.definitions import definition
 from gridlake.entities import DRIVERS, LAPS, POSITIONS
@@ -128,3 +129,23 @@ def test_calendar_rows_recompute_only_a_session_that_became_a_race(spark, tmp_pa
         assert refreshed("moved", [session(1, meeting_key=2)]) == [(1, 2, 1, False)]
     promoted = refreshed("promoted", [session(2, ingested_at=JUNE)])
     assert promoted == [(1, 2, 1, False), (2, 7, 5, True)]
+
+
+def test_a_merge_shuffles_its_laps_once_and_sorts_no_layer_again(
+    spark, tmp_path, monkeypatch, capsys
+):
+    def explained(rows):
+        rows.explain()
+        return DataFrameWriter(rows)
+
+    table = SilverTable(spark, str(tmp_path), LAPS)
+    first = batch(spark, LAPS, [lap(key, 44, 1, 90.0) for key in (1, 2, 3, 3)])
+    with monkeypatch.context() as patch:
+        patch.setattr(type(first), "write", property(explained))
+        table.merge(first)
+    assert capsys.readouterr().out.count("Exchange") == 1
+    changes = table.merge(batch(spark, LAPS, [lap(2, 44, 1, 91.0, ingested_at=JUNE)]))
+    changes.explain()
+    assert "Window" not in capsys.readouterr().out
+    actions = values(changes, "session_key", "action")
+    assert actions == [(1, "unchanged"), (2, "updated"), (3, "unchanged")]
