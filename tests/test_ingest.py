@@ -20,7 +20,7 @@ from gridlake.sources.landing import Landing
 from gridlake.sources.silver import Silver
 from gridlake.storage.database import Database
 from gridlake.storage.json_folders import append_version
-from tests.compare import assert_same_rows, values
+from tests.compare import assert_same_rows, counted_tasks, values
 from tests.samples import JUNE, entry, iso, lap, place, session, write_feeds
 
 
@@ -184,3 +184,17 @@ def test_feeds_can_be_read_by_session(spark, source):
         (2,),
         (3,),
     ]
+
+
+def test_a_restart_takes_no_task_per_landed_round(spark, tmp_path, landing):
+    races = range(600)
+    calendar = [session(key, meeting_key=key) for key in races]
+    laps = [lap(key, 44, 1, 90.0) for key in races]
+    earlier = write_feeds(tmp_path / "earlier", sessions=calendar, laps=laps[:500])
+    SeasonIngest(spark, earlier, str(landing)).run()
+    later = write_feeds(tmp_path / "later", sessions=calendar, laps=laps)
+    with counted_tasks(spark) as tasks:
+        report = SeasonIngest(spark, later, str(landing)).resume().where("entity = 'laps'")
+    assert values(report.groupBy("status").count()) == [("landed", 100), ("present", 500)]
+    assert len(landed(landing / "laps")) == len(races)
+    assert max(tasks) < 500

@@ -1,9 +1,12 @@
 from __future__ import annotations
 
-from gridlake.plans.bronze import mirror_landing
+from gridlake.entities import LAPS
+from gridlake.plans.bronze import bronze_parquet_layout, mirror_landing
 from gridlake.sources.landing import Landing
+from gridlake.storage.json_folders import append_version
+from gridlake.storage.trees import FileTree, UnreachableStore
 from tests.compare import counted_tasks, values
-from tests.samples import write_packed, write_tree
+from tests.samples import APRIL, write_packed, write_tree
 
 
 def test_a_tree_is_read_back_without_a_task_per_folder(spark, tmp_path):
@@ -19,3 +22,21 @@ def test_files_that_land_later_do_not_change_a_reading(spark, tmp_path):
     files = Landing(spark, write_tree(tmp_path, {"laps/a.json": "[]"})).files()
     write_tree(tmp_path, {"laps/b.json": "[]", "laps/_c.json": "[]"})
     assert values(files) == [("laps/a.json", "[]")]
+
+
+def test_only_the_folder_of_the_season_is_listed(spark, tmp_path):
+    files = {f"laps/year={year}/round=07/a.json": "[]" for year in (2024, 2025)}
+    reading = Landing(spark, write_tree(tmp_path, files)).json_files(LAPS, 2025)
+    listing = spark.read.parquet(*reading.inputFiles())
+    assert values(listing, "path") == [("laps/year=2025/round=07/a.json",)]
+
+
+def test_a_store_that_only_spark_reaches_is_landed_read_and_converted(spark, tmp_path, monkeypatch):
+    def unreachable(tree, spark, folder):
+        raise UnreachableStore(folder)
+
+    monkeypatch.setattr(FileTree, "__init__", unreachable)
+    rows = spark.range(3).selectExpr("id AS session_key", "'07' AS round")
+    append_version(rows, str(tmp_path / "landing/laps/year=2025"), ["round"], 3, APRIL)
+    report = bronze_parquet_layout(spark, str(tmp_path / "landing"), str(tmp_path / "parquet"))
+    assert values(report) == [("laps/season=2025/round=07", "laps", 1, 3, APRIL, APRIL)]
