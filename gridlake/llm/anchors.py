@@ -105,7 +105,8 @@ class WordUnits:
 
 
 def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return arrays.binary_array(data[arrays.ranges(starts, lengths)], arrays.offsets_of(lengths))
+    joined = pa.LargeListViewArray.from_arrays(starts, lengths, data).flatten().to_numpy()
+    return arrays.binary_array(joined, arrays.offsets_of(lengths))
 
 
 def shared_stretches(

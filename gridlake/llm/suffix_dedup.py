@@ -6,25 +6,40 @@ earliest are repeats (Lee and others, "Deduplicating training data makes languag
 others, 2008), no deeper than `length`.
 
 Doubling shuffles many times the bytes it sorts, so two exact reductions come first: suffixes whose
-anchor occurs once are discarded unsorted, and of identical fragments only the first is sorted.
+anchor occurs once are discarded unsorted, and of identical fragments only the first is sorted. The
+rest lie in blocks of similar fragments, and a block sends each of its prefixes to a sort only once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlake.llm import arrays
 from gridlake.llm.anchors import ByteUnits, Runs, shared_stretches
 from gridlake.llm.batches import or_empty, rows_of
 from gridlake.llm.corpus import DistinctTexts, working_space
 from gridlake.llm.spans import let, merged_spans, outside, removed_spans
-from gridlake.operators.joins import matching
 from gridlake.operators.union import union_all
-from gridlake.storage.scratch import passing_stages, staged
+from gridlake.storage.scratch import staged
+
+# An anchor with more different fragments than this in one chunk is spread over the tasks.
+_CROWD = 16
+_UNRANKED = -1
+
+_FRAGMENTS = (
+    "origin bigint, place bigint, count int, anchor bigint, first_hit bigint, last_hit bigint,"
+    " crowded boolean, text binary"
+)
+_BLOCKS = "block bigint, start int, origin bigint, place bigint, count int, text binary"
+_OCCURRENCES = "block bigint, earliest bigint, latest bigint, positions binary"
+_SEEDS = f"seed binary, {_OCCURRENCES}"
+_PAIRS = f"head bigint, tail bigint, {_OCCURRENCES}"
+_SUFFIXES = "origin bigint, place bigint, rank bigint, earliest bigint"
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 100, seed_length: int = 32) -> DataFrame:
@@ -74,22 +89,18 @@ def sorted_suffixes(fragments: DataFrame, length: int, seed_length: int) -> Data
         widths.insert(0, (widths[0] + 1) // 2)
     steps = [wider - width for width, wider in zip(widths, widths[1:])]
 
-    fragment = ["origin", "place", "count"]
-    sized = fragments.withColumn("count", F.length("text") - length + 1).where("count > 0")
-    positions = sized.select(*fragment, "text", _needed_offsets(steps))
-    seed = F.substring("text", F.col("offset") + 1, widths[0]).alias("seed")
-    ranked, ties = _reranked(positions.select(*fragment, "offset", seed), "seed")
-    for done, step in enumerate(steps, start=1):
-        if ties.isEmpty():
-            break
-        ranks = F.map_from_entries(F.collect_list(F.struct("offset", "rank"))).alias("ranks")
-        positions = ranked.groupBy(*fragment).agg(ranks).select("*", _needed_offsets(steps[done:]))
-        head = F.try_element_at("ranks", F.col("offset")).alias("head")
-        tail = F.try_element_at("ranks", F.col("offset") + step).alias("tail")
-        # A half without a rank is unique, and so is every prefix that holds it.
-        pairs = staged(positions.select(*fragment, "offset", head, tail).dropna())
-        ranked, ties = _reranked(pairs, "head", "tail")
-    return ranked.selectExpr("origin", "place + offset AS place", "rank", "earliest")
+    blocks = staged(_in_blocks(fragments, length))
+    layouts = blocks.drop("text").groupBy("block")
+
+    def paired(ties: DataFrame, remaining: list[int]) -> DataFrame:
+        by_block = layouts.cogroup(ties.drop("earliest").groupBy("block"))
+        return by_block.applyInArrow(lambda block, tied: _pairs(block, tied, remaining), _PAIRS)
+
+    seeds = blocks.groupBy("block").applyInArrow(lambda one: _seeds(one, widths[0], steps), _SEEDS)
+    ties = _ranked_ties(staged(seeds), "seed")
+    for done in range(len(steps)):
+        ties = _ranked_ties(staged(paired(ties, steps[done:])), "head", "tail")
+    return layouts.cogroup(ties.groupBy("block")).applyInArrow(_suffixes, _SUFFIXES)
 
 
 def _without(data: Column, removed: Column) -> Column:
@@ -97,58 +108,176 @@ def _without(data: Column, removed: Column) -> Column:
     return F.array_join(parts.cast("array<string>"), "").cast("binary")
 
 
-def _needed_offsets(steps: list[int]) -> Column:
-    """One row for each `offset` in a fragment whose rank the remaining `steps` will ask for."""
-    offsets = F.sequence(F.lit(0), F.col("count") - 1)
-    for step in reversed(steps):
-        offsets = F.array_distinct(F.flatten(F.transform(offsets, _both_halves(step))))
-    return F.explode(offsets).alias("offset")
+def _in_blocks(fragments: DataFrame, length: int) -> DataFrame:
+    """Lay chunks of fragments end to end. Each has `count` suffixes from `start` in its `block`."""
 
+    def lay_out(chunk: pa.RecordBatch) -> dict[str, np.ndarray | pa.Array]:
+        offsets = ByteUnits(chunk["text"]).offsets.astype(np.int32)
+        return {
+            "block": pa.repeat(chunk["place"][0], len(chunk)),
+            "start": offsets[:-1],
+            "origin": chunk["origin"],
+            "place": chunk["place"],
+            "count": np.diff(offsets) - length + 1,
+            "text": chunk["text"],
+        }
 
-def _both_halves(step: int) -> Callable[[Column], Column]:
-    return lambda offset: F.array(offset, offset + step)
+    return rows_of(lay_out, fragments.where(F.length("text") >= length), _BLOCKS)
 
 
-def _reranked(positions: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
-    """The positions whose `key` another place has too, ranked by it; and those keys.
+def _ranked_ties(prefixes: DataFrame, *key: str) -> DataFrame:
+    """Sort the prefixes of all blocks by `key`, and `rank` those that occur in several places.
 
-    Equal keys are merged before the sort, so that a frequent one does not fill a task.
+    However frequent a prefix is, it has only one row per block, so it does not fill a task.
     """
-    place = F.col("place") + F.col("offset")
-    keys = positions.groupBy(*key).agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
-    ordered = keys.where("latest > earliest").drop("latest").orderBy(*key)
-    ties = staged(ordered.withColumn("rank", F.monotonically_increasing_id()))
-    return matching(positions, ties, "inner", key).drop(*key), ties
+    ordered = prefixes.repartitionByRange(*key).sortWithinPartitions(*key)
+    equal = Window.partitionBy(*key)
+    ranked = ordered.withColumn("row", F.monotonically_increasing_id()).select(
+        "block",
+        "positions",
+        F.min("row").over(equal).alias("rank"),
+        F.min("earliest").over(equal).alias("earliest"),
+        F.max("latest").over(equal).alias("latest"),
+    )
+    return ranked.where("latest > earliest").drop("latest")
+
+
+class _Block:
+    """The fragments of one block. A position counts the bytes before it in the block."""
+
+    def __init__(self, fragments: pa.Table):
+        self.fragments = fragments.sort_by("start")
+        self._start, self._place, self._count = (
+            self.fragments[name].to_numpy() for name in ("start", "place", "count")
+        )
+
+    def needed(self, steps: list[int]) -> np.ndarray:
+        """The positions whose ranks the remaining `steps` will ask for."""
+        is_needed = np.zeros(self.reach(steps), dtype=bool)
+        is_needed[arrays.ranges(self._start, self._count)] = True
+        for step in steps:
+            is_needed[step:] = is_needed[step:] | is_needed[:-step]
+        return np.flatnonzero(is_needed)
+
+    def reach(self, steps: list[int]) -> int:
+        """The position after the last that is `needed`."""
+        return self._start[-1] + self._count[-1] + sum(steps)
+
+    def located(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The fragment and the place of each position."""
+        fragment = np.searchsorted(self._start, positions, side="right") - 1
+        return fragment, positions + (self._place - self._start)[fragment]
+
+    def merged(self, positions: np.ndarray, prefixes: pa.Array) -> tuple[np.ndarray, dict]:
+        """One index for each different prefix at `positions`, and the columns that say where."""
+        codes = prefixes.dictionary_encode().indices.to_numpy()
+        order = np.argsort(codes)
+        offsets = arrays.offsets_of(np.bincount(codes))
+        places = self.located(positions)[1][order]
+        return order[offsets[:-1]], {
+            "block": pa.repeat(self.fragments["block"][0], len(offsets) - 1),
+            "earliest": np.minimum.reduceat(places, offsets[:-1]),
+            "latest": np.maximum.reduceat(places, offsets[:-1]),
+            "positions": arrays.binary_array(positions[order].astype(np.int32), offsets),
+        }
+
+
+def _seeds(fragments: pa.Table, width: int, steps: list[int]) -> pa.Table:
+    """The different prefixes of `width` bytes with which the doubling of a block begins."""
+    block = _Block(fragments)
+    data, _ = arrays.bytes_of(block.fragments["text"].combine_chunks())
+    positions = block.needed(steps)
+    seeds = _row_bytes(np.lib.stride_tricks.sliding_window_view(data, width)[positions])
+    distinct, occurrences = block.merged(positions, seeds)
+    return pa.table({"seed": seeds.take(distinct), **occurrences})
+
+
+def _pairs(fragments: pa.Table, ties: pa.Table, steps: list[int]) -> pa.Table:
+    """The different pairs of ranks that lie the first of `steps` apart in a block."""
+    block = _Block(fragments)
+    tie, tied = _positions_of(ties)
+    ranks = np.full(block.reach(steps), _UNRANKED)
+    ranks[tied] = ties["rank"].to_numpy()[tie]
+    positions = block.needed(steps[1:])
+    head, tail = ranks[positions], ranks[positions + steps[0]]
+    # A half without a rank is unique, and so is every prefix that holds it.
+    is_tied = (head != _UNRANKED) & (tail != _UNRANKED)
+    head, tail = head[is_tied], tail[is_tied]
+    distinct, occurrences = block.merged(positions[is_tied], _row_bytes(np.c_[head, tail]))
+    return pa.table({"head": head[distinct], "tail": tail[distinct], **occurrences})
+
+
+def _suffixes(fragments: pa.Table, ties: pa.Table) -> pa.Table:
+    """One row for each suffix of a block that is still tied after the last sort."""
+    block = _Block(fragments)
+    tie, tied = _positions_of(ties)
+    fragment, place = block.located(tied)
+    ranks = {name: ties[name].take(tie) for name in ("rank", "earliest")}
+    return pa.table({"origin": block.fragments["origin"].take(fragment), "place": place, **ranks})
+
+
+def _positions_of(ties: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For every position that `ties` list, the number of its row and the position itself."""
+    data, offsets = arrays.bytes_of(ties["positions"].combine_chunks())
+    positions = data.view(np.int32)
+    return arrays.owners_of(offsets // positions.itemsize), positions
+
+
+def _row_bytes(matrix: np.ndarray) -> pa.Array:
+    return arrays.binary_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
 def _set_copies_aside(stretches: DataFrame, length: int, gram: int) -> tuple[DataFrame, DataFrame]:
     """Cut stored stretches into fragments by their anchors of `gram` bytes.
 
-    Returns the fragments that repeat an earlier one, as `count` windows from a `place`, and the
-    other fragments in which some window may still be a repeat.
+    Returns fragments that repeat an earlier one, as `count` windows from a `place`, and the other
+    fragments in which some window may still be a repeat. Those of one anchor are stored together.
     """
+    cut = partial(_fragments, length, gram)
+    fragments = rows_of(cut, stretches.select("origin", "place", "text"), _FRAGMENTS)
+    scattered = F.when(F.isnull("text"), F.xxhash64("place")).otherwise(F.xxhash64("text"))
+    fragments = fragments.withColumn("anchor", F.coalesce("anchor", scattered))
 
-    def cut(chunk: pa.RecordBatch) -> dict[str, np.ndarray | pa.Array]:
-        units = ByteUnits(chunk["text"])
-        runs = Runs(units, length, gram, bounded=True)
-        place = chunk["place"].to_numpy()[runs.text]
-        return {
-            "origin": chunk["origin"].to_numpy()[runs.text],
-            "place": place + runs.start,
-            "anchor": runs.anchor,
-            "first_hit": (runs.first_hit - runs.start).astype(np.int32),
-            "last_hit": (runs.last_hit - runs.start).astype(np.int32),
-            "text": units.excerpts(runs.text, runs.start, runs.count + length - 1),
-        }
+    alike = Window.partitionBy("anchor")
+    previous = F.lag("text").over(alike.orderBy("text", "place"))
+    marked = fragments.withColumn("is_copy", F.isnull("text") | previous.eqNullSafe(F.col("text")))
+    first_hit = F.min(F.when(~F.col("is_copy"), F.col("first_hit"))).over(alike)
+    last_hit = F.max(F.when(~F.col("is_copy"), F.col("last_hit"))).over(alike)
+    judged = marked.withColumn("in_doubt", (first_hit < last_hit) | F.max("crowded").over(alike))
+    unsettled = F.when(~F.col("is_copy"), F.col("text")).alias("text")
+    left = staged(judged.where("is_copy OR in_doubt").select("origin", "place", "count", unsettled))
+    return left.where("text IS NULL").drop("text"), left.where("text IS NOT NULL").drop("count")
+
+
+def _fragments(length: int, gram: int, chunk: pa.RecordBatch) -> dict[str, np.ndarray | pa.Array]:
+    """The fragments of a chunk of stretches, of which only a few share an `anchor` or a `text`.
+
+    A copy of an earlier one in the chunk has neither. A `crowded` anchor stays with only one of its
+    fragments, which tells those of other chunks that it recurs.
+    """
+    units = ByteUnits(chunk["text"])
+    runs = Runs(units, length, gram, bounded=True)
+    stretch = chunk["place"].to_numpy()[runs.text]
+    place = stretch + runs.start
+    texts = units.excerpts(runs.text, runs.start, runs.count + length - 1).dictionary_encode()
+    code = texts.indices.to_numpy()
+    earliest = np.full(len(texts.dictionary), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, code, place)
+    is_copy = place > earliest[code]
 
-    schema = "origin bigint, place bigint, anchor bigint, first_hit int, last_hit int, text binary"
-    fragments = rows_of(cut, stretches.select("origin", "place", "text"), schema)
-    earliest = F.min("origin").alias("origin"), F.min("place").alias("place")
-    with passing_stages(stretches.sparkSession) as keep:
-        firsts = staged(fragments.groupBy("anchor", "first_hit", "last_hit", "text").agg(*earliest))
-        sized = fragments.select("origin", "place", (F.length("text") - length + 1).alias("count"))
-        copies = sized.join(firsts, "place", "left_anti")
-        in_doubt = F.expr("min(place + first_hit) < max(place + last_hit) AS in_doubt")
-        anchors = firsts.groupBy("anchor").agg(in_doubt).where("in_doubt").select("anchor")
-        unsettled = matching(firsts, anchors, "left_semi").select("origin", "place", "text")
-        return keep(copies), keep(unsettled)
+    firsts = np.flatnonzero(~is_copy)
+    anchors = np.unique_all(runs.anchor[firsts])
+    crowded = np.zeros_like(is_copy)
+    crowded[firsts] = anchors.counts[anchors.inverse_indices] > _CROWD
+    scatters = is_copy | crowded
+    scatters[firsts[anchors.indices]] = False
+    return {
+        "origin": chunk["origin"].to_numpy()[runs.text],
+        "place": place,
+        "count": runs.count.astype(np.int32),
+        "anchor": pa.array(runs.anchor, mask=scatters),
+        "first_hit": stretch + runs.first_hit,
+        "last_hit": stretch + runs.last_hit,
+        "crowded": crowded,
+        "text": texts.dictionary.take(pa.array(code, mask=is_copy)),
+    }

@@ -12,12 +12,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridlake.definitions import definition
-from gridlake.llm import queries
+from gridlake.llm import queries, suffix_dedup
 from gridlake.llm.anchors import ByteUnits, Runs
 from gridlake.llm.substring_dedup import compacted_paths, edge_occurrences, remove_repeated_passages
 from gridlake.llm.suffix_dedup import remove_repeated_bytes, sorted_suffixes
 from gridlake.llm.words import Words
 from gridlake.storage.literals import literal_rows
+from gridlake.storage.scratch import staged
 from tests.compare import assert_same_rows, evaluate, values
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, digest, documents, edited, prose, runs_of, words_of
@@ -112,6 +113,31 @@ def test_doubling_ranks_tied_suffixes_in_byte_order(spark):
     assert [row[1:] for row in found] == [(at, prefixes.index(prefix)) for prefix, at in tied]
 
 
+def test_doubling_stores_no_row_per_occurrence_of_a_frequent_prefix(spark, monkeypatch):
+    def counted(rows):
+        sizes.append((stored := staged(rows)).count())
+        return stored
+
+    sizes, places = [], range(0, 100_000, 200)
+    monkeypatch.setattr(suffix_dedup, "staged", counted)
+    rows = [(place, place, bytes(range(109))) for place in places]
+    fragments = literal_rows(spark, rows, "origin bigint, place bigint, text binary").repartition(3)
+    found = values(sorted_suffixes(fragments, 100, seed_length=32), "place", "earliest")
+    assert found == [(place + offset, offset) for place in places for offset in range(10)]
+    assert max(sizes) <= len(rows)
+
+
+def test_a_string_that_is_frequent_in_one_batch_and_single_in_another_is_cut(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 40})
+    configure({"spark.sql.shuffle.partitions": 1})
+    dice = Random(4)
+    passage = prose(dice, 60)[:101]
+    rows = [(number, f"{prose(dice, 9)}{number}{passage}{number}") for number in range(41)]
+    cut = remove_repeated_bytes(documents(spark, rows))
+    found = [(row.doc_id, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in cut.collect()]
+    assert sorted(found) == cut_bytes(rows, 100)
+
+
 @pytest.mark.parametrize("length, seed_length", [(100, 32), (23, 6)])
 def test_repeated_bytes_equal_brute_force(spark, rows, length, seed_length):
     docs = documents(spark, rows)
