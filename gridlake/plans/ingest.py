@@ -122,8 +122,8 @@ class SeasonIngest:
         """
 
         def landed(entity: Entity) -> DataFrame:
-            files = self._landing.json_files(entity, self._season)
-            return typed_records(files, entity, ["session_key"])
+            counts, others = self._landing.session_counts(entity, self._season)
+            return counts.unionByName(_per_session(typed_records(others, entity, ["session_key"])))
 
         offered = F.col("offered")
         present = F.when(F.col("records_before") > 0, "present")
@@ -157,6 +157,10 @@ class SeasonIngest:
 
         `status` and `error` are null unless a request failed.
         """
+
+        def offered(entity: Entity) -> DataFrame:
+            return _per_session(self._feeds(entity))
+
         races = self._races.select("session_key", F.col("round_label").alias("round"))
         if self._request:
             wanted = staged(_requested(races, self._request))
@@ -165,15 +169,18 @@ class SeasonIngest:
         else:
             names, unknown = F.lit([feed.name for feed in RACE_FEEDS]), F.lit(None).cast("string")
             wanted = races.withColumns(dict(entity=F.explode(names), status=unknown, error=unknown))
-        return self._with_record_counts(wanted, self._feeds, "offered")
+        return self._with_record_counts(wanted, offered, "offered")
 
-    def _with_record_counts(self, race_feeds: DataFrame, feeds: Feeds, name: str) -> DataFrame:
-        def keys(entity: Entity) -> DataFrame:
-            return feeds(entity).select("session_key", F.lit(entity.name).alias("entity"))
+    def _with_record_counts(
+        self, race_feeds: DataFrame, counts: Callable[[Entity], DataFrame], name: str
+    ) -> DataFrame:
+        def labelled(entity: Entity) -> DataFrame:
+            return counts(entity).withColumn("entity", F.lit(entity.name))
 
-        records = union_all(concurrently(self._spark, keys, RACE_FEEDS))
-        counts = records.groupBy(records.columns).agg(F.count("*").alias(name))
-        return race_feeds.join(counts, records.columns, "left").fillna(0, name)
+        key = ["session_key", "entity"]
+        parts = union_all(concurrently(self._spark, labelled, RACE_FEEDS))
+        totals = parts.groupBy(key).agg(F.sum("count").alias(name))
+        return race_feeds.join(totals, key, "left").fillna(0, name)
 
     def _land_calendar(self) -> DataFrame:
         calendar = season_calendar(self._feeds, self._season)
@@ -226,6 +233,10 @@ class SeasonIngest:
         return folder_name("entity", year=F.lit(self._season), round="round").alias("folder")
 
 
+def _per_session(records: DataFrame) -> DataFrame:
+    return records.groupBy("session_key").count()
+
+
 def _requested(races: DataFrame, request: Request) -> DataFrame:
     """Make the requests of each race in turn, until one fails."""
     names = [entity.name for entity in RACE_FEEDS]

@@ -23,7 +23,9 @@ from gridlake.operators.pruning import near_keys
 from gridlake.settings import require
 from gridlake.sources.feeds import stream_table
 from gridlake.storage.files import StoragePath
+from gridlake.storage.json_folders import line_counts
 from gridlake.storage.literals import literal_rows
+from gridlake.storage.scratch import staged
 from gridlake.storage.trees import FileTree, UnreachableStore
 
 log = logging.getLogger(__name__)
@@ -82,8 +84,22 @@ class Landing:
         self, entity: Entity, season: int | None = None, without: DataFrame | None = None
     ) -> DataFrame:
         """An entity's JSON files, of one season or of all. Other folders are not even listed."""
-        prefix = f"{entity.name}/" if season is None else f"{entity.name}/year={season:d}/"
-        return self.files(prefix, without).where(F.col("path").endswith(JSON_SUFFIX))
+        files = self.files(_prefix(entity, season), without)
+        return files.where(F.col("path").endswith(JSON_SUFFIX))
+
+    def session_counts(self, entity: Entity, season: int) -> tuple[DataFrame, DataFrame]:
+        """Count the records of those `json_files` that can be counted where they are read.
+
+        Returns a `count` for each such file and `session_key`, and all the other files.
+        """
+        prefix = _prefix(entity, season)
+        if self.is_packed or not (self._root / prefix).exists() or not self._tree:
+            none = literal_rows(self.spark, [], "session_key bigint, count bigint")
+            return none, self.json_files(entity, season)
+        files = self._tree.snapshot(prefix).where(F.col("path").endswith(JSON_SUFFIX))
+        counts = staged(line_counts(self._tree, files, "session_key"))
+        others = counts.where("count IS NULL").repartition(cores(counts), "path")
+        return counts.where("count IS NOT NULL").drop("path"), _as_arrays(self._tree.read(others))
 
     def stream(self, reader: DataStreamReader, entity: Entity) -> DataFrame:
         """An entity's JSON files of all seasons as they arrive, but for those `passed_over`."""
@@ -114,6 +130,10 @@ class Landing:
         return _as_arrays(files.where(~F.col("path").rlike(_HIDDEN)))
 
 
+def _prefix(entity: Entity, season: int | None) -> str:
+    return f"{entity.name}/" if season is None else f"{entity.name}/year={season:d}/"
+
+
 def _as_arrays(files: DataFrame) -> DataFrame:
     """Present the ingest job's one-record-per-line files as arrays, like all others."""
     content = F.col("content")

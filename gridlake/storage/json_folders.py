@@ -11,12 +11,15 @@ from itertools import groupby, islice
 from operator import itemgetter
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileType
+from pyarrow.json import ParseOptions, ReadOptions, read_json
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from gridlake.functions.paths import LINES_MARK, stamp
+from gridlake.functions.paths import LINES_MARK, holds_lines, stamp
 from gridlake.operators.partitioning import group_limit, shuffle_partitions
 from gridlake.storage.files import NO_CHECKSUM_FILES, UNMARKED
 from gridlake.storage.scratch import passing_stages, staged
@@ -25,6 +28,8 @@ from gridlake.storage.trees import FileTree
 # Landed files are read whole, so even the largest race must come in files of modest size.
 RECORDS_PER_FILE = 20_000
 
+_ROWS_PER_BATCH = 10_000
+
 _SPELLING = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -56,6 +61,49 @@ def replace_folder(rows: DataFrame, folder: str, levels: Sequence[str], bound: i
     writer.mode("overwrite").json(folder)
 
 
+def line_counts(tree: FileTree, files: DataFrame, key: str) -> DataFrame:
+    """For each `path`, the `count` of records with each value of the whole-number field `key`.
+
+    The task that reads a file also counts it, so no content is handed on. A file that is not as
+    `append_version` writes them gives one row with a null count, and is left to a full parser.
+    """
+    store, root = tree.store, tree.root
+    schema = pa.schema({"path": pa.string(), key: pa.int64(), "count": pa.int64()})
+
+    def keys_in(content: bytes) -> pa.ChunkedArray | None:
+        # Arrow also takes bare NaN and Infinity, and any white space between records.
+        words = (word for word in (b"NaN", b"Inf") if word in content)
+        is_quoted = all(content.count(word) == content.count(b'"' + word) for word in words)
+        if not (is_quoted and content.startswith(b"{") and content.endswith(b"}\n")):
+            return None
+        lines = content.count(b"\n")
+        if content.count(b"}\n{") != lines - 1:
+            return None
+        only_key = ParseOptions(pa.schema({key: pa.int64()}), unexpected_field_behavior="ignore")
+        try:
+            keys = read_json(pa.BufferReader(content), ReadOptions(use_threads=False), only_key)
+        except pa.ArrowInvalid:
+            return None
+        return keys[key] if len(keys) == lines else None
+
+    def counted(path: str, is_lines: bool) -> list[dict]:
+        if is_lines:
+            with store.open_input_file(f"{root}/{path}") as file:
+                keys = keys_in(file.read())
+            if keys is not None:
+                found = pc.value_counts(keys).to_pylist()
+                return [{"path": path, key: one["values"], "count": one["counts"]} for one in found]
+        return [{"path": path}]
+
+    def count_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for file in batch.to_pylist() for row in counted(**file))
+        while some := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    marked = files.select("path", holds_lines("path").alias("is_lines"))
+    return marked.mapInArrow(count_files, f"path string, {key} bigint, count bigint")
+
+
 def _writer(rows: DataFrame, levels: Sequence[str], bound: int) -> DataFrameWriter:
     writer = _spread(rows, levels, bound).write.partitionBy(*levels)
     return writer.options(maxRecordsPerFile=RECORDS_PER_FILE, **_SPELLING, **NO_CHECKSUM_FILES)
@@ -96,18 +144,36 @@ def _drafted(lines: DataFrame, tree: FileTree, drafts: str, name: str) -> DataFr
     """
     store, root, per_file = tree.store, tree.root, RECORDS_PER_FILE
 
-    def write_drafts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.Buffer]]:
+        """The bytes of adjacent lines, with their subfolder and the number of their file there."""
+        current, taken = None, 0
+        for batch in batches:
+            texts = batch["line"].cast(pa.large_binary())
+            _, offsets, data = texts.buffers()
+            offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset :]
+            runs, start = pc.run_end_encode(batch["subfolder"]), 0
+            for subfolder, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+                if subfolder != current:
+                    current, taken = subfolder, 0
+                while start < end:
+                    stop = min(end, start + per_file - taken % per_file)
+                    yield subfolder, taken // per_file, data[offsets[start] : offsets[stop]]
+                    start, taken = stop, taken + stop - start
+
+    def written(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         store.create_dir(own := f"{drafts}/{uuid4().hex}")
-        columns = ([part.to_numpy(zero_copy_only=False) for part in batch] for batch in batches)
-        rows = (row for pair in columns for row in zip(*pair))
-        for subfolder, group in groupby(rows, itemgetter(0)):
+        for (subfolder, _), group in groupby(pieces(batches), itemgetter(0, 1)):
             store.create_dir(f"{root}/{subfolder}")
-            while content := b"".join(map(itemgetter(1), islice(group, per_file))):
-                file = f"{name}-{uuid4().hex}.json"
-                draft, target = f"{own}/{file}", f"{root}/{subfolder}/{file}"
-                with store.open_output_stream(draft, compression=None) as stream:
+            file = f"{name}-{uuid4().hex}.json"
+            with store.open_output_stream(f"{own}/{file}", compression=None) as stream:
+                for _, _, content in group:
                     stream.write(content)
-                yield pa.record_batch({"draft": [draft], "target": [target]})
+            yield {"draft": f"{own}/{file}", "target": f"{root}/{subfolder}/{file}"}
+
+    def write_drafts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = written(batches)
+        while some := list(islice(files, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some)
 
     return lines.mapInArrow(write_drafts, "draft string, target string")
 

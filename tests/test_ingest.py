@@ -17,11 +17,12 @@ from gridlake.plans.silver import load_season
 from gridlake.settings import MissingSetting
 from gridlake.sources.feeds import open_feeds, session_feeds
 from gridlake.sources.landing import Landing
+from gridlake.sources.records import typed_records
 from gridlake.sources.silver import Silver
 from gridlake.storage.database import Database
 from gridlake.storage.json_folders import append_version
 from tests.compare import assert_same_rows, counted_tasks, values
-from tests.samples import JUNE, entry, iso, lap, place, session, write_feeds
+from tests.samples import JUNE, entry, iso, lap, place, session, write_feeds, write_tree
 
 
 @pytest.fixture
@@ -198,3 +199,32 @@ def test_a_restart_takes_no_task_per_landed_round(spark, tmp_path, landing):
     assert values(report.groupBy("status").count()) == [("landed", 100), ("present", 500)]
     assert len(landed(landing / "laps")) == len(races)
     assert max(tasks) < 500
+
+
+def test_a_restart_parses_in_full_only_the_files_it_cannot_count(
+    spark, source, landing, monkeypatch
+):
+    def noted(files, *arguments):
+        parsed.extend(path for (path,) in values(files, "path"))
+        return typed_records(files, *arguments)
+
+    # Made up for the test: sound files in other spellings, then damaged ones.
+    texts = {
+        "array.json": '[{"session_key":1},{"session_key":2}]',
+        "a.lines-quoted.json": '{"session_key":"2"}\n{"session_key":2.0}\n',
+        "a.lines-twice.json": '{"session_key":1,"session_key":3}\n',
+        "a.lines-cut.json": '{"session_key":1}\n{"session_key":1,"lap',
+        "a.lines-bare.json": '{"session_key":1,"lap_duration":NaN}\n',
+        "a.lines-blank.json": '{"session_key":1}\n\n{"session_key":1}\n',
+        "a.lines-joined.json": '{"session_key":1}{"session_key":1}\n',
+        "a.lines-empty.json": "",
+    }
+    others = {f"laps/year=2025/round=07/{name}": text for name, text in texts.items()}
+    plain = '{"car":{"session_key":1},"lap_duration":"NaN","session_key":3}\n{}\n'
+    SeasonIngest(spark, source, str(landing)).run()
+    write_tree(landing, {**others, "laps/year=2025/round=07/a.lines-plain.json": plain})
+    parsed = []
+    monkeypatch.setattr(ingest, "typed_records", noted)
+    report = SeasonIngest(spark, source, str(landing)).resume().where("entity = 'laps'")
+    assert values(report, "session_key", "records_before") == [(1, 4), (2, 4), (3, 3)]
+    assert sorted(parsed) == sorted(others)
