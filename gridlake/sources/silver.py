publish_failure_recovery: clean the feeds once for all overwrites

Symptom: The failed silver writes, the failed gold writes and the repeat each sized, scanned and deduplicated the same raw feeds.
Evidence: At ten times sf0.1 the raw laps were read in 12 stages and shuffled in four; the job read 98.1 M rows in 153 stages, shuffled 689 MB and took 106 CPU seconds, with 212 MB in the largest task.
Fix: Silver.cleaned_once keeps the current rows in scratch Parquet for every overwrite to read. The feeds are sized once, also for the earlier rows, and tables that are already clean are not sized at all.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1742 -> 1302 s, shuffle 7.02 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 5.40 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 285 -> 252 MB; at 6 GB of input CPU 6525 -> 5067 s, shuffle 41.99 -> 25.28 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 31.61 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1631 -> 1266 s, shuffle 7.49 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 5.52 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 285 -> 252 MB.

@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.entities import CAR, RACE, SESSIONS, Entity
+from gridlake.entities import CAR, ENTITIES, RACE, SESSIONS, Entity
 from gridlake.operators.conform import typed, valid, version_order
 from gridlake.operators.hot_groups import gathered, largest_group
 from gridlake.operators.joins import KeyList, matching
@@ -19,6 +19,7 @@ from gridlake.operators.pruning import near_keys
 from gridlake.session import concurrently
 from gridlake.sources.feeds import Feeds, open_feeds
 from gridlake.storage.database import Database
+from gridlake.storage.scratch import staged
 
 
 class Silver:
@@ -43,11 +44,30 @@ class Silver:
         if isinstance(source, Silver):
             return source
         if isinstance(source, Database):
-            unversioned = {"ingested_at": F.lit(None).cast("timestamp")}
-            return cls(lambda entity: source.table(entity.name).withColumns(unversioned), True)
+            return cls._of_tables(lambda entity: source.table(entity.name))
         feeds = open_feeds(spark, source)
         return cls(lambda entity: typed(feeds(entity), entity))
 
+    @classmethod
+    def _of_tables(cls, tables: Callable[[Entity], DataFrame]) -> Silver:
+        unversioned = {"ingested_at": F.lit(None).cast("timestamp")}
+        return cls(lambda entity: tables(entity).withColumns(unversioned), settled=True)
+
+    def cleaned_once(self) -> Silver:
+        """The current rows, kept in scratch space for work that writes or reads them repeatedly.
+
+        Like published tables, they hold no superseded versions and no ingest times.
+        """
+        spark = self.records(SESSIONS).sparkSession
+        tables = concurrently(spark, lambda entity: staged(self.table(entity)), ENTITIES)
+        return self._of_tables(lambda entity: tables[ENTITIES.index(entity)])
+
+    def of_part(self, part: Feeds) -> Silver:
+        """The tables of a `part` of these feeds, planned by the sizes measured for the whole."""
+        narrowed = copy(self)
+        narrowed.records = cache(lambda entity: typed(part(entity), entity))
+        return narrowed
+
     def versions(self, entity: Entity) -> DataFrame:
         """All valid records, superseded ones included.
 
@@ -94,9 +114,11 @@ class Silver:
         """Tables with at least the rows of all races, for work that ends with `in_races`.
 
         The entities whose size is `needed` later are counted at the same time as the calendar.
+        Settled ones are not, since there is no deduplication to plan for them.
         """
+        counted = (SESSIONS,) if self._settled else (SESSIONS, *needed)
         ever_races = self.records(SESSIONS).where(F.col("session_type") == RACE)
-        bound, *_ = concurrently(ever_races.sparkSession, self.record_count, (SESSIONS, *needed))
+        bound, *_ = concurrently(ever_races.sparkSession, self.record_count, counted)
         return self.narrowed_towards(KeyList(ever_races.select("session_key"), bound))
 
     def of_sessions(self, sessions: KeyList) -> Silver:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridlake.analytics import pace, running_order, teams
 from gridlake.definitions import definition
-from gridlake.entities import LAPS
+from gridlake.entities import ENTITIES, LAPS, SESSIONS
 from gridlake.operators.joins import KeyList
 from gridlake.operators.partitioning import GROUP_ROWS_SETTING
 from gridlake.plans import marts
@@ -17,7 +17,7 @@ from gridlake.plans.silver import publish_silver
 from gridlake.sources.feeds import open_feeds, session_feeds
 from gridlake.sources.silver import Silver
 from gridlake.storage.database import Database
-from tests.compare import assert_same_rows, evaluate, values
+from tests.compare import assert_same_rows, counted_tasks, evaluate, values
 from tests.samples import entry, iso, lap, place, session, write_feeds
 
 
@@ -76,6 +76,39 @@ def test_bucketed_silver_is_joined_and_grouped_by_car_without_a_shuffle(spark, o
         assert_same_rows(report, evaluate(definition(name), odd_tables))
 
 
+@pytest.mark.parametrize("tables", ["odd_tables", "empty_tables"])
+def test_tables_cleaned_once_are_read_without_the_feeds(spark, tables, request, plan_of):
+    folder = request.getfixturevalue(tables)
+    cleaned = Silver.of(spark, folder).cleaned_once()
+    for entity in ENTITIES:
+        table = cleaned.table(entity)
+        assert not re.search("raw_|Exchange", plan_of(table))
+        assert_same_rows(table, evaluate(definition(f"silver_{entity.name}"), folder))
+    assert_same_rows(marts.race_results(cleaned), evaluate(definition("fct_race_results"), folder))
+
+
+def test_settled_laps_and_stops_are_not_counted_to_plan_the_results(spark, odd_tables):
+    database = Database.scratch(spark, "silver")
+    publish_silver(odd_tables, database)
+    published = Silver.of(spark, database)
+    published.record_count(SESSIONS)
+    with counted_tasks(spark) as tasks:
+        marts.race_results(published)
+    assert tasks == []
+
+
+def test_a_part_of_measured_feeds_is_not_measured_again(spark, odd_tables, at_any_size):
+    def earlier(entity):
+        return open_feeds(spark, odd_tables)(entity).where("ingested_at < '2025-07-01'")
+
+    whole = Silver.of(spark, odd_tables)
+    whole.table(LAPS)
+    with counted_tasks(spark) as tasks:
+        laps = whole.of_part(earlier).table(LAPS)
+    assert tasks == []
+    assert_same_rows(laps, Silver.of(spark, earlier).table(LAPS))
+
+
 def test_a_huge_team_in_several_sessions_is_counted_without_its_pairs(spark, tmp_path):
     field = range(50_000)
     entries = [entry(key, number, team_name="TBA") for key in (1, 2) for number in field]
