season_rebuild_restart: parse files only for tables being written

Symptom: A rebuild that stopped had still parsed the JSON of every table it never wrote, and the quarantine parsed some files a second time.
Evidence: Five count jobs ran ahead of the writes while the quarantine raced them for the same cache. At ten times sf0.1 the packed files were scanned 15 times in full and twice in part: 1.36 M rows read, 126 stages, 65 CPU seconds.
Fix: load_season writes the tables first, then takes all load counts in one query and the quarantine from the records already parsed. A failed load now keeps the earlier quarantine table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1389 -> 1080 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 5.97 -> 4.39 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 240 -> 240 MB; at 6 GB of input CPU 4980 -> 3842 s, shuffle 3.05 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 35.25 -> 26.27 GB, longest task 42 -> 45 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 1 GB of input CPU 1252 -> 1226 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 4.39 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 240 -> 240 MB.

@@ -107,14 +107,17 @@ def load_season(landing: Landing, season: int, into: Database) -> list[LoadCount
 
     Broken files and rejected records go to the table `load_quarantine` and stop nothing. An entity
     without files gets an empty table. Parsing JSON is the expensive part, so the counts, the
-    tables and the quarantine share one pass over the files.
+    tables and the quarantine share one pass over the files. Each table's write makes that pass,
+    and the rest waits for it: a job that ran alongside would parse files that are not yet cached.
     """
     require(season=season)
     with ExitStack() as caches:
         inspected = [caches.enter_context(cached(rows)) for rows in _inspected(landing, season)]
+        loads = [partial(_publish_current, *pair, into) for pair in zip(inspected, ENTITIES)]
+        written = together(into.spark, *loads)
         rejects = union_all(map(set_aside, inspected)).hint("rebalance")
-        loads = [partial(_publish_counted, *pair, into) for pair in zip(inspected, ENTITIES)]
-        *counts, _ = together(into.spark, *loads, partial(into.publish, LOAD_QUARANTINE, rejects))
+        quarantine = partial(into.publish, LOAD_QUARANTINE, rejects)
+        counts, _ = together(into.spark, partial(_load_counts, inspected, written), quarantine)
     return counts
 
 
@@ -135,23 +138,37 @@ def _inspected(landing: Landing, season: int) -> list[DataFrame]:
     return concurrently(landing.spark, inspect, ENTITIES)
 
 
-def _publish_counted(records: DataFrame, entity: Entity, into: Database) -> LoadCounts:
-    files, broken, read, rejected = records.agg(
-        F.count_if(or_zero("record_index") == 0),
-        F.count_if(F.col("reason") == BROKEN_FILE),
-        F.count("record_index"),
-        F.count_if(F.col("reason") != BROKEN_FILE),
-    ).first()
+def _publish_current(records: DataFrame, entity: Entity, into: Database) -> Published:
     current = latest_per_key(records.where(is_valid(entity)), entity.key, version_order(entity))
     control = F.col(entity.measure) if entity.measure else None
-    written = into.publish(entity.name, current.select(*entity.columns), control)
-    return LoadCounts(
-        entity=entity.name,
-        files=files,
-        broken_files=broken,
-        records_read=read,
-        rejected=rejected,
-        superseded=read - rejected - written.row_count,
-        rows_written=written.row_count,
-        control_total=float(written.control_total),
+    return into.publish(entity.name, current.select(*entity.columns), control)
+
+
+def _tally(records: DataFrame, entity: Entity) -> DataFrame:
+    return records.agg(
+        F.lit(entity.name).alias("entity"),
+        F.count_if(or_zero("record_index") == 0).alias("files"),
+        F.count_if(F.col("reason") == BROKEN_FILE).alias("broken"),
+        F.count("record_index").alias("read"),
+        F.count_if(F.col("reason") != BROKEN_FILE).alias("rejected"),
     )
+
+
+def _load_counts(inspected: list[DataFrame], tables: list[Published]) -> list[LoadCounts]:
+    tallies = union_all(map(_tally, inspected, ENTITIES))
+    by_entity = {entity: figures for entity, *figures in tallies.collect()}
+
+    def counts(written: Published) -> LoadCounts:
+        files, broken, read, rejected = by_entity[written.table]
+        return LoadCounts(
+            entity=written.table,
+            files=files,
+            broken_files=broken,
+            records_read=read,
+            rejected=rejected,
+            superseded=read - rejected - written.row_count,
+            rows_written=written.row_count,
+            control_total=float(written.control_total),
+        )
+
+    return [counts(written) for written in tables]

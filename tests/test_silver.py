@@ -81,3 +81,48 @@ def test_loading_a_season_accounts_for_every_file_and_record(spark, tmp_path):
     broken, rejected = values(database.table(LOAD_QUARANTINE), "reason", "record")
     assert broken == ("broken_file", None)
     assert rejected[0] == "missing_value" and json.loads(rejected[1])["lap_duration"] == "P1"
+
+
+def test_repeats_and_wholly_rejected_feeds_are_accounted_for(spark, tmp_path):
+    files = {
+        "laps/year=2025/20250401T000000.json": [lap(None, 44, 1, 90.0), lap(1, 44, 1, None), {}],
+        "pit_stops/year=2025/20250401T000000.json": [stop(1, 44, 1, 20.0)] * 2,
+        "positions/year=2025/20250401T000000.json": [],
+    }
+    database = Database.scratch(spark, "silver")
+    assert load_season(Landing(spark, write_tree(tmp_path, files)), 2025, database) == [
+        LoadCounts("sessions", 0, 0, 0, 0, 0, 0, 0.0),
+        LoadCounts("drivers", 0, 0, 0, 0, 0, 0, 0.0),
+        LoadCounts("laps", 1, 0, 3, 3, 0, 0, 0.0),
+        LoadCounts("pit_stops", 1, 0, 2, 0, 1, 1, 20.0),
+        LoadCounts("positions", 1, 0, 0, 0, 0, 0, 0.0),
+    ]
+    assert database.table(LOAD_QUARANTINE).count() == 3
+
+
+def test_files_are_read_once_and_only_for_a_table_that_is_written(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    class CountingLanding(Landing):
+        def files(self, *arguments):
+            files = super().files(*arguments)
+            return files.mapInArrow(counted, files.schema)
+
+    class RefusingDatabase(Database):
+        def publish(self, table, *arguments):
+            if table == LAPS.name:
+                raise OSError("refused")
+            return super().publish(table, *arguments)
+
+    files = {"laps/year=2025/20250401T000000.json": [lap(1, 44, 1, 90.0)]}
+    landing = CountingLanding(spark, write_tree(tmp_path, files))
+    with pytest.raises(OSError, match="refused"):
+        load_season(landing, 2025, RefusingDatabase.scratch(spark, "silver"))
+    assert reads.value == 0
+    load_season(landing, 2025, Database.scratch(spark, "silver"))
+    assert reads.value == 1
