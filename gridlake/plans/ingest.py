@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from datetime import datetime, timezone
+from functools import partial
 
 import pandas as pd
 from py4j.protocol import Py4JJavaError
@@ -23,7 +24,7 @@ from gridlake.functions.times import as_utc
 from gridlake.operators.joins import join_raw
 from gridlake.operators.partitioning import cores
 from gridlake.operators.union import union_all
-from gridlake.session import concurrently
+from gridlake.session import concurrently, together
 from gridlake.settings import DEFAULT_AS_OF, DEFAULT_SEASON, require
 from gridlake.sources.feeds import Feeds, open_feeds, season_calendar
 from gridlake.sources.landing import Landing
@@ -128,11 +129,10 @@ class SeasonIngest:
         offered = F.col("offered")
         present = F.when(F.col("records_before") > 0, "present")
         settled = F.coalesce(present, "status", F.when(offered == 0, "missing"))
-        plan = self._with_record_counts(self._offers(), landed, "records_before")
+        plan = self._with_record_counts(self._offers(self._wanted()), landed, "records_before")
         plan = staged(plan.withColumn("status", settled))
-        due = plan.where("status IS NULL")
-        added = concurrently(self._spark, lambda entity: self._land_feed(entity, due), RACE_FEEDS)
-        return union_all([plan.where("status IS NOT NULL"), *added]).select(
+        record_counts = plan.where("status IS NULL").groupBy("entity").sum("offered").collect()
+        return self._land_feeds(plan, dict(record_counts)).select(
             "session_key",
             "entity",
             self._folder_column(),
@@ -142,25 +142,15 @@ class SeasonIngest:
         )
 
     def _land_all(self) -> DataFrame:
-        settled = F.coalesce("status", F.when(F.col("offered") == 0, "empty"))
-        plan = staged(self._offers().withColumn("status", settled))
-        due = plan.where("status IS NULL")
-
-        def land(entity: Entity) -> DataFrame:
-            return self._land_calendar() if entity is SESSIONS else self._land_feed(entity, due)
-
-        added = concurrently(self._spark, land, ENTITIES)
-        return union_all([plan.where("status IS NOT NULL"), *added])
-
-    def _offers(self) -> DataFrame:
-        """One row per finished race and feed, with the number of records `offered`.
-
-        `status` and `error` are null unless a request failed.
-        """
-
-        def offered(entity: Entity) -> DataFrame:
-            return _per_session(self._feeds(entity))
-
+        """Landing needs no record counts, so they are a part of the report rather than the plan."""
+        land_feeds = partial(self._land_feeds, staged(self._wanted()), record_counts={})
+        calendar, feeds = together(self._spark, self._land_calendar, land_feeds)
+        is_empty = (F.col("status") == "landed") & (F.col("offered") == 0)
+        status = F.when(is_empty, "empty").otherwise(F.col("status"))
+        return union_all([self._offers(feeds).withColumn("status", status), calendar])
+
+    def _wanted(self) -> DataFrame:
+        """One row per finished race and feed, with a `status` and `error` if a request failed."""
         races = self._races.select("session_key", F.col("round_label").alias("round"))
         if self._request:
             wanted = staged(_requested(races, self._request))
@@ -169,7 +159,15 @@ class SeasonIngest:
         else:
             names, unknown = F.lit([feed.name for feed in RACE_FEEDS]), F.lit(None).cast("string")
             wanted = races.withColumns(dict(entity=F.explode(names), status=unknown, error=unknown))
-        return self._with_record_counts(wanted, offered, "offered")
+        return wanted
+
+    def _offers(self, race_feeds: DataFrame) -> DataFrame:
+        """Add the number of records `offered` for each race and feed."""
+
+        def offered(entity: Entity) -> DataFrame:
+            return _per_session(self._feeds(entity))
+
+        return self._with_record_counts(race_feeds, offered, "offered")
 
     def _with_record_counts(
         self, race_feeds: DataFrame, counts: Callable[[Entity], DataFrame], name: str
@@ -184,36 +182,60 @@ class SeasonIngest:
 
     def _land_calendar(self) -> DataFrame:
         calendar = season_calendar(self._feeds, self._season)
-        if record_count := calendar.count():
-            append_version(calendar, self._folder(SESSIONS), [], record_count, self.started_at)
-        else:
+        if calendar.isEmpty():
             log.warning("the source has no sessions of %d", self._season)
+        else:
+            append_version(calendar, self._folder(SESSIONS), [], None, self.started_at)
         offers = calendar.groupBy("session_key").agg(F.count("*").alias("offered"))
         return offers.withColumns({"entity": F.lit(SESSIONS.name), "status": F.lit("landed")})
 
-    def _land_feed(self, entity: Entity, due: DataFrame) -> DataFrame:
-        """Write one feed for all its due races, and return their rows with the `status` reached."""
-        due = due.where(F.col("entity") == entity.name)
-        race_count, record_count = due.agg(F.count("*"), F.sum("offered")).first()
-        if not record_count:
+    def _land_feeds(self, plan: DataFrame, record_counts: dict[str, int]) -> DataFrame:
+        """Write the race feeds without a `status` in `plan`, and return it with those reached.
+
+        `record_counts` gives the number of due records of the feeds for which it is known.
+        """
+        due, key = plan.where("status IS NULL"), F.col("session_key")
+        most = F.greatest(*(F.count_if(F.col("entity") == feed.name) for feed in RACE_FEEDS))
+        race_bound, lowest, highest = due.agg(most, F.min(key), F.max(key)).first()
+
+        def land(entity: Entity) -> DataFrame:
+            races = due.where(F.col("entity") == entity.name)
+            rounds = races.select("session_key", "round")
+            # Unlike the join, a range lets the scan skip the row groups outside it.
+            feed = self._feeds(entity).where(key.between(lowest, highest))
+            records = join_raw(feed, rounds, ["session_key"], "inner", race_bound)
+            return self._land_feed(entity, races, records, record_counts.get(entity.name))
+
+        added = concurrently(self._spark, land, RACE_FEEDS)
+        return union_all([plan.where("status IS NOT NULL"), *added])
+
+    def _land_feed(
+        self, entity: Entity, due: DataFrame, records: DataFrame, record_count: int | None
+    ) -> DataFrame:
+        """Write one feed for all its due races, and return their rows with the `status` reached.
+
+        A race without records cannot fail, and counts as landed.
+        """
+        landed = due.withColumn("status", F.lit("landed"))
+        if not record_count and records.isEmpty():
             log.info("no %s to land for %d", entity.name, self._season)
-            return due
+            return landed
 
         def write(rows: DataFrame) -> None:
             append_version(rows, self._folder(entity), ["round"], record_count, self.started_at)
 
-        rounds = due.select("session_key", "round")
-        records = join_raw(self._feeds(entity), rounds, ["session_key"], "inner", race_count)
         with suppress(*_SPARK_ERRORS):
             write(records)
-            return due.withColumn("status", F.lit("landed"))
+            return landed
 
         failures = []
         with passing_stages(self._spark):
+            # A feed whose very keys cannot be read is no fault of one race, and stops the run here.
+            races = staged(records.select("session_key").distinct())
             # Each attempt reads only its own races. If the fault is in reading, it reads the feed.
             with suppress(*_SPARK_ERRORS):
                 records = staged(records.orderBy("session_key"))
-            for session_key, error in _write_around_failures(write, records, rounds):
+            for session_key, error in _write_around_failures(write, records, races):
                 self._check_writable(entity)
                 _log_failure(entity.name, session_key, error)
                 failures.append((session_key, error))

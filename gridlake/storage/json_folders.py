@@ -1,6 +1,7 @@
 """Writing records as JSON into `year=` and `round=` folders, one record per line.
 
 The columns named in `levels` become subfolders. `bound` is a number of rows that no folder exceeds.
+Where it may be None, that stands for unknown, and any folder may then be huge.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ _SPELLING = {
 
 
 def append_version(
-    rows: DataFrame, folder: str, levels: Sequence[str], bound: int, ingested_at: datetime
+    rows: DataFrame, folder: str, levels: Sequence[str], bound: int | None, ingested_at: datetime
 ) -> None:
     """Add `rows` under `folder` in files named after the ingest time, replacing none.
 
@@ -104,23 +105,23 @@ def line_counts(tree: FileTree, files: DataFrame, key: str) -> DataFrame:
     return marked.mapInArrow(count_files, f"path string, {key} bigint, count bigint")
 
 
-def _writer(rows: DataFrame, levels: Sequence[str], bound: int) -> DataFrameWriter:
+def _writer(rows: DataFrame, levels: Sequence[str], bound: int | None) -> DataFrameWriter:
     writer = _spread(rows, levels, bound).write.partitionBy(*levels)
     return writer.options(maxRecordsPerFile=RECORDS_PER_FILE, **_SPELLING, **NO_CHECKSUM_FILES)
 
 
-def _spread(rows: DataFrame, levels: Sequence[str], bound: int) -> DataFrame:
+def _spread(rows: DataFrame, levels: Sequence[str], bound: int | None) -> DataFrame:
     """Give a small folder one file, and spread a huge one over many tasks.
 
     Small folders cost more to create than to fill. Left to size its tasks by bytes, Spark would
     create hundreds of them in one.
     """
-    if levels and bound <= group_limit(rows):
+    if levels and bound is not None and bound <= group_limit(rows):
         return rows.repartition(shuffle_partitions(rows), *levels)
     return rows.hint("rebalance", *levels)
 
 
-def _lines(rows: DataFrame, levels: Sequence[str], bound: int) -> DataFrame:
+def _lines(rows: DataFrame, levels: Sequence[str], bound: int | None) -> DataFrame:
     """Each record's `subfolder` and `line`. Within a task, a subfolder's lines are adjacent."""
     record = F.to_json(F.struct(*(name for name in rows.columns if name not in levels)), _SPELLING)
     ordered = _spread(rows, levels, bound).sortWithinPartitions(*levels)

@@ -180,6 +180,66 @@ def test_a_season_goes_from_the_source_to_gold_again_and_again(spark, source, la
         assert values(results, *columns) == [(1, 'Zoë "Z"\nØster', 1, 1, 90.5)]
 
 
+def test_feeds_are_counted_only_when_the_report_is_read(spark, source, landing, monkeypatch):
+    per_session, counted = ingest._per_session, spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            counted.add(batch.num_rows)
+            yield batch
+
+    def noted_per_session(records):
+        counts = per_session(records)
+        return counts.mapInArrow(noted, counts.schema)
+
+    monkeypatch.setattr(ingest, "_per_session", noted_per_session)
+    report = SeasonIngest(spark, source, str(landing)).run()
+    assert len(landed(landing)) == 5 and counted.value == 0
+    assert values(report.agg(F.sum("records"))) == [(11,)] and counted.value > 0
+
+
+def test_the_range_of_due_races_reaches_the_scan(
+    spark, source, landing, monkeypatch, configure, capsys
+):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    monkeypatch.setattr(ingest, "append_version", lambda rows, *_: rows.explain())
+    SeasonIngest(spark, source, str(landing)).run()
+    (scan,) = (line for line in capsys.readouterr().out.splitlines() if "raw_laps" in line)
+    assert "GreaterThanOrEqual(session_key,1), LessThanOrEqual(session_key,3)" in scan
+
+
+def test_a_race_without_records_stays_empty_among_failing_ones(
+    spark, tmp_path, landing, monkeypatch, at_any_size
+):
+    def refuse_laps(rows, folder, *arguments):
+        if "/laps/" in folder:
+            raise PySparkException("refused")
+        append_version(rows, folder, *arguments)
+
+    monkeypatch.setattr(ingest, "append_version", refuse_laps)
+    source = write_feeds(
+        tmp_path / "feeds",
+        sessions=map(session, (1, 1, 2, 3, None)),
+        laps=[lap(key, 44, 1, 90.0) for key in (1, 3, None)],
+        positions=[place(key, 44, 1) for key in (2, 2, None, 9)],
+    )
+    report = SeasonIngest(spark, source, str(landing)).run_by_race()
+    found = values(report, "status", "entity", "session_key", "records")
+    assert [status for status, *_ in found[:9]] == ["empty"] * 9
+    assert found[9:] == [
+        ("failed", "laps", 1, 0),
+        ("failed", "laps", 3, 0),
+        ("landed", "positions", 2, 2),
+    ]
+
+
+def test_a_feed_that_cannot_be_read_stops_the_run(spark, source, landing, tmp_path):
+    # Not Parquet on purpose; made up for the test.
+    (tmp_path / "source/raw_laps.parquet/damaged.parquet").write_text("no footer here")
+    with pytest.raises((Py4JJavaError, PySparkException), match="damaged.parquet"):
+        SeasonIngest(spark, source, str(landing)).run()
+
+
 def test_feeds_can_be_read_by_session(spark, source):
     assert values(session_feeds(open_feeds(spark, source), 2, 3)(LAPS), "session_key") == [
         (2,),
